@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from beatbook.functions import named
 
+T = TypeVar("T")
+
 
 def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add or replace columns whose expressions are too costly to repeat.
@@ -52,7 +55,7 @@ def with_missing_counts(
     return every_slot.join(counts, [*groups, axis], "left").fillna({"incidents": 0})
 
 
-def run_together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks do not idle the rest."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -24,9 +24,13 @@ _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows 1, 2, 3 and so on in ``order``; the partitions come out in that order too."""
+    # The input partition breaks ties, which spreads a mass of identical rows over many blocks.
+    in_order = rows.selectExpr("*", "spark_partition_id() AS _origin").orderBy(*order, "_origin")
     blocks = checkpoint(
-        rows.orderBy(*order).selectExpr(
-            "*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _id"
+        in_order.selectExpr(
+            "* EXCEPT (_origin)",
+            "spark_partition_id() AS _block",
+            "monotonically_increasing_id() AS _id",
         )
     )
     sizes = blocks.groupBy("_block").agg(*named(_rows="count(*)", _last_id="max(_id)"))

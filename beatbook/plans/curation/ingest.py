@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions.parsing import read_date
 from beatbook.sources.csv_files import read_csv
-from beatbook.sources.curated import write_curated
+from beatbook.sources.curated import write_table
 from beatbook.sources.schemas import append_extracts, typed
 
 DATE_COLUMNS = ("date_rptd", "date_occ")
@@ -23,7 +23,7 @@ def curate_extracts(
     reports = append_extracts(extracts)
     if strict:
         _require_readable_dates(reports)
-    return write_curated(typed(reports), out_dir, file_format)
+    return write_table(typed(reports), out_dir, file_format)
 
 
 def ingest_incidents(

@@ -46,6 +46,8 @@ def estimate_busiest_places(incidents: DataFrame, one_in: int = 1000) -> DataFra
                 sketch=f"approx_top_k_accumulate(concat(lat, ' ', lon), {counters})",
             )
         )
+        # One group, not a global aggregate: the latter fails on a partition without sketches.
+        .groupBy(*named(everything="part >= 0"))
         .agg(*named(total="sum(rows)", sketch=f"approx_top_k_combine(sketch, {counters})"))
     )
     return (

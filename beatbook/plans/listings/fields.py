@@ -10,9 +10,8 @@ from beatbook.operators.frames import select_positions
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.lookups import POINT
 from beatbook.operators.proximity import with_position
-from beatbook.sources.csv_files import AS_WRITTEN, read_csv, write_csv
+from beatbook.sources.curated import write_table
 from beatbook.sources.folder import DataFolder
-from beatbook.sources.schemas import schema_of
 from beatbook.sources.scratch import scratch_folder
 
 
@@ -96,7 +95,5 @@ def geocode_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_geocodes_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned geocode lookup as headed CSV, and return it as read back."""
-    geocodes = parsed_geocodes(spark, data_dir)
     out_dir = out_dir or scratch_folder(spark, "geocodes")
-    write_csv(geocodes, out_dir)
-    return read_csv(spark, out_dir, schema_of(dict(geocodes.dtypes)), **AS_WRITTEN)
+    return write_table(parsed_geocodes(spark, data_dir), out_dir, "csv")

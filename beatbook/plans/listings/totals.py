@@ -74,11 +74,11 @@ def places_by_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.orderBy(F.desc("incidents"), *POINT)
 
 
-def longest_delays(spark: SparkSession, data_dir: str, reports: int = 10) -> DataFrame:
+def longest_delays(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """Rank the reports that were made longest after their offence."""
     incidents = DataFolder(spark, data_dir).incidents("dr_no", "date_rptd", "date_occ")
     delays = incidents.select("dr_no", *named(delay_days=DELAY_DAYS))
-    return top_k(delays, "delay_days", "dr_no", reports)
+    return top_k(delays, "delay_days", "dr_no", limit)
 
 
 def top_districts_per_area(spark: SparkSession, data_dir: str, districts: int = 3) -> DataFrame:

@@ -9,14 +9,14 @@ from beatbook.sources.scratch import replace_table
 FILE_FORMATS = ("parquet", "csv")
 
 
-def write_curated(incidents: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Store typed incidents in place of earlier output, and return them as read back."""
+def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """Store typed rows in place of earlier output, and return them as read back."""
     if file_format not in FILE_FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FILE_FORMATS)}.")
     if file_format == "parquet":
-        return replace_table(incidents, path)
-    write_csv(incidents, path)
-    return read_csv(incidents.sparkSession, path, schema_of(dict(incidents.dtypes)), **AS_WRITTEN)
+        return replace_table(rows, path)
+    write_csv(rows, path)
+    return read_csv(rows.sparkSession, path, schema_of(dict(rows.dtypes)), **AS_WRITTEN)
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:

@@ -81,6 +81,11 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
 
 
+def file_states(folder: Path) -> dict[Path, int]:
+    """The files below a folder with the time of their last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def plan_of(table: DataFrame) -> str:
     """The physical plan as ``explain("formatted")`` prints it."""
     jvm = table.sparkSession._jvm
