@@ -1,3 +1,3 @@
-"""Spark jobs for geolocated police incident reports: curation, reports, maps, models and streams."""
+"""Spark jobs for police incident reports: curation, reports, maps, models and streams."""
 
 __version__ = "0.1.0"

@@ -47,7 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_job_options(command, job)
         result = command.add_argument_group("what to do with the result")
         result.add_argument("--show", type=int, default=100, metavar="ROWS", help="default: 100")
-        result.add_argument("--save-to", metavar="FOLDER", help="store it, replacing earlier output")
+        result.add_argument("--save-to", metavar="FOLDER", help="store it over earlier output")
         result.add_argument("--save-format", choices=FILE_FORMATS, default="parquet")
         result.add_argument("--explain", action="store_true", help="print its physical plan")
     return parser

@@ -22,3 +22,8 @@ def quoted(name: str) -> str:
 def double(value: float) -> str:
     """A double literal; SQL reads a bare ``0.5`` as a decimal."""
     return f"{float(value)!r}D"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once and let ``body`` use it as ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"

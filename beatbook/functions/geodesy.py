@@ -4,7 +4,7 @@ A point is first turned into a *position*, a struct of earth-centred ``x``, ``y`
 The trigonometry is then paid once per point, and a pair of nearby points costs a few products.
 """
 
-from beatbook.functions import double
+from beatbook.functions import double, let
 
 # The WGS-84 ellipsoid.
 EQUATORIAL_KM = 6378.137
@@ -49,7 +49,7 @@ def offset_km(p: str, q: str, direction: str) -> str:
 
 
 def surface_point(x: str, y: str, z: str) -> str:
-    """The struct ``lat``, ``lon`` where the ray from the earth's centre through x, y, z comes out."""
+    """The struct ``lat``, ``lon`` where the ray from the earth's centre through x, y, z exits."""
     return (
         f"struct(degrees(atan2({z}, (1 - {_ECCENTRICITY2}) * hypot({x}, {y}))) AS lat, "
         f"degrees(atan2({y}, {x})) AS lon)"
@@ -85,11 +85,6 @@ def geodesic_km(p: str, q: str, sql_type: str = "double") -> str:
     )
 
 
-def _let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once and let ``body`` use it as ``name``."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
 def _long_geodesic_km(p: str, q: str) -> str:
     """Vincenty's series (1975), with the longitude on the auxiliary sphere found by bisection.
 
@@ -101,16 +96,17 @@ def _long_geodesic_km(p: str, q: str) -> str:
         IF(abs({p}.z + {q}.z) < 5e-7, 5e-7 - {p}.z, {q}.z) / {_B} AS sin2,
         hypot({q}.x, {q}.y) / {_A} AS cos2,
         atan2(abs({p}.x * {q}.y - {p}.y * {q}.x), {p}.x * {q}.x + {p}.y * {q}.y) AS span)"""
-    shortfall = _let(
+    shortfall = let(
         "_c",
         f"{_F} / 16 * _arc.tilt * (4 + {_F} * (4 - 3 * _arc.tilt))",
         f"""_ends.span - _omega + (1 - _c) * {_F} * _arc.heading * (_arc.angle
-            + _c * sin(_arc.angle) * (_arc.mid + _c * cos(_arc.angle) * (2 * pow(_arc.mid, 2) - 1)))""",
+            + _c * sin(_arc.angle)
+                * (_arc.mid + _c * cos(_arc.angle) * (2 * pow(_arc.mid, 2) - 1)))""",
     )
-    length = _let(
+    length = let(
         "_k",
         f"1 - 2 / (sqrt(1 + {_SECOND_ECCENTRICITY2} * _arc.tilt) + 1)",
-        _let(
+        let(
             "_b",
             "_k * (1 - 3 * _k * _k / 8)",
             f"""{_B} * (1 + _k * _k / 4) / (1 - _k) * (_arc.angle - _b * sin(_arc.angle) * (_arc.mid
@@ -122,7 +118,7 @@ def _long_geodesic_km(p: str, q: str) -> str:
         f"least(pi(), _low + {_F} * pi() / pow(2, _step))", f"IF({shortfall} > 0, _omega, _low)"
     )
     omega = f"aggregate(sequence(1, {_BISECTIONS}), _ends.span, (_low, _step) -> {raise_if_short})"
-    return _let("_ends", ends, _on_arc(omega, f"{length} + {_A} * _arc.heading * {shortfall}"))
+    return let("_ends", ends, _on_arc(omega, f"{length} + {_A} * _arc.heading * {shortfall}"))
 
 
 def _on_arc(omega: str, body: str) -> str:
@@ -134,7 +130,7 @@ def _on_arc(omega: str, body: str) -> str:
     east = "_ends.cos2 * sin(_omega)"
     north = "_ends.cos1 * _ends.sin2 - _ends.sin1 * _ends.cos2 * cos(_omega)"
     up = "_ends.sin1 * _ends.sin2 + _ends.cos1 * _ends.cos2 * cos(_omega)"
-    arc = _let(
+    arc = let(
         "_start",
         f"struct(atan2({east}, {north}) AS azimuth, atan2(hypot({east}, {north}), {up}) AS angle)",
         """struct(
@@ -143,4 +139,4 @@ def _on_arc(omega: str, body: str) -> str:
             1 - pow(_ends.cos1 * sin(_start.azimuth), 2) AS tilt,
             cos(2 * atan2(_ends.sin1, _ends.cos1 * cos(_start.azimuth)) + _start.angle) AS mid)""",
     )
-    return _let("_omega", omega, _let("_arc", arc, body))
+    return let("_omega", omega, let("_arc", arc, body))

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from beatbook.functions import double, named
+from beatbook.operators.frames import spread_over_cores
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.nearest import join_every_station
 from beatbook.operators.ordering import scan_in_order
@@ -14,7 +15,9 @@ MAX_STATIONS = 1000
 FIRST_GROUPS = 4000
 MAX_SUMMARY_ROWS = 20_000_000
 
-ASSIGNMENT_SCHEMA = "lat double, lon double, station_id bigint, incidents bigint, distance_km double"
+ASSIGNMENT_SCHEMA = (
+    "lat double, lon double, station_id bigint, incidents bigint, distance_km double"
+)
 
 
 def assign_with_capacity(
@@ -38,7 +41,7 @@ def assign_with_capacity(
     station_ids = sorted(listed["station_id"].to_pylist())
     distances = "sort_array(collect_list(struct(station_id, distance_km))).distance_km"
     places = checkpoint(
-        join_every_station(places, stations)
+        join_every_station(spread_over_cores(places, "lat", "lon"), stations)
         .groupBy("lat", "lon", "incidents")
         .agg(*named(distances=distances))
     )
@@ -112,7 +115,8 @@ def _routes_to(is_goal: np.ndarray, step_cost: np.ndarray) -> tuple[np.ndarray,
         improved = via.min(axis=1) < best
         if not improved.any():
             return best, next_stop
-        best[improved], next_stop[improved] = via[improved].min(axis=1), via[improved].argmin(axis=1)
+        best[improved] = via[improved].min(axis=1)
+        next_stop[improved] = via[improved].argmin(axis=1)
 
 
 def _finest_grid(places: DataFrame, max_cells: int) -> str:

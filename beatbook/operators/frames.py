@@ -46,10 +46,18 @@ def count_by(rows: DataFrame, *keys: str, **derived_keys: str) -> DataFrame:
     return rows.groupBy(*keys, *named(**derived_keys)).agg(*named(incidents="count(*)"))
 
 
+def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of rows that are few in bytes but costly to work on.
+
+    Adaptive execution sizes partitions by bytes, and would leave such rows to one or two tasks.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def with_missing_counts(
     counts: DataFrame, groups: Sequence[str], axis: str, values: Column
 ) -> DataFrame:
-    """Give each group a row for every ``axis`` value in the array ``values``, 0 where it had none."""
+    """Give each group a row for every ``axis`` value in the array ``values``; new rows count 0."""
     every_slot = counts.select(*groups).distinct().select(*groups, values.alias("_values"))
     every_slot = every_slot.selectExpr(*groups, f"explode(_values) AS {axis}")
     return every_slot.join(counts, [*groups, axis], "left").fillna({"incidents": 0})

@@ -12,7 +12,7 @@ from beatbook.functions.geodesy import (
     position,
     surface_point,
 )
-from beatbook.operators.frames import computed_once
+from beatbook.operators.frames import spread_over_cores
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.proximity import with_position
 from beatbook.operators.ranking import top_n_per_group
@@ -34,7 +34,7 @@ def median_points(places: DataFrame, group: str, tolerance: float = 0.001) -> Da
     is convex, and the optimum is at most twice the mean distance away, so a slope below half the
     ``tolerance`` proves that the site is good enough; such groups drop out of later passes.
     """
-    places = checkpoint(with_position(places))
+    places = checkpoint(with_position(spread_over_cores(places, "lat", "lon")))
     centroid = surface_point(*(f"sum(incidents * position.{axis})" for axis in "xyz"))
     busiest = "max_by(struct(lat, lon), struct(incidents, lat, lon))"
     trials = places.groupBy(group).agg(*named(sites=f"array({busiest}, {centroid})"))
@@ -58,12 +58,18 @@ def _with_frame(sites: DataFrame) -> DataFrame:
 
 
 def _try_sites(places: DataFrame, trials: DataFrame, group: str) -> DataFrame:
-    """The mean distance at each trial site, with its first and second derivatives east and north."""
+    """The mean distance at each trial site, with its slope and curvature east and north."""
     sites = trials.selectExpr(group, "inline(array_distinct(sites)) AS (site_lat, site_lon)")
     pairs = join_lookup(places, _with_frame(sites), [group])
     to_east, to_north = (offset_km("site", "position", way) for way in ("east", "north"))
-    pairs = computed_once(
-        pairs, km=geodesic_km("site", "position"), bearing=f"atan2({to_east}, {to_north})"
+    flat_km = f"greatest(sqrt(pow({to_east}, 2) + pow({to_north}, 2)), {_SAME_POINT_KM})"
+    pairs = pairs.select(
+        "*",
+        *named(
+            km=geodesic_km("site", "position"),
+            eastward=f"{to_east} / {flat_km}",
+            northward=f"{to_north} / {flat_km}",
+        ),
     )
     pull = f"IF(km > {_SAME_POINT_KM}, incidents, 0)"
     stiffness = f"{pull} / greatest(km, {_SAME_POINT_KM})"
@@ -76,11 +82,11 @@ def _try_sites(places: DataFrame, trials: DataFrame, group: str) -> DataFrame:
                 incidents="sum(incidents)",
                 mean_km="sum(incidents * km) / sum(incidents)",
                 at_site=f"sum(incidents - {pull})",
-                pull_east=f"sum({pull} * sin(bearing))",
-                pull_north=f"sum({pull} * cos(bearing))",
-                curve_east=f"sum({stiffness} * pow(cos(bearing), 2))",
-                curve_north=f"sum({stiffness} * pow(sin(bearing), 2))",
-                curve_mixed=f"-sum({stiffness} * sin(bearing) * cos(bearing))",
+                pull_east=f"sum({pull} * eastward)",
+                pull_north=f"sum({pull} * northward)",
+                curve_east=f"sum({stiffness} * northward * northward)",
+                curve_north=f"sum({stiffness} * eastward * eastward)",
+                curve_mixed=f"-sum({stiffness} * eastward * northward)",
                 magnet_lat=f"max_by(lat, {stiffness})",
                 magnet_lon=f"max_by(lon, {stiffness})",
             )

@@ -13,11 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from beatbook.functions import double, named
-from beatbook.functions.geodesy import EQUATORIAL_KM, POLAR_KM, geodesic_km, position
+from beatbook.functions import double, let, named
+from beatbook.functions.geodesy import (
+    EQUATORIAL_KM,
+    POLAR_KM,
+    SHORT_LINE_KM,
+    chord_km,
+    geodesic_km,
+    position,
+    short_geodesic_km,
+)
 from beatbook.operators.frames import computed_once, union_by_name
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.proximity import pairs_within, with_position
+from beatbook.operators.ranking import top_n_per_group
 from beatbook.sources.scratch import collect_if_small, materialize
 
 # Longer station lists are searched by distance joins instead of a broadcast shortlist.
@@ -31,29 +40,34 @@ _STATION = "struct(station_id, division, other_position)"
 _TIE_FACTOR = 1 + 1e-6
 
 
-def with_nearest_stations(
+def nearest_candidates(
     points: DataFrame, stations: DataFrame, count: int = 1, sql_type: str = "double"
 ) -> DataFrame:
-    """Add ``nearest``, an array of (``distance_km``, ``station_id``, ``division``) in that order.
+    """Pair each point with its ``count`` nearest stations and those tied or all but tied with them.
 
-    It starts with the ``count`` nearest stations and those tied with them; farther ones may follow.
-    Distances have the type ``sql_type``. Without stations there are no rows.
+    Adds ``station_id``, ``division`` and ``distance_km`` of type ``sql_type``. The points are not
+    shuffled; the caller's own minimum or ranking settles the rare close calls.
     """
-    distance = geodesic_km("position", "station.other_position", sql_type)
-    measured = f"struct({distance} AS distance_km, station.station_id, station.division)"
-    shortlisted = _with_shortlist(points, stations, count)
-    nearest = f"sort_array(transform(_shortlist, station -> {measured}))"
-    return computed_once(shortlisted, nearest=nearest).select(*points.columns, "nearest")
+    pairs = _with_shortlist(points, stations, count).selectExpr("*", "inline(_shortlist)")
+    return _measured(pairs, points.columns, sql_type)
 
 
-def join_nearest_stations(
-    points: DataFrame, stations: DataFrame, sql_type: str = "double"
+def rank_nearest_stations(
+    places: DataFrame, stations: DataFrame, count: int, sql_type: str = "double"
 ) -> DataFrame:
-    """One row per point and nearest station, ties included, with ``distance_km``."""
-    ties = "filter(nearest, station -> station.distance_km = nearest[0].distance_km)"
-    return with_nearest_stations(points, stations, 1, sql_type).selectExpr(
-        "* EXCEPT (nearest)", f"inline({ties})"
-    )
+    """The ``count`` nearest stations of each distinct row, with their ``rank``; ties go by id."""
+    candidates = nearest_candidates(places, stations, count, sql_type)
+    return top_n_per_group(candidates, places.columns, "distance_km, station_id", count)
+
+
+def with_nearest_distance(points: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add ``distance_km`` to the nearest station. Without stations there are no rows."""
+    only = "_shortlist[0].other_position"
+    is_clear = f"size(_shortlist) = 1 AND {chord_km('position', only)} <= {SHORT_LINE_KM}"
+    to_each = f"transform(_shortlist.other_position, at -> {geodesic_km('position', 'at')})"
+    distance = f"IF({is_clear}, {short_geodesic_km('position', only)}, array_min({to_each}))"
+    shortlisted = _with_shortlist(points, stations, 1)
+    return shortlisted.select(*points.columns, *named(distance_km=distance))
 
 
 def join_every_station(
@@ -61,12 +75,7 @@ def join_every_station(
 ) -> DataFrame:
     """One row per point and station, with ``distance_km``, for jobs that need that very table."""
     pairs, _ = _with_station_blocks(with_position(points), _positioned(stations))
-    return pairs.selectExpr("* EXCEPT (_stations)", "inline(_stations)").select(
-        *points.columns,
-        "station_id",
-        "division",
-        *named(distance_km=geodesic_km("position", "other_position", sql_type)),
-    )
+    return _measured(pairs.selectExpr("*", "inline(_stations)"), points.columns, sql_type)
 
 
 def with_cheapest_station(places: DataFrame, stations: DataFrame, cost: str) -> DataFrame:
@@ -109,6 +118,11 @@ def _positioned(stations: DataFrame) -> DataFrame:
     )
 
 
+def _measured(pairs: DataFrame, point_columns: list[str], sql_type: str) -> DataFrame:
+    distance = geodesic_km("position", "other_position", sql_type)
+    return pairs.select(*point_columns, "station_id", "division", *named(distance_km=distance))
+
+
 def _with_shortlist(points: DataFrame, stations: DataFrame, count: int) -> DataFrame:
     """Add ``position`` and ``_shortlist``, a few stations that include the ``count`` nearest."""
     stations = _positioned(stations)
@@ -120,7 +134,14 @@ def _with_shortlist(points: DataFrame, stations: DataFrame, count: int) -> DataF
     cell, shortlists = _shortlists_by_map_cell(listed, count)
     shortlists = points.sparkSession.createDataFrame(shortlists)
     on_map = points.selectExpr("*", f"{cell} AS _cell")
-    return with_position(join_lookup(on_map, shortlists, ["_cell"], strategy="broadcast"))
+    rows = with_position(join_lookup(on_map, shortlists, ["_cell"], strategy="broadcast"))
+
+    # A geodesic exceeds its chord by less than the squared ratio of chord to the earth's diameter.
+    chord = chord_km("position", "station.other_position")
+    last_chord = f"sort_array(transform(_shortlist, station -> {chord}))[{count - 1}]"
+    bound = f"_last * ({double(_TIE_FACTOR)} + pow(_last / {double(2 * POLAR_KM)}, 2))"
+    close = let("_last", last_chord, f"filter(_shortlist, station -> {chord} <= {bound})")
+    return computed_once(rows, _shortlist=f"IF(size(_shortlist) > {count}, {close}, _shortlist)")
 
 
 def _shortlists_by_map_cell(stations: pa.Table, count: int) -> tuple[str, pa.Table]:

@@ -1,6 +1,8 @@
 """Joins by distance, as equi-joins on cubes of earth-centred space.
 
-Cubes have the same size everywhere, so the joins hold at the poles and across the date line.
+Cubes have the same size everywhere, so the joins hold at the poles and across the date line. One
+side has the column ``position`` and the other ``other_position``. Where time matters too, they
+have ``day`` and ``other_day``, and ``days`` gives the least and most days from one to the other.
 """
 
 import math
@@ -17,87 +19,146 @@ from beatbook.functions.geodesy import (
     short_geodesic_km,
 )
 from beatbook.operators.components import connected_components, relabel
-from beatbook.operators.frames import computed_once
+from beatbook.operators.frames import computed_once, union_by_name
 from beatbook.operators.joins import join_lookup
-from beatbook.sources.scratch import materialize
+from beatbook.operators.ranking import top_n_per_group
+from beatbook.sources.scratch import materialize, settle
+
+# A small cube with more distinct points than this is a crowd, and is not paired point by point.
+CROWD_SIZE = 24
+
+Days = tuple[int, int]
 
 _AXES = ("x", "y", "z")
 
 
-def with_position(points: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
-    """Add the column ``position`` that the distance joins work on."""
-    return computed_once(points, position=position(lat, lon))
+def with_position(points: DataFrame) -> DataFrame:
+    """Add the ``position`` of ``lat``, ``lon``."""
+    return computed_once(points, position=position())
 
 
 def pairs_within(
-    points: DataFrame, others: DataFrame, radius_km: float, on: Sequence[str] = ()
+    points: DataFrame,
+    others: DataFrame,
+    radius_km: float,
+    days: Days | None = None,
+    on: Sequence[str] = (),
 ) -> DataFrame:
-    """Pair each ``position`` with every ``other_position`` in reach, and add ``distance_km``.
+    """Pair each point with the others in reach, adding ``distance_km`` and ``days_apart``.
 
     The pairs must also agree in the columns ``on``; other column names must differ. A point looks
-    into the eight cubes that its reach overlaps, so the work follows the number of close pairs.
+    into the eight cubes and two periods that its reach overlaps, so the work follows the number of
+    close pairs.
     """
     side, reach = double(2 * radius_km), double(radius_km)
-    probes = points
-    for axis in _AXES:
-        low, high = (f"floor((position.{axis} {sign} {reach}) / {side})" for sign in "-+")
-        probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) AS _{axis}")
-    home_cube = {f"_{axis}": f"floor(other_position.{axis} / {side})" for axis in _AXES}
-    homes = others.select("*", *named(**home_cube))
-
-    close = join_lookup(probes, homes, [*home_cube, *on]).drop(*home_cube)
-    close = close.where(f"{chord_km('position', 'other_position')} <= {reach}")
-    measure = short_geodesic_km if radius_km <= SHORT_LINE_KM else geodesic_km
-    measured = computed_once(close, distance_km=measure("position", "other_position"))
-    return measured.where(f"distance_km <= {reach}")
-
-
-def followers_within(
-    events: DataFrame,
-    others: DataFrame,
-    radius_km: float,
-    min_days: int,
-    max_days: int,
-    on: Sequence[str] = (),
+    windows = {
+        f"_{axis}": (f"position.{axis}", f"other_position.{axis}", f"-{reach}", reach, side)
+        for axis in _AXES
+    }
+    if days:
+        period = days[1] - days[0] + 1
+        windows["_period"] = ("unix_date(day)", "unix_date(other_day)", *days, period)
+
+    probes, homes = points, computed_once(others, other_position="other_position")
+    for key, (own, other, start, end, step) in windows.items():
+        first, last = (f"floor(({own} + {offset}) / {step})" for offset in (start, end))
+        probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS {key}")
+        homes = homes.selectExpr("*", f"floor({other} / {step}) AS {key}")
+    return _in_reach(join_lookup(probes, homes, [*windows, *on]).drop(*windows), radius_km, days)
+
+
+def weigh_within(
+    points: DataFrame, others: DataFrame, limits_km: Sequence[float], days: Days | None = None
 ) -> DataFrame:
-    """As ``pairs_within``, for pairs whose ``other_day`` follows ``day`` by the given days.
+    """As ``pairs_within``, for adding up the others' ``weight`` by distance limit.
 
-    Adds ``days_apart``. Time is part of the join key, so a busy place meets only its next weeks.
+    A crowd that lies wholly on one side of every limit is one pair, with its total weight and the
+    distance to its centre. Only a crowd that a limit cuts through is measured member by member.
     """
-    period = max_days - min_days + 1
-    first, last = (f"floor((unix_date(day) + {days}) / {period})" for days in (min_days, max_days))
-    pairs = pairs_within(
-        events.selectExpr("*", f"explode(sequence({first}, {last})) AS _period"),
-        others.selectExpr("*", f"floor(unix_date(other_day) / {period}) AS _period"),
-        radius_km,
-        ["_period", *on],
-    )
-    return pairs.selectExpr("* EXCEPT (_period)", "datediff(other_day, day) AS days_apart").where(
-        f"days_apart BETWEEN {min_days} AND {max_days}"
+    radius_km, side_km = max(limits_km), min(limits_km) / 8
+    kept = [*points.columns, "weight", "distance_km", *(["days_apart"] if days else [])]
+    in_time = ["other_day"] if days else []
+    key = ["_cube", *in_time]
+    others = others.selectExpr("*", f"struct({_cube('other_position', side_km)}) AS _cube")
+    crowds = _crowds(others, key, "other_position", weight="sum(weight)")
+    if crowds.isEmpty():
+        return pairs_within(points, others, radius_km, days).select(*kept)
+
+    loners = join_lookup(others, crowds, key, "left_anti")
+    near_crowds = pairs_within(points, crowds, radius_km + side_km, days)
+    is_cut = " OR ".join(f"abs(distance_km - {double(km)}) <= _spread_km" for km in limits_km)
+    whole_crowds = near_crowds.where(f"NOT ({is_cut}) AND distance_km <= {double(radius_km)}")
+    members = join_lookup(near_crowds.where(is_cut).select(*points.columns, *key), others, key)
+    parts = (
+        pairs_within(points, loners, radius_km, days),
+        whole_crowds,
+        _in_reach(members, radius_km, days),
     )
+    return union_by_name(part.select(*kept) for part in parts)
 
 
-def link_within(
-    points: DataFrame, radius_km: float, max_days: int | None = None, on: Sequence[str] = ()
-) -> DataFrame:
+def link_within(points: DataFrame, radius_km: float, max_days: int | None = None) -> DataFrame:
     """Add ``cluster``, shared by all points that are joined by steps of at most ``radius_km``.
 
-    With ``max_days``, a step may also span no more days than that in the column ``day``. Points in
-    one small cube and period are all in reach of each other, so they enter the graph as one node.
+    With ``max_days``, a step may also span no more days than that. The points of one small cube and
+    period are all in reach of each other, so they enter the graph as one node. A crowded node first
+    offers just a few of its points, which links nearly all that belongs together. All its points
+    are then tried only against points nearby that are still in another cluster.
     """
-    side = double(0.99 * radius_km / math.sqrt(3))
-    node = [*on, *(f"floor(position.{axis} / {side}) AS {axis}" for axis in _AXES)]
-    if max_days is not None:
-        node.append(f"floor(unix_date(day) / {max_days + 1}) AS t")
-    points = materialize(points.selectExpr("*", f"to_json(struct({', '.join(node)})) AS cluster"))
-
-    own = ["cluster AS a", "position", *on]
-    other = ["cluster AS b", "position AS other_position", *on]
-    if max_days is None:
-        pairs = pairs_within(points.selectExpr(*own), points.selectExpr(*other), radius_km, on)
-        pairs = pairs.where("a < b")
-    else:
-        events = points.selectExpr(*own, "day")
-        others = points.selectExpr(*other, "day AS other_day")
-        pairs = followers_within(events, others, radius_km, 0, max_days, on)
-    return relabel(points, "cluster", connected_components(pairs.select("a", "b")))
+    days = None if max_days is None else (0, max_days)
+    in_time = ["day AS other_day"] if days else []
+    node = clique_cube(radius_km)
+    if days:
+        node += f", floor(unix_date(day) / {max_days + 1}) AS period"
+    nodes = materialize(points.selectExpr("*", f"string(struct({node})) AS _node"))
+
+    crowds = _crowds(nodes, ["_node"], "position", **({"other_day": "min(day)"} if days else {}))
+    is_crowded = not crowds.isEmpty()
+    targets = nodes.selectExpr("_node AS b", "position AS other_position", *in_time)
+    offered = top_n_per_group(targets, ["b"], "hash(other_position)", CROWD_SIZE)
+    steps = pairs_within(nodes, offered if is_crowded else targets, radius_km, days)
+    clusters = connected_components(steps.selectExpr("_node AS a", "b"))
+    linked = relabel(nodes.withColumnRenamed("_node", "cluster"), "cluster", clusters)
+    if not is_crowded:
+        return linked
+
+    linked = materialize(linked)
+    crowds = settle(relabel(crowds.selectExpr("*", "_node AS _cluster"), "_cluster", clusters))
+    doubtful = (
+        pairs_within(linked, crowds, 1.5 * radius_km, days and (-max_days, max_days))
+        .where(f"cluster != _cluster AND distance_km <= {double(radius_km)} + _spread_km")
+        .selectExpr(*linked.columns, "_cluster", "_node AS b")
+    )
+    steps = _in_reach(join_lookup(doubtful, targets, ["b"]), radius_km, days)
+    merged = connected_components(steps.selectExpr("cluster AS a", "_cluster AS b"))
+    return relabel(linked, "cluster", merged)
+
+
+def clique_cube(radius_km: float) -> str:
+    """The three indexes of the cube around ``position`` in which all points reach each other."""
+    return _cube("position", 0.99 * radius_km / math.sqrt(3))
+
+
+def _cube(point: str, side_km: float) -> str:
+    return ", ".join(f"floor({point}.{axis} / {double(side_km)}) AS {axis}" for axis in _AXES)
+
+
+def _crowds(rows: DataFrame, key: Sequence[str], point: str, **totals: str) -> DataFrame:
+    """The crowded groups, each within ``_spread_km`` of its ``other_position``."""
+    bounds = {axis: (f"min({point}.{axis})", f"max({point}.{axis})") for axis in _AXES}
+    centre = ", ".join(f"({low} + {high}) / 2 AS {axis}" for axis, (low, high) in bounds.items())
+    diagonal = " + ".join(f"pow({high} - {low}, 2)" for low, high in bounds.values())
+    sphere = {"other_position": f"struct({centre})", "_spread_km": f"0.501D * sqrt({diagonal})"}
+    groups = rows.groupBy(*key).agg(*named(**sphere, **totals, _size="count(*)"))
+    return settle(groups.where(f"_size > {CROWD_SIZE}").drop("_size"))
+
+
+def _in_reach(pairs: DataFrame, radius_km: float, days: Days | None) -> DataFrame:
+    """Keep the pairs that really are in reach; the cheap tests come first."""
+    if days:
+        pairs = pairs.selectExpr("*", "datediff(other_day, day) AS days_apart")
+        pairs = pairs.where(f"days_apart BETWEEN {days[0]} AND {days[1]}")
+    pairs = pairs.where(f"{chord_km('position', 'other_position')} <= {double(radius_km)}")
+    measure = short_geodesic_km if radius_km <= SHORT_LINE_KM else geodesic_km
+    measured = computed_once(pairs, distance_km=measure("position", "other_position"))
+    return measured.where(f"distance_km <= {double(radius_km)}")

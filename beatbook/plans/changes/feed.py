@@ -21,7 +21,7 @@ def seconds_between(start: str, end: str) -> str:
 
 
 def deciding_updates(updates: DataFrame, /, **totals: str) -> DataFrame:
-    """The last change of each report. ``totals`` replace columns by aggregates over all its changes.
+    """The last change of each report. ``totals`` replace columns by aggregates of all its changes.
 
     Taking a maximum is blind to order and repeats, so it may be applied to a feed in any batches.
     """

@@ -35,7 +35,7 @@ class IncidentTable:
         self.changes.add(typed(changes).fillna({"change_type": ""}))
 
     def read(self) -> DataFrame:
-        """Every present row, with the ``update_id`` that made it, or null if none has touched it."""
+        """Every present row, with the ``update_id`` that made it; null for untouched rows."""
         changed = self.changes.read_unmerged().select("dr_no")
         base = self.base.read("rows", CURATED_SCHEMA)
         untouched = join_lookup(base, changed, ["dr_no"], "left_anti")

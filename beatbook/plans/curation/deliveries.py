@@ -19,7 +19,9 @@ from beatbook.sources.scratch import checkpoint, scratch_folder, settle
 OUTCOMES = ("loaded", "bad_header", "bad_shape", "bad_id", "bad_date")
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, raw_line string, reason string"
-LEDGER_SCHEMA = schema_of({"file_name": "string", **dict.fromkeys(["data_lines", *OUTCOMES], "bigint")})
+LEDGER_SCHEMA = schema_of(
+    {"file_name": "string", "data_lines": "bigint", **dict.fromkeys(OUTCOMES, "bigint")}
+)
 
 # A field is quoted, with inner quotes doubled, or has no quote. Possessive repeats never backtrack.
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
@@ -66,14 +68,14 @@ class DeliveryStore:
 
 
 def check_headers(lines: DataFrame) -> DataFrame:
-    """Per file, ``header_ok``: its first line is well formed and has one field per report column."""
-    header = r"regexp_replace(raw_line, r'^﻿', '')"
+    """Per file, ``header_ok``: after any byte order mark, line 1 has one field per column."""
+    header = r"regexp_replace(raw_line, r'^\x{FEFF}', '')"
     header_ok = f"bool_or(line_no = 1 AND {header} RLIKE {_WELL_FORMED})"
     return lines.groupBy("file_name").agg(*named(header_ok=header_ok))
 
 
 def judge_lines(lines: DataFrame, checked_files: DataFrame) -> DataFrame:
-    """The data lines of the checked files, with their ``fields`` and the first ``outcome`` to apply."""
+    """The data lines of the checked files, with their ``fields`` and their ``outcome``."""
     data_lines = lines.where("line_no != 1 AND trim(raw_line) != ''")
     parsed = join_lookup(data_lines, checked_files, ["file_name"]).withColumn(
         "fields", F.from_csv("raw_line", TEXT_SCHEMA, DIALECT)

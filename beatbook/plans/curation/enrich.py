@@ -40,7 +40,7 @@ def enrich(
 
 
 def enrich_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every incident with its part of day, descent label, ZIP, income and assigned station."""
+    """Store every incident with its part of day, descent label, ZIP, income and own station."""
     data = DataFolder(spark, data_dir)
     incidents = data.incidents("dr_no", "date_rptd", "time_occ", "vict_descent", "area", *POINT)
     enriched = enrich(incidents, data.geocodes(), data.incomes(), data.stations())

@@ -14,7 +14,7 @@ OFFENCE_KEY = ("occurred_date", "time_occ", "crm_cd", "lat", "lon", "vict_age",
 
 
 def keep_one_row_per_report(extracts: DataFrame) -> DataFrame:
-    """One whole raw row per report number, with its numbers of ``copies`` and distinct ``versions``.
+    """One whole raw row per report number, with its ``copies`` and distinct ``versions`` counted.
 
     The current extract wins, then the latest report date, then the row whose text sorts first.
     Only the few repeated report numbers are compared; all other rows pass straight through.

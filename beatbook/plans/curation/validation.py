@@ -2,44 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.functions import named
-from beatbook.functions.codes import is_listed_descent, is_located
-from beatbook.functions.parsing import read_clock_time, read_date, read_double, read_int
-from beatbook.operators.frames import computed_once, run_together
+from beatbook.functions import named, quoted
+from beatbook.functions.codes import has_descent, is_listed_descent, is_located
+from beatbook.functions.parsing import read_clock_time, read_int
+from beatbook.operators.frames import computed_once
 from beatbook.operators.joins import join_lookup
 from beatbook.sources.folder import DataFolder
-from beatbook.sources.schemas import typed
+from beatbook.sources.schemas import CURATED_TYPES, READERS
 from beatbook.sources.scratch import replace_table, scratch_folder
 
-_VALUES = {
-    "_reported": read_date("date_rptd"),
-    "_occurred": read_date("date_occ"),
-    "_area": read_int("area"),
-    "_age": read_int("vict_age"),
-    "_lat": read_double("lat"),
-    "_lon": read_double("lon"),
-}
+# The columns that validation converts; a quarantined row keeps their text in the struct ``raw``.
+CONVERTED = ("date_rptd", "date_occ", "vict_age", "lat", "lon")
 
 # When each rule is broken, in the order in which faults are named.
 RULES = {
-    "bad_report_date": "_reported IS NULL",
-    "bad_occurrence_date": "_occurred IS NULL",
-    "reported_early": "_reported < _occurred",
+    "bad_report_date": "date_rptd IS NULL",
+    "bad_occurrence_date": "date_occ IS NULL",
+    "reported_early": "date_rptd < date_occ",
     "bad_time": f"{read_clock_time('time_occ')} IS NULL",
     "unknown_area": "_served IS NULL",
-    "bad_age": "vict_age != '' AND (_age BETWEEN 0 AND 120) IS NOT TRUE",
-    "unknown_descent": f"vict_descent != '' AND NOT {is_listed_descent()}",
-    "not_located": f"{is_located('_lat', '_lon')} IS NOT TRUE",
+    "bad_age": "raw.vict_age != '' AND (vict_age BETWEEN 0 AND 120) IS NOT TRUE",
+    "unknown_descent": f"{has_descent()} AND NOT {is_listed_descent()}",
+    "not_located": f"{is_located()} IS NOT TRUE",
 }
 
 
 def with_problems(reports: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add ``problems`` to raw reports: the broken rules joined by commas, or empty text."""
+    """Type raw reports, and add ``problems``, the broken rules joined by commas, and ``raw``.
+
+    A sound row has empty problems and no raw text.
+    """
     served_areas = stations.selectExpr("area AS _area", "true AS _served").distinct()
-    values = join_lookup(reports.select("*", *named(**_VALUES)), served_areas, ["_area"], "left")
+    values = {name: READERS[CURATED_TYPES[name]](name) for name in CONVERTED}
+    columns = {name: values.get(name, quoted(name)) for name in reports.columns}
+    extras = {"raw": f"struct({', '.join(CONVERTED)})", "_area": read_int("area")}
+    rows = join_lookup(reports.select(*named(**columns, **extras)), served_areas, ["_area"], "left")
     broken = ", ".join(f"CASE WHEN {test} THEN '{rule}' END" for rule, test in RULES.items())
-    checked = computed_once(values, problems=f"concat_ws(',', {broken})")
-    return checked.drop("_served", *_VALUES)
+    return computed_once(rows, problems=f"concat_ws(',', {broken})").selectExpr(
+        "* EXCEPT (_area, _served, raw)", "IF(problems = '', NULL, raw) AS raw"
+    )
 
 
 def count_failures(quarantine: DataFrame) -> DataFrame:
@@ -51,17 +52,14 @@ def count_failures(quarantine: DataFrame) -> DataFrame:
 def validate_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every report against the rules, and list those that break any.
 
-    ``out_dir`` receives ``clean`` (typed), ``quarantine`` (raw, with the problems) and
-    ``failures_per_rule``.
+    One pass fills both ``reports/verdict=clean`` and ``reports/verdict=quarantine`` in ``out_dir``,
+    which also receives ``failures_per_rule``.
     """
     data = DataFolder(spark, data_dir)
     out_dir = out_dir or scratch_folder(spark, "validation")
     checked = with_problems(data.extracts(), data.stations())
-    clean = typed(checked.where("problems = ''").drop("problems"))
-    _, quarantine = run_together(
-        spark,
-        lambda: replace_table(clean, f"{out_dir}/clean"),
-        lambda: replace_table(checked.where("problems != ''"), f"{out_dir}/quarantine"),
-    )
+    checked = checked.selectExpr("*", "IF(problems = '', 'clean', 'quarantine') AS verdict")
+    stored = replace_table(checked, f"{out_dir}/reports", partition_by=["verdict"])
+    quarantine = stored.where("verdict = 'quarantine'")
     replace_table(count_failures(quarantine), f"{out_dir}/failures_per_rule")
     return quarantine.select("source_extract", "dr_no", "problems")

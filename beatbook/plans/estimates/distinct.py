@@ -39,7 +39,7 @@ def estimate_with_totals(sketches: DataFrame) -> DataFrame:
 
 
 def estimate_overlaps(incidents: DataFrame) -> DataFrame:
-    """For every two report years, the places in either and in both, from one Theta sketch a year."""
+    """For every two report years, the places in either and in both, from yearly Theta sketches."""
     sketches = checkpoint(
         incidents.where("date_rptd IS NOT NULL")
         .groupBy(*named(year="year(date_rptd)"))

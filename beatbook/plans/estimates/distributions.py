@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions import double, named
-from beatbook.operators.nearest import with_nearest_stations
+from beatbook.operators.nearest import with_nearest_distance
 from beatbook.sources.folder import DataFolder
 
 # An estimated quantile is off by at most one in this many ranks.
@@ -17,11 +17,11 @@ MERGE_GROUPS = 256
 def estimate_distance_quantiles(
     incidents: DataFrame, stations: DataFrame, percents: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Per report year and percent, the estimated quantile of the distance to the nearest station."""
+    """Per report year, estimated quantiles of the distance to the nearest station."""
     fractions = ", ".join(double(percent / 100) for percent in percents)
-    quantiles = f"percentile_approx(nearest[0].distance_km, array({fractions}), {QUANTILE_ACCURACY})"
+    quantiles = f"percentile_approx(distance_km, array({fractions}), {QUANTILE_ACCURACY})"
     return (
-        with_nearest_stations(incidents.where("date_rptd IS NOT NULL"), stations)
+        with_nearest_distance(incidents.where("date_rptd IS NOT NULL"), stations)
         .groupBy(*named(year="year(date_rptd)"))
         .agg(*named(incidents="count(*)", distance_km=quantiles))
         .select("*", *named(pct=f"array({', '.join(map(str, percents))})"))
@@ -71,5 +71,5 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_busiest_places(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
-    """Find the places that hold at least a given share of all incidents, with approximate counts."""
+    """Find the places that hold at least a given share of all incidents, with estimated counts."""
     return estimate_busiest_places(DataFolder(spark, data_dir).located_incidents(), one_in)

@@ -79,7 +79,7 @@ def score_trends(incidents: DataFrame) -> DataFrame:
 
 
 def join_hot_cells(incidents: DataFrame) -> DataFrame:
-    """The cells with at least the mean count, each with the region of touching hot cells it is in."""
+    """The cells with at least the mean count, each with its region of touching hot cells."""
     cells = materialize(count_by(incidents, **cell_of_point()))
     occupied, total = cells.selectExpr("count(*)", "coalesce(sum(incidents), 0)").first()
     hot = cells.where(f"incidents >= {-(-total // max(occupied, 1))}L").selectExpr(

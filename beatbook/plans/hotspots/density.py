@@ -8,14 +8,22 @@ from beatbook.functions import named
 from beatbook.operators.frames import count_by
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.lookups import POINT
-from beatbook.operators.proximity import link_within, pairs_within, with_position
+from beatbook.operators.proximity import (
+    clique_cube,
+    link_within,
+    pairs_within,
+    weigh_within,
+    with_position,
+)
 from beatbook.sources.folder import DataFolder
-from beatbook.sources.scratch import materialize
+from beatbook.sources.scratch import materialize, settle
 
 MIN_CORE_INCIDENTS = 4
 
 
-def cluster_by_density(incidents: DataFrame, radius_km: float = 0.1, one_in: int = 5000) -> DataFrame:
+def cluster_by_density(
+    incidents: DataFrame, radius_km: float = 0.1, one_in: int = 5000
+) -> DataFrame:
     """Class each place as ``core``, ``border`` or ``noise``, and name its cluster.
 
     A core place has at least one in ``one_in`` of all incidents within reach. Core places in reach
@@ -26,35 +34,39 @@ def cluster_by_density(incidents: DataFrame, radius_km: float = 0.1, one_in: int
     total = places.selectExpr("coalesce(sum(incidents), 0)").first()[0]
     needed = max(MIN_CORE_INCIDENTS, math.ceil(total / one_in))
 
-    neighbours = places.selectExpr("incidents AS other_incidents", "position AS other_position")
-    cores = (
-        pairs_within(places, neighbours, radius_km)
-        .groupBy(*POINT)
-        .agg(*named(in_reach="sum(other_incidents)"))
-        .where(f"in_reach >= {needed}L")
-    )
-    cores = materialize(link_within(with_position(cores), radius_km))
+    core_points = materialize(_core_points(places, radius_km, needed))
+    cores = materialize(link_within(places.join(core_points, list(POINT), "left_semi"), radius_km))
     names = cores.groupBy("cluster").agg(*named(name="min(struct(lat, lon))"))
-    named_cores = materialize(
-        join_lookup(cores, names, ["cluster"]).selectExpr(
-            "name", "lat AS core_lat", "lon AS core_lon", "position AS other_position"
-        )
-    )
+    cores = materialize(join_lookup(cores, names, ["cluster"]))
 
-    clustered = (
-        pairs_within(places, named_cores, radius_km)
-        .groupBy(*POINT)
-        .agg(*named(name="min(name)", is_core="bool_or(lat = core_lat AND lon = core_lon)"))
-    )
-    return places.join(clustered, list(POINT), "left").selectExpr(
-        *POINT,
-        "incidents",
-        "CASE WHEN is_core THEN 'core' WHEN NOT is_core THEN 'border' ELSE 'noise' END AS kind",
-        "name.lat AS cluster_lat",
-        "name.lon AS cluster_lon",
+    others = places.join(core_points, list(POINT), "left_anti")
+    targets = cores.selectExpr("name", "position AS other_position")
+    borders = pairs_within(others, targets, radius_km)
+    others = others.join(borders.groupBy(*POINT).agg(*named(name="min(name)")), list(POINT), "left")
+
+    cluster = ("name.lat AS cluster_lat", "name.lon AS cluster_lon")
+    return cores.selectExpr(*POINT, "incidents", "'core' AS kind", *cluster).union(
+        others.selectExpr(*POINT, "incidents", "IF(name IS NULL, 'noise', 'border')", *cluster)
     )
 
 
+def _core_points(places: DataFrame, radius_km: float, needed: int) -> DataFrame:
+    """The points with ``needed`` incidents in reach.
+
+    In a cube whose own places have that many and all reach each other, no distance is measured.
+    """
+    in_cubes = places.selectExpr("*", f"struct({clique_cube(radius_km)}) AS cube")
+    full_cubes = in_cubes.groupBy("cube").agg(*named(total="sum(incidents)"))
+    full_cubes = settle(full_cubes.where(f"total >= {needed}L"))
+    certain = join_lookup(in_cubes, full_cubes, ["cube"], "left_semi")
+    doubtful = join_lookup(in_cubes, full_cubes, ["cube"], "left_anti")
+
+    neighbours = places.selectExpr("position AS other_position", "incidents AS weight")
+    pairs = weigh_within(doubtful.select(*POINT, "position"), neighbours, [radius_km])
+    proven = pairs.groupBy(*POINT).agg(*named(total="sum(weight)")).where(f"total >= {needed}L")
+    return certain.select(*POINT).union(proven.select(*POINT))
+
+
 def firearm_density_clusters(
     spark: SparkSession, data_dir: str, radius_km: float = 0.1, one_in: int = 5000
 ) -> DataFrame:

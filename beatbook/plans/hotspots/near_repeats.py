@@ -6,22 +6,16 @@ are multiplied as counts and never paired one by one.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.functions import named
+from beatbook.functions import double, named
 from beatbook.operators.frames import count_by
 from beatbook.operators.lookups import POINT
-from beatbook.operators.proximity import followers_within, link_within, with_position
+from beatbook.operators.proximity import link_within, weigh_within, with_position
 from beatbook.sources.folder import DataFolder
 from beatbook.sources.scratch import materialize
 
+CLOSE_KM = 0.1
 REACH_KM = 0.2
 
-# A pair falls in the first band whose test it passes.
-BANDS = {
-    "same_place": "lat = other_lat AND lon = other_lon",
-    "within_100m": "distance_km <= 0.1D",
-    "within_200m": "true",
-}
-
 
 def to_events(incidents: DataFrame) -> DataFrame:
     """Count the dated incidents by ``day`` and place."""
@@ -32,15 +26,35 @@ def to_events(incidents: DataFrame) -> DataFrame:
 def count_near_repeats(incidents: DataFrame, max_days: int = 14) -> DataFrame:
     """The exact number of pairs of incidents for every distance band and 1 to ``max_days`` days."""
     events = materialize(to_events(incidents))
-    followers = events.toDF(*(f"other_{name}" for name in events.columns))
-    band = " ".join(f"WHEN {test} THEN '{name}'" for name, test in BANDS.items())
-    found = followers_within(events, followers, REACH_KM, 1, max_days).selectExpr(
-        f"CASE {band} END AS band", "days_apart", "incidents * other_incidents AS pairs"
+    followers = events.selectExpr(
+        "position AS other_position", "day AS other_day", "incidents AS weight"
+    )
+    nearby = weigh_within(events.drop(*POINT), followers, (CLOSE_KM, REACH_KM), (1, max_days))
+    nearby = nearby.selectExpr(
+        "days_apart",
+        "incidents * weight AS pairs",
+        f"IF(distance_km <= {double(CLOSE_KM)}, 'close', 'farther') AS kind",
+    )
+    ahead = f"ORDER BY unix_date(day) RANGE BETWEEN 1 FOLLOWING AND {max_days:d} FOLLOWING"
+    later = f"collect_list(struct(day, incidents)) OVER (PARTITION BY lat, lon {ahead})"
+    same_place = (
+        events.selectExpr("day", "incidents", f"{later} AS later")
+        .selectExpr("day", "incidents", "explode(later) AS later")
+        .selectExpr("datediff(later.day, day)", "incidents * later.incidents", "'same'")
     )
-    zeros = incidents.sparkSession.range(1, max_days + 1, numPartitions=1).selectExpr(
-        f"explode(array{tuple(BANDS)})", "int(id)", "0L"
+    every_day = incidents.sparkSession.range(1, max_days + 1, numPartitions=1)
+
+    kinds = ("same", "close", "farther")
+    same, close, farther = (f"sum(IF(kind = '{kind}', pairs, 0))" for kind in kinds)
+    bands = {"same_place": same, "within_100m": f"{close} - {same}", "within_200m": farther}
+    return (
+        nearby.union(same_place)
+        .union(every_day.selectExpr("int(id)", "0L", "NULL"))
+        .groupBy("days_apart")
+        .agg(*named(**bands))
+        .unpivot("days_apart", list(bands), "band", "pairs")
+        .select("band", "days_apart", "pairs")
     )
-    return found.union(zeros).groupBy("band", "days_apart").agg(*named(pairs="sum(pairs)"))
 
 
 def find_chains(incidents: DataFrame, radius_km: float = REACH_KM, max_days: int = 7) -> DataFrame:

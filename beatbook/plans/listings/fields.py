@@ -69,7 +69,7 @@ def report_descents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distances_from_centre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each located report's geodesic distance from the centre of all, to spot misplaced points."""
+    """List each located report's distance from the centre of all, to spot misplaced points."""
     incidents = with_position(DataFolder(spark, data_dir).located_incidents("dr_no"))
     centre = incidents.selectExpr(f"{surface_point(*(f'sum(position.{i})' for i in 'xyz'))} AS at")
     centre = centre.selectExpr(position("at.lat", "at.lon")).scalar()
@@ -93,7 +93,9 @@ def geocode_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_lookup(data.geocodes().drop("zipcode"), incomes, ["zip"])
 
 
-def export_geocodes_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_geocodes_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the cleaned geocode lookup as headed CSV, and return it as read back."""
     out_dir = out_dir or scratch_folder(spark, "geocodes")
     return write_table(parsed_geocodes(spark, data_dir), out_dir, "csv")

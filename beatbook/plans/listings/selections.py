@@ -9,7 +9,7 @@ from beatbook.functions.codes import STREET, has_descent, is_firearm
 from beatbook.operators.frames import count_by
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.lookups import POINT, join_assigned_stations
-from beatbook.operators.nearest import join_nearest_stations
+from beatbook.operators.nearest import nearest_candidates
 from beatbook.operators.ranking import rows_at_group_minimum, top_k
 from beatbook.plans.reports.descent import reported_in
 from beatbook.sources.folder import DataFolder
@@ -78,5 +78,6 @@ def place_nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each place with its nearest stations, ties included."""
     data = DataFolder(spark, data_dir)
     places = count_by(data.located_incidents(), *POINT)
-    pairs = join_nearest_stations(places, data.located_stations(), "float")
-    return pairs.select(*places.columns, "station_id", "division", "distance_km")
+    pairs = nearest_candidates(places, data.located_stations(), sql_type="float")
+    rank = "rank() OVER (PARTITION BY lat, lon ORDER BY distance_km)"
+    return pairs.selectExpr("*", f"{rank} AS rank").where("rank = 1").drop("rank")

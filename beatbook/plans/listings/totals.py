@@ -41,7 +41,8 @@ def offences_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_delay_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each area's incidents and average the days from occurrence to report."""
     incidents = DataFolder(spark, data_dir).incidents("area", "date_rptd", "date_occ")
-    return incidents.groupBy("area").agg(*named(mean_days=f"avg({DELAY_DAYS})", incidents="count(*)"))
+    measures = named(mean_days=f"avg({DELAY_DAYS})", incidents="count(*)")
+    return incidents.groupBy("area").agg(*measures)
 
 
 def method_code_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ TEST_WEEKS = 13
 RECENT_WEEKS = 4
 
 BACKGROUND_TERMS = ("base", "long_run")
-# Each recent term sums a cell's own or its neighbours' incidents from and to this many weeks before.
+# Each term sums a cell's own or its neighbours' incidents, from and to this many weeks before.
 RECENT_TERMS = {
     "own_last_week": ("own", 1, 1),
     "own_last_month": ("own", RECENT_WEEKS, 2),

@@ -14,6 +14,9 @@ YEARLY_DISCOUNT = 0.8
 SEASON_PRIOR = 20
 TREND_PRIOR = 10
 
+# A one-off surge, such as a batch that was delivered many times, counts only up to this.
+_SURGE_LIMIT = "1.25D * percentile(incidents, 0.95) OVER (PARTITION BY area) + 3"
+
 
 def forecast_months(incidents: DataFrame, year: int) -> DataFrame:
     """Each area's ``forecast`` for the months of ``year``, beside ``actual`` and ``last_year``.
@@ -25,12 +28,17 @@ def forecast_months(incidents: DataFrame, year: int) -> DataFrame:
     counts = checkpoint(count_area_months(incidents))
     past = counts.where(f"month_start < {new_year}")
     calendar = f"sequence(min(month_start), add_months({new_year}, -1), INTERVAL 1 MONTH)"
-    age = f"months_between(month_start, {new_year}) / 12"
+    months = with_missing_counts(past, ["area"], "month_start", past.selectExpr(calendar).scalar())
+    years_ahead = f"months_between(month_start, {new_year}) / 12"
     history = checkpoint(
-        with_missing_counts(past, ["area"], "month_start", past.selectExpr(calendar).scalar()).select(
+        months.select(
             "area",
-            "incidents",
-            *named(month="month(month_start)", t=age, weight=f"pow({double(YEARLY_DISCOUNT)}, -{age})"),
+            *named(
+                incidents=f"least(incidents, {_SURGE_LIMIT})",
+                month="month(month_start)",
+                t=years_ahead,
+                weight=f"pow({double(YEARLY_DISCOUNT)}, -{years_ahead})",
+            ),
         )
     )
 
@@ -67,7 +75,7 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
 
 
 def _fit_lines(history: DataFrame, value: str) -> DataFrame:
-    """Per area, the weighted least-squares line of ``value``: its ``level`` at t = 0 and ``slope``."""
+    """Per area, the weighted least-squares line of ``value``: ``level`` at t = 0, and ``slope``."""
     mean_t, mean_value = "sum(weight * t) / sum(weight)", f"sum(weight * {value}) / sum(weight)"
     covariation = f"sum(weight * t * {value}) - sum(weight * t) * {mean_value}"
     variation = f"sum(weight * t * t) - sum(weight * t) * {mean_t}"
@@ -79,7 +87,7 @@ def _fit_lines(history: DataFrame, value: str) -> DataFrame:
 def forecast_area_months(
     spark: SparkSession, data_dir: str, year: int = 2023, out_dir: str | None = None
 ) -> DataFrame:
-    """Forecast each area's monthly reports for a year; store the ``forecast`` and its ``errors``."""
+    """Forecast each area's monthly reports for a year; store ``forecast`` and ``errors``."""
     incidents = DataFolder(spark, data_dir).incidents("area", "date_rptd")
     out_dir = out_dir or scratch_folder(spark, "forecast")
     forecasts = replace_table(forecast_months(incidents, year), f"{out_dir}/forecast")

@@ -30,17 +30,18 @@ _CIRCUMSTANCES = {
     "area": "area",
     "hour": f"left({read_clock_time('time_occ')}, 2)",
     "weekday": "weekday(date_occ)",
-    "square": f"IF({is_located()}, concat(floor(lat * 50), ' ', floor(lon * 50)), NULL)",
+    "square": f"IF({is_located()}, hash(floor(lat * 50), floor(lon * 50)), NULL)",
 }
 
 
 def _tokens(**traits: str) -> str:
-    """One token ``name=value`` per trait; a missing value is a token of its own."""
-    tokens = (f"concat_ws('=', '{name}', string({sql}))" for name, sql in traits.items())
+    """One number per trait and its value; a missing value is a token of its own."""
+    tokens = (f"hash('{name}', {sql})" for name, sql in traits.items())
     return f"array({', '.join(tokens)})"
 
 
-_FIREARM_TOKENS = f"concat({_tokens(**_CIRCUMSTANCES)}, coalesce({method_codes()}, array()))"
+_METHOD_TOKENS = f"coalesce(transform({method_codes()}, code -> hash('method', code)), array())"
+_FIREARM_TOKENS = f"concat({_tokens(**_CIRCUMSTANCES)}, {_METHOD_TOKENS})"
 _FIREARM_LABEL = f"int({is_firearm()} IS TRUE)"
 _DELAY_TOKENS = _tokens(**_CIRCUMSTANCES, weapon="weapon_used_cd", first_day="day(date_occ) = 1")
 
@@ -61,7 +62,7 @@ def _fit(examples: DataFrame, learner: Estimator, prior_labels: int) -> Pipeline
 
 
 def fit_firearm_model(incidents: DataFrame) -> PipelineModel:
-    """Learn the chance of a firearm from the offence and its circumstances, never from the victim."""
+    """Learn the chance of a firearm from the offence and its circumstances, not from the victim."""
     examples = incidents.select(*named(tokens=_FIREARM_TOKENS, label=f"double({_FIREARM_LABEL})"))
     return _fit(examples, LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4), prior_labels=2)
 
@@ -96,7 +97,7 @@ def score_reporting_delay(model: PipelineModel, incidents: DataFrame) -> DataFra
 def predict_firearm_use(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Learn how likely an incident is to involve a firearm, save the model, and score recent ones."""
+    """Learn how likely an incident is to involve a firearm, save the model, and score new ones."""
     columns = (*_CIRCUMSTANCE_COLUMNS, "lat", "lon", "mocodes", "weapon_used_cd")
     past, recent = past_and_recent(DataFolder(spark, data_dir), *columns)
     model = fit_firearm_model(past)
@@ -107,7 +108,7 @@ def predict_firearm_use(
 def predict_reporting_delay(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Learn how many days an offence takes to be reported, save the model, and score recent ones."""
+    """Learn how many days an offence takes to be reported, save the model, and score new ones."""
     columns = (*_CIRCUMSTANCE_COLUMNS, "date_rptd", "lat", "lon", "weapon_used_cd")
     past, recent = past_and_recent(DataFolder(spark, data_dir), *columns)
     model = fit_delay_model(past)

@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions import double, named
 from beatbook.functions.codes import method_codes
+from beatbook.functions.grid import cell_of_point
 from beatbook.operators.components import connected_components, relabel
 from beatbook.operators.frames import count_by
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.lookups import POINT
-from beatbook.operators.proximity import followers_within, pairs_within, with_position
+from beatbook.operators.proximity import pairs_within, with_position
+from beatbook.plans.hotspots.cells import CELL, spread_to_neighbours
 from beatbook.sources.folder import DataFolder
 from beatbook.sources.scratch import materialize
 
 _TRAIT = ("crm_cd", "method")
 # Rates are taken over at least this many days, so that a short burst is not its own background.
 _LEAST_SPAN_DAYS = 365
+_MICRODEGREES_PER_KM = 9000
 
 
 def distinctive_traits(
@@ -29,17 +32,19 @@ def distinctive_traits(
     total, span = reports.selectExpr("count(*)", "datediff(max(day), min(day))").first()
     window_share = (2 * max_days + 1) / max(span or 0, _LEAST_SPAN_DAYS)
 
-    places = materialize(with_position(count_by(reports, *POINT)))
-    others = places.selectExpr("incidents AS other_incidents", "position AS other_position")
-    crowding = pairs_within(places, others, radius_km).groupBy(*POINT)
-    crowding = materialize(crowding.agg(*named(others_nearby="sum(other_incidents) - 1")))
+    # The nine grid cells around a report stand in for its reach, at the cost of one count.
+    side = round(radius_km * _MICRODEGREES_PER_KM * 2 / 3)
+    mapped = reports.select("*", *named(**cell_of_point(side)))
+    crowding = spread_to_neighbours(count_by(mapped, *CELL)).groupBy(*CELL)
+    crowding = materialize(crowding.agg(*named(others_nearby="sum(incidents) - 1")))
 
     with_traits = ("* EXCEPT (methods)", "explode(methods) AS method")
     commonness = materialize(count_by(reports.selectExpr(*with_traits), *_TRAIT))
-    traits = join_lookup(reports, crowding, POINT).selectExpr(*with_traits)
-    chance = f"others_nearby * {double(window_share / max(total - 1, 1))} * (incidents - 1)"
+    traits = join_lookup(mapped, crowding, CELL).selectExpr(*with_traits)
+    trait_share = f"(incidents - 1) / {max(total - 1, 1)}L"
+    chance = f"greatest(others_nearby, 1) * {double(window_share)} * {trait_share}"
     return (
-        join_lookup(traits, commonness, _TRAIT)
+        join_lookup(traits, commonness.where("incidents > 1"), _TRAIT)
         .select("dr_no", "day", *POINT, *_TRAIT, *named(chance=chance))
         .where(f"chance <= {double(max_chance)}")
     )
@@ -87,10 +92,14 @@ def _link_reports(traits: DataFrame, radius_km: float, max_days: int) -> DataFra
     same_event = join_lookup(traits, events.drop("chance"), event)
     events = with_position(events)
     others = events.selectExpr(
-        *_TRAIT, "a AS b", "chance AS other_chance", "day AS other_day", "position AS other_position"
+        *_TRAIT,
+        "a AS b",
+        "chance AS other_chance",
+        "day AS other_day",
+        "position AS other_position",
     )
     return (
-        followers_within(events, others, radius_km, 0, max_days, _TRAIT)
+        pairs_within(events, others, radius_km, (0, max_days), _TRAIT)
         .selectExpr("a", "b", "greatest(chance, other_chance) AS chance")
         .union(same_event.select("a", "dr_no", "chance"))
         .where("a != b")

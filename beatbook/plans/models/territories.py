@@ -28,7 +28,10 @@ def learn_territories(incidents: DataFrame) -> DataFrame:
 
 
 def infer_areas(territories: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Add the ``inferred_area`` of the smallest known square around each point, and ``disagrees``."""
+    """Add ``inferred_area``, that of the smallest known square around a point, and ``disagrees``.
+
+    Squares are looked up once per place, not once per row.
+    """
     squares = join_lookup(_in_squares(incidents.select(*POINT).distinct()), territories, _SQUARE)
     verdicts = squares.groupBy(*POINT).agg(*named(inferred_area="min_by(inferred_area, side)"))
     return join_lookup(incidents, materialize(verdicts), POINT, "left").select(

@@ -42,10 +42,12 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
         )
         return mixes.join(numbered, "mix").drop("mix")
 
-    points = checkpoint(mixes.withColumn("features", array_to_vector("mix")).sortWithinPartitions("zip"))
+    # A fixed row order makes the seeded starts repeatable.
+    points = mixes.sortWithinPartitions("zip").withColumn("features", array_to_vector("mix"))
+    points = checkpoint(points)
     starts = (KMeans(k=clusters, seed=seed, predictionCol="cluster_id") for seed in range(STARTS))
     models = run_together(spark, *(partial(start.fit, points) for start in starts))
-    best = min(models, key=lambda m: (-sum(map(bool, m.summary.clusterSizes)), m.summary.trainingCost))
+    best = min(models, key=lambda m: (m.summary.clusterSizes.count(0), m.summary.trainingCost))
     return best.transform(points).drop("mix", "features")
 
 

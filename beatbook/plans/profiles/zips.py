@@ -60,7 +60,7 @@ def count_descents_by_quintile(
 def correlate_with_income(
     incidents: DataFrame, geocodes: DataFrame, incomes: DataFrame
 ) -> DataFrame:
-    """Per report year, the correlation of income and incidents over all ZIPs that ever have both."""
+    """Per report year, the correlation of income and incidents over ZIPs that ever have both."""
     counts = checkpoint(
         _count_by_zip_and_year(incidents, geocodes).join(income_of_zip(incomes), "zip")
     )
@@ -98,7 +98,7 @@ def _correlation(x: str, y: str) -> str:
 
 
 def zip_year_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each ZIP code per year: all, street, night and firearm incidents, and its income."""
+    """Summarise each ZIP code per year: all, street, night and firearm incidents, and income."""
     data = DataFolder(spark, data_dir)
     incidents = data.incidents("date_rptd", *POINT, *KIND_COLUMNS)
     return profile_zip_years(incidents, data.geocodes(), data.incomes())

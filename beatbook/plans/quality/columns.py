@@ -23,18 +23,19 @@ def profile_columns(extracts: DataFrame, sources: Sequence[str] = tuple(EXTRACTS
         f"explode(array({', '.join(map(repr, sources))}))", "int(id)", "NULL", "0L"
     )
 
-    fails_its_rule = " ".join(
+    rules = " ".join(
         f"WHEN {position} THEN {READERS[ANALYSIS_TYPES[name]]('value')} IS NULL"
         for position, name in enumerate(columns)
         if ANALYSIS_TYPES.get(name, "string") != "string"
     )
+    fails_its_rule = f"CASE position {rules} END"
     measures = {
         "row_count": "sum(copies)",
         "missing": "sum(IF(value IS NULL, copies, 0))",
         "distinct_values": "count(value)",
         "top_count": "max(IF(value IS NULL, 0, copies))",
         "max_length": "coalesce(max(length(value)), 0)",
-        "unreadable": f"sum(IF(value IS NOT NULL AND CASE position {fails_its_rule} END, copies, 0))",
+        "unreadable": f"sum(IF(value IS NOT NULL AND {fails_its_rule}, copies, 0))",
     }
     column_name = f"array({', '.join(map(repr, columns))})[position]"
     return (

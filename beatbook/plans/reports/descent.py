@@ -76,7 +76,7 @@ def descent_by_income_hinted(
 
 
 def income_extreme_zips(spark: SparkSession, data_dir: str, zips: int = 3) -> DataFrame:
-    """List the poorest and richest ZIP codes, and the poorest if a missing income counted as low."""
+    """List the poorest and richest ZIP codes, and the poorest if a missing income counts as low."""
     incomes = DataFolder(spark, data_dir).incomes()
     return income_ends(incomes, zips, [*INCOME_ENDS, "lowest_with_missing"])
 

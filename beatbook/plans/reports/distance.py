@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions import named
 from beatbook.operators.lookups import POINT, join_assigned_stations
-from beatbook.operators.nearest import join_nearest_stations
+from beatbook.operators.nearest import nearest_candidates
 from beatbook.operators.ranking import rows_at_group_minimum, tallies_at_group_minimum
 from beatbook.sources.folder import DataFolder
 from beatbook.sources.scratch import checkpoint
@@ -33,7 +33,7 @@ def nearest_pairs(incidents: DataFrame, stations: DataFrame) -> DataFrame:
 
     Tied stations and repeated rows all count, in ``copies``; a report's farther rows do not.
     """
-    pairs = join_nearest_stations(incidents, stations, "float").selectExpr(
+    pairs = nearest_candidates(incidents, stations, sql_type="float").selectExpr(
         "dr_no", "year(date_rptd) AS year", "division", "distance_km", "1L AS copies"
     )
     return tallies_at_group_minimum(pairs, "dr_no", "distance_km")
@@ -125,6 +125,6 @@ def incident_assigned_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the nearest station for every report number with a located row, keeping ties."""
     data = DataFolder(spark, data_dir)
-    pairs = join_nearest_stations(data.located_incidents("dr_no"), data.located_stations(), "float")
-    pairs = checkpoint(pairs.select("dr_no", *POINT, "station_id", "division", "distance_km"))
+    incidents = data.located_incidents("dr_no").select("dr_no", *POINT)
+    pairs = checkpoint(nearest_candidates(incidents, data.located_stations(), sql_type="float"))
     return rows_at_group_minimum(pairs, "dr_no", "distance_km")

@@ -34,7 +34,7 @@ def publish_all_reports(
 
     ``out_dir`` receives ``incidents``, ``reports/NAME`` and ``manifest``. A folder is marked as
     finished, for this edition of the inputs, only after it has been written. A rerun skips the
-    marked folders and replaces the others, so it completes a stopped run and redoes an outdated one.
+    marked folders and replaces the others, so it completes a stopped run and redoes a stale one.
     """
     data = DataFolder(spark, data_dir)
     out_dir = out_dir or scratch_folder(spark, "reports")

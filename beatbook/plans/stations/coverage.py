@@ -13,10 +13,10 @@ from beatbook.functions.geodesy import position
 from beatbook.operators.frames import count_by
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.lookups import POINT, join_assigned_stations
-from beatbook.operators.nearest import join_every_station, with_nearest_stations
+from beatbook.operators.nearest import join_every_station, rank_nearest_stations
 from beatbook.operators.ordering import scan_in_order
 from beatbook.operators.proximity import pairs_within, with_position
-from beatbook.operators.ranking import value_at_percentile
+from beatbook.operators.ranking import top_n_per_group, value_at_percentile
 from beatbook.sources.folder import DataFolder
 from beatbook.sources.scratch import checkpoint, settle
 
@@ -33,20 +33,19 @@ def compare_assigned_with_nearest(incidents: DataFrame, stations: DataFrame) ->
 
     An incident stays with its own station unless another is strictly nearer.
     """
-    own_stations = (
-        join_assigned_stations(count_by(incidents, "area", *POINT), stations)
-        .groupBy("area", *POINT, "incidents")
-        .agg(*named(own="min(struct(distance_km, station_id, division))"))
+    pairs = join_assigned_stations(count_by(incidents, "area", *POINT), stations)
+    own = top_n_per_group(pairs, ["area", *POINT], "distance_km, station_id", 1).selectExpr(
+        "area", *POINT, "incidents", "division AS assigned_division", "distance_km AS own_km"
     )
+    nearest_division = "IF(distance_km < own_km, division, assigned_division)"
     return (
-        with_nearest_stations(own_stations, stations, sql_type="float")
-        .selectExpr("*", "IF(nearest[0].distance_km < own.distance_km, nearest[0], own) AS best")
-        .groupBy(*named(assigned_division="own.division", nearest_division="best.division"))
+        rank_nearest_stations(own, stations, 1, "float")
+        .groupBy("assigned_division", *named(nearest_division=nearest_division))
         .agg(
             *named(
                 incidents="sum(incidents)",
-                assigned_km=_mean("own.distance_km"),
-                nearest_km=_mean("best.distance_km"),
+                assigned_km=_mean("own_km"),
+                nearest_km=_mean("distance_km"),
             )
         )
     )
@@ -81,15 +80,20 @@ def count_in_rings(
 
 
 def assess_closures(incidents: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per station: the incidents nearest to it, and their distances to it and to the second nearest."""
-    places = with_nearest_stations(count_by(incidents, *POINT), stations, 2, "float")
-    fallback_km = "get(nearest, 1).distance_km"
-    served = places.groupBy(*named(station_id="nearest[0].station_id")).agg(
-        *named(
-            incidents="sum(incidents)",
-            current_km=_mean("nearest[0].distance_km"),
-            fallback_km=_mean(fallback_km),
-            worst_fallback_km=f"double(max({fallback_km}))",
+    """Per station: the incidents nearest to it, and their distances to it and to the next one."""
+    second_km = "lead(distance_km) OVER (PARTITION BY lat, lon, incidents ORDER BY rank)"
+    served = (
+        rank_nearest_stations(count_by(incidents, *POINT), stations, 2, "float")
+        .select("*", *named(second_km=second_km))
+        .where("rank = 1")
+        .groupBy("station_id")
+        .agg(
+            *named(
+                incidents="sum(incidents)",
+                current_km=_mean("distance_km"),
+                fallback_km=_mean("second_km"),
+                worst_fallback_km="double(max(second_km))",
+            )
         )
     )
     every_station = stations.select("station_id", "division")
@@ -126,7 +130,7 @@ def place_station_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assigned_versus_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show between which divisions firearm incidents would move if the nearest station took them."""
+    """Show between which divisions firearm incidents would move to reach the nearest station."""
     data = DataFolder(spark, data_dir)
     return compare_assigned_with_nearest(data.firearm_incidents("area"), data.located_stations())
 
@@ -141,7 +145,7 @@ def station_coverage_rings(
 
 
 def station_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how much farther each station's firearm incidents would be from help if it closed."""
+    """Show how much farther each station's firearm incidents would be from help if it closed."""
     data = DataFolder(spark, data_dir)
     return assess_closures(data.firearm_incidents(), data.located_stations())
 

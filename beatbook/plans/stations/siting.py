@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from beatbook.functions import double, named
 from beatbook.functions.geodesy import position
 from beatbook.functions.grid import cell_centre, cell_of_point
-from beatbook.operators.frames import count_by
+from beatbook.operators.frames import count_by, spread_over_cores
 from beatbook.operators.lookups import POINT
 from beatbook.operators.median_point import median_points
 from beatbook.operators.nearest import with_cheapest_station
@@ -36,7 +36,7 @@ def move_to_centres(incidents: DataFrame, stations: DataFrame, steps: int = 10)
     In each step every centre moves to the mean of the incidents closest to it, or stays if it has
     none. ``incidents`` counts those of the last step.
     """
-    places = checkpoint(count_by(incidents, *POINT))
+    places = checkpoint(spread_over_cores(count_by(incidents, *POINT), *POINT))
     centres = settle(
         stations.selectExpr(
             "station_id", "station_lat AS new_lat", "station_lon AS new_lon", "0L AS incidents"

@@ -11,7 +11,7 @@ from beatbook.operators.assignment import assign_with_capacity
 from beatbook.operators.components import connected_components, relabel
 from beatbook.operators.frames import count_by
 from beatbook.operators.lookups import POINT
-from beatbook.operators.nearest import with_nearest_stations
+from beatbook.operators.nearest import rank_nearest_stations
 from beatbook.operators.ranking import top_n_per_group
 from beatbook.sources.folder import DataFolder
 from beatbook.sources.scratch import checkpoint, settle
@@ -80,11 +80,9 @@ def neighbouring_centres(centres: DataFrame) -> DataFrame:
     as_stations = centres.selectExpr(
         "centre AS station_id", "'' AS division", "lat AS station_lat", "lon AS station_lon"
     )
-    count = NEIGHBOURS_PER_DISTRICT + 1
-    pairs = with_nearest_stations(centres, as_stations, count).selectExpr(
-        "centre", f"explode(slice(nearest.station_id, 2, {NEIGHBOURS_PER_DISTRICT})) AS other"
-    )
-    return checkpoint(pairs.selectExpr("stack(2, centre, other, other, centre) AS (a, b)"))
+    pairs = rank_nearest_stations(centres, as_stations, NEIGHBOURS_PER_DISTRICT + 1)
+    both_ways = "stack(2, centre, station_id, station_id, centre) AS (a, b)"
+    return checkpoint(pairs.where("centre != station_id").selectExpr(both_ways))
 
 
 def _even_share(centres: DataFrame, areas: int) -> int:

@@ -37,7 +37,7 @@ def track_months(incidents: DataFrame) -> DataFrame:
 
 
 def count_week_hours(incidents: DataFrame, shift_hours: int = 8) -> DataFrame:
-    """Counts for all hours of the week, and for the shift that starts at each, wrapping on Sunday."""
+    """Counts for all hours of the week and for the shift starting at each; the week wraps."""
     timed = incidents.dropna(subset=["area", "date_occ"]).where(
         f"{read_clock_time('time_occ')} IS NOT NULL"
     )

@@ -36,7 +36,7 @@ class BatchFolder:
         return f"{self.path}/batch-{batch:08d}"
 
     def write(self, batch: int, name: str, rows: DataFrame) -> DataFrame:
-        """Store one table of an open batch, over any earlier attempt, and return it as read back."""
+        """Store one table of an open batch, over any earlier attempt, and read it back."""
         rows.write.parquet(f"{self.location(batch)}/{name}", mode="overwrite")
         return self.read(name, rows.schema, [batch])
 

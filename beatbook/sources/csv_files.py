@@ -25,14 +25,16 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, **option
     return (reader.schema(schema) if schema else reader).csv(path)
 
 
-def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_csv(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int = ROWS_PER_FILE
+) -> None:
     """Write headed CSV files in place of earlier output. All text but NUL characters survives."""
     rows.write.partitionBy(*partition_by).options(
         header=True,
         lineSep=AS_WRITTEN["lineSep"],
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=ROWS_PER_FILE,
+        maxRecordsPerFile=rows_per_file,
         partitionOverwriteMode="static",
         **DIALECT,
     ).csv(path, mode="overwrite")

@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +41,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return replace_table(rows, scratch_folder(rows.sparkSession, "table") + "/rows")
 
 
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as Parquet in place of earlier output, and return them as read back."""
-    rows.write.parquet(path, mode="overwrite")
+    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

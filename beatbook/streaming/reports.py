@@ -8,7 +8,7 @@ from beatbook.functions import named
 from beatbook.functions.codes import day_part, has_descent, is_firearm, is_located, is_street
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.lookups import POINT, geocodes_at_income_ends
-from beatbook.operators.nearest import join_nearest_stations
+from beatbook.operators.nearest import nearest_candidates
 from beatbook.operators.ranking import tallies_at_group_minimum
 from beatbook.plans.reports.descent import count_descents
 from beatbook.plans.reports.months import count_months, rank_months
@@ -36,7 +36,8 @@ def stream_top_months(
         latest = rows.groupBy("year", "month").agg(*named(crime_total="max(crime_total)"))
         return rank_months(latest, months)
 
-    ranking = MergeTable(reports.sparkSession, f"{out_dir}/top_months", schema, rerank, max_deltas=0)
+    table_dir = f"{out_dir}/top_months"
+    ranking = MergeTable(reports.sparkSession, table_dir, schema, rerank, max_deltas=0)
     changed_months = count_months(typed_columns(reports, ["date_rptd"]))
     run(merging_into(ranking, changed_months), out_dir, every)
     return ranking.read()
@@ -98,7 +99,7 @@ def stream_nearest_distance(
     figures = MergeTable(spark, f"{out_dir}/figures", figure_schema, _add_figures, max_deltas=0)
 
     def route(incidents: DataFrame) -> DataFrame:
-        routed = join_nearest_stations(incidents, stations, "float")
+        routed = nearest_candidates(incidents, stations, sql_type="float")
         return routed.selectExpr("dr_no", "division", "distance_km", "1L AS copies")
 
     def revise_figures(arrived: DataFrame, batch: int) -> None:
@@ -139,7 +140,7 @@ def _add_figures(figures: DataFrame) -> DataFrame:
 def stream_place_episodes(
     reports: DataFrame, out_dir: str, quiet_days: int = 7, every: str | None = None
 ) -> DataFrame:
-    """Group the reports of each place into episodes of repeated trouble that end after a quiet week."""
+    """Group each place's reports into episodes of repeated trouble that end after a quiet week."""
     schema = (
         "lat double, lon double, first_date date, last_date date, "
         "incidents bigint, firearm_incidents bigint"

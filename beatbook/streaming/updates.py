@@ -21,7 +21,9 @@ def stream_latest_version(updates: DataFrame, out_dir: str, every: str | None =
     readers = {"date_rptd": read_date, "area": read_int, "case_status": read_text}
     details = {name: f"IF({IS_WITHDRAWAL}, NULL, {read(name)})" for name, read in readers.items()}
     states = first_sightings(
-        updates.select("dr_no", "update_id", "changed_at", *named(withdrawn=IS_WITHDRAWAL, **details))
+        updates.select(
+            "dr_no", "update_id", "changed_at", *named(withdrawn=IS_WITHDRAWAL, **details)
+        )
     ).selectExpr("*", "1L AS updates")
 
     def upsert(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 
 from beatbook.sources.schemas import DETAIL_COLUMNS, REPORT_COLUMNS
 
+BOM = "\N{BYTE ORDER MARK}"
 FEED_START = datetime(2024, 1, 9, tzinfo=timezone.utc)
 CSV_HEADER = [name.replace("_", " ").title() for name in REPORT_COLUMNS]
 
@@ -57,12 +58,12 @@ _DIRT = {
     "vict_age": ["0", "-3", "120", "121", "12.7", " 65", "---", "99999999999", "1e1", "", None],
     "vict_sex": ["-", "", None],
     "vict_descent": ["", " ", "-", "h", "White", None],
-    "premis_desc": ["street", "STREET ", "CAFÉ", "CAFÉ", "", None],
+    "premis_desc": ["street", "STREET ", "CAFÉ", "CAFE\N{COMBINING ACUTE ACCENT}", "", None],
     "weapon_used_cd": ["10", "1040", "1AB", " 10", "1😀é", "104.0", ""],
     "case_status": ["", None],
     "location_text": ["  PADDED  ", "😀 ST", "～ ST", "", None],
     "cross_street": ["two\nlines", "dos\r\nline", 'a "b", c\\', "#hash", '"'],
-    "lat": ["0", "-0.0", "N/A", "NaN", "1e999", "37.01d", "3.7e1", "370100", "39.2", "52", "", None],
+    "lat": ["0", "-0.0", "NaN", "1e999", "37.01d", "3.7e1", "370100", "39.2", "52", "?", "", None],
     "lon": ["0", "112.0", "-112.000", " -112 ", "-1.12E+2", "-150.5", "Infinity", None],
 }
 
@@ -223,7 +224,7 @@ def awkward_reports(rng: random.Random, places: Sequence[tuple], count: int) ->
 
 
 def awkward_updates(rng: random.Random, reports: Sequence[dict]) -> list[dict]:
-    """A feed with redeliveries, tied change times, fractional seconds and an unknown change type."""
+    """A feed with redeliveries, tied times, fractional seconds and an unknown change type."""
     updates = []
     for update_id in rng.sample(range(1000), 240):
         content = rng.choice(reports) | {"dr_no": rng.choice([1, *rng.sample(range(-5, 50), 2)])}
@@ -245,7 +246,7 @@ def _awkward_lines(rng: random.Random, reports: Sequence[dict]) -> list[dict]:
     damaged += [f"{'9' * 18},{rest}", f"{'9' * 19},{rest}", header]
     files = {
         "busy.csv": [header, *rng.sample(sound, 200), *damaged],
-        "with mark, 100%+é.csv": ['﻿"Dr No"' + header.removeprefix("Dr No"), *sound[:5]],
+        "with mark, 100%+é.csv": [f'{BOM}"Dr No"' + header.removeprefix("Dr No"), *sound[:5]],
         "wide.csv": [f"row,{header}", *(f"1,{line}" for line in sound[:5]), ""],
         "header_only.csv": [header],
         "blank_header.csv": ["", *sound[:3]],

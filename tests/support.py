@@ -41,7 +41,7 @@ def select_rows(data_dir: str, query: str) -> list[dict]:
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ordered: bool = False
 ) -> None:
-    """Require the same columns, types and rows; floating-point values may differ in the last digits."""
+    """Require the same columns, types and rows; floats may differ in their last digits."""
     actual, expected = (_comparable(table, ordered) for table in (actual, expected))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)

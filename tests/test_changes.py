@@ -27,7 +27,9 @@ def table(spark, tmp_path):
 
 def test_a_late_older_update_neither_overwrites_nor_revives(spark, table):
     newer = feed(spark, update(20, "amend", 5, 1, case_status=None), update(21, "withdraw", 5, 2))
-    older = feed(spark, update(19, "amend", 5, 1), update(30, "amend", 4, 2), update(9, "new", 1, 4))
+    older = feed(
+        spark, update(19, "amend", 5, 1), update(30, "amend", 4, 2), update(9, "new", 1, 4)
+    )
     for updates in (newer, older, newer):
         table.merge(updates)
     assert set(table.read().columns) == {*REPORT_COLUMNS, "update_id"}
@@ -74,7 +76,8 @@ def test_history_shows_reports_as_they_stood(spark, tmp_path):
     ]
     history_dir = str(tmp_path / "history")
     incident_version_history(spark, write_city(tmp_path, incident_updates=updates), history_dir)
-    standing = [reports_as_of(spark, history_dir, FEED_START + timedelta(hours=h)) for h in range(5)]
+    instants = [FEED_START + timedelta(hours=hours) for hours in range(5)]
+    standing = [reports_as_of(spark, history_dir, instant) for instant in instants]
     assert set(REPORT_COLUMNS) <= set(standing[0].columns)
     statuses = [[row.case_status for row in reports.collect()] for reports in standing]
     assert statuses == [[], ["OPEN"], ["CLOSED"], [], ["REOPENED"]]

@@ -15,7 +15,7 @@ from beatbook.plans.curation.validation import RULES, validate_incidents
 from beatbook.sources.curated import read_curated
 from beatbook.sources.folder import DataFolder
 from beatbook.sources.schemas import CURATED_TYPES
-from tests.city import CSV_HEADER, csv_line, report, station, write_city, write_csv_file
+from tests.city import BOM, CSV_HEADER, csv_line, report, station, write_city, write_csv_file
 from tests.support import AS_IF_LARGE, assert_same_rows, file_states, rows_of, settings
 
 
@@ -66,11 +66,11 @@ def test_strict_ingest_fails_on_an_unreadable_date_and_keeps_the_earlier_table(s
 def inbox(tmp_path) -> Path:
     """Delivered files with lines that are damaged on purpose."""
     rest = csv_line(list(report(0, crm_cd_desc='A, "B" \\').values())[1:])
-    lines = [csv_line(CSV_HEADER), f"007,{rest}", "", '8,"unclosed', "9,short", f"10,{rest},surplus"]
+    lines = [csv_line(CSV_HEADER), f"007,{rest}", "", '8,"unclosed', "9,short", f"10,{rest},extra"]
     lines += [f"x,{rest}", csv_line(report(11, date_occ="13/13/2015").values()), f'1"2,{rest}']
     folder = tmp_path / "inbox"
     write_csv_file(folder / "wide.csv", ["row", *CSV_HEADER], [(1, *report(20).values())])
-    (folder / "desk.csv").write_text("﻿" + "\r\n".join(lines), encoding="utf-8")
+    (folder / "desk.csv").write_text(BOM + "\r\n".join(lines), encoding="utf-8")
     return folder
 
 
@@ -121,10 +121,10 @@ def test_validation_stores_clean_and_quarantined_rows(spark, tmp_path):
     validate_incidents(spark, data_dir, str(tmp_path / "out"))
     clean, quarantine, failures = (
         spark.read.parquet(str(tmp_path / "out" / name))
-        for name in ("clean", "quarantine", "failures_per_rule")
+        for name in ("reports/verdict=clean", "reports/verdict=quarantine", "failures_per_rule")
     )
     assert rows_of(clean, "dr_no", "vict_age") == [(1, 30)]
-    assert rows_of(quarantine, "dr_no", "vict_age", "problems") == [
+    assert rows_of(quarantine, "dr_no", "raw.vict_age", "problems") == [
         (2, "121", "bad_time,bad_age"),
         (3, "old", "reported_early,bad_age"),
     ]

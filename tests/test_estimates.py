@@ -11,7 +11,7 @@ from tests.support import select_rows
 
 @pytest.fixture(scope="module")
 def crowd(spark):
-    """More places than any sketch holds exactly; place n < 2000 has about 1/n of a third of rows."""
+    """More places than any sketch holds exactly; a third of the rows follow Zipf's law."""
     place = "IF(id % 3 = 0, floor(pow(2000, id * 7919 % 100003 / 100003)), 2000 + id % 140000)"
     return spark.range(300_000, numPartitions=6).selectExpr(
         "id DIV 2 AS dr_no",
@@ -52,7 +52,8 @@ def test_totals_come_from_the_stored_sketches(spark, awkward_dir, tmp_path):
 
 
 def test_overlap_of_every_two_years(crowd):
-    by_year = crowd.selectExpr("year(date_rptd) AS year", "lat").toArrow().to_pandas().groupby("year")
+    dated = crowd.selectExpr("year(date_rptd) AS year", "lat")
+    by_year = dated.toArrow().to_pandas().groupby("year")
     places = {year: set(rows.lat) for year, rows in by_year}
     overlaps = sorted(distinct.estimate_overlaps(crowd).collect())
     assert [row[:2] for row in overlaps] == list(combinations(sorted(places), 2))

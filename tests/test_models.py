@@ -8,7 +8,14 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from beatbook.plans.models import cell_risk, monthly_forecast, reports, series, territories, zip_types
+from beatbook.plans.models import (
+    cell_risk,
+    monthly_forecast,
+    reports,
+    series,
+    territories,
+    zip_types,
+)
 from beatbook.sources.folder import DataFolder
 from tests.city import raw_date, report, write_city
 from tests.support import assert_same_rows, frame, groups_of, rows_of, select_rows
@@ -62,7 +69,9 @@ def test_missing_and_unseen_values_still_score(spark, tmp_path):
     chances = rows_of(reports.predict_firearm_use(spark, data_dir))
     assert [row[:2] for row in chances] == [(3, 0), (4, 1)]
     assert all(0 < probability < 1 for *_, probability in chances)
-    [(dr_no, delay_days, predicted_days)] = rows_of(reports.predict_reporting_delay(spark, data_dir))
+    [(dr_no, delay_days, predicted_days)] = rows_of(
+        reports.predict_reporting_delay(spark, data_dir)
+    )
     assert (dr_no, delay_days) == (4, 1) and 0 <= predicted_days < 10
 
 
@@ -95,16 +104,26 @@ def test_forecast_beats_last_year_and_ignores_the_future(spark, sample_dir, tmp_
         "WHERE area NOT NULL GROUP BY ALL HAVING min(year) < 2023 ORDER BY ALL",
     )
     assert rows_of(forecast.drop("forecast")) == [tuple(row.values()) for row in counts]
-    past = DataFolder(spark, sample_dir).incidents("area", "date_rptd").where("year(date_rptd) < 2023")
-    assert_same_rows(monthly_forecast.forecast_months(past, 2023).drop("actual"), forecast.drop("actual"))
+    incidents = DataFolder(spark, sample_dir).incidents("area", "date_rptd")
+    blind = monthly_forecast.forecast_months(incidents.where("year(date_rptd) < 2023"), 2023)
+    assert_same_rows(blind.drop("actual"), forecast.drop("actual"))
+
+
+def test_forecast_is_not_thrown_by_one_month_of_redelivered_rows(spark, sample_dir):
+    incidents = DataFolder(spark, sample_dir).incidents("area", "date_rptd")
+    surge = spark.range(12_000).selectExpr("1", "DATE'2021-03-01'")
+    forecast = monthly_forecast.forecast_months(incidents.union(surge), 2023)
+    errors = monthly_forecast.forecast_errors(forecast).first()
+    assert errors.model_error < 0.9 * errors.baseline_error
 
 
 def spread_within_clusters(points: np.ndarray, labels: np.ndarray) -> float:
-    return sum(points[labels == label].var(axis=0).sum() * sum(labels == label) for label in set(labels))
+    clusters = (points[labels == label] for label in set(labels))
+    return sum(len(members) * members.var(axis=0).sum() for members in clusters)
 
 
 def test_zip_types_are_close_to_the_best_of_many_starts(spark, sample_dir):
-    zips = zip_types.cluster_zip_profiles(spark, sample_dir).toArrow().to_pandas().sort_values("zip")
+    zips = zip_types.cluster_zip_profiles(spark, sample_dir).orderBy("zip").toArrow().to_pandas()
     exact = select_rows(
         sample_dir,
         "SELECT count_if(premis_desc = 'STREET') / count(*), avg((day_split = 'night')::INT), "
@@ -145,7 +164,8 @@ def test_risk_model_learns_that_incidents_recur_a_week_later(spark):
     # A mistyped year must not move the forecast week.
     rows += [(37.0, -112.0, date(2203, 1, 1)), (37.0, -112.0, None), (37.0, -112.0, last_day)]
 
-    risk_map, model = cell_risk.forecast_risk(frame(spark, "lat double, lon double, date_occ date", rows))
+    incidents = frame(spark, "lat double, lon double, date_occ date", rows)
+    risk_map, model = cell_risk.forecast_risk(incidents)
     model, cells = model.first(), risk_map.collect()
     assert model.own_last_week_weight == pytest.approx(0.5, abs=0.08)
     assert model.model_error < 0.85 * model.baseline_error
@@ -159,7 +179,9 @@ def test_planted_series_are_found_amid_a_busy_place(spark, tmp_path):
     def on_day(days: int) -> str:
         return raw_date(date(2020, 1, 1) + timedelta(days=days))
 
-    routine = [report(n, date_occ=on_day(rng.randrange(700)), mocodes="0001") for n in range(100, 700)]
+    routine = [
+        report(n, date_occ=on_day(rng.randrange(700)), mocodes="0001") for n in range(100, 700)
+    ]
     spree = [
         report(n, date_occ=on_day(15 * n), lat=str(37.1 + n / 1000), mocodes="0001 0777")
         for n in (1, 2, 3, 4)

@@ -72,7 +72,7 @@ def test_only_the_closest_rows_of_a_report_number_stay(spark, tmp_path):
     assert pairs == [(1, 37.01, "A")] * 2 + [(1, 37.01, "B")] * 2
 
 
-def test_publishing_resumes_after_a_stop_and_starts_over_for_new_inputs(spark, tmp_path, monkeypatch):
+def test_publishing_resumes_after_a_stop_and_redoes_new_inputs(spark, tmp_path, monkeypatch):
     stations = [station(1, "1", "A", 37.01, -112)]
     data_dir = write_city(tmp_path / "city", incidents_archive=[report(1)], stations=stations)
     out = tmp_path / "out"
@@ -107,7 +107,8 @@ def test_command_line_from_published_csv_files_to_reports(spark, tmp_path, capsy
     extracts = [write_csv_file(tmp_path / f"{n}.csv", header, [row]) for n, row in enumerate(rows)]
     data = tmp_path / "data"
     write_csv_file(data / "geocodes.csv", ["LAT", "LON", "ZIPcode"], [("34.0", "-118.5", "01-9")])
-    write_csv_file(data / "zip_income.csv", ["Zip Code", "Estimated Median Income"], [("01", "$9,500")])
+    income_header = ["Zip Code", "Estimated Median Income"]
+    write_csv_file(data / "zip_income.csv", income_header, [("01", "$9,500")])
     write_csv_file(
         data / "stations.csv",
         ["X", "Y", "FID", "DIVISION", "LOCATION", "PREC"],

@@ -2,15 +2,16 @@
 
 import itertools
 import random
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
-from beatbook.operators import nearest
+from beatbook.operators import nearest, proximity
 from beatbook.operators.assignment import assign_with_capacity, cheapest_flows
 from beatbook.operators.median_point import median_points
-from beatbook.operators.proximity import link_within, pairs_within, with_position
+from beatbook.operators.proximity import link_within, pairs_within, weigh_within, with_position
 from tests.support import frame, groups_of, linked_groups, rows_of, vincenty_km
 
 STATION_SCHEMA = "station_id bigint, division string, station_lat double, station_lon double"
@@ -51,8 +52,26 @@ def test_pairs_within_hold_at_the_pole_and_across_the_date_line(spark, radius_km
     assert rows_of(pairs_within(own, others, radius_km), "id", "other") == expected
 
 
+def test_a_crowd_is_weighed_exactly_without_pairing_all_its_points(spark):
+    points = scatter(10, 300, 0.00001) + scatter(11, 150, 0.001)
+    own = with_position(numbered_points(spark, points))
+    others = own.selectExpr("id AS weight", "position AS other_position")
+    pairs = weigh_within(own, others, (0.1, 0.2)).collect()
+
+    found, expected = Counter(), Counter()
+    for pair in pairs:
+        found[pair.id, pair.distance_km <= 0.1] += pair.weight
+    for (a, p), (weight, q) in itertools.product(enumerate(points), repeat=2):
+        if (km := vincenty_km(*p, *q)) <= 0.2:
+            expected[a, km <= 0.1] += weight
+    assert found == expected
+    assert len(pairs) < 300 * 300
+
+
 @pytest.mark.parametrize("max_days", [None, 7])
-def test_linked_points_equal_brute_force(spark, max_days):
+@pytest.mark.parametrize("crowd_size", [1, 1000])
+def test_linked_points_equal_brute_force(spark, monkeypatch, crowd_size, max_days):
+    monkeypatch.setattr(proximity, "CROWD_SIZE", crowd_size)
     rng = random.Random(2)
     points = scatter(2, 170, 0.004) + scatter(3, 60, 0.0002)
     days = [date(2019, 12, 1) + timedelta(days=rng.randrange(90)) for _ in points]
@@ -73,19 +92,24 @@ def test_two_nearest_stations_equal_brute_force(spark):
     stations = scatter(3, 12, 0.1)
     stations.append(stations[0])
     points = scatter(4, 400, 0.2) + stations[:2] + [(39.5, -112.0), (1.0, -1.0), (90.0, -180.0)]
-    ranked = nearest.with_nearest_stations(
-        numbered_points(spark, points), as_stations(spark, stations), count=2
-    )
-    found = {row.id: [entry.station_id for entry in row.nearest[:2]] for row in ranked.collect()}
-    assert found == {
-        number: sorted(range(len(stations)), key=lambda s: vincenty_km(*point, *stations[s]))[:2]
-        for number, point in enumerate(points)
-    }
+    by_distance = [sorted((vincenty_km(*p, *s), n) for n, s in enumerate(stations)) for p in points]
+    places, listed = numbered_points(spark, points), as_stations(spark, stations)
+
+    ranked = nearest.rank_nearest_stations(places, listed, count=2)
+    assert rows_of(ranked, "id", "rank", "station_id") == [
+        (number, rank, order[rank - 1][1])
+        for number, order in enumerate(by_distance)
+        for rank in (1, 2)
+    ]
+    least = rows_of(nearest.with_nearest_distance(places, listed), "id", "distance_km")
+    expected = [order[0][0] for order in by_distance]
+    assert [km for _, km in least] == pytest.approx(expected, abs=1e-6)
 
 
 def test_stations_that_tie_as_floats_are_all_nearest(spark):
     stations = as_stations(spark, [(34.0, -118.25), (34.0, -118.75), (34.5, -118.5)])
-    pairs = nearest.join_nearest_stations(numbered_points(spark, [(34.0, -118.5)]), stations, "float")
+    between_two = numbered_points(spark, [(34.0, -118.5)])
+    pairs = nearest.nearest_candidates(between_two, stations, sql_type="float")
     distance = pytest.approx(23.09619, rel=1e-6)
     assert rows_of(pairs, "station_id", "distance_km") == [(0, distance), (1, distance)]
 

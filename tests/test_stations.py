@@ -70,7 +70,7 @@ def test_choice_of_sites_ends_when_all_are_covered(spark, tmp_path):
     assert rows_of(siting.choose_new_station_sites(spark, data_dir)) == [(1, 3700, -11200, 2, 0)]
 
 
-def test_balanced_workload_keeps_limits_at_nearly_least_distance(spark, awkward_dir, places, stations):
+def test_balanced_workload_keeps_limits_near_least_distance(spark, awkward_dir, places, stations):
     capacity = math.ceil(1.25 * places.total() / len(stations))
     given, load, total_km = Counter(), Counter(), 0
     for row in workload.balance_station_workload(spark, awkward_dir).collect():

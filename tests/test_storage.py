@@ -12,6 +12,7 @@ from beatbook.sources.folder import DataFolder
 from beatbook.sources.lines import read_lines
 from beatbook.sources.scratch import SHARED_FOLDER_SETTING, settle, shared_folder
 from beatbook.streaming.runner import sum_by
+from tests.city import BOM
 from tests.support import frame, rows_of, settings
 
 
@@ -45,7 +46,7 @@ def test_a_missing_table_is_named(spark, tmp_path):
 def test_awkward_text_survives_csv(spark, tmp_path):
     # Random text, made up from the characters that CSV treats specially.
     rng = random.Random(3)
-    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "0", "é", "😀", "﻿"]
+    pieces = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "0", "é", "😀", BOM]
     rows = [
         (*("".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(2)), number)
         for number in range(3000)

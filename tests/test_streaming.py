@@ -80,7 +80,8 @@ def test_a_month_that_was_overtaken_leaves_the_ranking(deliver):
     def in_months(*months):
         return [report(1, date_rptd=f"{month}/1/2021") for month in months]
 
-    ranking = deliver(reports.stream_top_months, [in_months(1, 2, 2, 3, 3, 4, 4), in_months(1, 1, 13)])
+    deliveries = [in_months(1, 2, 2, 3, 3, 4, 4), in_months(1, 1, 13)]
+    ranking = deliver(reports.stream_top_months, deliveries)
     assert rows_of(ranking, "rank", "month", "crime_total") == [(1, 1, 3), (2, 4, 2), (3, 3, 2)]
 
 
