@@ -23,11 +23,10 @@ ASSIGNMENT_SCHEMA = (
 def assign_with_capacity(
     places: DataFrame,
     stations: DataFrame,
-    capacity: int,
     tolerance: float = 0.01,
     first_groups: int = FIRST_GROUPS,
 ) -> DataFrame:
-    """Split each place's ``incidents`` among stations so that none gets more than ``capacity``.
+    """Split each place's ``incidents`` among stations, up to the positive ``capacity`` of each.
 
     The places are pooled into a bounded number of groups, and that small transport problem is
     solved exactly. Its quotas are then dealt out to the places, and its station prices give a lower
@@ -35,10 +34,11 @@ def assign_with_capacity(
     groups are split by the station that each place prefers at those prices.
     """
     spark = places.sparkSession
-    listed = collect_if_small(stations.select("station_id"), MAX_STATIONS)
+    listed = collect_if_small(stations.select("station_id", "capacity"), MAX_STATIONS)
     if listed is None:
         raise ValueError(f"Workload can be shared among at most {MAX_STATIONS} stations.")
-    station_ids = sorted(listed["station_id"].to_pylist())
+    listed = listed.sort_by("station_id")
+    station_ids, capacity = listed["station_id"].to_pylist(), listed["capacity"].to_numpy()
     distances = "sort_array(collect_list(struct(station_id, distance_km))).distance_km"
     places = checkpoint(
         join_every_station(spread_over_cores(places, "lat", "lon"), stations)
@@ -57,7 +57,7 @@ def assign_with_capacity(
 
         priced = f"zip_with(distances, array({', '.join(map(double, prices))}), (d, p) -> d + p)"
         priced_total = places.selectExpr(f"sum(incidents * array_min({priced}))").first()[0]
-        lower_bound = priced_total - capacity * prices.sum()
+        lower_bound = priced_total - capacity @ prices
         total = assignment.selectExpr("sum(incidents * distance_km)").first()[0]
         if total <= (1 + tolerance) * lower_bound or len(pools) == earlier_groups:
             return assignment
@@ -67,7 +67,7 @@ def assign_with_capacity(
 
 
 def cheapest_flows(
-    cost: np.ndarray, supply: np.ndarray, capacity: int
+    cost: np.ndarray, supply: np.ndarray, capacity: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Optimal whole flows from groups (rows) to stations (columns), and each station's price.
 
@@ -75,7 +75,7 @@ def cheapest_flows(
     stations to one with room, as in the method of successive shortest paths.
     """
     groups, stations = cost.shape
-    if supply.sum() > capacity * stations:
+    if supply.sum() > capacity.sum():
         raise ValueError("The stations cannot take all incidents.")
     flows = np.zeros(cost.shape, dtype=np.int64, order="F")
     flows[np.arange(groups), cost.argmin(axis=1)] = supply
@@ -84,7 +84,7 @@ def cheapest_flows(
     mover = np.zeros((stations, stations), dtype=int)
 
     changed = np.flatnonzero(load)
-    while load.max() > capacity:
+    while (load > capacity).any():
         for station in changed:
             served = np.flatnonzero(flows[:, station])
             extra = cost[served] - cost[served, station, None]
@@ -92,17 +92,19 @@ def cheapest_flows(
         detour, next_stop = _routes_to(load < capacity, move_cost + prices - prices[:, None])
         prices += detour
 
-        changed = [load.argmax()]
-        while load[changed[-1]] >= capacity:
-            changed.append(next_stop[changed[-1]])
+        start = end = (load - capacity).argmax()
+        changed = [start]
+        while load[end] >= capacity[end]:
+            end = next_stop[end]
+            changed.append(end)
         sources, targets = changed[:-1], changed[1:]
         movers = mover[sources, targets]
-        excess, room = load[changed[0]] - capacity, capacity - load[changed[-1]]
+        excess, room = load[start] - capacity[start], capacity[end] - load[end]
         amount = min(excess, room, flows[movers, sources].min())
         flows[movers, sources] -= amount
         flows[movers, targets] += amount
-        load[changed[0]] -= amount
-        load[changed[-1]] += amount
+        load[start] -= amount
+        load[end] += amount
     return flows, prices
 
 

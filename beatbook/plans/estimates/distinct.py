@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions import named
+from beatbook.operators.sketches import sketch_by
 from beatbook.sources.folder import DataFolder
 from beatbook.sources.scratch import checkpoint, replace_table, scratch_folder
 
@@ -14,16 +15,11 @@ _PLACE = "xxhash64(lat, lon)"
 
 def sketch_years_and_areas(incidents: DataFrame) -> DataFrame:
     """Per report year and area: the row count, and HyperLogLog sketches of places and reports."""
-    return (
-        incidents.dropna(subset=["date_rptd", "area"])
-        .groupBy(*named(year="year(date_rptd)"), "area")
-        .agg(
-            *named(
-                incidents="count(*)",
-                place_sketch=f"hll_sketch_agg({_PLACE}, {LOG2_BUCKETS})",
-                report_sketch=f"hll_sketch_agg(dr_no, {LOG2_BUCKETS})",
-            )
-        )
+    return sketch_by(
+        incidents.dropna(subset=["date_rptd", "area"]),
+        {"year": "year(date_rptd)", "area": "area"},
+        place_sketch=(f"hll_sketch_agg({_PLACE}, {LOG2_BUCKETS})", "hll_union_agg(place_sketch)"),
+        report_sketch=(f"hll_sketch_agg(dr_no, {LOG2_BUCKETS})", "hll_union_agg(report_sketch)"),
     )
 
 
@@ -40,11 +36,12 @@ def estimate_with_totals(sketches: DataFrame) -> DataFrame:
 
 def estimate_overlaps(incidents: DataFrame) -> DataFrame:
     """For every two report years, the places in either and in both, from yearly Theta sketches."""
-    sketches = checkpoint(
-        incidents.where("date_rptd IS NOT NULL")
-        .groupBy(*named(year="year(date_rptd)"))
-        .agg(*named(sketch=f"theta_sketch_agg({_PLACE}, {LOG2_BUCKETS})"))
+    theta = (
+        f"theta_sketch_agg({_PLACE}, {LOG2_BUCKETS})",
+        f"theta_union_agg(sketch, {LOG2_BUCKETS})",
     )
+    dated = incidents.where("date_rptd IS NOT NULL")
+    sketches = checkpoint(sketch_by(dated, {"year": "year(date_rptd)"}, sketch=theta))
     earlier = sketches.withColumn("years", sketches.selectExpr("collect_list(year)").scalar())
     earlier = earlier.selectExpr(
         "year AS year_a", "explode(filter(years, y -> y > year)) AS year_b", "sketch AS a"

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions import double, named
 from beatbook.operators.nearest import with_nearest_distance
+from beatbook.operators.sketches import sketch_by
 from beatbook.sources.folder import DataFolder
 
-# An estimated quantile is off by at most one in this many ranks.
-QUANTILE_ACCURACY = 2000
-# Sketches are merged in this many groups first, so that no task receives those of all others.
-MERGE_GROUPS = 256
+# A KLL sketch of this size misses the rank of a quantile by under 0.1% in 99 of 100 cases.
+QUANTILE_SKETCH_SIZE = 3200
 
 
 def estimate_distance_quantiles(
@@ -19,14 +18,17 @@ def estimate_distance_quantiles(
 ) -> DataFrame:
     """Per report year, estimated quantiles of the distance to the nearest station."""
     fractions = ", ".join(double(percent / 100) for percent in percents)
-    quantiles = f"percentile_approx(distance_km, array({fractions}), {QUANTILE_ACCURACY})"
+    measured = with_nearest_distance(incidents.where("date_rptd IS NOT NULL"), stations)
+    kll = (
+        f"kll_sketch_agg_double(distance_km, {QUANTILE_SKETCH_SIZE})",
+        f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})",
+    )
+    quantiles = f"kll_sketch_get_quantile_double(sketch, array({fractions}))"
     return (
-        with_nearest_distance(incidents.where("date_rptd IS NOT NULL"), stations)
-        .groupBy(*named(year="year(date_rptd)"))
-        .agg(*named(incidents="count(*)", distance_km=quantiles))
-        .select("*", *named(pct=f"array({', '.join(map(str, percents))})"))
-        .selectExpr("year", "incidents", "inline(arrays_zip(pct, distance_km))")
-        .select("year", "pct", "incidents", "distance_km")
+        sketch_by(measured, {"year": "year(date_rptd)"}, sketch=kll)
+        .select("*", *named(pct=f"array({', '.join(map(str, percents))})", km=quantiles))
+        .selectExpr("year", "incidents", "inline(arrays_zip(pct, km))")
+        .selectExpr("year", "pct", "incidents", "km AS distance_km")
     )
 
 
@@ -37,21 +39,15 @@ def estimate_busiest_places(incidents: DataFrame, one_in: int = 1000) -> DataFra
     half the threshold, whatever the order of the input.
     """
     counters = 12 * one_in
-    sketches = (
-        incidents.select("*", *named(part=f"spark_partition_id() % {MERGE_GROUPS}"))
-        .groupBy("part")
-        .agg(
-            *named(
-                rows="count(*)",
-                sketch=f"approx_top_k_accumulate(concat(lat, ' ', lon), {counters})",
-            )
-        )
-        # One group, not a global aggregate: the latter fails on a partition without sketches.
-        .groupBy(*named(everything="part >= 0"))
-        .agg(*named(total="sum(rows)", sketch=f"approx_top_k_combine(sketch, {counters})"))
+    frequent_items = (
+        f"approx_top_k_accumulate(concat(lat, ' ', lon), {counters})",
+        f"approx_top_k_combine(sketch, {counters})",
     )
+    # One group, not a global aggregate: the latter fails on a partition without sketches.
+    summary = sketch_by(incidents, {"everything": "true"}, sketch=frequent_items)
+    leaders = f"inline(approx_top_k_estimate(sketch, {2 * one_in}))"
     return (
-        sketches.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
+        summary.selectExpr("incidents AS total", leaders)
         .where(f"count * {one_in} >= total")
         .select(
             *named(

@@ -4,9 +4,8 @@ import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from beatbook.functions import named
+from beatbook.functions import double, named
 from beatbook.operators.assignment import assign_with_capacity
 from beatbook.operators.components import connected_components, relabel
 from beatbook.operators.frames import count_by
@@ -17,6 +16,7 @@ from beatbook.sources.folder import DataFolder
 from beatbook.sources.scratch import checkpoint, settle
 
 NEIGHBOURS_PER_DISTRICT = 6
+LARGE_SHARE = 0.2
 
 
 def share_workload(incidents: DataFrame, stations: DataFrame, headroom: float = 0.25) -> DataFrame:
@@ -24,10 +24,10 @@ def share_workload(incidents: DataFrame, stations: DataFrame, headroom: float =
     places = checkpoint(count_by(incidents, *POINT))
     total = places.selectExpr("coalesce(sum(incidents), 0)").first()[0]
     capacity = math.ceil((1 + Fraction(str(headroom))) * total / max(stations.count(), 1))
-    return assign_with_capacity(places, stations, capacity)
+    return assign_with_capacity(places, stations.selectExpr("*", f"{capacity}L AS capacity"))
 
 
-def redraw_areas(incidents: DataFrame, stations: DataFrame, headroom: float = 0.05) -> DataFrame:
+def redraw_areas(incidents: DataFrame, stations: DataFrame, headroom: float = 0.02) -> DataFrame:
     """Give every reporting district, whole, to one station building.
 
     Districts stand at the median point of their incidents and are shared out at the least total
@@ -53,12 +53,7 @@ def redraw_areas(incidents: DataFrame, stations: DataFrame, headroom: float = 0.
         .selectExpr("*", "monotonically_increasing_id() AS centre")
     )
 
-    share = _even_share(centres, max(buildings.count(), 1))
-    weights = centres.selectExpr(*POINT, f"least(incidents, {share}L) AS incidents")
-    shares = assign_with_capacity(weights, buildings, math.ceil(share * (1 + headroom)))
-    largest_shares = top_n_per_group(shares, POINT, "incidents DESC, distance_km", 1)
-    owners = settle(centres.join(largest_shares.select(*POINT, "station_id"), list(POINT)))
-
+    owners = settle(centres.join(_deal_centres(centres, buildings, headroom), list(POINT)))
     return (
         _reattach_fragments(owners, neighbouring_centres(centres))
         .join(centres.drop("incidents"), "centre")
@@ -85,14 +80,28 @@ def neighbouring_centres(centres: DataFrame) -> DataFrame:
     return checkpoint(pairs.where("centre != station_id").selectExpr(both_ways))
 
 
-def _even_share(centres: DataFrame, areas: int) -> int:
-    """The workload per area, given that a district above it fills one area all by itself."""
+def _deal_centres(centres: DataFrame, buildings: DataFrame, headroom: float) -> DataFrame:
+    """The ``station_id`` of each centre's point.
+
+    A centre that is a large part of a fair share goes to its nearest station first, since rounding
+    it later would upset the balance. The others fill all stations up to a common level.
+    """
     total = centres.selectExpr("coalesce(sum(incidents), 0)").first()[0]
-    for (incidents,) in centres.select("incidents").orderBy(F.desc("incidents")).take(areas - 1):
-        if incidents * areas <= total or incidents == total:
-            break
-        total, areas = total - incidents, areas - 1
-    return max(math.ceil(total / areas), 1)
+    is_large = f"incidents > {double(LARGE_SHARE * total / max(buildings.count(), 1))}"
+    pinned = settle(rank_nearest_stations(centres.where(is_large), buildings, 1))
+    taken = pinned.groupBy("station_id").agg(*named(taken="sum(incidents)"))
+    stations = settle(buildings.join(taken, "station_id", "left").fillna({"taken": 0}))
+
+    # The level is the least mean load of the k emptiest stations, were they to take all the rest.
+    rest = total - (stations.selectExpr("sum(taken)").first()[0] or 0)
+    emptiest = "OVER (ORDER BY taken)"
+    means = stations.selectExpr(f"({rest}L + sum(taken) {emptiest}) / count(*) {emptiest} AS mean")
+    level = math.ceil((1 + headroom) * (means.selectExpr("min(mean)").first()[0] or 0))
+
+    with_room = stations.selectExpr("*", f"{level}L - taken AS capacity").where("capacity > 0")
+    shares = assign_with_capacity(centres.where(f"NOT {is_large}"), with_room)
+    largest_shares = top_n_per_group(shares, POINT, "incidents DESC, distance_km", 1)
+    return pinned.select(*POINT, "station_id").union(largest_shares.select(*POINT, "station_id"))
 
 
 def _reattach_fragments(owners: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -127,7 +136,7 @@ def balance_station_workload(
     return share_workload(data.firearm_incidents(), data.located_stations(), headroom)
 
 
-def redraw_area_boundaries(spark: SparkSession, data_dir: str, headroom: float = 0.05) -> DataFrame:
+def redraw_area_boundaries(spark: SparkSession, data_dir: str, headroom: float = 0.02) -> DataFrame:
     """Regroup reporting districts into contiguous areas of even workload around the stations."""
     data = DataFolder(spark, data_dir)
     return redraw_areas(data.located_incidents("rpt_dist_no"), data.located_stations(), headroom)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.sources import files
 from beatbook.sources.csv_files import AS_WRITTEN, read_csv, write_csv
-from beatbook.sources.schemas import CURATED_TYPES, schema_of
+from beatbook.sources.schemas import CURATED_TYPES, schema_of, with_standard_names
 from beatbook.sources.scratch import replace_table
 
 FILE_FORMATS = ("parquet", "csv")
@@ -21,9 +22,8 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Dat
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
     """Read a curated folder of either format, with its types."""
-    stored_files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
-    if stored_files.select("path").isEmpty():
+    if not any(files.matching(spark, path, "*.csv")):
         return spark.read.parquet(path)
-    names = read_csv(spark, path).columns
+    names = with_standard_names(read_csv(spark, path)).columns
     schema = schema_of({name: CURATED_TYPES.get(name, "string") for name in names})
     return read_csv(spark, path, schema, **AS_WRITTEN)

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -29,11 +30,11 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths below ``folder`` that match a glob pattern."""
     literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
     file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    return (status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def signature(spark: SparkSession, path: str) -> tuple[int, int, int]:

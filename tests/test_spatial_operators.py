@@ -170,18 +170,18 @@ def test_median_points_are_within_a_thousandth_of_the_optimum(spark):
 def test_cheapest_flows_equal_exhaustive_search(seed):
     rng = np.random.default_rng(seed)
     cost, supply = rng.integers(0, 6, (4, 3)).astype(float), rng.integers(1, 3, 4)
-    capacity = -(-supply.sum() // 3)
+    capacity = -(-supply.sum() // 3) + rng.permutation([-1, 0, 1])
     units = np.repeat(range(4), supply)
     best = min(
         cost[units, choice].sum()
         for choice in itertools.product(range(3), repeat=len(units))
-        if np.bincount(choice).max() <= capacity
+        if (np.bincount(choice, minlength=3) <= capacity).all()
     )
     flows, prices = cheapest_flows(cost, supply, capacity)
     assert (flows >= 0).all() and (flows.sum(axis=1) == supply).all()
-    assert flows.sum(axis=0).max() <= capacity
+    assert (flows.sum(axis=0) <= capacity).all()
     assert (flows * cost).sum() == best
-    assert supply @ (cost + prices).min(axis=1) - capacity * prices.sum() == pytest.approx(best)
+    assert supply @ (cost + prices).min(axis=1) - capacity @ prices == pytest.approx(best)
 
 
 @pytest.mark.parametrize("first_groups", [1, 4000])
@@ -190,7 +190,8 @@ def test_assignment_is_feasible_and_within_a_percent_of_the_optimum(spark, first
     points = [*scatter(9, 150, 0.05), (39.0, -112.0)]
     supply = np.array([150] + [1 + number % 3 for number in range(150)])
     places = frame(spark, PLACE_SCHEMA, [(*p, n) for p, n in zip(points, supply, strict=True)])
-    shares = assign_with_capacity(places, as_stations(spark, stations), 75, 0.01, first_groups)
+    limited = as_stations(spark, stations).selectExpr("*", "75L AS capacity")
+    shares = assign_with_capacity(places, limited, 0.01, first_groups)
 
     cost = np.array([[vincenty_km(*point, *station) for station in stations] for point in points])
     flows = np.zeros(cost.shape)
@@ -198,4 +199,5 @@ def test_assignment_is_feasible_and_within_a_percent_of_the_optimum(spark, first
         flows[points.index((lat, lon)), station] = incidents
         assert distance_km == pytest.approx(cost[points.index((lat, lon)), station])
     assert (flows.sum(axis=1) == supply).all() and flows.sum(axis=0).max() <= 75
-    assert (flows * cost).sum() <= 1.01 * (cheapest_flows(cost, supply, 75)[0] * cost).sum()
+    best_flows, _ = cheapest_flows(cost, supply, np.full(len(stations), 75))
+    assert (flows * cost).sum() <= 1.01 * (best_flows * cost).sum()

@@ -80,7 +80,8 @@ def test_balanced_workload_keeps_limits_near_least_distance(spark, awkward_dir,
     assert given == places and max(load.values()) <= capacity
 
     cost = np.array([[vincenty_km(*p, *at) for at in stations.values()] for p in places])
-    best_flows, _ = cheapest_flows(cost, np.array(list(places.values())), capacity)
+    supply = np.array(list(places.values()))
+    best_flows, _ = cheapest_flows(cost, supply, np.full(len(stations), capacity))
     assert total_km <= 1.01 * (best_flows * cost).sum()
 
 
