@@ -19,6 +19,8 @@ _B = double(POLAR_KM)
 _F = double(FLATTENING)
 _ECCENTRICITY2 = double(1 - (POLAR_KM / EQUATORIAL_KM) ** 2)
 _SECOND_ECCENTRICITY2 = double((EQUATORIAL_KM / POLAR_KM) ** 2 - 1)
+_NEARLY_OPPOSITE_KM = 12_500
+_ITERATIONS = 3
 _BISECTIONS = 40
 
 
@@ -86,57 +88,55 @@ def geodesic_km(p: str, q: str, sql_type: str = "double") -> str:
 
 
 def _long_geodesic_km(p: str, q: str) -> str:
-    """Vincenty's series (1975), with the longitude on the auxiliary sphere found by bisection.
+    """Vincenty's series (1975), which need the longitude ``omega`` on an auxiliary sphere.
 
-    The usual fixed-point iteration diverges near antipodes; bisection cannot. Exactly opposite
-    latitudes leave the azimuth undetermined there, so one of them is moved by under a millimetre.
+    The usual fixed-point iteration for it diverges near antipodes, so there it is found by
+    bisection. Exactly opposite latitudes would leave the azimuth undetermined, so one of them is
+    moved by under a millimetre. What longitude is still missing is added along the parallel.
     """
     ends = f"""struct(
         {p}.z / {_B} AS sin1, hypot({p}.x, {p}.y) / {_A} AS cos1,
         IF(abs({p}.z + {q}.z) < 5e-7, 5e-7 - {p}.z, {q}.z) / {_B} AS sin2,
         hypot({q}.x, {q}.y) / {_A} AS cos2,
-        atan2(abs({p}.x * {q}.y - {p}.y * {q}.x), {p}.x * {q}.x + {p}.y * {q}.y) AS span)"""
-    shortfall = let(
-        "_c",
-        f"{_F} / 16 * _arc.tilt * (4 + {_F} * (4 - 3 * _arc.tilt))",
-        f"""_ends.span - _omega + (1 - _c) * {_F} * _arc.heading * (_arc.angle
-            + _c * sin(_arc.angle)
-                * (_arc.mid + _c * cos(_arc.angle) * (2 * pow(_arc.mid, 2) - 1)))""",
-    )
-    length = let(
-        "_k",
-        f"1 - 2 / (sqrt(1 + {_SECOND_ECCENTRICITY2} * _arc.tilt) + 1)",
-        let(
-            "_b",
-            "_k * (1 - 3 * _k * _k / 8)",
-            f"""{_B} * (1 + _k * _k / 4) / (1 - _k) * (_arc.angle - _b * sin(_arc.angle) * (_arc.mid
-                + _b / 4 * (cos(_arc.angle) * (2 * pow(_arc.mid, 2) - 1) - _b / 6 * _arc.mid
-                    * (4 * pow(sin(_arc.angle), 2) - 3) * (4 * pow(_arc.mid, 2) - 3))))""",
-        ),
-    )
-    raise_if_short = _on_arc(
-        f"least(pi(), _low + {_F} * pi() / pow(2, _step))", f"IF({shortfall} > 0, _omega, _low)"
-    )
-    omega = f"aggregate(sequence(1, {_BISECTIONS}), _ends.span, (_low, _step) -> {raise_if_short})"
-    return let("_ends", ends, _on_arc(omega, f"{length} + {_A} * _arc.heading * {shortfall}"))
+        atan2(abs({p}.x * {q}.y - {p}.y * {q}.x), {p}.x * {q}.x + {p}.y * {q}.y) AS span,
+        {chord_km(p, q)} > {_NEARLY_OPPOSITE_KM} AS opposite)"""
+    missing = f"""_ends.span - _omega + (1 - _arc.c) * {_F} * _arc.heading * (_arc.angle
+        + _arc.c * sin(_arc.angle) * (cos(_arc.mid) + _arc.c * cos(_arc.angle) * cos(2 * _arc.mid))
+    )"""
+    ripple = """cos(_arc.angle) * cos(2 * _arc.mid)
+        - _arc.b / 6 * (4 * pow(sin(_arc.angle), 2) - 3) * cos(3 * _arc.mid)"""
+    km = f"""{_A} * _arc.heading * _missing + {_B} * _arc.a
+        * (_arc.angle - _arc.b * sin(_arc.angle) * (cos(_arc.mid) + _arc.b / 4 * ({ripple})))"""
+
+    bisecting = "_ends.opposite AND _step > 0"
+    halfway = f"least(pi(), _best.omega + {_F} * pi() / pow(2, _step))"
+    trial = f"IF({bisecting}, {halfway}, _best.omega + _best.missing)"
+    accepted = f"struct(_omega AS omega, _missing AS missing, {km} AS km)"
+    step = let("_missing", missing, f"IF({bisecting} AND _missing < 0, _best, {accepted})")
+    search = f"""aggregate(
+        sequence(0, IF(_ends.opposite, {_BISECTIONS}, {_ITERATIONS})),
+        struct(_ends.span AS omega, 0D AS missing, 0D AS km),
+        (_best, _step) -> {_on_arc(trial, step)}).km"""
+    return let("_ends", ends, search)
 
 
 def _on_arc(omega: str, body: str) -> str:
     """Let ``body`` use the great circle that joins ``_ends`` across the longitude ``omega``.
 
-    ``angle`` is its length, ``heading`` the sine of its azimuth at the equator, ``tilt`` the
-    squared cosine of that azimuth, and ``mid`` the cosine of twice its midpoint's arc from there.
+    ``angle`` is its length, ``heading`` the sine of its azimuth at the equator, and ``mid`` twice
+    the arc from there to its midpoint. ``a``, ``b`` and ``c`` are Vincenty's coefficients.
     """
     east = "_ends.cos2 * sin(_omega)"
     north = "_ends.cos1 * _ends.sin2 - _ends.sin1 * _ends.cos2 * cos(_omega)"
     up = "_ends.sin1 * _ends.sin2 + _ends.cos1 * _ends.cos2 * cos(_omega)"
-    arc = let(
-        "_start",
-        f"struct(atan2({east}, {north}) AS azimuth, atan2(hypot({east}, {north}), {up}) AS angle)",
-        """struct(
-            _start.angle AS angle,
-            _ends.cos1 * sin(_start.azimuth) AS heading,
-            1 - pow(_ends.cos1 * sin(_start.azimuth), 2) AS tilt,
-            cos(2 * atan2(_ends.sin1, _ends.cos1 * cos(_start.azimuth)) + _start.angle) AS mid)""",
-    )
-    return let("_omega", omega, let("_arc", arc, body))
+    start = f"""struct(
+        atan2(hypot({east}, {north}), {up}) AS angle,
+        _ends.cos1 * sin(atan2({east}, {north})) AS heading,
+        atan2(_ends.sin1, _ends.cos1 * cos(atan2({east}, {north}))) AS from_equator)"""
+    tilt = "(1 - pow(_start.heading, 2))"
+    k = f"(1 - 2 / (sqrt(1 + {_SECOND_ECCENTRICITY2} * {tilt}) + 1))"
+    arc = f"""struct(
+        _start.angle, _start.heading, 2 * _start.from_equator + _start.angle AS mid,
+        (1 + _k * _k / 4) / (1 - _k) AS a, _k * (1 - 3 * _k * _k / 8) AS b,
+        {_F} / 16 * {tilt} * (4 + {_F} * (4 - 3 * {tilt})) AS c)"""
+    return let("_omega", omega, let("_arc", let("_start", start, let("_k", k, arc)), body))

@@ -2,6 +2,7 @@
 
 import logging
 import math
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -27,9 +28,7 @@ def estimated_bytes(table: DataFrame) -> int:
 def choose_strategy(lookup: DataFrame, requested: str | None = None) -> str | None:
     """The join hint for ``lookup``; None leaves the choice among shuffle joins to Spark."""
     if requested is None:
-        settings = lookup.sparkSession._jsparkSession.sessionState().conf()
-        fits = estimated_bytes(lookup) <= settings.autoBroadcastJoinThreshold()
-        return "broadcast" if fits else None
+        return "broadcast" if estimated_bytes(lookup) <= _broadcast_limit(lookup) else None
     if requested not in JOIN_STRATEGIES:
         choices = ", ".join(JOIN_STRATEGIES)
         raise ValueError(f"Unknown join strategy {requested!r}; choose from {choices}.")
@@ -39,6 +38,13 @@ def choose_strategy(lookup: DataFrame, requested: str | None = None) -> str | No
     return requested
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    """The session's own limit in bytes; it is written like ``10MB``, or -1 for no broadcasts."""
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,

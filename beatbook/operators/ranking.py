@@ -58,9 +58,10 @@ def tallies_at_group_minimum(tallies: DataFrame, group: str, value: str) -> Data
     shuffle, so a hot group arrives as its few distinct tied rows.
     """
     columns = [name for name in tallies.columns if name != "copies"]
-    merged = tallies.dropna(subset=[value]).groupBy(*columns).agg(*named(copies="sum(copies)"))
-    rank = f"rank() OVER (PARTITION BY {group} ORDER BY {value})"
-    return merged.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
+    merged = tallies.groupBy(*columns).agg(*named(copies="sum(copies)"))
+    rank = f"rank() OVER (PARTITION BY {group} ORDER BY {value} NULLS LAST)"
+    ranked = merged.selectExpr("*", f"{rank} AS _rank")
+    return ranked.where(f"_rank = 1 AND {value} IS NOT NULL").drop("_rank")
 
 
 def value_at_percentile(value: str, percent: int, through: str, total: str) -> str:

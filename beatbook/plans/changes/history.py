@@ -10,7 +10,7 @@ from beatbook.operators.ordering import scan_in_order
 from beatbook.plans.changes.feed import CHANGE_ORDER, IS_WITHDRAWAL
 from beatbook.sources.folder import DataFolder
 from beatbook.sources.schemas import DETAIL_COLUMNS, typed
-from beatbook.sources.scratch import checkpoint, replace_table, scratch_folder
+from beatbook.sources.scratch import replace_table, scratch_folder
 
 _VERSION_COLUMNS = {
     "update_id": "update_id",
@@ -25,17 +25,18 @@ _VERSION_COLUMNS = {
 
 def build_history(updates: DataFrame) -> DataFrame:
     """One typed row per version, valid from its change up to, but not including, the next one."""
-    changes = checkpoint(updates.drop("published_at").distinct())
+    timeline = updates.select("dr_no", "change_type", *CHANGE_ORDER).distinct()
     in_order = scan_in_order(
-        changes,
+        timeline,
         groups=["dr_no"],
         order=CHANGE_ORDER,
         running={"versions_so_far": ("sum", f"int(NOT {IS_WITHDRAWAL})")},
         following={"next_changed_at": "changed_at", "next_withdraws": IS_WITHDRAWAL},
     )
-    details = {name: name for name in DETAIL_COLUMNS}
-    versions = in_order.where(f"NOT {IS_WITHDRAWAL}").select(*named(**_VERSION_COLUMNS, **details))
-    return typed(versions)
+    versions = in_order.where(f"NOT {IS_WITHDRAWAL}").select(*named(**_VERSION_COLUMNS))
+    # Only the narrow timeline is sorted; the wide rows are shuffled once, by their unique id.
+    contents = updates.select("update_id", *DETAIL_COLUMNS).dropDuplicates(["update_id"])
+    return versions.join(typed(contents), "update_id")
 
 
 def incident_version_history(

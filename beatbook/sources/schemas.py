@@ -76,16 +76,20 @@ def standard_name(header: str) -> str:
 
 def with_standard_names(table: DataFrame) -> DataFrame:
     """Rename every column by its header."""
-    return table.toDF(*map(standard_name, table.columns))
+    return _renamed(table, [standard_name(header) for header in table.columns])
 
 
 def with_report_names(extract: DataFrame) -> DataFrame:
     """Name the columns of an extract: by position in the usual layout, else by their headers."""
     if len(extract.columns) == len(REPORT_COLUMNS):
-        return extract.toDF(*REPORT_COLUMNS)
+        return _renamed(extract, list(REPORT_COLUMNS))
     return with_standard_names(extract)
 
 
+def _renamed(table: DataFrame, names: list[str]) -> DataFrame:
+    return table if names == table.columns else table.toDF(*names)
+
+
 def append_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
     """Append extracts by column position under the first one's names, keeping repeated rows."""
     widths = [len(extract.columns) for extract in extracts]

@@ -140,9 +140,9 @@ def write_city(folder: Path, files: int = 1, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
-def write_awkward_city(folder: Path) -> str:
+def write_awkward_city(folder: Path, seed: int = 7) -> str:
     """A city in which one report number, one place, one file and one row of copies are very hot."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     places = [("37.0", "-112.0")] + [
         (f"{37 + rng.gauss(0, spread):.4f}", f"{-112 + rng.gauss(0, spread):.4f}")
         for spread in (0.002, 0.01, 0.05) * 40

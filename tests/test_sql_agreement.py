@@ -1,5 +1,7 @@
 """Every job that has a DuckDB statement returns the same rows as that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from beatbook.cli import find_jobs
@@ -25,19 +27,42 @@ ORDERED = {
 UNWANTED_PLAN_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_sample_city(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    plan = plan_of(result)
+def started_jobs(request, session, data_dir):
+    """Run the jobs of the selected tests a few at a time; on small data they mostly wait."""
+
+    def run(name):
+        result = JOBS[name](session, data_dir)
+        return result.toArrow(), plan_of(result), run_duckdb(data_dir, statement_for(JOBS[name]))
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in (t.callspec.params["name"] for t in tests)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, sample_dir):
+    yield from started_jobs(request, spark.newSession(), sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_runs(request, spark, awkward_dir):
+    session = spark.newSession()
+    with settings(session, AS_IF_LARGE | {"spark.sql.session.timeZone": "Pacific/Apia"}):
+        yield from started_jobs(request, session, awkward_dir)
+
+
+def assert_agreement(name, rows, plan, expected):
     assert not [node for node in UNWANTED_PLAN_NODES if node in plan]
-    expected = run_duckdb(sample_dir, statement_for(JOBS[name]))
     assert expected.num_rows > 0
-    assert_same_rows(result, expected, ordered=name in ORDERED)
+    assert_same_rows(rows, expected, ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_awkward_city_without_broadcasts_in_another_time_zone(spark, awkward_dir, name):
-    expected = run_duckdb(awkward_dir, statement_for(JOBS[name]))
-    assert expected.num_rows > 0
-    with settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "Pacific/Apia"}):
-        assert_same_rows(JOBS[name](spark, awkward_dir), expected, ordered=name in ORDERED)
+def test_sample_city(sample_runs, name):
+    assert_agreement(name, *sample_runs[name].result())
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_awkward_city_without_broadcasts_in_another_time_zone(awkward_runs, name):
+    assert_agreement(name, *awkward_runs[name].result())
