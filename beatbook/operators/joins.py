@@ -14,9 +14,10 @@ from beatbook.functions import named
 JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash", "shuffle_replicate_nl")
 
 # A caller may ask to broadcast more than Spark would by itself, but not more than this.
-REQUESTED_BROADCAST_BYTES = 256 * 1024 * 1024
+REQUESTED_BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_SAMPLE = 0.01
 
+_BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 _LOG = logging.getLogger(__name__)
 
 
@@ -42,7 +43,7 @@ def _broadcast_limit(table: DataFrame) -> int:
     """The session's own limit in bytes; it is written like ``10MB``, or -1 for no broadcasts."""
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
-    return int(number) * 1024 ** " kmgtp".index(unit)
+    return int(number) * _BYTES_PER_UNIT[unit]
 
 
 def join_lookup(
@@ -94,14 +95,16 @@ def salted_join(
     Only the lookup rows of hot keys are repeated. The salt is the number of the fact's input
     partition: it separates identical rows, and a retried task assigns it again in the same way.
     """
-    key_hash = f"xxhash64({', '.join(on)})"
-    hot_keys = hot_key_spread(facts, key_hash)
+    hot_keys = _hot_keys(facts, on)
     if hot_keys:
         spread = pa.table({"_key": list(hot_keys), "_tasks": list(hot_keys.values())})
         spread = F.broadcast(facts.sparkSession.createDataFrame(spread))
+        # Equal keys hash alike only if they have the same type.
+        fact_types = dict(facts.dtypes)
+        key = ", ".join(f"try_cast({name} AS {fact_types[name]})" for name in on)
 
         def with_salt(rows: DataFrame, salt: str) -> DataFrame:
-            keyed = rows.selectExpr("*", f"{key_hash} AS _key").join(spread, "_key", "left")
+            keyed = rows.selectExpr("*", f"xxhash64({key}) AS _key").join(spread, "_key", "left")
             return keyed.selectExpr("* EXCEPT (_key, _tasks)", f"{salt} AS _salt")
 
         facts = with_salt(facts, "pmod(spark_partition_id(), coalesce(_tasks, 1))")
@@ -110,15 +113,16 @@ def salted_join(
     return facts.join(lookup.hint(hint) if hint else lookup, list(on), how).drop("_salt")
 
 
-def hot_key_spread(facts: DataFrame, key_hash: str) -> dict[int, int]:
-    """The hashes of the keys that would overfill a shuffle partition, and the tasks each needs.
+def _hot_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys that would overfill a shuffle partition, and the tasks each gets.
 
     There are fewer such keys than partitions. They are found from a sample, which can affect the
-    balance of a join but never its result.
+    balance of a join but never its result. A key gets twice the tasks that it would fill, because
+    it shares them with other keys.
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = facts.selectExpr(f"{key_hash} AS _key").sample(HOT_KEY_SAMPLE, seed=0)
+    sample = facts.selectExpr(f"xxhash64({', '.join(on)}) AS _key").sample(HOT_KEY_SAMPLE, seed=0)
     busiest = dict(sample.rollup("_key").count().orderBy(F.desc("count")).take(partitions + 1))
     total = busiest.pop(None, 0)
-    tasks = {key: math.ceil(rows * partitions / total) for key, rows in busiest.items()}
-    return {key: 2 * needed for key, needed in tasks.items() if needed > 1}
+    filled = {key: math.ceil(rows * partitions / total) for key, rows in busiest.items()}
+    return {key: 2 * tasks for key, tasks in filled.items() if tasks > 1}

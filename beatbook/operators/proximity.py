@@ -19,7 +19,7 @@ from beatbook.functions.geodesy import (
     short_geodesic_km,
 )
 from beatbook.operators.components import connected_components, relabel
-from beatbook.operators.frames import computed_once, union_by_name
+from beatbook.operators.frames import computed_once, spread_over_cores, union_by_name
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.ranking import top_n_per_group
 from beatbook.sources.scratch import materialize, settle
@@ -43,20 +43,22 @@ def pairs_within(
     radius_km: float,
     days: Days | None = None,
     on: Sequence[str] = (),
+    coarseness: int = 1,
 ) -> DataFrame:
     """Pair each point with the others in reach, adding ``distance_km`` and ``days_apart``.
 
     The pairs must also agree in the columns ``on``; other column names must differ. A point looks
     into the eight cubes and two periods that its reach overlaps, so the work follows the number of
-    close pairs.
+    close pairs. Where those are rare, a ``coarseness`` above 1 enlarges cubes and periods, so that
+    fewer copies of each point are shuffled.
     """
-    side, reach = double(2 * radius_km), double(radius_km)
+    side, reach = double(2 * radius_km * coarseness), double(radius_km)
     windows = {
         f"_{axis}": (f"position.{axis}", f"other_position.{axis}", f"-{reach}", reach, side)
         for axis in _AXES
     }
     if days:
-        period = days[1] - days[0] + 1
+        period = (days[1] - days[0] + 1) * coarseness
         windows["_period"] = ("unix_date(day)", "unix_date(other_day)", *days, period)
 
     probes, homes = points, computed_once(others, other_position="other_position")
@@ -110,7 +112,8 @@ def link_within(points: DataFrame, radius_km: float, max_days: int | None = None
     node = clique_cube(radius_km)
     if days:
         node += f", floor(unix_date(day) / {max_days + 1}) AS period"
-    nodes = materialize(points.selectExpr("*", f"string(struct({node})) AS _node"))
+    nodes = points.selectExpr("*", f"string(struct({node})) AS _node")
+    nodes = materialize(spread_over_cores(nodes, "position", "_node"))
 
     crowds = _crowds(nodes, ["_node"], "position", **({"other_day": "min(day)"} if days else {}))
     is_crowded = not crowds.isEmpty()

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions import named
-from beatbook.operators.frames import count_by
+from beatbook.operators.frames import count_by, spread_over_cores
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.lookups import POINT
 from beatbook.operators.proximity import (
@@ -30,7 +30,7 @@ def cluster_by_density(
     of each other share a cluster, which is named after its first core place. A border place joins
     the first cluster in its reach and links nothing.
     """
-    places = materialize(with_position(count_by(incidents, *POINT)))
+    places = materialize(with_position(spread_over_cores(count_by(incidents, *POINT), *POINT)))
     total = places.selectExpr("coalesce(sum(incidents), 0)").first()[0]
     needed = max(MIN_CORE_INCIDENTS, math.ceil(total / one_in))
 

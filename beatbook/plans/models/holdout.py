@@ -2,13 +2,19 @@
 
 from pyspark.sql import DataFrame
 
+from beatbook.functions import named
 from beatbook.operators.joins import join_lookup
 from beatbook.sources.folder import DataFolder
 from beatbook.sources.schemas import typed_columns
+from beatbook.sources.scratch import materialize
 
 
 def past_and_recent(data: DataFolder, *columns: str) -> tuple[DataFrame, DataFrame]:
     """The archive's rows, and the current extract's rows whose report the archive has not seen."""
-    archive, current = data.extract("archive"), data.extract("current")
-    unseen = join_lookup(current, archive.select("dr_no").distinct(), ["dr_no"], "left_anti")
-    return typed_columns(archive, columns), typed_columns(unseen, ["dr_no", *columns])
+    extracts = data.extracts()
+    is_past = "source_extract = 'archive'"
+    sightings = extracts.groupBy("dr_no").agg(*named(in_both=f"max({is_past}) > min({is_past})"))
+    overlap = materialize(sightings.where("in_both").select("dr_no"))
+    unseen = join_lookup(extracts.where(f"NOT {is_past}"), overlap, ["dr_no"], "left_anti")
+    past = typed_columns(extracts.where(is_past), columns)
+    return past, typed_columns(unseen, ["dr_no", *columns])

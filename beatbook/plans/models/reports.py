@@ -1,107 +1,121 @@
 """Linear models that score single reports: firearm involvement and reporting delay.
 
-Every trait of a report becomes a token, and tokens are hashed into a fixed number of features. The
-models so need no vocabulary, stay the same size at any scale, and score missing or unseen values.
+Every trait of a report becomes a token, and tokens are hashed into a fixed number of features, so
+missing and unseen values still score. Reports with the same traits are merged into one weighted
+example. That changes no optimum, and the solver iterates over a table that stops growing with the
+data. A saved model includes the tokens' definition and transforms typed incidents as they are.
 """
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions import double, named
-from beatbook.functions.codes import is_firearm, is_located, method_codes
-from beatbook.functions.parsing import read_clock_time
+from beatbook.functions.codes import day_part, is_firearm, method_codes
+from beatbook.operators.ranking import top_k
 from beatbook.plans.models.holdout import past_and_recent
 from beatbook.plans.trends.delay import DELAY_DAYS
+from beatbook.sources import files
 from beatbook.sources.folder import DataFolder
-from beatbook.sources.scratch import scratch_folder
+from beatbook.sources.scratch import checkpoint, scratch_folder
 
 FEATURES = 2**14
+TELLING_METHODS = 12
 LEAST_PROBABILITY = 1e-6
 
-_CIRCUMSTANCE_COLUMNS = ("crm_cd", "crm_cd_desc", "premis_desc", "area", "time_occ", "date_occ")
+_CIRCUMSTANCE_COLUMNS = ("crm_cd", "crm_cd_desc", "premis_desc", "area", "time_occ")
 _CIRCUMSTANCES = {
-    "offence": "coalesce(crm_cd_desc, crm_cd)",
-    "offence_code": "crm_cd",
+    "offence": "crm_cd",
+    "wording": "crm_cd_desc",
     "premises": "premis_desc",
     "area": "area",
-    "hour": f"left({read_clock_time('time_occ')}, 2)",
-    "weekday": "weekday(date_occ)",
-    "square": f"IF({is_located()}, hash(floor(lat * 50), floor(lon * 50)), NULL)",
+    "day_part": day_part(),
 }
-
-
-def _tokens(**traits: str) -> str:
-    """One number per trait and its value; a missing value is a token of its own."""
-    tokens = (f"hash('{name}', {sql})" for name, sql in traits.items())
-    return f"array({', '.join(tokens)})"
-
-
-_METHOD_TOKENS = f"coalesce(transform({method_codes()}, code -> hash('method', code)), array())"
-_FIREARM_TOKENS = f"concat({_tokens(**_CIRCUMSTANCES)}, {_METHOD_TOKENS})"
 _FIREARM_LABEL = f"int({is_firearm()} IS TRUE)"
-_DELAY_TOKENS = _tokens(**_CIRCUMSTANCES, weapon="weapon_used_cd", first_day="day(date_occ) = 1")
-
-
-def _fit(examples: DataFrame, learner: Estimator, prior_labels: int) -> PipelineModel:
-    """Fit on ``tokens`` and ``label``, plus one featureless example for each of the first labels.
-
-    Those act as a weak prior, so that no or one-sided examples still give a finite model.
-    """
-    prior = examples.sparkSession.range(prior_labels, numPartitions=1)
-    examples = examples.union(prior.selectExpr("array()", "double(id)"))
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
-    features = hasher.transform(examples).select("features", "label").persist()
-    try:
-        return PipelineModel([hasher, learner.fit(features)])
-    finally:
-        features.unpersist()
+_SOLVER = {"maxIter": 20, "tol": 1e-4, "weightCol": "weight"}
 
 
 def fit_firearm_model(incidents: DataFrame) -> PipelineModel:
     """Learn the chance of a firearm from the offence and its circumstances, not from the victim."""
-    examples = incidents.select(*named(tokens=_FIREARM_TOKENS, label=f"double({_FIREARM_LABEL})"))
-    return _fit(examples, LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4), prior_labels=2)
+    telling = ", ".join(map(str, _telling_methods(incidents)))
+    methods = "transform(split(coalesce(mocodes, ''), ' '), code -> hash(code))"
+    tokens = f"concat({_tokens(**_CIRCUMSTANCES)}, array_intersect(array({telling}), {methods}))"
+    examples = incidents.groupBy(*named(tokens=tokens, label=f"double({_FIREARM_LABEL})"))
+    examples = examples.agg(*named(weight="count(*)"))
+    learner = LogisticRegression(regParam=0.005, rawPredictionCol="", **_SOLVER)
+    return _fit(tokens, examples, learner, prior_labels=2)
 
 
 def score_firearm_use(model: PipelineModel, incidents: DataFrame) -> DataFrame:
     """Each report's true ``label`` and the model's ``probability``, strictly between 0 and 1."""
-    rows = incidents.select("dr_no", *named(label=_FIREARM_LABEL, tokens=_FIREARM_TOKENS))
-    scored = model.transform(rows).withColumn("chance", vector_to_array("probability")[1])
+    scored = model.transform(incidents).withColumn("chance", vector_to_array("probability")[1])
     floor = double(LEAST_PROBABILITY)
     bounded = f"least(greatest(chance, {floor}), 1 - {floor})"
-    return scored.select("dr_no", "label", *named(probability=bounded))
+    return scored.select("dr_no", *named(label=_FIREARM_LABEL, probability=bounded))
 
 
 def fit_delay_model(incidents: DataFrame) -> PipelineModel:
     """Learn the logarithm of the delay from what is known about the offence when it occurs."""
-    examples = incidents.where(f"{DELAY_DAYS} >= 0").select(
-        *named(tokens=_DELAY_TOKENS, label=f"log1p({DELAY_DAYS})")
-    )
-    learner = LinearRegression(regParam=0.05, maxIter=20, tol=1e-4, solver="l-bfgs")
-    return _fit(examples, learner, prior_labels=1)
+    tokens = _tokens(**_CIRCUMSTANCES, weapon="left(weapon_used_cd, 1)")
+    examples = incidents.where(f"{DELAY_DAYS} >= 0").groupBy(*named(tokens=tokens))
+    examples = examples.agg(*named(label=f"avg(log1p({DELAY_DAYS}))", weight="count(*)"))
+    learner = LinearRegression(regParam=0.05, solver="l-bfgs", **_SOLVER)
+    return _fit(tokens, examples, learner, prior_labels=1)
 
 
 def score_reporting_delay(model: PipelineModel, incidents: DataFrame) -> DataFrame:
     """The true and the predicted delay of each report that is not dated before its offence."""
-    rows = incidents.where(f"{DELAY_DAYS} >= 0").select(
-        "dr_no", *named(delay_days=DELAY_DAYS, tokens=_DELAY_TOKENS)
-    )
+    scored = model.transform(incidents.where(f"{DELAY_DAYS} >= 0"))
     days = "expm1(greatest(prediction, 0))"
-    return model.transform(rows).select("dr_no", "delay_days", *named(predicted_days=days))
+    return scored.select("dr_no", *named(delay_days=DELAY_DAYS, predicted_days=days))
+
+
+def _tokens(**traits: str) -> str:
+    """One number per trait and its value; a missing value is a token of its own."""
+    tokens = (f"hash('{name}', {sql})" for name, sql in traits.items())
+    return f"array({', '.join(tokens)})"
+
+
+def _telling_methods(incidents: DataFrame) -> list[int]:
+    """The tokens of the method codes that come with a firearm both often and reliably."""
+    strength = "pow(sum(label), 2) / count(*)"
+    codes = (
+        incidents.select(*named(code=f"explode({method_codes()})", label=_FIREARM_LABEL))
+        .groupBy(*named(token="hash(code)"))
+        .agg(*named(strength=strength))
+    )
+    return [row.token for row in top_k(codes, "strength", "token", TELLING_METHODS).collect()]
+
+
+def _fit(tokens: str, examples: DataFrame, learner: Estimator, prior_labels: int) -> PipelineModel:
+    """Fit on ``tokens``, ``label`` and ``weight``, plus one featureless example per prior label.
+
+    Those act as a weak prior, so that no or one-sided examples still give a finite model.
+    """
+    prior = examples.sparkSession.range(prior_labels, numPartitions=1)
+    examples = examples.union(prior.selectExpr("array()", "double(id)", "1L"))
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
+    model = learner.fit(checkpoint(hasher.transform(examples).drop("tokens")))
+    tokenizer = SQLTransformer(statement=f"SELECT *, {tokens} AS tokens FROM __THIS__")
+    return PipelineModel([tokenizer, hasher, model])
+
+
+def _save(spark: SparkSession, model: PipelineModel, model_dir: str) -> None:
+    files.require_replaceable(spark, model_dir)
+    model.write().overwrite().save(model_dir)
 
 
 def predict_firearm_use(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Learn how likely an incident is to involve a firearm, save the model, and score new ones."""
-    columns = (*_CIRCUMSTANCE_COLUMNS, "lat", "lon", "mocodes", "weapon_used_cd")
+    columns = (*_CIRCUMSTANCE_COLUMNS, "mocodes", "weapon_used_cd")
     past, recent = past_and_recent(DataFolder(spark, data_dir), *columns)
     model = fit_firearm_model(past)
-    model.write().overwrite().save(model_dir or scratch_folder(spark, "firearm-model"))
+    _save(spark, model, model_dir or scratch_folder(spark, "firearm-model"))
     return score_firearm_use(model, recent)
 
 
@@ -109,8 +123,8 @@ def predict_reporting_delay(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
     """Learn how many days an offence takes to be reported, save the model, and score new ones."""
-    columns = (*_CIRCUMSTANCE_COLUMNS, "date_rptd", "lat", "lon", "weapon_used_cd")
+    columns = (*_CIRCUMSTANCE_COLUMNS, "date_rptd", "date_occ", "weapon_used_cd")
     past, recent = past_and_recent(DataFolder(spark, data_dir), *columns)
     model = fit_delay_model(past)
-    model.write().overwrite().save(model_dir or scratch_folder(spark, "delay-model"))
+    _save(spark, model, model_dir or scratch_folder(spark, "delay-model"))
     return score_reporting_delay(model, recent)

@@ -17,6 +17,8 @@ from beatbook.sources.scratch import materialize
 _TRAIT = ("crm_cd", "method")
 # Rates are taken over at least this many days, so that a short burst is not its own background.
 _LEAST_SPAN_DAYS = 365
+# One series may put this many reports into a cell and period without making it a surge.
+_SERIES_REPORTS = 10
 _MICRODEGREES_PER_KM = 9000
 
 
@@ -30,26 +32,36 @@ def distinctive_traits(
     one, and the matches of a distinctive trait are few however many reports there are.
     """
     total, span = reports.selectExpr("count(*)", "datediff(max(day), min(day))").first()
-    window_share = (2 * max_days + 1) / max(span or 0, _LEAST_SPAN_DAYS)
-
-    # The nine grid cells around a report stand in for its reach, at the cost of one count.
-    side = round(radius_km * _MICRODEGREES_PER_KM * 2 / 3)
-    mapped = reports.select("*", *named(**cell_of_point(side)))
-    crowding = spread_to_neighbours(count_by(mapped, *CELL)).groupBy(*CELL)
-    crowding = materialize(crowding.agg(*named(others_nearby="sum(incidents) - 1")))
-
     with_traits = ("* EXCEPT (methods)", "explode(methods) AS method")
     commonness = materialize(count_by(reports.selectExpr(*with_traits), *_TRAIT))
-    traits = join_lookup(mapped, crowding, CELL).selectExpr(*with_traits)
-    trait_share = f"(incidents - 1) / {max(total - 1, 1)}L"
-    chance = f"greatest(others_nearby, 1) * {double(window_share)} * {trait_share}"
+    in_company = _with_company(reports, radius_km, 2 * max_days + 1, span or 0)
+    chance = f"company * (incidents - 1) / {max(total - 1, 1)}L"
     return (
-        join_lookup(traits, commonness.where("incidents > 1"), _TRAIT)
+        join_lookup(in_company.selectExpr(*with_traits), commonness.where("incidents > 1"), _TRAIT)
         .select("dr_no", "day", *POINT, *_TRAIT, *named(chance=chance))
         .where(f"chance <= {double(max_chance)}")
     )
 
 
+def _with_company(reports: DataFrame, radius_km: float, days: int, span_days: int) -> DataFrame:
+    """Add ``company``, the number of other reports to be expected within reach over ``days``.
+
+    It is the long-run rate of the nine grid cells around a report, or the count of its own cell and
+    period if that is a surge beyond what one series would explain.
+    """
+    side = int(radius_km * _MICRODEGREES_PER_KM * 2 / 3)
+    period = f"floor(unix_date(day) / {days})"
+    mapped = reports.select("*", *named(**cell_of_point(side), period=period))
+    around = spread_to_neighbours(count_by(mapped, *CELL)).groupBy(*CELL)
+    usual = f"greatest(sum(incidents) - 1, 1) * {days} / {max(span_days, _LEAST_SPAN_DAYS)}"
+    surges = count_by(mapped, *CELL, "period").selectExpr(
+        *CELL, "period", f"incidents - {_SERIES_REPORTS} AS surge"
+    )
+    rated = join_lookup(mapped, materialize(around.agg(*named(usual=usual))), CELL)
+    rated = join_lookup(rated, materialize(surges.where("surge > 0")), [*CELL, "period"], "left")
+    return rated.select(*reports.columns, *named(company="greatest(usual, surge)"))
+
+
 def find_series(
     incidents: DataFrame, radius_km: float = 0.25, max_days: int = 21, max_chance: float = 0.02
 ) -> DataFrame:
@@ -99,7 +111,7 @@ def _link_reports(traits: DataFrame, radius_km: float, max_days: int) -> DataFra
         "position AS other_position",
     )
     return (
-        pairs_within(events, others, radius_km, (0, max_days), _TRAIT)
+        pairs_within(events, others, radius_km, (0, max_days), _TRAIT, coarseness=3)
         .selectExpr("a", "b", "greatest(chance, other_chance) AS chance")
         .union(same_event.select("a", "dr_no", "chance"))
         .where("a != b")

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.sources import files
+
 DIALECT = {"quote": '"', "escape": '"'}
 
 # Options that read files from ``write_csv`` back exactly. Naming the line end stops the parser from
@@ -29,6 +31,7 @@ def write_csv(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int = ROWS_PER_FILE
 ) -> None:
     """Write headed CSV files in place of earlier output. All text but NUL characters survives."""
+    files.require_replaceable(rows.sparkSession, path)
     rows.write.partitionBy(*partition_by).options(
         header=True,
         lineSep=AS_WRITTEN["lineSep"],

@@ -37,6 +37,15 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but earlier output, such as a mistyped folder."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location) or not file_system.listStatus(location):
+        return
+    if not any(matching(spark, path, "{_SUCCESS,_temporary,part-*,*=*,stages}")):
+        raise FileExistsError(f"{path} is not empty and does not hold the output of a job.")
+
+
 def signature(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """Size, number of files and time of last change of a file or folder."""
     file_system, location = _locate(spark, path)

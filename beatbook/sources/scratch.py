@@ -43,6 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as Parquet in place of earlier output, and return them as read back."""
+    files.require_replaceable(rows.sparkSession, path)
     writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

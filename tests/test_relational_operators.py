@@ -39,7 +39,7 @@ def largest_partition_share(rows) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, skewed_facts, how):
-    lookup = spark.range(600).selectExpr("id % 500 AS key", "id AS label")
+    lookup = spark.range(600).selectExpr("int(id % 500) AS key", "id AS label")
     with settings(spark, AS_IF_LARGE):
         salted = joins.join_lookup(skewed_facts, lookup, ["key"], how)
         assert "_salt" in plan_of(salted)

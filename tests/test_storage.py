@@ -43,6 +43,16 @@ def test_a_missing_table_is_named(spark, tmp_path):
         DataFolder(spark, tmp_path).stations()
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_files_that_are_not_earlier_output_are_never_replaced(spark, tmp_path, file_format):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(1), str(path), file_format)
+    assert notes.read_text() == "keep me"
+
+
 def test_awkward_text_survives_csv(spark, tmp_path):
     # Random text, made up from the characters that CSV treats specially.
     rng = random.Random(3)

@@ -1,5 +1,7 @@
 """Streams give the same result however files are batched, and wherever a run stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -76,6 +78,25 @@ def test_csv_files_stream_from_the_command_line_and_a_restart_adds_nothing(spark
     assert (tmp_path / "out" / "checkpoint" / "commits" / "1").exists()
 
 
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    stream = report_stream(spark, str(inbox))
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(reports.stream_ingest, stream, str(tmp_path / "out"), every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            # Spark passes over hidden files, so this one appears only once it is complete.
+            pq.write_table(as_table("incidents_current", [report(1)]), inbox / ".upload")
+            (inbox / ".upload").rename(inbox / "1.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(job.result(), "dr_no") == [(1,)]
+
+
 def test_a_month_that_was_overtaken_leaves_the_ranking(deliver):
     def in_months(*months):
         return [report(1, date_rptd=f"{month}/1/2021") for month in months]
