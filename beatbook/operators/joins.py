@@ -70,17 +70,20 @@ def join_tallied(
     how: str = "inner",
     strategy: str | None = None,
 ) -> DataFrame:
-    """Join facts that will only be counted; each result row stands for ``copies`` fact rows.
+    """Join facts that will only be counted; each result row stands for ``copies`` equal pairs.
 
-    Equal facts are merged before any shuffle, which shrinks a hot key to its few distinct rows.
-    Pass only the columns that the count needs.
+    Equal rows of each side are merged before any shuffle, which shrinks a hot key to its few
+    distinct rows. Pass only the columns that the count needs.
     """
+    lookup = lookup.groupBy(*lookup.columns).agg(*named(_matches="count(*)"))
     hint = choose_strategy(lookup, strategy)
     if hint == "broadcast":
-        tallied = facts.selectExpr("*", "1L AS copies")
+        tallied = facts.selectExpr("*", "1L AS _facts")
     else:
-        tallied = facts.groupBy(*facts.columns).agg(*named(copies="count(*)"))
-    return tallied.join(lookup.hint(hint) if hint else lookup, list(on), how)
+        tallied = facts.groupBy(*facts.columns).agg(*named(_facts="count(*)"))
+    return tallied.join(lookup.hint(hint) if hint else lookup, list(on), how).selectExpr(
+        "* EXCEPT (_facts, _matches)", "_facts * coalesce(_matches, 1) AS copies"
+    )
 
 
 def salted_join(

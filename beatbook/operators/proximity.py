@@ -69,6 +69,37 @@ def pairs_within(
     return _in_reach(join_lookup(probes, homes, [*windows, *on]).drop(*windows), radius_km, days)
 
 
+def closest_within(
+    points: DataFrame, others: DataFrame, radius_km: float, tie_km: float = 0
+) -> DataFrame:
+    """Pair each distinct point with the closest others in reach and those up to ``tie_km`` farther.
+
+    Others that differ only in position count as one. If they lie densely, the search starts with a
+    small radius and widens it only for the points that have found nothing.
+    """
+    labels = [name for name in others.columns if name != "other_position"]
+    cubes = others.groupBy(*named(cube=f"struct({_cube('other_position', radius_km)})")).count()
+    fullest = cubes.selectExpr("coalesce(max(count), 1)").first()[0]
+    narrowings = max(0, math.floor(math.log(fullest / CROWD_SIZE, 16) + 0.5))
+
+    found = []
+    for reach in (radius_km / 4**step for step in range(narrowings, -1, -1)):
+        least = f"min(distance_km) OVER (PARTITION BY {', '.join(points.columns)})"
+        closest = (
+            pairs_within(points, others, min(reach + tie_km, radius_km))
+            .groupBy(*points.columns, *labels)
+            .agg(*named(distance_km="min(distance_km)"))
+            .selectExpr("*", f"{least} AS _least_km")
+            .where(f"_least_km <= {double(reach)} AND distance_km <= _least_km + {double(tie_km)}")
+            .drop("_least_km")
+        )
+        if reach < radius_km:
+            closest = materialize(closest)
+            points = materialize(points.join(closest, points.columns, "left_anti"))
+        found.append(closest)
+    return union_by_name(found)
+
+
 def weigh_within(
     points: DataFrame, others: DataFrame, limits_km: Sequence[float], days: Days | None = None
 ) -> DataFrame:

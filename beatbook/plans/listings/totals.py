@@ -57,7 +57,8 @@ def geocode_matches_per_zip(
 ) -> DataFrame:
     """Count each ZIP's pairs of incident and geocode row, under a chosen join strategy."""
     data = DataFolder(spark, data_dir)
-    pairs = join_tallied(data.incidents(*POINT), data.geocodes(), POINT, strategy=strategy)
+    geocodes = data.geocodes().drop("zipcode")
+    pairs = join_tallied(data.incidents(*POINT), geocodes, POINT, strategy=strategy)
     return pairs.groupBy("zip").agg(*named(matches="sum(copies)"))
 
 

@@ -1,6 +1,6 @@
 """Forecast each area's monthly reports as a trend times a seasonal pattern."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from beatbook.functions import double, named
 from beatbook.operators.frames import with_missing_counts
@@ -15,7 +15,8 @@ SEASON_PRIOR = 20
 TREND_PRIOR = 10
 
 # A one-off surge, such as a batch that was delivered many times, counts only up to this.
-_SURGE_LIMIT = "1.25D * percentile(incidents, 0.95) OVER (PARTITION BY area) + 3"
+_SURGE_LIMIT = """3 + 1.25D * nth_value(incidents, 3) OVER (PARTITION BY area
+    ORDER BY incidents DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
 
 
 def forecast_months(incidents: DataFrame, year: int) -> DataFrame:
@@ -27,8 +28,7 @@ def forecast_months(incidents: DataFrame, year: int) -> DataFrame:
     new_year = f"make_date({year:d}, 1, 1)"
     counts = checkpoint(count_area_months(incidents))
     past = counts.where(f"month_start < {new_year}")
-    calendar = f"sequence(min(month_start), add_months({new_year}, -1), INTERVAL 1 MONTH)"
-    months = with_missing_counts(past, ["area"], "month_start", past.selectExpr(calendar).scalar())
+    months = with_missing_counts(past, ["area"], "month_start", _covered_months(past))
     years_ahead = f"months_between(month_start, {new_year}) / 12"
     history = checkpoint(
         months.select(
@@ -74,6 +74,13 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _covered_months(counts: DataFrame) -> Column:
+    """The months that the records really cover, as opposed to those with a few mistyped dates."""
+    totals = counts.groupBy("month_start").agg(*named(total="sum(incidents)"))
+    totals = totals.withColumn("usual", totals.selectExpr("percentile(total, 0.75)").scalar())
+    return totals.where("total >= usual / 5").selectExpr("collect_list(month_start)").scalar()
+
+
 def _fit_lines(history: DataFrame, value: str) -> DataFrame:
     """Per area, the weighted least-squares line of ``value``: ``level`` at t = 0, and ``slope``."""
     mean_t, mean_value = "sum(weight * t) / sum(weight)", f"sum(weight * {value}) / sum(weight)"

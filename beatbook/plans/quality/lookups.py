@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.functions import double, named
+from beatbook.functions import named
 from beatbook.functions.codes import is_firearm, is_located
 from beatbook.operators.frames import count_by, union_by_name
 from beatbook.operators.joins import join_lookup, join_tallied
 from beatbook.operators.lookups import POINT, zip_of_point
-from beatbook.operators.proximity import pairs_within, with_position
+from beatbook.operators.proximity import closest_within, with_position
 from beatbook.sources.folder import DataFolder
 from beatbook.sources.scratch import checkpoint
 
@@ -70,16 +70,9 @@ def snap_places(places: DataFrame, geocodes: DataFrame, radius_km: float = 0.25)
     """The places without a ZIP of their own, with that of the closest geocoded point in reach."""
     donors = checkpoint(zip_of_point(geocodes.where(is_located())))
     missed = checkpoint(places.join(donors, list(POINT), "left_anti"))
-    in_reach = pairs_within(
-        with_position(missed),
-        with_position(donors).selectExpr("zip", "position AS other_position"),
-        radius_km,
-    )
+    sources = with_position(donors).selectExpr("zip", "position AS other_position")
     closest = (
-        in_reach.groupBy(*POINT, "zip")
-        .agg(*named(distance_km="min(distance_km)"))
-        .selectExpr("*", "min(distance_km) OVER (PARTITION BY lat, lon) AS least_km")
-        .where(f"distance_km <= least_km + {double(DONOR_TIE_KM)}")
+        closest_within(with_position(missed.select(*POINT)), sources, radius_km, DONOR_TIE_KM)
         .groupBy(*POINT)
         .agg(*named(zip="min(zip)", distance_km="min(distance_km)"))
     )

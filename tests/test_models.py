@@ -109,9 +109,9 @@ def test_forecast_beats_last_year_and_ignores_the_future(spark, sample_dir, tmp_
     assert_same_rows(blind.drop("actual"), forecast.drop("actual"))
 
 
-def test_forecast_is_not_thrown_by_one_month_of_redelivered_rows(spark, sample_dir):
+def test_forecast_is_not_thrown_by_redelivered_rows_or_a_mistyped_year(spark, sample_dir):
     incidents = DataFolder(spark, sample_dir).incidents("area", "date_rptd")
-    surge = spark.range(12_000).selectExpr("1", "DATE'2021-03-01'")
+    surge = spark.range(12_000).selectExpr("1", "make_date(IF(id = 0, 201, 2021), 3, 1)")
     forecast = monthly_forecast.forecast_months(incidents.union(surge), 2023)
     errors = monthly_forecast.forecast_errors(forecast).first()
     assert errors.model_error < 0.9 * errors.baseline_error

@@ -60,10 +60,10 @@ def test_only_a_small_lookup_is_broadcast(spark):
     assert joins.choose_strategy(huge, "broadcast") == "merge"
 
 
-def test_tallied_join_shuffles_a_hot_key_as_one_row(spark, skewed_facts):
+def test_tallied_join_multiplies_the_counts_of_a_key_that_is_hot_on_both_sides(spark, skewed_facts):
+    lookup = spark.range(1_000_000).selectExpr("7L AS key")
     with settings(spark, AS_IF_LARGE):
-        joined = joins.join_tallied(skewed_facts, spark.range(7, 8).toDF("key"), ["key"])
-        assert rows_of(joined) == [(7, 20_040)]
+        assert rows_of(joins.join_tallied(skewed_facts, lookup, ["key"])) == [(7, 20_040_000_000)]
 
 
 def test_a_filter_does_not_repeat_a_column_computed_once(spark):

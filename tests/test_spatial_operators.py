@@ -52,6 +52,19 @@ def test_pairs_within_hold_at_the_pole_and_across_the_date_line(spark, radius_km
     assert rows_of(pairs_within(own, others, radius_km), "id", "other") == expected
 
 
+def test_closest_of_densely_packed_others_equal_brute_force(spark):
+    points = scatter(12, 40, 0.0001) + scatter(13, 60, 0.002)
+    others = scatter(14, 1000, 0.0001)
+    expected = []
+    for number, point in enumerate(points):
+        distances = [vincenty_km(*point, *other) for other in others]
+        limit = min(min(distances) + 0.001, 0.25)
+        expected += [(number, other) for other, km in enumerate(distances) if km <= limit]
+    own, theirs = (with_position(numbered_points(spark, side)) for side in (points, others))
+    theirs = theirs.selectExpr("id AS other", "position AS other_position")
+    assert rows_of(proximity.closest_within(own, theirs, 0.25, 0.001), "id", "other") == expected
+
+
 def test_a_crowd_is_weighed_exactly_without_pairing_all_its_points(spark):
     points = scatter(10, 300, 0.00001) + scatter(11, 150, 0.001)
     own = with_position(numbered_points(spark, points))
