@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.operators.frames import run_together
 from beatbook.operators.joins import join_lookup
 from beatbook.plans.changes.feed import IS_WITHDRAWAL, deciding_updates
 from beatbook.sources.batches import BatchFolder, MergeTable
@@ -67,8 +68,11 @@ def upsert_incident_updates(
     """Store the curated incidents, merge the change feed in batches, and return the merged rows."""
     data = DataFolder(spark, data_dir)
     table = IncidentTable(spark, out_dir or scratch_folder(spark, "incidents"))
-    table.create(data.curated())
-    for updates in publication_slices(data.updates(), batches):
-        table.merge(updates)
+
+    def merge_feed() -> None:
+        for updates in publication_slices(data.updates(), batches):
+            table.merge(updates)
+
+    run_together(spark, lambda: table.create(data.curated()), merge_feed)
     details = ("date_rptd", "area", "weapon_used_cd", "case_status", "lat", "lon")
     return typed(table.read().select("dr_no", *details, "update_id"), {"area": "int"})

@@ -12,7 +12,7 @@ from beatbook.operators.joins import join_lookup
 from beatbook.sources.batches import BatchFolder
 from beatbook.sources.csv_files import DIALECT, read_csv
 from beatbook.sources.folder import DataFolder
-from beatbook.sources.lines import file_name_within, read_lines
+from beatbook.sources.lines import file_name_within, list_files, read_lines
 from beatbook.sources.schemas import CURATED_SCHEMA, REPORT_COLUMNS, TEXT_SCHEMA, schema_of, typed
 from beatbook.sources.scratch import checkpoint, scratch_folder, settle
 
@@ -114,7 +114,8 @@ def csv_directory_scan(spark: SparkSession, inbox_dir: str) -> DataFrame:
 def load_csv_files(spark: SparkSession, inbox_dir: str, out_dir: str) -> DataFrame:
     """Load the new CSV files of a folder, set bad lines aside, and return the ledger of files."""
     store = DeliveryStore(spark, out_dir)
-    store.load(read_lines(spark, inbox_dir))
+    new_files = list_files(spark, inbox_dir).join(store.ledger(), "file_name", "left_anti")
+    store.load(read_lines(spark, inbox_dir, (row.file_name for row in new_files.collect())))
     return store.ledger()
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.functions.codes import STREET, has_descent, is_firearm
+from beatbook.functions.codes import STREET, has_descent
 from beatbook.operators.frames import count_by
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.lookups import POINT, join_assigned_stations
@@ -36,15 +36,26 @@ def victims_of_year(spark: SparkSession, data_dir: str, year: int = 2015) -> Dat
     return victims.where(reported_in(year))
 
 
-def incidents_with_firearm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the incidents whose weapon code is of the firearm family."""
+def incidents_with_weapon_family(
+    spark: SparkSession, data_dir: str, prefix: str = "1", width: int = 3
+) -> DataFrame:
+    """List the incidents whose weapon code is of one family, by default that of firearms."""
+    code = F.col("weapon_used_cd")
+    in_family = code.startswith(prefix) & (F.length(code) == width)
     data = DataFolder(spark, data_dir)
-    return data.incidents("dr_no", "weapon_used_cd", "weapon_desc", where=is_firearm())
+    return data.incidents("dr_no", "weapon_used_cd", "weapon_desc", where=in_family)
 
 
-def incidents_with_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the incidents that have a usable point."""
-    return DataFolder(spark, data_dir).located_incidents("dr_no").select("dr_no", *POINT)
+def incidents_with_location(
+    spark: SparkSession,
+    data_dir: str,
+    lat_range: Sequence[float] = (0, 90),
+    lon_range: Sequence[float] = (-180, 0),
+) -> DataFrame:
+    """List the incidents that have a usable point, anywhere or within given bounds."""
+    in_bounds = F.col("lat").between(*lat_range) & F.col("lon").between(*lon_range)
+    located = DataFolder(spark, data_dir).located_incidents("dr_no")
+    return located.where(in_bounds).select("dr_no", *POINT)
 
 
 def incidents_of_top_offences(spark: SparkSession, data_dir: str, offences: int = 3) -> DataFrame:

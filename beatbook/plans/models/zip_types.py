@@ -1,20 +1,13 @@
 """Types of ZIP code by the mix of incidents they see."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions import named
-from beatbook.operators.frames import run_together
+from beatbook.operators.kmeans import with_clusters
 from beatbook.operators.lookups import POINT
 from beatbook.plans.profiles.zips import INCIDENT_KINDS, KIND_COLUMNS, count_by_zip
 from beatbook.sources.folder import DataFolder
-from beatbook.sources.scratch import checkpoint, collect_if_small
-
-# k-means can stop in a poor local optimum, so the best of several starts is kept.
-STARTS = 6
+from beatbook.sources.scratch import checkpoint
 
 _KINDS = {**INCIDENT_KINDS, "serious": "crm_class = '1'"}
 _SHARES = [f"{kind}_share" for kind in _KINDS]
@@ -33,22 +26,7 @@ def zip_profiles(incidents: DataFrame, geocodes: DataFrame, min_incidents: int =
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """Add a ``cluster_id`` from 0 by k-means; with few distinct profiles, each has its own."""
-    spark = profiles.sparkSession
-    mixes = checkpoint(profiles.selectExpr("*", f"array({', '.join(_SHARES)}) AS mix"))
-    few = collect_if_small(mixes.select("mix").distinct(), clusters)
-    if few is not None:
-        numbered = spark.createDataFrame(few).selectExpr(
-            "mix", "row_number() OVER (ORDER BY mix) - 1 AS cluster_id"
-        )
-        return mixes.join(numbered, "mix").drop("mix")
-
-    # A fixed row order makes the seeded starts repeatable.
-    points = mixes.sortWithinPartitions("zip").withColumn("features", array_to_vector("mix"))
-    points = checkpoint(points)
-    starts = (KMeans(k=clusters, seed=seed, predictionCol="cluster_id") for seed in range(STARTS))
-    models = run_together(spark, *(partial(start.fit, points) for start in starts))
-    best = min(models, key=lambda m: (m.summary.clusterSizes.count(0), m.summary.trainingCost))
-    return best.transform(points).drop("mix", "features")
+    return with_clusters(checkpoint(profiles), _SHARES, clusters)
 
 
 def cluster_zip_profiles(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:

@@ -43,11 +43,16 @@ def descent_lowest_income(
     data_dir: str,
     year: int = 2015,
     zips: int = 3,
+    missing_is_lowest: bool = False,
     curated_dir: str | None = None,
 ) -> DataFrame:
-    """Count a year's victims by descent in the ZIP codes with the lowest median income."""
+    """Count a year's victims by descent in the ZIP codes with the lowest median income.
+
+    ZIP codes without a readable income are left out, unless ``missing_is_lowest`` puts them first.
+    """
     data = DataFolder(spark, data_dir, curated_dir)
-    return _descent_report(data, ["lowest"], year, zips).drop("income_end")
+    end = "lowest_with_missing" if missing_is_lowest else "lowest"
+    return _descent_report(data, [end], year, zips).drop("income_end")
 
 
 def descent_highest_income(

@@ -6,6 +6,9 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# What a finished or stopped write of a table or a model leaves in its folder.
+_TRACES_OF_OUTPUT = "{_SUCCESS,_FINISHED_*,_temporary,part-*,*=*,metadata,stages}"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -30,10 +33,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def literal(path: str) -> str:
+    """A path with its glob characters escaped."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths below ``folder`` that match a glob pattern."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     return (status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
@@ -42,7 +49,7 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location) or not file_system.listStatus(location):
         return
-    if not any(matching(spark, path, "{_SUCCESS,_temporary,part-*,*=*,stages}")):
+    if not any(matching(spark, path, _TRACES_OF_OUTPUT)):
         raise FileExistsError(f"{path} is not empty and does not hold the output of a job.")
 
 

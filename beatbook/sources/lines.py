@@ -1,5 +1,7 @@
 """Delivered text files as numbered lines."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +18,20 @@ def file_name_within(spark: SparkSession, folder: str) -> Column:
     return F.expr(f"regexp_replace({path}, '^([^/]*/){{{depth}}}', '') AS file_name")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name``, ``line_no`` from 1 and ``raw_line`` of all files below ``folder``.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of every file below ``folder``; none of them is opened."""
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return listing.select(file_name_within(spark, folder))
+
+
+def read_lines(spark: SparkSession, folder: str, file_names: Iterable[str]) -> DataFrame:
+    """``file_name``, ``line_no`` from 1 and ``raw_line`` of the named files below ``folder``.
 
     A large file is read in pieces by many tasks. Each piece numbers its own lines, and the line
     counts of the pieces before it give the offset.
     """
     pieces = materialize(
-        spark.read.text(folder, recursiveFileLookup=True).select(
+        spark.read.text([files.literal(f"{folder}/{name}") for name in file_names]).select(
             file_name_within(spark, folder),
             *named(
                 piece="_metadata.file_block_start",

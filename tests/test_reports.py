@@ -60,6 +60,18 @@ def test_day_parts_by_position_ignore_names(spark):
     assert counts.collect() == [("night", 2), ("morning", 1)]
 
 
+def test_a_zip_without_income_is_lowest_only_on_request(spark, tmp_path):
+    data_dir = write_city(
+        tmp_path,
+        incidents_archive=[report(1)],
+        geocodes=[{"lat": "37", "lon": "-112", "zipcode": "01"}],
+        zip_income=[{"zip_code": "01"}, {"zip_code": "02", "estimated_median_income": "$9"}],
+    )
+    assert descent.descent_lowest_income(spark, data_dir, zips=1).collect() == []
+    on_request = descent.descent_lowest_income(spark, data_dir, zips=1, missing_is_lowest=True)
+    assert on_request.collect() == [("White", 1)]
+
+
 def test_only_the_closest_rows_of_a_report_number_stay(spark, tmp_path):
     near, far = report(1, lat="37.01"), report(1, lat="37.2")
     data_dir = write_city(

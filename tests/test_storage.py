@@ -9,7 +9,7 @@ import pytest
 from beatbook.sources.batches import MergeTable
 from beatbook.sources.curated import write_table
 from beatbook.sources.folder import DataFolder
-from beatbook.sources.lines import read_lines
+from beatbook.sources.lines import list_files, read_lines
 from beatbook.sources.scratch import SHARED_FOLDER_SETTING, settle, shared_folder
 from beatbook.streaming.runner import sum_by
 from tests.city import BOM
@@ -69,11 +69,12 @@ def test_awkward_text_survives_csv(spark, tmp_path):
 def test_lines_are_numbered_across_the_pieces_of_a_file(spark, tmp_path):
     inbox = tmp_path / "in box"
     (inbox / "east").mkdir(parents=True)
-    files = {"big 50%+é.csv": [f"line {n}" for n in range(900)], "east/small.csv": ["", "x", ""]}
+    files = {"big 50%+é.csv": [f"line {n}" for n in range(900)], "east/[1].csv": ["", "x", ""]}
     for name, lines in files.items():
         (inbox / name).write_text("".join(f"{line}\n" for line in lines))
+    assert rows_of(list_files(spark, str(inbox))) == [(name,) for name in files]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        numbered = rows_of(read_lines(spark, str(inbox)))
+        numbered = rows_of(read_lines(spark, str(inbox), files))
     assert numbered == [
         (name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)
     ]
