@@ -3,26 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions import named
-from beatbook.sources.csv_files import AS_WRITTEN, read_csv, write_csv
+from beatbook.sources.curated import write_by_year
 from beatbook.sources.folder import DataFolder
-from beatbook.sources.schemas import schema_of
 from beatbook.sources.scratch import scratch_folder
 
 # The columns in which damage by quoting, trimming or encoding would show.
 _FREE_TEXT = ("time_occ", "crm_cd_desc", "mocodes", "premis_desc", "location_text", "cross_street")
 
 
-def export_by_year(incidents: DataFrame, out_dir: str) -> DataFrame:
-    """Write one folder of headed CSV per report year, and return all of them as read back.
-
-    Incidents without a report date go to ``report_year=unknown``.
-    """
-    folder = "coalesce(string(year(date_rptd)), 'unknown') AS report_year"
-    write_csv(incidents.selectExpr("*", folder), out_dir, partition_by=["report_year"])
-    schema = schema_of(dict(incidents.dtypes))
-    return read_csv(incidents.sparkSession, out_dir, schema, recursiveFileLookup=True, **AS_WRITTEN)
-
-
 def control_totals(incidents: DataFrame) -> DataFrame:
     """Figures per report year that must be the same before and after an export."""
     text_length = " + ".join(f"length(coalesce({name}, ''))" for name in _FREE_TEXT)
@@ -43,4 +31,5 @@ def export_incidents_csv(
 ) -> DataFrame:
     """Export the incidents as CSV by report year, and return control totals of the files."""
     incidents = DataFolder(spark, data_dir).curated()
-    return control_totals(export_by_year(incidents, out_dir or scratch_folder(spark, "export")))
+    exported = write_by_year(incidents, out_dir or scratch_folder(spark, "export"), "csv")
+    return control_totals(exported)

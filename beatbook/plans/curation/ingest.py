@@ -6,24 +6,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions.parsing import read_date
 from beatbook.sources.csv_files import read_csv
-from beatbook.sources.curated import write_table
+from beatbook.sources.curated import write_by_year, write_table
 from beatbook.sources.schemas import append_extracts, typed
 
 DATE_COLUMNS = ("date_rptd", "date_occ")
 
 
 def curate_extracts(
-    extracts: Sequence[DataFrame], out_dir: str, file_format: str = "parquet", strict: bool = False
+    extracts: Sequence[DataFrame],
+    out_dir: str,
+    file_format: str = "parquet",
+    strict: bool = False,
+    by_year: bool = False,
 ) -> DataFrame:
     """Append raw extracts by position, type them, and store them in place of earlier output.
 
     Every input row gives one row. An unreadable value becomes null, except that ``strict`` refuses
-    unreadable dates, and does so before the earlier output is touched.
+    unreadable dates, and does so before the earlier output is touched. ``by_year`` gives each
+    report year a folder, so that a report on one year reads no other.
     """
     reports = append_extracts(extracts)
     if strict:
         _require_readable_dates(reports)
-    return write_table(typed(reports), out_dir, file_format)
+    write = write_by_year if by_year else write_table
+    return write(typed(reports), out_dir, file_format)
 
 
 def ingest_incidents(
@@ -32,11 +38,12 @@ def ingest_incidents(
     out_dir: str,
     file_format: str = "parquet",
     strict: bool = False,
+    by_year: bool = False,
     multiline: bool = False,
 ) -> DataFrame:
     """Merge headed CSV extracts into one curated table, as Parquet or CSV, and return it."""
     extracts = [read_csv(spark, path, multiLine=multiline) for path in extract_paths]
-    return curate_extracts(extracts, out_dir, file_format, strict)
+    return curate_extracts(extracts, out_dir, file_format, strict, by_year)
 
 
 def _require_readable_dates(reports: DataFrame) -> None:

@@ -11,7 +11,6 @@ from beatbook.operators.joins import join_lookup
 from beatbook.operators.lookups import POINT, join_assigned_stations
 from beatbook.operators.nearest import nearest_candidates
 from beatbook.operators.ranking import rows_at_group_minimum, top_k
-from beatbook.plans.reports.descent import reported_in
 from beatbook.sources.folder import DataFolder
 
 
@@ -32,8 +31,7 @@ def incidents_with_status(
 def victims_of_year(spark: SparkSession, data_dir: str, year: int = 2015) -> DataFrame:
     """List the incidents reported in one year that record the victim's descent."""
     data = DataFolder(spark, data_dir)
-    victims = data.incidents("dr_no", "date_rptd", "vict_descent", where=has_descent())
-    return victims.where(reported_in(year))
+    return data.incidents("dr_no", "date_rptd", "vict_descent", where=has_descent(), year=year)
 
 
 def incidents_with_weapon_family(

@@ -12,11 +12,6 @@ from beatbook.operators.lookups import INCOME_ENDS, POINT, geocodes_at_income_en
 from beatbook.sources.folder import DataFolder
 
 
-def reported_in(year: int) -> str:
-    """A test of the report year, written as a range so that Parquet can skip other years."""
-    return f"date_rptd BETWEEN make_date({year:d}, 1, 1) AND make_date({year:d}, 12, 31)"
-
-
 def count_descents(
     victims: DataFrame, end_points: DataFrame, by: Sequence[str] = (), strategy: str | None = None
 ) -> DataFrame:
@@ -32,9 +27,9 @@ def count_descents(
 def _descent_report(
     data: DataFolder, ends: Sequence[str], year: int, zips: int, strategy: str | None = None
 ) -> DataFrame:
-    victims = data.incidents("date_rptd", *POINT, "vict_descent", where=has_descent())
+    victims = data.incidents("date_rptd", *POINT, "vict_descent", where=has_descent(), year=year)
     end_points = geocodes_at_income_ends(data.geocodes(), data.incomes(), zips, ends)
-    counts = count_descents(victims.where(reported_in(year)), end_points, strategy=strategy)
+    counts = count_descents(victims, end_points, strategy=strategy)
     return counts.orderBy(F.desc("income_end"), F.desc("crime_total"), "victim_descent")
 
 

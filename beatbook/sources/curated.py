@@ -1,5 +1,7 @@
 """The curated incident table: Parquet, which keeps types, or headed CSV for other tools."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.sources import files
@@ -8,22 +10,39 @@ from beatbook.sources.schemas import CURATED_TYPES, schema_of, with_standard_nam
 from beatbook.sources.scratch import replace_table
 
 FILE_FORMATS = ("parquet", "csv")
+YEAR_FOLDER = "report_year"
 
 
-def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Store typed rows in place of earlier output, and return them as read back."""
     if file_format not in FILE_FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FILE_FORMATS)}.")
     if file_format == "parquet":
-        return replace_table(rows, path)
-    write_csv(rows, path)
+        return replace_table(rows, path, partition_by)
+    write_csv(rows, path, partition_by)
     return read_csv(rows.sparkSession, path, schema_of(dict(rows.dtypes)), **AS_WRITTEN)
 
 
-def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    """Read a curated folder of either format, with its types."""
-    if not any(files.matching(spark, path, "*.csv")):
-        return spark.read.parquet(path)
-    names = with_standard_names(read_csv(spark, path)).columns
-    schema = schema_of({name: CURATED_TYPES.get(name, "string") for name in names})
-    return read_csv(spark, path, schema, **AS_WRITTEN)
+def write_by_year(incidents: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """As ``write_table``, with one folder per report year and ``unknown`` for undated incidents."""
+    folder = f"coalesce(string(year(date_rptd)), 'unknown') AS {YEAR_FOLDER}"
+    stored = write_table(incidents.selectExpr("*", folder), path, file_format, [YEAR_FOLDER])
+    return stored.drop(YEAR_FOLDER)
+
+
+def read_curated(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
+    """Read a curated folder of either format, with its types.
+
+    If it has a folder per year, ``year`` skips the others; it is not a filter on the rows.
+    """
+    if any(files.matching(spark, path, f"{{*.csv,{YEAR_FOLDER}=*/*.csv}}")):
+        names = with_standard_names(read_csv(spark, path)).columns
+        schema = schema_of({name: CURATED_TYPES.get(name, "string") for name in names})
+        table = read_csv(spark, path, schema, **AS_WRITTEN)
+    else:
+        table = spark.read.parquet(path)
+    if year is not None and YEAR_FOLDER in table.columns:
+        table = table.where(f"{YEAR_FOLDER} = '{year:d}'")
+    return table.drop(YEAR_FOLDER)

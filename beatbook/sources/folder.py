@@ -1,7 +1,5 @@
 """The folder of input tables that every job reads."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from beatbook.functions import named
@@ -72,16 +70,22 @@ class DataFolder:
 
     def curated(self) -> DataFrame:
         """All incidents in the form of the curated table."""
-        return typed(self._reports)
+        return typed(self._reports())
 
-    def incidents(self, *columns: str, where: Column | str | None = None) -> DataFrame:
+    def incidents(
+        self, *columns: str, where: Column | str | None = None, year: int | None = None
+    ) -> DataFrame:
         """The named columns of all incidents, or every column, typed and with an integer area.
 
         ``where`` tests text columns. It is applied before anything is parsed, so that it reaches
-        the file scan.
+        the file scan. ``year`` keeps one report year, and needs ``date_rptd`` among the columns.
         """
-        rows = self._reports if where is None else self._reports.where(where)
-        return typed_columns(rows, columns) if columns else typed(rows, ANALYSIS_TYPES)
+        rows = self._reports(year) if where is None else self._reports(year).where(where)
+        rows = typed_columns(rows, columns) if columns else typed(rows, ANALYSIS_TYPES)
+        if year is None:
+            return rows
+        # As a range, the test lets Parquet skip the row groups of other years.
+        return rows.where(f"date_rptd BETWEEN DATE'{year:04d}-01-01' AND DATE'{year:04d}-12-31'")
 
     def located_incidents(self, *columns: str, where: Column | str | None = None) -> DataFrame:
         """``lat``, ``lon`` and the named columns of the incidents that have a usable point."""
@@ -133,9 +137,8 @@ class DataFolder:
         """The stations that have a usable point."""
         return self.stations().where(is_located("station_lat", "station_lon"))
 
-    @cached_property
-    def _reports(self) -> DataFrame:
+    def _reports(self, year: int | None = None) -> DataFrame:
         curated_dir = self.curated_dir or f"{self.path}/{CURATED_SUBFOLDER}"
         if self.curated_dir or files.exists(self.spark, curated_dir):
-            return read_curated(self.spark, curated_dir)
+            return read_curated(self.spark, curated_dir, year)
         return append_extracts([self.table(name) for name in EXTRACTS.values()])

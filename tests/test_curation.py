@@ -1,5 +1,6 @@
 """Ingest, deliveries, export, validation, reloading and the register, with what they store."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -7,16 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from beatbook.plans.curation.deliveries import DeliveryStore, csv_directory_scan, load_csv_files
-from beatbook.plans.curation.export import export_by_year
 from beatbook.plans.curation.ingest import ingest_incidents
 from beatbook.plans.curation.register import chronological_register
 from beatbook.plans.curation.reload import reload_extract
 from beatbook.plans.curation.validation import RULES, validate_incidents
-from beatbook.sources.curated import read_curated
+from beatbook.sources.curated import read_curated, write_by_year
 from beatbook.sources.folder import DataFolder
 from beatbook.sources.schemas import CURATED_TYPES
 from tests.city import BOM, CSV_HEADER, csv_line, report, station, write_city, write_csv_file
-from tests.support import AS_IF_LARGE, assert_same_rows, file_states, rows_of, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, file_states, plan_of, rows_of, settings
 
 
 def extract_file(path: Path, *reports: dict, header=CSV_HEADER) -> str:
@@ -46,6 +46,18 @@ def test_ingest_appends_by_position_types_and_replaces(spark, tmp_path, file_for
     ]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_one_year_of_a_table_stored_by_year_reads_one_folder(spark, tmp_path, file_format):
+    reports = [report(1), report(2, date_rptd="1/1/2016"), report(3, date_rptd="?")]
+    paths = [extract_file(tmp_path / "extract.csv", *reports)]
+    ingest_incidents(spark, paths, str(tmp_path / "incidents"), file_format, by_year=True)
+    data = DataFolder(spark, tmp_path)
+    assert data.curated().dtypes == list(CURATED_TYPES.items()) and data.curated().count() == 3
+    one_year = data.incidents("dr_no", "date_rptd", year=2016)
+    assert rows_of(one_year) == [(2, date(2016, 1, 1))]
+    assert re.search(r"PartitionFilters: .*report_year#\d+ = 2016", plan_of(one_year))
+
+
 def test_ingest_refuses_extracts_of_different_width(spark, tmp_path):
     narrow = write_csv_file(tmp_path / "narrow.csv", ["a", "b"], [(1, 2)])
     with pytest.raises(ValueError, match=r"\[23, 2\]"):
@@ -104,8 +116,9 @@ def test_loading_quarantines_bad_lines_and_takes_each_file_once(spark, inbox, tm
 
 def test_export_reads_back_intact_and_replaces_earlier_years(spark, awkward_dir, tmp_path):
     incidents = DataFolder(spark, awkward_dir).curated()
-    assert_same_rows(export_by_year(incidents, str(tmp_path)), incidents)
-    export_by_year(incidents.where("year(date_rptd) = 2015 OR date_rptd IS NULL"), str(tmp_path))
+    assert_same_rows(write_by_year(incidents, str(tmp_path), "csv"), incidents)
+    fewer = incidents.where("year(date_rptd) = 2015 OR date_rptd IS NULL")
+    write_by_year(fewer, str(tmp_path), "csv")
     files = list(tmp_path.glob("*/*.csv"))
     assert {file.parent.name for file in files} == {"report_year=2015", "report_year=unknown"}
     assert all(file.read_bytes().startswith(b"dr_no,date_rptd,") for file in files)
