@@ -12,8 +12,8 @@ from beatbook.operators.ordering import scan_in_order
 from beatbook.sources.scratch import checkpoint, collect_if_small
 
 MAX_STATIONS = 1000
-FIRST_GROUPS = 4000
-MAX_SUMMARY_ROWS = 20_000_000
+FIRST_GROUPS = 1200
+MAX_SUMMARY_CELLS = 10_000_000
 
 ASSIGNMENT_SCHEMA = (
     "lat double, lon double, station_id bigint, incidents bigint, distance_km double"
@@ -141,14 +141,14 @@ def _summarize(places: DataFrame, stations: int) -> tuple[list[str], np.ndarray,
         places.selectExpr("pool", "incidents", "posexplode(distances) AS (station, km)")
         .groupBy("pool", "station")
         .agg(*named(supply="sum(incidents)", km="sum(incidents * km) / sum(incidents)"))
+        .groupBy("pool", "supply")
+        .agg(*named(km="sort_array(collect_list(struct(station, km))).km"))
     )
-    summary = collect_if_small(means, MAX_SUMMARY_ROWS)
+    summary = collect_if_small(means, MAX_SUMMARY_CELLS // stations)
     if summary is None:
         raise ValueError("The tolerance is too tight to be met with a summary of bounded size.")
-    summary = summary.sort_by([("pool", "ascending"), ("station", "ascending")])
-    pools = summary["pool"][::stations].to_pylist()
-    supply = summary["supply"].to_numpy()[::stations]
-    return pools, supply, summary["km"].to_numpy().reshape(-1, stations)
+    summary = summary.sort_by("pool").to_pydict()
+    return summary["pool"], np.array(summary["supply"]), np.array(summary["km"])
 
 
 def _deal_out(

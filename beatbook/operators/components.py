@@ -11,7 +11,7 @@ from beatbook.functions import named
 from beatbook.operators.joins import join_lookup
 from beatbook.sources.scratch import materialize
 
-EDGES_PER_TASK = 500_000
+EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

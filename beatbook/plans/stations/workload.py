@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.functions import double, named
 from beatbook.operators.assignment import assign_with_capacity
 from beatbook.operators.components import connected_components, relabel
-from beatbook.operators.frames import count_by
+from beatbook.operators.frames import count_by, run_together
 from beatbook.operators.lookups import POINT
 from beatbook.operators.nearest import rank_nearest_stations
 from beatbook.operators.ranking import top_n_per_group
@@ -53,9 +53,13 @@ def redraw_areas(incidents: DataFrame, stations: DataFrame, headroom: float = 0.
         .selectExpr("*", "monotonically_increasing_id() AS centre")
     )
 
-    owners = settle(centres.join(_deal_centres(centres, buildings, headroom), list(POINT)))
+    owners, neighbours = run_together(
+        incidents.sparkSession,
+        lambda: settle(centres.join(_deal_centres(centres, buildings, headroom), list(POINT))),
+        lambda: neighbouring_centres(centres),
+    )
     return (
-        _reattach_fragments(owners, neighbouring_centres(centres))
+        _reattach_fragments(owners, neighbours)
         .join(centres.drop("incidents"), "centre")
         .join(districts, list(POINT))
         .join(buildings, "station_id")
