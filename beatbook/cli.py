@@ -56,7 +56,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and store or print its result."""
     options = build_parser().parse_args(arguments)
-    spark = SparkSession.builder.appName(f"beatbook {options.job.__name__}").getOrCreate()
+    builder = SparkSession.builder.appName(f"beatbook {options.job.__name__}")
+    spark = builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
     parameters = inspect.signature(options.job).parameters
     result = options.job(**{name: _argument(spark, name, options) for name in parameters})
     if options.explain:

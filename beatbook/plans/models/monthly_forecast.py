@@ -1,19 +1,23 @@
 """Forecast each area's monthly reports as a trend times a seasonal pattern."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from beatbook.functions import double, named
 from beatbook.operators.frames import with_missing_counts
 from beatbook.plans.trends.areas import count_area_months
 from beatbook.sources.folder import DataFolder
-from beatbook.sources.scratch import checkpoint, replace_table, scratch_folder
+from beatbook.sources.scratch import checkpoint, replace_table, scratch_folder, settle
 
-# A month weighs this much less for every year of its age.
-YEARLY_DISCOUNT = 0.8
+# A month keeps one of these shares of its weight for every year of its age.
+DISCOUNTS = (0.9, 0.8, 0.65, 0.5)
+BACKTEST_YEARS = 3
 # Incidents' worth of belief in a flat season, and squared years' worth of belief in a flat trend.
 SEASON_PRIOR = 20
 TREND_PRIOR = 10
 
+_TREND = "greatest(level + slope * t, 0)"
 # A one-off surge, such as a batch that was delivered many times, counts only up to this.
 _SURGE_LIMIT = """3 + 1.25D * nth_value(incidents, 3) OVER (PARTITION BY area
     ORDER BY incidents DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
@@ -23,30 +27,31 @@ def forecast_months(incidents: DataFrame, year: int) -> DataFrame:
     """Each area's ``forecast`` for the months of ``year``, beside ``actual`` and ``last_year``.
 
     Only earlier years are learnt from. The season is pooled over all areas, since one area's months
-    are too noisy; each area then gets its own discounted straight line through its adjusted counts.
+    are too noisy. Each area then gets its own straight line through its adjusted counts, with old
+    months discounted as much as would have served best in the last few years.
     """
     new_year = f"make_date({year:d}, 1, 1)"
     counts = checkpoint(count_area_months(incidents))
     past = counts.where(f"month_start < {new_year}")
     months = with_missing_counts(past, ["area"], "month_start", _covered_months(past))
-    years_ahead = f"months_between(month_start, {new_year}) / 12"
     history = checkpoint(
         months.select(
             "area",
             *named(
                 incidents=f"least(incidents, {_SURGE_LIMIT})",
                 month="month(month_start)",
-                t=years_ahead,
-                weight=f"pow({double(YEARLY_DISCOUNT)}, -{years_ahead})",
+                t=f"months_between(month_start, {new_year}) / 12",
             ),
         )
     )
 
-    trend = "greatest(level + slope * t, 0)"
-    factor = f"(sum(incidents) + {SEASON_PRIOR}) / (sum({trend}) + {SEASON_PRIOR})"
-    with_trend = history.join(_fit_lines(history, "incidents"), "area")
-    season = with_trend.groupBy("month").agg(*named(season=factor))
-    lines = _fit_lines(history.join(season, "month"), "incidents / season")
+    rough_lines = _fit_lines(history, double(DISCOUNTS[0]))
+    factor = f"(sum(incidents) + {SEASON_PRIOR}) / (sum({_TREND}) + {SEASON_PRIOR})"
+    season = settle(history.join(rough_lines, "area").groupBy("month").agg(*named(season=factor)))
+    adjusted = history.join(season, "month").selectExpr(
+        "area", "t", "incidents / season AS incidents"
+    )
+    lines = _fit_lines(adjusted, double(_best_discount(adjusted)))
 
     observed = counts.groupBy("area", *named(month="month(month_start)")).agg(
         *named(
@@ -60,7 +65,7 @@ def forecast_months(incidents: DataFrame, year: int) -> DataFrame:
         .join(season, "month", "left")
         .join(observed, ["area", "month"], "left")
         .fillna({"actual": 0, "last_year": 0, "season": 1.0})
-        .select("area", "month", "actual", "last_year", *named(forecast=f"{trend} * season"))
+        .select("area", "month", "actual", "last_year", *named(forecast=f"{_TREND} * season"))
     )
 
 
@@ -81,14 +86,32 @@ def _covered_months(counts: DataFrame) -> Column:
     return totals.where("total >= usual / 5").selectExpr("collect_list(month_start)").scalar()
 
 
-def _fit_lines(history: DataFrame, value: str) -> DataFrame:
-    """Per area, the weighted least-squares line of ``value``: ``level`` at t = 0, and ``slope``."""
-    mean_t, mean_value = "sum(weight * t) / sum(weight)", f"sum(weight * {value}) / sum(weight)"
-    covariation = f"sum(weight * t * {value}) - sum(weight * t) * {mean_value}"
+def _best_discount(history: DataFrame) -> float:
+    """The discount whose lines, fitted up to each of the last New Years, missed that year least."""
+    trials = history.selectExpr("*", f"explode(sequence(-{BACKTEST_YEARS}, -1)) AS origin")
+    discounts = f"array({', '.join(map(double, DISCOUNTS))})"
+    training = trials.where("t < origin").selectExpr("*", f"explode({discounts}) AS discount")
+    errors = (
+        _fit_lines(training, "discount", by=["origin", "discount"])
+        .join(trials.where("floor(t) = origin"), ["area", "origin"])
+        .groupBy("discount")
+        .agg(*named(error=f"round(sum(abs({_TREND} - incidents)), 3)"))
+    )
+    best = errors.orderBy("error", "discount").first()
+    return best.discount if best else DISCOUNTS[0]
+
+
+def _fit_lines(history: DataFrame, discount: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per area, the discounted least-squares line: its ``level`` at t = 0 and its ``slope``."""
+    mean_t, mean = "sum(weight * t) / sum(weight)", "sum(weight * incidents) / sum(weight)"
+    covariation = f"sum(weight * t * incidents) - sum(weight * t) * {mean}"
     variation = f"sum(weight * t * t) - sum(weight * t) * {mean_t}"
     slope = f"({covariation}) / ({variation} + {TREND_PRIOR})"
-    level = f"{mean_value} - {slope} * {mean_t}"
-    return history.groupBy("area").agg(*named(level=level, slope=slope))
+    return (
+        history.selectExpr("*", f"greatest(pow({discount}, -t), 1e-12) AS weight")
+        .groupBy("area", *by)
+        .agg(*named(level=f"{mean} - {slope} * {mean_t}", slope=slope))
+    )
 
 
 def forecast_area_months(

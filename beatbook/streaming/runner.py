@@ -48,13 +48,15 @@ def update_stream(
 def _file_stream(
     spark: SparkSession, folder: str, schema: str, file_format: str, files_per_batch: int
 ) -> DataFrame:
-    options = {"header": True, **DIALECT} if file_format == "csv" else {}
+    options = {"header": True, "timeZone": "UTC", **DIALECT} if file_format == "csv" else {}
     return spark.readStream.load(
         folder,
         file_format,
         schema,
         maxFilesPerTrigger=files_per_batch,
         recursiveFileLookup=True,
+        # By default Spark ignores a file that is dated a week before the newest one it has seen.
+        maxFileAge="36500d",
         **options,
     )
 

@@ -117,6 +117,18 @@ def test_forecast_is_not_thrown_by_redelivered_rows_or_a_mistyped_year(spark, sa
     assert errors.model_error < 0.9 * errors.baseline_error
 
 
+def test_forecast_follows_a_curved_trend_once_there_is_little_noise(spark):
+    count = "int((400 + pow(id - 100, 2) / 100) * (1 + 0.1 * sin(id * pi() / 6)))"
+    incidents = spark.range(168).selectExpr(
+        "1 AS area",
+        "add_months(DATE'2010-01-01', int(id)) AS date_rptd",
+        f"explode(sequence(1, {count}))",
+    )
+    forecast = monthly_forecast.forecast_months(incidents, 2023)
+    errors = monthly_forecast.forecast_errors(forecast).first()
+    assert errors.model_error < errors.baseline_error
+
+
 def spread_within_clusters(points: np.ndarray, labels: np.ndarray) -> float:
     clusters = (points[labels == label] for label in set(labels))
     return sum(len(members) * members.var(axis=0).sum() for members in clusters)

@@ -1,5 +1,7 @@
 """The standing reports: parameters, plans, join strategies, publishing and the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from beatbook import cli
@@ -143,6 +145,8 @@ def test_command_line_from_published_csv_files_to_reports(spark, tmp_path, capsy
     assert "GreaterThanOrEqual(date_rptd,2016-01-01)" in capsys.readouterr().out
 
 
-def test_every_job_has_a_command_with_a_description():
+def test_every_job_has_a_command_and_a_line_in_the_readme():
     help_text = cli.build_parser().format_help()
-    assert all(name in help_text and job.__doc__ for name, job in cli.find_jobs().items())
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    for name in cli.find_jobs():
+        assert name in help_text and f"| `{name}` |" in readme

@@ -1,5 +1,6 @@
 """Streams give the same result however files are batched, and wherever a run stops."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
@@ -24,11 +25,14 @@ from tests.city import (
 )
 from tests.support import rows_of, settings, vincenty_km
 
+SECONDS_PER_YEAR = 365 * 86_400
+
 
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Run a job once per delivery. Every run but the last ends as if it had been stopped after
-    storing its batch but before Spark noted that, so the next run has to replay the batch.
+    storing its batch but before Spark noted that, so the next run has to replay the batch. Each
+    file is dated a year before the one that arrived before it.
     """
 
     def run(job, deliveries, *lookups):
@@ -39,6 +43,7 @@ def deliver(spark, tmp_path):
         for number, rows in enumerate(deliveries):
             forget_commit(out, number - 1)
             pq.write_table(as_table(name, rows), inbox / f"{number}.parquet")
+            os.utime(inbox / f"{number}.parquet", (0, time.time() - number * SECONDS_PER_YEAR))
             stream = (update_stream if is_feed else report_stream)(spark, str(inbox))
             result = job(stream, *lookups, str(out))
         return result
