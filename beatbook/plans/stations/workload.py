@@ -15,7 +15,7 @@ from beatbook.operators.ranking import top_n_per_group
 from beatbook.sources.folder import DataFolder
 from beatbook.sources.scratch import checkpoint, settle
 
-NEIGHBOURS_PER_DISTRICT = 6
+NEIGHBOURS_PER_DISTRICT = 8
 LARGE_SHARE = 0.2
 
 
@@ -32,8 +32,8 @@ def redraw_areas(incidents: DataFrame, stations: DataFrame, headroom: float = 0.
 
     Districts stand at the median point of their incidents and are shared out at the least total
     distance under an even workload, which yields a compact territory around each station. Districts
-    are neighbours if one is among the other's nearest, and a fragment that is cut off from the main
-    part of its area passes to a neighbouring area.
+    are neighbours if one is among the other's nearest. A fragment that is cut off from the main
+    part of its area is joined to it by a small district, or else passes to a neighbouring area.
     """
     districts = settle(
         incidents.where("rpt_dist_no IS NOT NULL")
@@ -59,7 +59,7 @@ def redraw_areas(incidents: DataFrame, stations: DataFrame, headroom: float = 0.
         lambda: neighbouring_centres(centres),
     )
     return (
-        _reattach_fragments(owners, neighbours)
+        _reattach_fragments(_bridge_fragments(owners, neighbours), neighbours)
         .join(centres.drop("incidents"), "centre")
         .join(districts, list(POINT))
         .join(buildings, "station_id")
@@ -108,20 +108,42 @@ def _deal_centres(centres: DataFrame, buildings: DataFrame, headroom: float) ->
     return pinned.select(*POINT, "station_id").union(largest_shares.select(*POINT, "station_id"))
 
 
-def _reattach_fragments(owners: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Keep each area's busiest connected part, and grow those parts over the other centres.
-
-    A centre that no kept part can reach, such as an island, keeps the owner that it had.
-    """
+def _with_parts(owners: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Add each centre's connected ``part`` of its area, with that part's ``size`` and ``rank``."""
     inner_links = neighbours.join(owners.selectExpr("centre AS a", "station_id"), "a").join(
         owners.selectExpr("centre AS b", "station_id"), ["b", "station_id"]
     )
     parts = owners.selectExpr("*", "centre AS part")
     parts = relabel(parts, "part", connected_components(inner_links))
-    sizes = parts.groupBy("station_id", "part").agg(*named(incidents="sum(incidents)"))
-    main_parts = top_n_per_group(sizes, ["station_id"], "incidents DESC, part", 1).select("part")
-    settled = settle(parts.join(main_parts, "part").select("centre", "station_id"))
+    sizes = parts.groupBy("station_id", "part").agg(*named(size="sum(incidents)"))
+    rank = "row_number() OVER (PARTITION BY station_id ORDER BY size DESC, part)"
+    return settle(parts.join(sizes.select("part", "size", *named(rank=rank)), "part"))
+
 
+def _bridge_fragments(owners: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Give an area the smallest centre that touches both its main part and a larger fragment."""
+    parts = _with_parts(owners, neighbours)
+    touched = neighbours.selectExpr("a AS centre", "b").join(
+        parts.selectExpr("centre AS b", "station_id AS claimant", "part", "size", "rank"), "b"
+    )
+    candidates = (
+        touched.where("rank > 1")
+        .join(touched.where("rank = 1"), ["centre", "claimant"], "left_semi")
+        .join(owners, "centre")
+        .where("incidents < size")
+    )
+    bridges = top_n_per_group(candidates.drop("rank"), ["part"], "incidents, centre", 1)
+    claims = bridges.groupBy("centre").agg(*named(claimant="min(claimant)"))
+    owner = "coalesce(claimant, station_id) AS station_id"
+    return settle(owners.join(claims, "centre", "left").selectExpr("centre", "incidents", owner))
+
+
+def _reattach_fragments(owners: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Keep each area's busiest connected part, and grow those parts over the other centres.
+
+    A centre that no kept part can reach, such as an island, keeps the owner that it had.
+    """
+    settled = _with_parts(owners, neighbours).where("rank = 1").select("centre", "station_id")
     while True:
         offers = neighbours.selectExpr("a AS centre", "b").join(settled, "centre", "left_anti")
         offers = offers.join(settled.withColumnRenamed("centre", "b"), "b")

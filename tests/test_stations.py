@@ -104,3 +104,18 @@ def test_redrawn_areas_are_whole_even_and_contiguous(spark, tmp_path):
     assert max(row.area_incidents for row in districts) <= 1.15 * len(reports) / 4
     touching = [(a, b) for a in blocks for b in blocks if math.dist(a, b) < 1.5]
     assert len(linked_groups((a, b) for a, b in touching if owner[a] == owner[b])) == 4
+
+
+def test_areas_stay_in_one_piece_around_very_busy_districts(spark, sample_dir):
+    districts = workload.redraw_area_boundaries(spark, sample_dir).toArrow().to_pandas()
+    loads = np.sort(districts.groupby("station_id").incidents.sum())
+    assert loads[-1] < 1.1 * districts.incidents.max()
+    assert loads[:-1].std() < 0.2 * loads[:-1].mean()
+
+    centres = districts.drop_duplicates(["lat", "lon"])
+    on_map = centres[["lat", "lon"]].to_numpy() * [1, math.cos(math.radians(37))]
+    by_distance = np.linalg.norm(on_map[:, None] - on_map, axis=2).argsort(axis=1)
+    nearest = by_distance[:, : workload.NEIGHBOURS_PER_DISTRICT + 1]
+    owner = centres.station_id.to_numpy()
+    links = [(a, b) for a, others in enumerate(nearest) for b in others if owner[a] == owner[b]]
+    assert len(linked_groups(links)) == len(loads)
