@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +69,14 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a folder with a unique name in ``parent``, and remove it when the block ends."""
+    path = make_temporary_folder(spark, parent, label)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)

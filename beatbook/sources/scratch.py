@@ -2,6 +2,7 @@
 
 import tempfile
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, shared_folder(spark), f"beatbook-{label}")
 
 
+def short_lived_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new, empty folder on shared storage that lasts until the ``with`` block ends."""
+    return files.temporary_folder(spark, shared_folder(spark), f"beatbook-{label}")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several readers, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
