@@ -44,7 +44,7 @@ _URL_ESCAPE = re.compile("%[0-9A-Fa-f]{2}")
 _UNICODE_ESCAPE = re.compile(
     r"""\\x[0-9A-Fa-f]{2}|[\\%]u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\["'/]"""
     "|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|quot|apos|amp|equals|colon);"
-    "|[\0\xad​-‍⁠﻿！-～]"
+    r"|[\0\xad\u200b-\u200d\u2060\ufeff\uff01-\uff5e]"
 )
 _BASE64_DIGIT = "[A-Za-z0-9+/_-]"
 # A run long enough to hold a secret; it goes on in the next line if it fills its own.
@@ -57,6 +57,13 @@ _COMPRESSED = re.compile(
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY)"
     rb"|(?P<xz>\xfd7zXZ\0)|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
+_UNPACKERS = {
+    "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
+    "zlib": zlib.decompressobj,
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lambda: lzma.LZMADecompressor(memlimit=2**27),
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+}
 _BROKEN_STREAM = (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError)
 
 
@@ -195,22 +202,25 @@ def _base64_payloads(layer: _Layer) -> Iterator[_Layer]:
 def _decompressed(layer: _Layer, data: bytes, allowance: int) -> Iterator[_Layer]:
     """Each compressed stream, read no further than it takes to see that it is too long."""
     for start in _COMPRESSED.finditer(data):
+        stream = memoryview(data)[start.start() :]
         try:
-            plain = _decompress(start.lastgroup, memoryview(data)[start.start() :], allowance + 1)
+            plain, unused = _decompress(start.lastgroup, stream, allowance + 1)
         except _BROKEN_STREAM:
             continue
-        yield layer.decoded(start.lastgroup, plain.decode("latin-1"), start.start(), len(data))
-
-
-def _decompress(format_name: str, stream: memoryview, limit: int) -> bytes:
-    if format_name == "zstd":
-        return zstandard.ZstdDecompressor().stream_reader(stream).read(limit)
-    if format_name == "xz":
-        return lzma.LZMADecompressor(memlimit=2**27).decompress(stream, limit)
-    if format_name == "bzip2":
-        return bz2.BZ2Decompressor().decompress(stream, limit)
-    either_header = zlib.MAX_WBITS + 32
-    return zlib.decompressobj(either_header).decompress(stream, limit)
+        end = len(data) - unused
+        yield layer.decoded(start.lastgroup, plain.decode("latin-1"), start.start(), end)
+
+
+def _decompress(format_name: str, stream: memoryview, limit: int) -> tuple[bytes, int]:
+    """At most ``limit`` bytes of a stream's content, and how many bytes follow the stream."""
+    unpacker = _UNPACKERS[format_name]()
+    if format_name != "zstd":
+        return unpacker.decompress(stream, limit), len(unpacker.unused_data)
+    # Here one interface limits the output, and only the other finds the end of the stream.
+    plain = zstandard.ZstdDecompressor().stream_reader(stream).read(limit)
+    if len(plain) < limit:
+        unpacker.decompress(stream)
+    return plain, len(unpacker.unused_data)
 
 
 def _utf8_text(layer: _Layer, data: bytes) -> Iterator[_Layer]:
