@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions import named
+from beatbook.sources.scratch import estimated_bytes
 
 T = TypeVar("T")
 
+BYTES_PER_TASK = 16 * 2**20
+
 
 def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add or replace columns whose expressions are too costly to repeat.
@@ -49,9 +52,13 @@ def count_by(rows: DataFrame, *keys: str, **derived_keys: str) -> DataFrame:
 def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of rows that are few in bytes but costly to work on.
 
-    Adaptive execution sizes partitions by bytes, and would leave such rows to one or two tasks.
+    Adaptive execution sizes partitions by bytes, and would leave such rows to one or two tasks. The
+    cores are only the least number of tasks: more rows get more, up to the session's shuffle width.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = rows.sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_size = min(estimated_bytes(rows) // BYTES_PER_TASK, width)
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, by_size), *keys)
 
 
 def with_missing_counts(

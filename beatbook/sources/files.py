@@ -7,8 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# What a finished or stopped write of a table or a model leaves in its folder.
-_TRACES_OF_OUTPUT = "{_SUCCESS,_FINISHED_*,_temporary,part-*,*=*,metadata,stages}"
+# What a finished or stopped write of a table or a model leaves, and the subfolders it may lie in.
+_OUTPUT_ENTRIES = (
+    "{_SUCCESS,_FINISHED_*,_temporary,_compaction,.*.crc,"
+    "part-[0-9]*-????????-????-????-????-????????????*}"
+)
+_OUTPUT_SUBFOLDERS = "{*=*,metadata,stages,data,[0-9]*_*_????????????}"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -46,12 +50,38 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but earlier output, such as a mistyped folder."""
+    """Refuse an output path that holds a single file, at any depth, which no job has written."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location) or not file_system.listStatus(location):
-        return
-    if not any(matching(spark, path, _TRACES_OF_OUTPUT)):
-        raise FileExistsError(f"{path} is not empty and does not hold the output of a job.")
+    named_like = spark._jvm.org.apache.hadoop.fs.GlobFilter
+
+    def holds_only_output(status) -> bool:
+        if not status.isDirectory():
+            return False
+        everything, output, subfolders = (
+            file_system.listStatus(status.getPath(), named_like(pattern))
+            for pattern in ("*", _OUTPUT_ENTRIES, _OUTPUT_SUBFOLDERS)
+        )
+        is_accounted_for = len(everything) == len(output) + len(subfolders)
+        return is_accounted_for and all(map(holds_only_output, subfolders))
+
+    if file_system.exists(location) and not holds_only_output(file_system.getFileStatus(location)):
+        raise FileExistsError(f"{path} holds something that is not the output of a job.")
+
+
+def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The bytes of each file that matches a glob pattern, by its path below ``folder``."""
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
+    prefix = len(qualified(spark, folder)) + 1
+    found = file_system.globStatus(location) or []
+    return {status.getPath().toString()[prefix:]: status.getLen() for status in found}
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path on the same file system, which must be free."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{source} could not be moved to {target}.")
 
 
 def signature(spark: SparkSession, path: str) -> tuple[int, int, int]:

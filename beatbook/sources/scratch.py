@@ -11,6 +11,7 @@ from beatbook.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SMALL_TABLE_ROWS = 10_000
+SMALL_TABLE_BYTES = 2**18
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,9 +19,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="beatbook-")
+        folder = files.make_temporary_folder(spark, tempfile.gettempdir(), "beatbook")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -61,7 +62,21 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
     return table if table.num_rows <= max_rows else None
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's size estimate, which follows from file sizes and starts no job.
+
+    It takes no filter or grouping into account, and so is often far too high.
+    """
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def settle(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Cut the lineage of a loop's state: in memory while it is small, as a table beyond that."""
-    table = collect_if_small(rows, max_rows)
-    return materialize(rows) if table is None else rows.sparkSession.createDataFrame(table)
+    """Cut the lineage of a loop's state: in memory while it is small, as a table beyond that.
+
+    Rows that may be many are stored before they are counted, so that they are computed only once.
+    """
+    stored = materialize(rows) if estimated_bytes(rows) > SMALL_TABLE_BYTES else None
+    table = collect_if_small(stored or rows, max_rows)
+    if table is None:
+        return stored or materialize(rows)
+    return rows.sparkSession.createDataFrame(table)

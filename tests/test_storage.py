@@ -53,6 +53,33 @@ def test_files_that_are_not_earlier_output_are_never_replaced(spark, tmp_path, f
     assert notes.read_text() == "keep me"
 
 
+@pytest.mark.parametrize("name", ["thesis.docx", "part-1-notes.txt", "a=b", "year=1/notes.txt"])
+def test_one_foreign_file_among_earlier_output_protects_the_folder(spark, tmp_path, name):
+    write_table(spark.range(1), str(tmp_path))
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(2), str(tmp_path))
+    assert (tmp_path / name).read_text() == "keep me"
+
+
+def test_a_stopped_write_can_be_rerun(spark, tmp_path):
+    (tmp_path / "_temporary" / "0").mkdir(parents=True)
+    (tmp_path / "_temporary" / "0" / "half a file").write_text("")
+    assert write_table(spark.range(2), str(tmp_path)).count() == 2
+
+
+def test_loop_state_that_may_be_large_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    assert settle(spark.range(100_000).mapInArrow(counted, "id bigint")).count() == computed.value
+
+
 def test_awkward_text_survives_csv(spark, tmp_path):
     # Random text, made up from the characters that CSV treats specially.
     rng = random.Random(3)
