@@ -1,15 +1,16 @@
 """Equi-joins of facts with a lookup, which is broadcast only after a check of its size."""
 
-import logging
 import math
 import re
 from collections.abc import Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions import named
+from beatbook.sources.scratch import estimated_bytes, materialize
 
 JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash", "shuffle_replicate_nl")
 
@@ -18,27 +19,50 @@ REQUESTED_BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_SAMPLE = 0.01
 
 _BYTES_PER_UNIT = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
-_LOG = logging.getLogger(__name__)
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The planner's size estimate, which follows from file sizes and starts no job."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+class KeySample:
+    """One sample of some facts' key columns for several joins, drawn only if one is salted."""
+
+    def __init__(self, keys: DataFrame):
+        self._keys = keys
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The sampled keys."""
+        return materialize(self._keys.sample(HOT_KEY_SAMPLE, seed=0))
 
 
 def choose_strategy(lookup: DataFrame, requested: str | None = None) -> str | None:
-    """The join hint for ``lookup``; None leaves the choice among shuffle joins to Spark."""
+    """The join hint for ``lookup``; None leaves the choice among shuffle joins to Spark.
+
+    A requested strategy is obeyed or refused, and never exchanged for another.
+    """
     if requested is None:
         return "broadcast" if estimated_bytes(lookup) <= _broadcast_limit(lookup) else None
     if requested not in JOIN_STRATEGIES:
         choices = ", ".join(JOIN_STRATEGIES)
         raise ValueError(f"Unknown join strategy {requested!r}; choose from {choices}.")
-    if requested == "broadcast" and estimated_bytes(lookup) > REQUESTED_BROADCAST_BYTES:
-        _LOG.warning("The lookup is too large to broadcast; using a merge join instead.")
-        return "merge"
+    if requested == "broadcast" and (size := estimated_bytes(lookup)) > REQUESTED_BROADCAST_BYTES:
+        raise ValueError(
+            f"A lookup of {size:,} bytes is too large to broadcast; "
+            f"the limit is {REQUESTED_BROADCAST_BYTES:,}. Choose another strategy."
+        )
     return requested
 
 
+def with_true_size(lookup: DataFrame, limit: int | None = None) -> DataFrame:
+    """Store a lookup that seems too large to broadcast, since its files then tell its true size."""
+    limit = _broadcast_limit(lookup) if limit is None else limit
+    return materialize(lookup) if estimated_bytes(lookup) > limit else lookup
+
+
+def _with_hint(lookup: DataFrame, requested: str | None) -> tuple[DataFrame, str | None]:
+    if requested == "broadcast":
+        lookup = with_true_size(lookup, REQUESTED_BROADCAST_BYTES)
+    return lookup, choose_strategy(lookup, requested)
+
+
 def _broadcast_limit(table: DataFrame) -> int:
     """The session's own limit in bytes; it is written like ``10MB``, or -1 for no broadcasts."""
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -52,15 +76,17 @@ def join_lookup(
     on: Sequence[str],
     how: str = "inner",
     strategy: str | None = None,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """Join facts row by row: without a shuffle if the lookup is small, else with hot keys salted.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Without a ``sample``, finding
+    the hot keys takes one more pass over the facts.
     """
-    hint = choose_strategy(lookup, strategy)
+    lookup, hint = _with_hint(lookup, strategy)
     if hint in ("broadcast", "shuffle_replicate_nl"):
         return facts.join(lookup.hint(hint), list(on), how)
-    return salted_join(facts, lookup, on, how, hint)
+    return salted_join(facts, lookup, on, how, hint, sample)
 
 
 def join_tallied(
@@ -76,7 +102,7 @@ def join_tallied(
     distinct rows. Pass only the columns that the count needs.
     """
     lookup = lookup.groupBy(*lookup.columns).agg(*named(_matches="count(*)"))
-    hint = choose_strategy(lookup, strategy)
+    lookup, hint = _with_hint(lookup, strategy)
     if hint == "broadcast":
         tallied = facts.selectExpr("*", "1L AS _facts")
     else:
@@ -92,13 +118,14 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     hint: str | None = None,
+    sample: KeySample | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key over as many tasks as its share of the facts needs.
 
     Only the lookup rows of hot keys are repeated. The salt is the number of the fact's input
     partition: it separates identical rows, and a retried task assigns it again in the same way.
     """
-    hot_keys = _hot_keys(facts, on)
+    hot_keys = {} if facts.isStreaming else _hot_keys(facts, on, sample)
     if hot_keys:
         spread = pa.table({"_key": list(hot_keys), "_tasks": list(hot_keys.values())})
         spread = F.broadcast(facts.sparkSession.createDataFrame(spread))
@@ -116,7 +143,7 @@ def salted_join(
     return facts.join(lookup.hint(hint) if hint else lookup, list(on), how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def _hot_keys(facts: DataFrame, on: Sequence[str], sample: KeySample | None) -> dict[int, int]:
     """The hashes of the keys that would overfill a shuffle partition, and the tasks each gets.
 
     There are fewer such keys than partitions. They are found from a sample, which can affect the
@@ -124,8 +151,9 @@ def _hot_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, int]:
     it shares them with other keys.
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = facts.selectExpr(f"xxhash64({', '.join(on)}) AS _key").sample(HOT_KEY_SAMPLE, seed=0)
-    busiest = dict(sample.rollup("_key").count().orderBy(F.desc("count")).take(partitions + 1))
+    keys = sample.rows if sample else facts.select(*on).sample(HOT_KEY_SAMPLE, seed=0)
+    hashes = keys.selectExpr(f"xxhash64({', '.join(on)}) AS _key")
+    busiest = dict(hashes.rollup("_key").count().orderBy(F.desc("count")).take(partitions + 1))
     total = busiest.pop(None, 0)
     filled = {key: math.ceil(rows * partitions / total) for key, rows in busiest.items()}
     return {key: 2 * tasks for key, tasks in filled.items() if tasks > 1}

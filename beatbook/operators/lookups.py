@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatbook.functions import named
 from beatbook.functions.geodesy import geodesic_km, position
 from beatbook.operators.frames import union_by_name
-from beatbook.operators.joins import join_lookup
+from beatbook.operators.joins import join_lookup, with_true_size
 from beatbook.operators.proximity import with_position
 from beatbook.operators.ranking import top_k
 
@@ -51,17 +51,18 @@ def geocodes_at_income_ends(
 ) -> DataFrame:
     """The points of the geocode rows in the extreme ZIPs, once for each ``income_end``.
 
-    The few ZIPs become a literal filter, so the lookup shrinks before its points are parsed and
-    its size is still known when the join strategy is chosen.
+    The few ZIPs become a literal filter, so the lookup shrinks before its points are parsed. What
+    is left of a large lookup is stored, so that its true size decides how it is joined.
     """
     extremes = income_ends(incomes, zips, ends).collect()
     membership = [
         F.when(F.col("zip").isin([r.zip_code for r in extremes if r.income_end == end]), end)
         for end in ends
     ]
-    return geocodes.where(F.coalesce(*membership).isNotNull()).select(
+    points = geocodes.where(F.coalesce(*membership).isNotNull()).select(
         *POINT, F.explode(F.array_compact(F.array(*membership))).alias("income_end")
     )
+    return with_true_size(points)
 
 
 def join_assigned_stations(

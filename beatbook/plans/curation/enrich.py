@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.functions import named
 from beatbook.functions.codes import day_part, descent_label, is_located
 from beatbook.functions.geodesy import geodesic_km, position
-from beatbook.operators.joins import join_lookup
+from beatbook.operators.joins import KeySample, join_lookup, with_true_size
 from beatbook.operators.lookups import POINT, income_of_zip, zip_of_point
 from beatbook.operators.proximity import with_position
 from beatbook.operators.ranking import top_n_per_group
@@ -25,9 +25,10 @@ def enrich(
             station_position=position("station_lat", "station_lon"),
         ),
     )
-    rows = join_lookup(incidents, zip_of_point(geocodes), POINT, "left")
-    rows = join_lookup(rows, income_of_zip(incomes), ["zip"], "left")
-    rows = join_lookup(rows, main_stations, ["area"], "left")
+    zips = join_lookup(zip_of_point(geocodes), income_of_zip(incomes), ["zip"], "left")
+    sample = KeySample(incidents.select(*POINT, "area"))
+    rows = join_lookup(incidents, with_true_size(zips), POINT, "left", sample=sample)
+    rows = join_lookup(rows, main_stations, ["area"], "left", sample=sample)
     distance = geodesic_km("position", "station_position")
     return with_position(rows).select(
         "dr_no",

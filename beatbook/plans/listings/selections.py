@@ -72,7 +72,8 @@ def first_reports_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each place and its number of incidents with every geocode row at its point."""
     data = DataFolder(spark, data_dir)
-    return count_by(data.located_incidents(), *POINT).join(data.geocodes(), list(POINT))
+    pairs = join_lookup(data.geocodes(), count_by(data.located_incidents(), *POINT), POINT)
+    return pairs.select(*POINT, "incidents", "zipcode", "zip")
 
 
 def place_assigned_stations(spark: SparkSession, data_dir: str) -> DataFrame:

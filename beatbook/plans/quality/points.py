@@ -27,7 +27,7 @@ def undo_slips(points: DataFrame, geocodes: DataFrame) -> DataFrame:
         f"struct('{slip}' AS method, {lat} AS lat, {lon} AS lon)" for slip, lat, lon in SLIPS
     )
     trials = points.distinct().selectExpr("struct(lat, lon) AS filed", f"inline(array({guesses}))")
-    confirmed = trials.join(geocodes.where(is_located()), list(POINT), "left_semi")
+    confirmed = trials.join(geocodes.where(is_located()).select(*POINT).distinct(), list(POINT))
     first = "min(struct(method, lat, lon))"
     return confirmed.groupBy("filed").agg(*named(repair=first)).select("filed.*", "repair")
 

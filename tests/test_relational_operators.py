@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beatbook.operators import joins
 from beatbook.operators.components import connected_components
-from beatbook.operators.frames import computed_once, select_positions
+from beatbook.operators.frames import computed_once, select_positions, spread_over_cores
 from beatbook.operators.itemsets import frequent_itemsets
 from beatbook.operators.ordering import number_rows, scan_in_order
 from beatbook.operators.ranking import rows_at_group_minimum, tallies_at_group_minimum, top_k
@@ -57,7 +57,31 @@ def test_only_a_small_lookup_is_broadcast(spark):
     small, huge = spark.range(10), spark.range(10**10)
     assert joins.choose_strategy(small) == "broadcast"
     assert joins.choose_strategy(huge) is None
-    assert joins.choose_strategy(huge, "broadcast") == "merge"
+
+
+def test_a_requested_broadcast_goes_by_the_true_size_and_is_never_replaced(spark, monkeypatch):
+    monkeypatch.setattr(joins, "REQUESTED_BROADCAST_BYTES", 50_000)
+    facts, lookup = spark.range(10), spark.range(100_000).selectExpr("id", "xxhash64(id) AS label")
+    with settings(spark, AS_IF_LARGE):
+        joined = joins.join_lookup(facts, lookup.where("id < 7"), ["id"], strategy="broadcast")
+        assert "BroadcastHashJoin" in plan_of(joined) and joined.count() == 7
+        with pytest.raises(ValueError, match="too large to broadcast"):
+            joins.join_lookup(facts, lookup, ["id"], strategy="broadcast")
+
+
+def test_one_sample_of_the_keys_serves_several_joins(spark, skewed_facts):
+    sample, lookup = joins.KeySample(skewed_facts), spark.range(1000).selectExpr("id AS key")
+    unreadable = skewed_facts.where("raise_error('The facts were read.') IS NULL")
+    with settings(spark, AS_IF_LARGE):
+        for how in ("inner", "left_anti"):
+            joined = joins.join_lookup(unreadable, lookup, ["key"], how, sample=sample)
+            assert "_salt" in plan_of(joined)
+
+
+def test_costly_rows_get_more_tasks_than_cores_when_they_are_many(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        few, many = (plan_of(spread_over_cores(spark.range(n), "id")) for n in (10, 2**31))
+    assert f", {spark.sparkContext.defaultParallelism})" in few and ", 1024)" in many
 
 
 def test_tallied_join_multiplies_the_counts_of_a_key_that_is_hot_on_both_sides(spark, skewed_facts):

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from beatbook import cli
+from beatbook.operators import joins
 from beatbook.operators.joins import JOIN_STRATEGIES
 from beatbook.plans.reports import dayparts, descent, distance, months, publish
 from tests.city import report, station, write_city, write_csv_file
@@ -35,6 +36,20 @@ def test_an_unknown_join_strategy_is_refused(spark, awkward_dir, hinted_report):
         hinted_report(spark, awkward_dir, "bogus")
 
 
+def test_few_geocodes_out_of_very_many_are_broadcast_on_request(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "REQUESTED_BROADCAST_BYTES", 20_000)
+    elsewhere = [{"lat": f"38.{n}", "lon": f"-110.{n}", "zipcode": "99"} for n in range(20_000)]
+    data_dir = write_city(
+        tmp_path,
+        incidents_archive=[report(1)],
+        geocodes=[{"lat": "37", "lon": "-112", "zipcode": "01"}, *elsewhere],
+        zip_income=[{"zip_code": "01", "estimated_median_income": "$9"}],
+    )
+    result = descent.descent_by_income_hinted(spark, data_dir, "broadcast")
+    assert JOIN_NODES["broadcast"] in plan_of(result)
+    assert result.collect() == [("lowest", "White", 1), ("highest", "White", 1)]
+
+
 def test_filters_and_column_choice_reach_the_scan(spark, sample_dir):
     street_plan = plan_of(dayparts.street_dayparts(spark, sample_dir))
     assert "EqualTo(premis_desc,STREET)" in street_plan
