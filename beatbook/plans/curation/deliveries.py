@@ -1,6 +1,7 @@
 """The CSV files that front desks send in: read them leniently, or load them with a quarantine."""
 
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from beatbook.functions.parsing import read_date
 from beatbook.operators.frames import computed_once, run_together
 from beatbook.operators.joins import join_lookup
 from beatbook.sources.batches import BatchFolder
-from beatbook.sources.csv_files import DIALECT, read_csv
+from beatbook.sources.csv_files import DIALECT
 from beatbook.sources.folder import DataFolder
-from beatbook.sources.lines import file_name_within, list_files, read_lines
+from beatbook.sources.lines import list_files, read_lines
 from beatbook.sources.schemas import CURATED_SCHEMA, REPORT_COLUMNS, TEXT_SCHEMA, schema_of, typed
-from beatbook.sources.scratch import checkpoint, scratch_folder, settle
+from beatbook.sources.scratch import checkpoint, materialize, scratch_folder, settle
 
 OUTCOMES = ("loaded", "bad_header", "bad_shape", "bad_id", "bad_date")
 
@@ -74,12 +75,15 @@ def check_headers(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(*named(header_ok=header_ok))
 
 
+def parse_data_lines(lines: DataFrame) -> DataFrame:
+    """Every line but a file's first and those of only spaces, with its text ``fields``."""
+    data_lines = lines.where("line_no != 1 AND trim(raw_line) != ''")
+    return data_lines.withColumn("fields", F.from_csv("raw_line", TEXT_SCHEMA, DIALECT))
+
+
 def judge_lines(lines: DataFrame, checked_files: DataFrame) -> DataFrame:
     """The data lines of the checked files, with their ``fields`` and their ``outcome``."""
-    data_lines = lines.where("line_no != 1 AND trim(raw_line) != ''")
-    parsed = join_lookup(data_lines, checked_files, ["file_name"]).withColumn(
-        "fields", F.from_csv("raw_line", TEXT_SCHEMA, DIALECT)
-    )
+    parsed = parse_data_lines(join_lookup(lines, checked_files, ["file_name"]))
     outcome = f"""CASE
         WHEN NOT header_ok THEN 'bad_header'
         WHEN raw_line NOT RLIKE {_WELL_FORMED} THEN 'bad_shape'
@@ -107,15 +111,21 @@ def count_outcomes(judged: DataFrame, checked_files: DataFrame) -> DataFrame:
 
 def csv_directory_scan(spark: SparkSession, inbox_dir: str) -> DataFrame:
     """Read a folder of headed CSV files as one table of text, padding or cutting ragged lines."""
-    reports = read_csv(spark, inbox_dir, TEXT_SCHEMA, recursiveFileLookup=True)
-    return reports.select(file_name_within(spark, inbox_dir), "*")
+    return parse_data_lines(read_lines(spark, inbox_dir)).select("file_name", "fields.*")
+
 
+def load_csv_files(
+    spark: SparkSession, inbox_dir: str, out_dir: str, files_per_load: int = 10_000
+) -> DataFrame:
+    """Load the new CSV files of a folder, set bad lines aside, and return the ledger of files.
 
-def load_csv_files(spark: SparkSession, inbox_dir: str, out_dir: str) -> DataFrame:
-    """Load the new CSV files of a folder, set bad lines aside, and return the ledger of files."""
+    A backlog is worked off in loads of ``files_per_load``, each of which is committed by itself.
+    """
     store = DeliveryStore(spark, out_dir)
     new_files = list_files(spark, inbox_dir).join(store.ledger(), "file_name", "left_anti")
-    store.load(read_lines(spark, inbox_dir, (row.file_name for row in new_files.collect())))
+    waiting = (row.file_name for row in materialize(new_files).toLocalIterator())
+    while file_names := list(islice(waiting, files_per_load)):
+        store.load(read_lines(spark, inbox_dir, file_names))
     return store.ledger()
 
 

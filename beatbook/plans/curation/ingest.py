@@ -1,11 +1,13 @@
 """Merge raw CSV extracts into the typed, curated table that the reports read."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions.parsing import read_date
-from beatbook.sources.csv_files import read_csv
+from beatbook.operators.frames import run_together
+from beatbook.sources.csv_files import read_records
 from beatbook.sources.curated import write_by_year, write_table
 from beatbook.sources.schemas import append_extracts, typed
 
@@ -39,10 +41,9 @@ def ingest_incidents(
     file_format: str = "parquet",
     strict: bool = False,
     by_year: bool = False,
-    multiline: bool = False,
 ) -> DataFrame:
     """Merge headed CSV extracts into one curated table, as Parquet or CSV, and return it."""
-    extracts = [read_csv(spark, path, multiLine=multiline) for path in extract_paths]
+    extracts = run_together(spark, *(partial(read_records, spark, path) for path in extract_paths))
     return curate_extracts(extracts, out_dir, file_format, strict, by_year)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.functions import named
 from beatbook.operators.frames import count_by
 from beatbook.sources import files
-from beatbook.sources.csv_files import read_csv
+from beatbook.sources.csv_files import read_records
 from beatbook.sources.folder import EXTRACTS
 from beatbook.sources.schemas import CURATED_SCHEMA, typed, with_report_names
 from beatbook.sources.scratch import replace_table, settle
@@ -44,7 +44,7 @@ def reload_extract(
     spark: SparkSession, extract_path: str, out_dir: str, source: str = "current"
 ) -> DataFrame:
     """Replace one extract's curated rows by a republished CSV file, and compare the row counts."""
-    return replace_edition(read_csv(spark, extract_path), source, out_dir)
+    return replace_edition(read_records(spark, extract_path), source, out_dir)
 
 
 def _stored_counts(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.functions import named
 from beatbook.sources import files
 
 DIALECT = {"quote": '"', "escape": '"'}
@@ -15,6 +16,10 @@ AS_WRITTEN = {"multiLine": True, "lineSep": "\n"}
 # A file with quoted line breaks must be read by one task, so written files are kept moderate.
 ROWS_PER_FILE = 1_000_000
 
+# Whole fields, and then a quoted one that the line does not close.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'^(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, **options) -> DataFrame:
     """Read a headed CSV file, or a folder of them, skipping the header of each.
@@ -27,6 +32,29 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, **option
     return (reader.schema(schema) if schema else reader).csv(path)
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """As ``read_csv``, with one row per record even where quoted fields hold line breaks.
+
+    The lines are searched for an open quote first, since only files without one can be split among
+    tasks. A quote that is never closed would swallow the records after it, and is an error.
+    """
+    quotes = "octet_length(value) - octet_length(replace(value, '\"', ''))"
+    unclosed = (
+        spark.read.text(path)
+        .where("contains(value, '\"')")
+        .groupBy(*named(file="_metadata.file_path"))
+        .agg(*named(opens=f"bool_or(value RLIKE r'{_ENDS_IN_QUOTES}')", odd=f"sum({quotes}) % 2"))
+        .where("opens")
+        .orderBy("odd", ascending=False)
+        .first()
+    )
+    if unclosed is None:
+        return read_csv(spark, path)
+    if unclosed.odd:
+        raise ValueError(f"{unclosed.file} has a quote that is never closed.")
+    return read_csv(spark, path, multiLine=True, unescapedQuoteHandling="RAISE_ERROR")
+
+
 def write_csv(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), rows_per_file: int = ROWS_PER_FILE
 ) -> None:

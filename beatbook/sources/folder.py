@@ -14,7 +14,7 @@ from beatbook.functions.parsing import (
 )
 from beatbook.operators.frames import computed_once
 from beatbook.sources import files
-from beatbook.sources.csv_files import read_csv
+from beatbook.sources.csv_files import read_records
 from beatbook.sources.curated import read_curated
 from beatbook.sources.schemas import (
     ANALYSIS_TYPES,
@@ -53,7 +53,7 @@ class DataFolder:
         """A table as it was delivered; from CSV, every column is text."""
         path = self.location(name)
         if path.endswith(".csv"):
-            return with_standard_names(read_csv(self.spark, path))
+            return with_standard_names(read_records(self.spark, path))
         return with_standard_names(self.spark.read.parquet(path))
 
     def extract(self, source: str) -> DataFrame:
@@ -137,6 +137,14 @@ class DataFolder:
         """The stations that have a usable point."""
         return self.stations().where(is_located("station_lat", "station_lon"))
 
+    def borders(self) -> DataFrame:
+        """Each pair ``a``, ``b`` of different reporting districts that share a boundary, once."""
+        listed = self.table("district_borders").where(
+            "rpt_dist_no != '' AND neighbour_dist_no NOT IN ('', rpt_dist_no)"
+        )
+        sides = "rpt_dist_no, neighbour_dist_no"
+        return listed.select(*named(a=f"least({sides})", b=f"greatest({sides})")).distinct()
+
     def _reports(self, year: int | None = None) -> DataFrame:
         curated_dir = self.curated_dir or f"{self.path}/{CURATED_SUBFOLDER}"
         if self.curated_dir or files.exists(self.spark, curated_dir):

@@ -24,14 +24,17 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(file_name_within(spark, folder))
 
 
-def read_lines(spark: SparkSession, folder: str, file_names: Iterable[str]) -> DataFrame:
-    """``file_name``, ``line_no`` from 1 and ``raw_line`` of the named files below ``folder``.
+def read_lines(
+    spark: SparkSession, folder: str, file_names: Iterable[str] | None = None
+) -> DataFrame:
+    """``file_name``, ``line_no`` from 1 and ``raw_line`` of the named or all files below a folder.
 
     A large file is read in pieces by many tasks. Each piece numbers its own lines, and the line
     counts of the pieces before it give the offset.
     """
+    paths = [folder] if file_names is None else [f"{folder}/{name}" for name in file_names]
     pieces = materialize(
-        spark.read.text([files.literal(f"{folder}/{name}") for name in file_names]).select(
+        spark.read.text(list(map(files.literal, paths)), recursiveFileLookup=True).select(
             file_name_within(spark, folder),
             *named(
                 piece="_metadata.file_block_start",

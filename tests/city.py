@@ -40,6 +40,7 @@ SCHEMAS = {
     ),
     "geocodes": pa.schema(_text("lat", "lon", "zipcode")),
     "zip_income": pa.schema(_text("zip_code", "community", "estimated_median_income")),
+    "district_borders": pa.schema(_text("rpt_dist_no", "neighbour_dist_no")),
     "stations": pa.schema(
         [("station_id", pa.int64()), *_text("prec", "division", "location_text", "y", "x")]
     ),
@@ -242,8 +243,8 @@ def _awkward_lines(rng: random.Random, reports: Sequence[dict]) -> list[dict]:
     header = csv_line(CSV_HEADER)
     sound = [line for line in (csv_line(row.values()) for row in reports) if "\n" not in line]
     rest = csv_line(list(report(0).values())[1:])
-    damaged = ["", "   ", "1,2,3", f"7,{rest},extra", f'"7",{rest}', f" 7,{rest}", f",{rest}"]
-    damaged += [f"{'9' * 18},{rest}", f"{'9' * 19},{rest}", header]
+    damaged = ["", "   ", "\t", " \t ", "1,2,3", f"7,{rest},extra", f'"7",{rest}']
+    damaged += [f" 7,{rest}", f",{rest}", f"{'9' * 18},{rest}", f"{'9' * 19},{rest}", header]
     files = {
         "busy.csv": [header, *rng.sample(sound, 200), *damaged],
         "with mark, 100%+é.csv": [f'{BOM}"Dr No"' + header.removeprefix("Dr No"), *sound[:5]],

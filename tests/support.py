@@ -20,6 +20,7 @@ INPUT_TABLES = (
     "geocodes",
     "zip_income",
     "stations",
+    "district_borders",
 )
 
 
