@@ -6,7 +6,7 @@ import inspect
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,7 +94,7 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
     if kind is bool:
         return {"action": "store_true"}
     element = next(iter(typing.get_args(kind)), kind)
-    settings = {"type": datetime.fromisoformat if element is datetime else element}
+    settings = {"type": element.fromisoformat if element in (date, datetime) else element}
     if typing.get_origin(kind) is Sequence:
         settings["nargs"] = "+"
     if parameter.default is parameter.empty:

@@ -14,17 +14,22 @@ from beatbook.functions import named
 from beatbook.sources.scratch import checkpoint
 
 STARTS = 64
-MAX_STEPS = 30
+MAX_STEPS = 300
 # The search ends when the best start's summed squared distance falls by less than this share.
 MIN_GAIN = 0.002
 
 Centres = list[list[float]]
 
 
-def with_clusters(rows: DataFrame, features: Sequence[str], k: int) -> DataFrame:
-    """Add a ``cluster_id`` from 0 to k - 1. With fewer distinct points, each has its own."""
+def with_clusters(
+    rows: DataFrame, features: Sequence[str], k: int, max_steps: int = MAX_STEPS
+) -> DataFrame:
+    """Add a ``cluster_id`` from 0 to k - 1. With fewer distinct points, each has its own.
+
+    It is an error if the clusters still improve after ``max_steps``.
+    """
     points = checkpoint(rows.groupBy(*features).agg(*named(weight="count(*)")))
-    best = _refine(points, features, _seed(points, features, k))
+    best = _refine(points, features, _seed(points, features, k), max_steps)
     return _place(rows, features, [best]).select(*rows.columns, "cluster_id")
 
 
@@ -41,12 +46,14 @@ def _seed(points: DataFrame, features: Sequence[str], k: int) -> list[Centres]:
     return starts
 
 
-def _refine(points: DataFrame, features: Sequence[str], starts: list[Centres]) -> Centres:
+def _refine(
+    points: DataFrame, features: Sequence[str], starts: list[Centres], max_steps: int
+) -> Centres:
     """Lloyd's algorithm on all starts; returns the cheapest centres seen of which none was idle."""
     means = ", ".join(f"sum(weight * {name}) / sum(weight)" for name in features)
     measures = named(centre=f"array({means})", cost="sum(weight * gap)")
     best, best_cost = starts[0], np.inf
-    for _ in range(MAX_STEPS):
+    for _ in range(max_steps):
         clusters = _place(points, features, starts).groupBy("start", "cluster_id").agg(*measures)
         moved = [list(centres) for centres in starts]
         costs = np.full((len(starts), len(best)), np.inf)
@@ -56,9 +63,9 @@ def _refine(points: DataFrame, features: Sequence[str], starts: list[Centres]) -
         if totals.min() < best_cost:
             best, best_cost = starts[totals.argmin()], totals.min()
         if best_cost >= (1 - MIN_GAIN) * earlier_cost:
-            break
+            return best
         starts = moved
-    return best
+    raise RuntimeError(f"The clusters did not settle in {max_steps} steps.")
 
 
 def _place(rows: DataFrame, features: Sequence[str], starts: list[Centres]) -> DataFrame:

@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.functions import double, named
 from beatbook.functions.grid import cell_centre, cell_of_point
 from beatbook.operators.frames import count_by
+from beatbook.operators.joins import join_lookup
 from beatbook.plans.hotspots.cells import CELL, spread_to_neighbours
 from beatbook.sources.folder import DataFolder
-from beatbook.sources.scratch import checkpoint, replace_table, scratch_folder
+from beatbook.sources.scratch import materialize, replace_table, scratch_folder, settle
 
-TRAINING_WEEKS = 78
 TEST_WEEKS = 13
 RECENT_WEEKS = 4
+YEAR_WEEKS = 52
 
-BACKGROUND_TERMS = ("base", "long_run")
+BACKGROUND_TERMS = ("base", "long_run", "own_last_year")
 # Each term sums a cell's own or its neighbours' incidents, from and to this many weeks before.
 RECENT_TERMS = {
     "own_last_week": ("own", 1, 1),
@@ -34,61 +35,84 @@ RECENT_TERMS = {
 TERMS = (*BACKGROUND_TERMS, *RECENT_TERMS)
 
 # Counts vary about as much as they are large, so errors in busy cells weigh less.
-_ERROR_WEIGHT = "1 / (long_run + 0.05D)"
-_STRAY_SHARE, _STRAY_DAYS = 0.001, 30
+_ERROR_WEIGHT = "1 / (greatest(long_run, (own_last_week + own_last_month) / 16) + 0.05D)"
 
 
-def observed_period(daily: DataFrame) -> tuple[date, date]:
-    """The first and last ``day``, passing over stray dates far outside the bulk of the data."""
-    days = dict(daily.groupBy("day").sum("incidents").orderBy("day").collect())
-    if not days:
-        return date.min, date.min
-    dates, through = list(days), np.cumsum(list(days.values()))
-    low, high = np.searchsorted(through, np.array([_STRAY_SHARE, 1 - _STRAY_SHARE]) * through[-1])
-    kept = [d for d in dates if max((dates[low] - d).days, (d - dates[high]).days) <= _STRAY_DAYS]
-    return kept[0], kept[-1]
+def city_weeks(weekly: DataFrame) -> DataFrame:
+    """Per ``weeks_ago``: the city's incidents ``so_far``, and its weekly ``rate`` over a year.
+
+    A week that neither has incidents nor follows any within a year is zero in every term. It adds
+    nothing to any sum and needs no row, so a mistyped year does not lengthen the calendar by much.
+    """
+    in_time = "ORDER BY weeks_ago DESC ROWS BETWEEN"
+    echoes = f"explode(sequence(0, least(weeks_ago, {YEAR_WEEKS}))) AS later"
+    return (
+        weekly.groupBy("weeks_ago")
+        .agg(*named(incidents="sum(incidents)"))
+        .selectExpr("*", echoes)
+        .groupBy(*named(weeks_ago="weeks_ago - later"))
+        .agg(*named(city="sum(IF(later = 0, incidents, 0))"))
+        .selectExpr(
+            "weeks_ago",
+            f"sum(city) OVER ({in_time} UNBOUNDED PRECEDING AND 1 PRECEDING) AS so_far",
+            f"avg(city) OVER ({in_time} {YEAR_WEEKS} PRECEDING AND 1 PRECEDING) AS rate",
+        )
+    )
 
 
-def weekly_terms(daily: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Per cell and ``weeks_ago``: its ``own`` incidents and the terms from the weeks before.
+def weekly_terms(daily: DataFrame, as_of: date) -> DataFrame:
+    """Per cell and ``weeks_ago``: its ``own`` incidents and the terms from all the weeks before.
 
-    Week 1 ends on ``last_day`` and week 0 is the coming one. Older history is folded into one row.
+    Week 1 ends on ``as_of`` and week 0 is the coming one. ``long_run`` is the cell's share of all
+    earlier incidents, times the city's present rate.
     """
-    depth = TRAINING_WEEKS + TEST_WEEKS + RECENT_WEEKS + 1
-    weeks_ago = f"int(least(datediff(DATE'{last_day}', day) DIV 7 + 1, {depth}))"
-    weekly = (
-        daily.where(f"day BETWEEN DATE'{first_day}' AND DATE'{last_day}'")
-        .groupBy(*CELL, *named(weeks_ago=weeks_ago))
+    weekly = materialize(
+        daily.where(f"day <= DATE'{as_of}'")
+        .groupBy(*CELL, *named(weeks_ago=f"int(datediff(DATE'{as_of}', day) DIV 7 + 1)"))
         .agg(*named(incidents="sum(incidents)"))
     )
     counts = spread_to_neighbours(weekly).groupBy(*CELL, "weeks_ago").agg(
         *named(own="sum(IF(is_own, incidents, 0))", nearby="sum(IF(is_own, 0, incidents))")
     )
+    weeks = settle(city_weeks(weekly))
     cells = weekly.select(*CELL).distinct()
-    calendar = cells.selectExpr("*", f"explode(sequence(0, {depth})) AS weeks_ago")
-
-    in_time = "PARTITION BY cell_y, cell_x ORDER BY weeks_ago DESC ROWS BETWEEN"
-    recent = {
-        name: f"sum({column}) OVER ({in_time} {start} PRECEDING AND {end} PRECEDING)"
-        for name, (column, start, end) in RECENT_TERMS.items()
-    }
-    older = f"sum(own) OVER ({in_time} UNBOUNDED PRECEDING AND {RECENT_WEEKS + 1} PRECEDING)"
-    observed_weeks = ((last_day - first_day).days + 1) / 7
-    long_run = f"{older} / greatest({double(observed_weeks)} - weeks_ago - {RECENT_WEEKS}, 1)"
-    return (
+    calendar = cells.withColumn("weeks", weeks.selectExpr("collect_list(weeks_ago)").scalar())
+    calendar = calendar.selectExpr(*CELL, "explode(weeks) AS weeks_ago")
+
+    in_time = "PARTITION BY cell_y, cell_x ORDER BY weeks_ago DESC"
+    totals = {f"{name}_total": f"sum({name}) OVER ({in_time})" for name in ("own", "nearby")}
+
+    def between(column: str, start: int | None, end: int) -> str:
+        through_end = f"lag({column}_total, {end}, 0) OVER ({in_time})"
+        return f"{through_end} - {between(column, None, start + 1)}" if start else through_end
+
+    spans = {**RECENT_TERMS, "own_last_year": ("own", YEAR_WEEKS, RECENT_WEEKS + 1)}
+    sums = {name: between(*span) for name, span in spans.items()}
+    history = (
         calendar.join(counts, [*CELL, "weeks_ago"], "left")
         .fillna(0, ["own", "nearby"])
-        .select(*CELL, "weeks_ago", "own", *named(base="1", long_run=long_run, **recent))
-        .where(f"weeks_ago <= {min(TRAINING_WEEKS + TEST_WEEKS, int(observed_weeks))}")
+        .select("*", *named(**totals))
+        .select(*CELL, "weeks_ago", "own", *named(earlier=between("own", None, 1), **sums))
     )
+    rates = named(base="coalesce(rate, 0)", long_run="coalesce(rate * earlier / so_far, 0)")
+    terms = join_lookup(history, weeks, ["weeks_ago"])
+    return terms.select(*CELL, "weeks_ago", "own", *rates, *sums)
 
 
-def fit_weights(terms: DataFrame) -> dict[str, float]:
-    """Non-negative weighted least squares, from sums of products taken in one pass."""
+def sum_products(terms: DataFrame) -> dict[bool, np.ndarray]:
+    """For the test weeks (True) and all earlier ones: weighted sums of term times term or count."""
     columns = (*TERMS, "own")
-    products = (f"coalesce(sum({_ERROR_WEIGHT} * {a} * {b}), 0)" for a in TERMS for b in columns)
-    sums = np.reshape(terms.selectExpr(*products).first(), (len(TERMS), len(columns)))
-    gram, moments = sums[:, :-1], sums[:, -1]
+    products = ", ".join(f"sum({_ERROR_WEIGHT} * {a} * {b})" for a in TERMS for b in columns)
+    past = terms.where("weeks_ago > 0").groupBy(*named(is_test=f"weeks_ago <= {TEST_WEEKS}"))
+    found = dict(past.agg(*named(sums=f"array({products})")).collect())
+    shape = len(TERMS), len(columns)
+    return {is_test: np.resize(found.get(is_test, 0.0), shape) for is_test in (False, True)}
+
+
+def fit_weights(sums: np.ndarray) -> dict[str, float]:
+    """Non-negative weighted least squares, from the sums of products."""
+    scales = np.sqrt(np.diag(sums)) + 1e-30
+    gram, moments = sums[:, :-1] / np.outer(scales, scales), sums[:, -1] / scales
 
     # With so few terms, every choice of which ones are above zero can simply be tried.
     best_gain, best = 0.0, {"long_run": 1.0}
@@ -97,39 +121,42 @@ def fit_weights(terms: DataFrame) -> dict[str, float]:
             weights = np.linalg.lstsq(gram[np.ix_(used, used)], moments[used])[0]
             if (weights >= 0).all() and weights @ moments[used] > best_gain:
                 best_gain = weights @ moments[used]
-                best = {TERMS[at]: float(weight) for at, weight in zip(used, weights, strict=True)}
+                best = {TERMS[at]: float(w / scales[at]) for at, w in zip(used, weights)}
     return {term: best.get(term, 0.0) for term in TERMS}
 
 
-def describe_model(weights: dict[str, float], test_weeks: DataFrame) -> DataFrame:
-    """One row with the weights, and the test error of the model and of the long-run rate alone."""
-    errors = {
-        "model_error": f"avg({_ERROR_WEIGHT} * pow(own - {_weighted(weights, TERMS)}, 2))",
-        "baseline_error": f"avg({_ERROR_WEIGHT} * pow(own - long_run, 2))",
-    }
-    literals = {f"{term}_weight": double(weight) for term, weight in weights.items()}
-    return test_weeks.agg(*named(**literals, **errors))
+def forecast_risk(incidents: DataFrame, as_of: date | None = None) -> tuple[DataFrame, DataFrame]:
+    """The map of the week after ``as_of``, for every cell occupied by then, and the model.
 
-
-def forecast_risk(incidents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The map of the week after the data ends, and the model that made it."""
+    ``as_of`` defaults to the last day with an incident. The weights are fitted on all weeks up to
+    it. The model's row also holds the error that a fit without the last weeks makes on those, and
+    the error of the long-run rate alone.
+    """
     dated = incidents.where("date_occ IS NOT NULL")
-    daily = checkpoint(count_by(dated, **cell_of_point(), day="date_occ"))
-    first_day, last_day = observed_period(daily)
-    terms = checkpoint(weekly_terms(daily, first_day, last_day))
-    weights = fit_weights(terms.where(f"weeks_ago > {TEST_WEEKS}"))
+    daily = materialize(count_by(dated, **cell_of_point(), day="date_occ"))
+    as_of = as_of or daily.selectExpr("max(day)").first()[0] or date.min
+    terms = materialize(weekly_terms(daily, as_of))
+    sums = sum_products(terms)
+    weights, trial_weights = fit_weights(sums[False] + sums[True]), fit_weights(sums[False])
     risk_map = terms.where("weeks_ago = 0").select(
         *CELL,
         *named(
             lat=cell_centre("cell_y"),
             lon=cell_centre("cell_x"),
-            week_start=f"date_add(DATE'{last_day}', 1)",
+            week_start=f"date_add(DATE'{as_of}', 1)",
             background=_weighted(weights, BACKGROUND_TERMS),
             triggered=_weighted(weights, RECENT_TERMS),
             expected_incidents=_weighted(weights, TERMS),
         ),
     )
-    return risk_map, describe_model(weights, terms.where(f"weeks_ago BETWEEN 1 AND {TEST_WEEKS}"))
+    model = terms.where(f"weeks_ago BETWEEN 1 AND {TEST_WEEKS}").agg(
+        *named(
+            **{f"{term}_weight": double(weight) for term, weight in weights.items()},
+            model_error=f"avg({_ERROR_WEIGHT} * pow(own - {_weighted(trial_weights, TERMS)}, 2))",
+            baseline_error=f"avg({_ERROR_WEIGHT} * pow(own - long_run, 2))",
+        )
+    )
+    return risk_map, model
 
 
 def _weighted(weights: dict[str, float], terms: Iterable[str]) -> str:
@@ -137,9 +164,13 @@ def _weighted(weights: dict[str, float], terms: Iterable[str]) -> str:
 
 
 def forecast_cell_risk(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession, data_dir: str, as_of: date | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Map next week's expected incidents per grid cell, and save the model with its test error."""
-    risk_map, model = forecast_risk(DataFolder(spark, data_dir).located_incidents("date_occ"))
+    """Map next week's expected incidents per grid cell, and save the model with its test error.
+
+    The week begins after ``as_of``, by default the last day with an incident.
+    """
+    incidents = DataFolder(spark, data_dir).located_incidents("date_occ")
+    risk_map, model = forecast_risk(incidents, as_of)
     replace_table(model, model_dir or scratch_folder(spark, "risk-model"))
     return risk_map

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions import double, named
 from beatbook.operators.frames import with_missing_counts
@@ -16,40 +16,37 @@ BACKTEST_YEARS = 3
 # Incidents' worth of belief in a flat season, and squared years' worth of belief in a flat trend.
 SEASON_PRIOR = 20
 TREND_PRIOR = 10
+# How much a count may differ from what is usual besides chance, as a share, and at how many
+# standard deviations the Welsch loss levels off.
+USUAL_VARIATION = 0.25
+OUTLIER_SCALE = 5
 
 _TREND = "greatest(level + slope * t, 0)"
-# A one-off surge, such as a batch that was delivered many times, counts only up to this.
-_SURGE_LIMIT = """3 + 1.25D * nth_value(incidents, 3) OVER (PARTITION BY area
-    ORDER BY incidents DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
 
 
 def forecast_months(incidents: DataFrame, year: int) -> DataFrame:
     """Each area's ``forecast`` for the months of ``year``, beside ``actual`` and ``last_year``.
 
-    Only earlier years are learnt from. The season is pooled over all areas, since one area's months
-    are too noisy. Each area then gets its own straight line through its adjusted counts, with old
-    months discounted as much as would have served best in the last few years.
+    Every month from the first report up to that year is learnt from, and one without reports counts
+    0. The season is pooled over all areas, since one area's months are too noisy. Each area then
+    gets its own straight line through its adjusted counts, with old months discounted as much as
+    would have served best in the last few years.
     """
     new_year = f"make_date({year:d}, 1, 1)"
     counts = checkpoint(count_area_months(incidents))
     past = counts.where(f"month_start < {new_year}")
-    months = with_missing_counts(past, ["area"], "month_start", _covered_months(past))
-    history = checkpoint(
-        months.select(
-            "area",
-            *named(
-                incidents=f"least(incidents, {_SURGE_LIMIT})",
-                month="month(month_start)",
-                t=f"months_between(month_start, {new_year}) / 12",
-            ),
-        )
-    )
+    calendar = f"sequence(min(month_start), add_months({new_year}, -1), INTERVAL 1 MONTH)"
+    months = with_missing_counts(past, ["area"], "month_start", past.selectExpr(calendar).scalar())
+    in_time = named(month="month(month_start)", t=f"months_between(month_start, {new_year}) / 12")
+    history = checkpoint(_with_loss_weights(months.select("area", "incidents", *in_time)))
 
     rough_lines = _fit_lines(history, double(DISCOUNTS[0]))
-    factor = f"(sum(incidents) + {SEASON_PRIOR}) / (sum({_TREND}) + {SEASON_PRIOR})"
-    season = settle(history.join(rough_lines, "area").groupBy("month").agg(*named(season=factor)))
+    seen, expected = (f"(sum(trust * {n}) + {SEASON_PRIOR})" for n in ("incidents", _TREND))
+    by_month = history.join(rough_lines, "area").groupBy("month")
+    season = settle(by_month.agg(*named(season=f"{seen} / {expected}")))
+    # The adjusted count of a quiet month is the noisier, and weighs the less.
     adjusted = history.join(season, "month").selectExpr(
-        "area", "t", "incidents / season AS incidents"
+        "area", "t", "incidents / season AS incidents", "trust * season AS trust"
     )
     lines = _fit_lines(adjusted, double(_best_discount(adjusted)))
 
@@ -79,11 +76,24 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _covered_months(counts: DataFrame) -> Column:
-    """The months that the records really cover, as opposed to those with a few mistyped dates."""
-    totals = counts.groupBy("month_start").agg(*named(total="sum(incidents)"))
-    totals = totals.withColumn("usual", totals.selectExpr("percentile(total, 0.75)").scalar())
-    return totals.where("total >= usual / 5").selectExpr("collect_list(month_start)").scalar()
+def _with_loss_weights(history: DataFrame) -> DataFrame:
+    """Add ``trust``, the weight with which least squares minimises the robust Welsch loss.
+
+    A count is held against the median of its own calendar month, in which recent years weigh most,
+    both for its area and for the whole city. A month that is quiet every year is thus trusted in
+    full, and a batch that was delivered many times, or the void after a mistyped year, hardly.
+    """
+    recency = f"bigint(1000 * pow({double(DISCOUNTS[2])}, -t))"
+
+    def squared_deviation(count: str) -> str:
+        usual = f"(percentile({count}, 0.5, {recency}) OVER (PARTITION BY area, month) + 3)"
+        variance = f"1 / {usual} + {double(USUAL_VARIATION**2)}"
+        return f"pow(ln(({count} + 3) / {usual}), 2) / ({variance})"
+
+    worst = f"greatest({squared_deviation('incidents')}, {squared_deviation('city')})"
+    return history.selectExpr("*", "sum(incidents) OVER (PARTITION BY t) AS city").select(
+        *history.columns, *named(trust=f"exp(-{worst} / {OUTLIER_SCALE**2})")
+    )
 
 
 def _best_discount(history: DataFrame) -> float:
@@ -95,7 +105,7 @@ def _best_discount(history: DataFrame) -> float:
         _fit_lines(training, "discount", by=["origin", "discount"])
         .join(trials.where("floor(t) = origin"), ["area", "origin"])
         .groupBy("discount")
-        .agg(*named(error=f"round(sum(abs({_TREND} - incidents)), 3)"))
+        .agg(*named(error=f"round(sum(trust * abs({_TREND} - incidents)), 3)"))
     )
     best = errors.orderBy("error", "discount").first()
     return best.discount if best else DISCOUNTS[0]
@@ -108,7 +118,7 @@ def _fit_lines(history: DataFrame, discount: str, by: Sequence[str] = ()) -> Dat
     variation = f"sum(weight * t * t) - sum(weight * t) * {mean_t}"
     slope = f"({covariation}) / ({variation} + {TREND_PRIOR})"
     return (
-        history.selectExpr("*", f"greatest(pow({discount}, -t), 1e-12) AS weight")
+        history.selectExpr("*", f"greatest(trust * pow({discount}, -t), 1e-30) AS weight")
         .groupBy("area", *by)
         .agg(*named(level=f"{mean} - {slope} * {mean_t}", slope=slope))
     )

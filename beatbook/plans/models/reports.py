@@ -2,8 +2,8 @@
 
 Every trait of a report becomes a token, and tokens are hashed into a fixed number of features, so
 missing and unseen values still score. Reports with the same traits are merged into one weighted
-example. That changes no optimum, and the solver iterates over a table that stops growing with the
-data. A saved model includes the tokens' definition and transforms typed incidents as they are.
+example, which changes no optimum. A saved model includes the tokens' definition and transforms
+typed incidents as they are.
 """
 
 from pyspark.ml import Estimator, PipelineModel
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions import double, named
 from beatbook.functions.codes import day_part, is_firearm, method_codes
-from beatbook.operators.ranking import top_k
 from beatbook.plans.models.holdout import past_and_recent
 from beatbook.plans.trends.delay import DELAY_DAYS
 from beatbook.sources import files
@@ -23,7 +22,7 @@ from beatbook.sources.folder import DataFolder
 from beatbook.sources.scratch import checkpoint, scratch_folder
 
 FEATURES = 2**14
-TELLING_METHODS = 12
+MAX_ITERATIONS = 200
 LEAST_PROBABILITY = 1e-6
 
 _CIRCUMSTANCE_COLUMNS = ("crm_cd", "crm_cd_desc", "premis_desc", "area", "time_occ")
@@ -35,18 +34,17 @@ _CIRCUMSTANCES = {
     "day_part": day_part(),
 }
 _FIREARM_LABEL = f"int({is_firearm()} IS TRUE)"
-_SOLVER = {"maxIter": 20, "tol": 1e-4, "weightCol": "weight"}
+_SOLVER = {"tol": 1e-4, "weightCol": "weight"}
 
 
-def fit_firearm_model(incidents: DataFrame) -> PipelineModel:
+def fit_firearm_model(incidents: DataFrame, max_iterations: int = MAX_ITERATIONS) -> PipelineModel:
     """Learn the chance of a firearm from the offence and its circumstances, not from the victim."""
-    telling = ", ".join(map(str, _telling_methods(incidents)))
-    methods = "transform(split(coalesce(mocodes, ''), ' '), code -> hash(code))"
-    tokens = f"concat({_tokens(**_CIRCUMSTANCES)}, array_intersect(array({telling}), {methods}))"
+    methods = f"transform(coalesce({method_codes()}, array()), code -> hash('method', code))"
+    tokens = f"concat({_tokens(**_CIRCUMSTANCES)}, {methods})"
     examples = incidents.groupBy(*named(tokens=tokens, label=f"double({_FIREARM_LABEL})"))
     examples = examples.agg(*named(weight="count(*)"))
     learner = LogisticRegression(regParam=0.005, rawPredictionCol="", **_SOLVER)
-    return _fit(tokens, examples, learner, prior_labels=2)
+    return _fit(tokens, examples, learner.setMaxIter(max_iterations), prior_labels=2)
 
 
 def score_firearm_use(model: PipelineModel, incidents: DataFrame) -> DataFrame:
@@ -57,13 +55,13 @@ def score_firearm_use(model: PipelineModel, incidents: DataFrame) -> DataFrame:
     return scored.select("dr_no", *named(label=_FIREARM_LABEL, probability=bounded))
 
 
-def fit_delay_model(incidents: DataFrame) -> PipelineModel:
+def fit_delay_model(incidents: DataFrame, max_iterations: int = MAX_ITERATIONS) -> PipelineModel:
     """Learn the logarithm of the delay from what is known about the offence when it occurs."""
     tokens = _tokens(**_CIRCUMSTANCES, weapon="left(weapon_used_cd, 1)")
     examples = incidents.where(f"{DELAY_DAYS} >= 0").groupBy(*named(tokens=tokens))
     examples = examples.agg(*named(label=f"avg(log1p({DELAY_DAYS}))", weight="count(*)"))
     learner = LinearRegression(regParam=0.05, solver="l-bfgs", **_SOLVER)
-    return _fit(tokens, examples, learner, prior_labels=1)
+    return _fit(tokens, examples, learner.setMaxIter(max_iterations), prior_labels=1)
 
 
 def score_reporting_delay(model: PipelineModel, incidents: DataFrame) -> DataFrame:
@@ -79,26 +77,18 @@ def _tokens(**traits: str) -> str:
     return f"array({', '.join(tokens)})"
 
 
-def _telling_methods(incidents: DataFrame) -> list[int]:
-    """The tokens of the method codes that come with a firearm both often and reliably."""
-    strength = "pow(sum(label), 2) / count(*)"
-    codes = (
-        incidents.select(*named(code=f"explode({method_codes()})", label=_FIREARM_LABEL))
-        .groupBy(*named(token="hash(code)"))
-        .agg(*named(strength=strength))
-    )
-    return [row.token for row in top_k(codes, "strength", "token", TELLING_METHODS).collect()]
-
-
 def _fit(tokens: str, examples: DataFrame, learner: Estimator, prior_labels: int) -> PipelineModel:
     """Fit on ``tokens``, ``label`` and ``weight``, plus one featureless example per prior label.
 
-    Those act as a weak prior, so that no or one-sided examples still give a finite model.
+    Those act as a weak prior, so that no or one-sided examples still give a finite model. It is an
+    error if the learner uses up its iterations.
     """
     prior = examples.sparkSession.range(prior_labels, numPartitions=1)
     examples = examples.union(prior.selectExpr("array()", "double(id)", "1L"))
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES, binary=True)
     model = learner.fit(checkpoint(hasher.transform(examples).drop("tokens")))
+    if model.summary.totalIterations >= learner.getMaxIter():
+        raise RuntimeError(f"The model did not converge in {learner.getMaxIter()} iterations.")
     tokenizer = SQLTransformer(statement=f"SELECT *, {tokens} AS tokens FROM __THIS__")
     return PipelineModel([tokenizer, hasher, model])
 
@@ -109,22 +99,28 @@ def _save(spark: SparkSession, model: PipelineModel, model_dir: str) -> None:
 
 
 def predict_firearm_use(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn how likely an incident is to involve a firearm, save the model, and score new ones."""
     columns = (*_CIRCUMSTANCE_COLUMNS, "mocodes", "weapon_used_cd")
     past, recent = past_and_recent(DataFolder(spark, data_dir), *columns)
-    model = fit_firearm_model(past)
+    model = fit_firearm_model(past, max_iterations)
     _save(spark, model, model_dir or scratch_folder(spark, "firearm-model"))
     return score_firearm_use(model, recent)
 
 
 def predict_reporting_delay(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """Learn how many days an offence takes to be reported, save the model, and score new ones."""
     columns = (*_CIRCUMSTANCE_COLUMNS, "date_rptd", "date_occ", "weapon_used_cd")
     past, recent = past_and_recent(DataFolder(spark, data_dir), *columns)
-    model = fit_delay_model(past)
+    model = fit_delay_model(past, max_iterations)
     _save(spark, model, model_dir or scratch_folder(spark, "delay-model"))
     return score_reporting_delay(model, recent)

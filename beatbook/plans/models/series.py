@@ -1,121 +1,183 @@
-"""Suggest which reports belong to one offender's series. The result is a lead, not evidence."""
+"""Suggest which reports belong to one offender's series. The result is a lead, not evidence.
+
+Two reports of one offence that lie close together are scored on all the method codes that they
+share. Their *chance* is the number of other reports to be expected that close, times the share of
+the offence's reports that hold each of those codes.
+
+Codes are not independent, so that number alone would mislead. The same search therefore runs on a
+copy in which every report has the codes of another of its offence. No series is left there, and
+links count only up to the chance at which that copy yields few compared with the real reports.
+"""
+
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.functions import double, named
+from beatbook.functions import double, let, named
 from beatbook.functions.codes import method_codes
 from beatbook.functions.grid import cell_of_point
 from beatbook.operators.components import connected_components, relabel
 from beatbook.operators.frames import count_by
-from beatbook.operators.joins import join_lookup
+from beatbook.operators.joins import KeySample, join_lookup
 from beatbook.operators.lookups import POINT
 from beatbook.operators.proximity import pairs_within, with_position
 from beatbook.plans.hotspots.cells import CELL, spread_to_neighbours
 from beatbook.sources.folder import DataFolder
 from beatbook.sources.scratch import materialize
 
-_TRAIT = ("crm_cd", "method")
+_METHODS = ("crm_cd", "methods")
 # Rates are taken over at least this many days, so that a short burst is not its own background.
 _LEAST_SPAN_DAYS = 365
 # One series may put this many reports into a cell and period without making it a surge.
 _SERIES_REPORTS = 10
 _MICRODEGREES_PER_KM = 9000
+_REPORTS_PER_SHUFFLE = 100_000
+_STEPS_PER_DECADE = 10
 
 
-def distinctive_traits(
-    reports: DataFrame, radius_km: float, max_days: int, max_chance: float
+def find_series(
+    incidents: DataFrame,
+    radius_km: float = 0.25,
+    max_days: int = 21,
+    max_false_share: float = 0.05,
 ) -> DataFrame:
-    """Each report's traits, an offence with a method code, that would rarely recur by ``chance``.
+    """The linked reports, grouped into series; about ``max_false_share`` of them are by chance.
 
-    The chance is the number of other reports to be expected within reach and ``max_days``, times
-    the share of other reports that have the trait. A busy place so needs a rarer trait than a quiet
-    one, and the matches of a distinctive trait are few however many reports there are.
+    ``series_id`` is the series' lowest report number. All differing rows of a report number take
+    part, and the one with the strongest link is shown, with that link's ``chance``.
     """
+    usable = incidents.dropna(subset=["date_occ", "crm_cd", "mocodes"])
+    details = named(day="date_occ", methods=method_codes())
+    reports = materialize(usable.select("dr_no", *POINT, "crm_cd", *details).distinct())
     total, span = reports.selectExpr("count(*)", "datediff(max(day), min(day))").first()
-    with_traits = ("* EXCEPT (methods)", "explode(methods) AS method")
-    commonness = materialize(count_by(reports.selectExpr(*with_traits), *_TRAIT))
     in_company = _with_company(reports, radius_km, 2 * max_days + 1, span or 0)
-    chance = f"company * (incidents - 1) / {max(total - 1, 1)}L"
-    return (
-        join_lookup(in_company.selectExpr(*with_traits), commonness.where("incidents > 1"), _TRAIT)
-        .select("dr_no", "day", *POINT, *_TRAIT, *named(chance=chance))
-        .where(f"chance <= {double(max_chance)}")
+    rated = materialize(join_lookup(in_company, materialize(_rarities(reports)), _METHODS))
+    rated = rated.drop("methods").selectExpr("*", "true AS is_real")
+    both = materialize(rated.unionByName(_shuffled(rated, total)))
+    links = materialize(_link_reports(both, radius_km, max_days))
+
+    strongest = materialize(
+        links.selectExpr("is_real", "log_chance", "explode(array(a, b)) AS report")
+        .groupBy("is_real", "report.dr_no")
+        .agg(*named(link="min(struct(log_chance, report))"))
+        .select("is_real", "link.log_chance", "link.report.*")
     )
+    is_trusted = f"is_real AND log_chance <= {double(_calibrate(strongest, max_false_share))}"
+    groups = connected_components(links.where(is_trusted).selectExpr("a.dr_no a", "b.dr_no b"))
+    members = strongest.where(is_trusted).selectExpr("*", "dr_no AS series")
+    members = materialize(relabel(members, "series", groups))
+    series = members.groupBy("series").agg(
+        *named(
+            series_id="min(dr_no)",
+            series_reports="count(*)",
+            first_date="min(day)",
+            last_date="max(day)",
+        )
+    )
+    shown = ("dr_no", "day AS occurred_date", *POINT, "crm_cd", "pow(10, log_chance) AS chance")
+    return join_lookup(members, series, ["series"]).selectExpr(*series.columns[1:], *shown)
 
 
 def _with_company(reports: DataFrame, radius_km: float, days: int, span_days: int) -> DataFrame:
-    """Add ``company``, the number of other reports to be expected within reach over ``days``.
+    """Add ``log_company``, for the other reports of the offence to be expected in reach and time.
 
     It is the long-run rate of the nine grid cells around a report, or the count of its own cell and
     period if that is a surge beyond what one series would explain.
     """
-    side = int(radius_km * _MICRODEGREES_PER_KM * 2 / 3)
+    side, key = int(radius_km * _MICRODEGREES_PER_KM * 2 / 3), ("crm_cd", *CELL)
     period = f"floor(unix_date(day) / {days})"
     mapped = reports.select("*", *named(**cell_of_point(side), period=period))
-    around = spread_to_neighbours(count_by(mapped, *CELL)).groupBy(*CELL)
+    around = spread_to_neighbours(count_by(mapped, *key)).groupBy(*key)
     usual = f"greatest(sum(incidents) - 1, 1) * {days} / {max(span_days, _LEAST_SPAN_DAYS)}"
-    surges = count_by(mapped, *CELL, "period").selectExpr(
-        *CELL, "period", f"incidents - {_SERIES_REPORTS} AS surge"
+    rates = around.agg(*named(usual=usual, is_occupied="bool_or(is_own)")).where("is_occupied")
+    surges = count_by(mapped, *key, "period").where(f"incidents > {_SERIES_REPORTS}")
+    sample = KeySample(mapped.select(*key, "period"))
+    rated = join_lookup(mapped, materialize(rates), key, sample=sample)
+    rated = join_lookup(rated, materialize(surges), [*key, "period"], "left", sample=sample)
+    company = f"greatest(usual, incidents - {_SERIES_REPORTS})"
+    return rated.select(*reports.columns, *named(log_company=f"log10({company})"))
+
+
+def _rarities(reports: DataFrame) -> DataFrame:
+    """Each list of methods as ``codes``, rarest first, with the share of the offence's reports."""
+    lists = materialize(count_by(reports, *_METHODS))
+    uses = lists.selectExpr("*", "explode(methods) AS code")
+    offences = lists.groupBy("crm_cd").agg(*named(reports="sum(incidents)"))
+    holders = uses.groupBy("crm_cd", "code").agg(*named(holders="sum(incidents)"))
+    shares = join_lookup(holders.where("holders > 1"), offences, ["crm_cd"]).selectExpr(
+        "crm_cd", "code", "log10((holders - 1) / (reports - 1)) AS log_share"
     )
-    rated = join_lookup(mapped, materialize(around.agg(*named(usual=usual))), CELL)
-    rated = join_lookup(rated, materialize(surges.where("surge > 0")), [*CELL, "period"], "left")
-    return rated.select(*reports.columns, *named(company="greatest(usual, surge)"))
-
-
-def find_series(
-    incidents: DataFrame, radius_km: float = 0.25, max_days: int = 21, max_chance: float = 0.02
-) -> DataFrame:
-    """The reports that share distinctive traits close together, grouped into series.
-
-    ``series_id`` is the series' lowest report number. ``chance`` is that of the report's strongest
-    link: the lower it is, the less likely that the link is a coincidence.
-    """
-    usable = incidents.dropna(subset=["date_occ", "crm_cd", "mocodes"])
-    details = f"struct(date_occ AS day, lat, lon, crm_cd, {method_codes()} AS methods)"
-    reports = usable.groupBy("dr_no").agg(*named(row=f"min({details})")).select("dr_no", "row.*")
-    reports = materialize(reports)
-    traits = materialize(distinctive_traits(reports, radius_km, max_days, max_chance))
-    links = materialize(_link_reports(traits, radius_km, max_days))
-
-    strongest = (
-        links.selectExpr("explode(array(a, b)) AS dr_no", "chance")
-        .groupBy("dr_no")
-        .agg(*named(chance="min(chance)", series="dr_no"))
-    )
-    members = relabel(strongest, "series", connected_components(links))
-    members = materialize(members.join(reports.drop("methods"), "dr_no"))
-    series = members.groupBy("series").agg(
-        *named(
-            series_id="min(dr_no)",
-            series_reports="count(*)",
-            first_date="min(day)",
-            last_date="max(day)",
-        )
+    by_list = join_lookup(uses, materialize(shares), ["crm_cd", "code"]).groupBy(*_METHODS)
+    return by_list.agg(*named(codes="sort_array(collect_list(struct(log_share, code)))"))
+
+
+def _shuffled(reports: DataFrame, total: int) -> DataFrame:
+    """Pass the codes on within random rings of reports of one offence, each of bounded size."""
+    lot = "xxhash64(dr_no, day, lat, lon, codes)"
+    rings = max(1, math.ceil(total / _REPORTS_PER_SHUFFLE))
+    ring = f"PARTITION BY crm_cd, pmod({lot}, {rings}) ORDER BY {lot}"
+    passed_on = f"coalesce(lead(codes) OVER ({ring}), first(codes) OVER ({ring}))"
+    return reports.selectExpr("* EXCEPT (codes, is_real)", f"{passed_on} AS codes", "false is_real")
+
+
+def _link_reports(reports: DataFrame, radius_km: float, max_days: int) -> DataFrame:
+    """Reports ``a``, ``b`` whose chance is below 1. Equal ones are linked through the lowest."""
+    event = ["is_real", "crm_cd", "day", *POINT, "codes", "log_company"]
+    reports = reports.where(f"log_company + {_log_share('codes')} < 0")
+    reports = reports.selectExpr(*event, "struct(dr_no, day, lat, lon, crm_cd) AS b")
+    events = materialize(reports.groupBy(*event).agg(*named(a="min(b)")))
+    same_event = join_lookup(reports, events, event).selectExpr(
+        "is_real", "a", "b", f"log_company + {_log_share('codes')}"
     )
-    return join_lookup(members, series, ["series"]).selectExpr(
-        *series.columns[1:], "dr_no", "day AS occurred_date", *POINT, "crm_cd", "chance"
+
+    keyed = with_position(events).selectExpr("*", f"explode({_meeting_keys()}) AS key")
+    on = ("is_real", "crm_cd", "key")
+    renamed = (f"{name} AS other_{name}" for name in ("day", "position", "codes", "log_company"))
+    others = keyed.selectExpr(*on, "a AS b", *renamed)
+    shared = _log_share("array_intersect(codes, other_codes)")
+    log_chance = f"greatest(log_company, other_log_company) + {shared}"
+    return (
+        pairs_within(keyed, others, radius_km, (0, max_days), on, coarseness=3)
+        .select("is_real", "a", "b", *named(log_chance=log_chance))
+        .union(same_event)
+        .where("a.dr_no != b.dr_no AND log_chance < 0")
+        .distinct()
     )
 
 
-def _link_reports(traits: DataFrame, radius_km: float, max_days: int) -> DataFrame:
-    """Links ``a``, ``b``. Reports with one trait, day and place are linked through the lowest."""
-    event = [*_TRAIT, "day", *POINT]
-    events = materialize(traits.groupBy(*event).agg(*named(a="min(dr_no)", chance="min(chance)")))
-    same_event = join_lookup(traits, events.drop("chance"), event)
-    events = with_position(events)
-    others = events.selectExpr(
-        *_TRAIT,
-        "a AS b",
-        "chance AS other_chance",
-        "day AS other_day",
-        "position AS other_position",
-    )
-    return (
-        pairs_within(events, others, radius_km, (0, max_days), _TRAIT, coarseness=3)
-        .selectExpr("a", "b", "greatest(chance, other_chance) AS chance")
-        .union(same_event.select("a", "dr_no", "chance"))
-        .where("a != b")
+def _meeting_keys() -> str:
+    """The codes that alone bring a report's chance below 1, and the pairs that can start to.
+
+    Two reports that link have their rarest one or two shared codes among their keys, so none of
+    their links is missed, and most reports that merely share a common code never meet.
+    """
+    rest = _log_share("slice(codes, at + 1, size(codes))")
+    can_start = "at > place AND log_company + rarer.log_share + rests[at] < 0"
+    seconds = f"filter(codes, (second, at) -> {can_start})"
+    pairs = f"transform({seconds}, second -> xxhash64(rarer.code, second.code))"
+    all_pairs = f"flatten(transform(codes, (rarer, place) -> {pairs}))"
+    alone = "filter(codes, code -> log_company + code.log_share < 0)"
+    keys = f"concat(transform({alone}, code -> xxhash64(code.code)), {all_pairs})"
+    return let("rests", f"transform(codes, (code, at) -> {rest})", keys)
+
+
+def _log_share(codes: str) -> str:
+    return f"aggregate({codes}, 0D, (total, entry) -> total + entry.log_share)"
+
+
+def _calibrate(strongest: DataFrame, max_false_share: float) -> float:
+    """The highest log chance up to which the shuffled copy links few enough reports."""
+    step = f"ceil(log_chance * {_STEPS_PER_DECADE}) / {_STEPS_PER_DECADE}"
+    so_far = "OVER (ORDER BY step)"
+    limit = (
+        strongest.groupBy(*named(step=step))
+        .agg(*named(real="count_if(is_real)", false_finds="count_if(NOT is_real)"))
+        .selectExpr("step", f"try_divide(sum(false_finds) {so_far}, sum(real) {so_far}) AS share")
+        .where(f"share <= {double(max_false_share)}")
+        .selectExpr("max(step)")
+        .first()[0]
     )
+    return -1e300 if limit is None else limit
 
 
 def link_offence_series(
@@ -123,9 +185,9 @@ def link_offence_series(
     data_dir: str,
     radius_km: float = 0.25,
     max_days: int = 21,
-    max_chance: float = 0.02,
+    max_false_share: float = 0.05,
 ) -> DataFrame:
     """Suggest which reports belong to one series, from their methods, offence, place and time."""
     columns = ("dr_no", "date_occ", "crm_cd", "mocodes")
     incidents = DataFolder(spark, data_dir).located_incidents(*columns)
-    return find_series(incidents, radius_km, max_days, max_chance)
+    return find_series(incidents, radius_km, max_days, max_false_share)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions import named
-from beatbook.operators.kmeans import with_clusters
+from beatbook.operators.kmeans import MAX_STEPS, with_clusters
 from beatbook.operators.lookups import POINT
 from beatbook.plans.profiles.zips import INCIDENT_KINDS, KIND_COLUMNS, count_by_zip
 from beatbook.sources.folder import DataFolder
@@ -24,13 +24,17 @@ def zip_profiles(incidents: DataFrame, geocodes: DataFrame, min_incidents: int =
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
+def cluster_profiles(
+    profiles: DataFrame, clusters: int = 4, max_steps: int = MAX_STEPS
+) -> DataFrame:
     """Add a ``cluster_id`` from 0 by k-means; with few distinct profiles, each has its own."""
-    return with_clusters(checkpoint(profiles), _SHARES, clusters)
+    return with_clusters(checkpoint(profiles), _SHARES, clusters, max_steps)
 
 
-def cluster_zip_profiles(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+def cluster_zip_profiles(
+    spark: SparkSession, data_dir: str, clusters: int = 4, max_steps: int = MAX_STEPS
+) -> DataFrame:
     """Group ZIP codes into a few types by the mix of incidents they see."""
     data = DataFolder(spark, data_dir)
     incidents = data.incidents(*POINT, *KIND_COLUMNS, "crm_class")
-    return cluster_profiles(zip_profiles(incidents, data.geocodes()), clusters)
+    return cluster_profiles(zip_profiles(incidents, data.geocodes()), clusters, max_steps)

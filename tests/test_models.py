@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from beatbook.operators.kmeans import with_clusters
 from beatbook.plans.models import (
     cell_risk,
     monthly_forecast,
@@ -47,6 +48,19 @@ def test_firearm_model_beats_the_base_rate_without_seeing_weapons(spark, sample_
     )
 
 
+def test_firearm_model_uses_every_method_code_and_must_converge(spark, tmp_path):
+    reports_by_code = [
+        report(code, mocodes=f"{code:04d}", weapon_used_cd="102" if code < 40 else None)
+        for code in range(100)
+    ]
+    incidents = DataFolder(spark, write_city(tmp_path, incidents_archive=reports_by_code * 5))
+    model = reports.fit_firearm_model(incidents.incidents())
+    scores = reports.score_firearm_use(model, incidents.incidents()).collect()
+    assert all(abs(row.probability - row.label) < 0.3 for row in scores)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        reports.fit_firearm_model(incidents.incidents(), max_iterations=1)
+
+
 def test_delay_model_beats_the_best_constant(spark, sample_dir, tmp_path):
     scores = reports.predict_reporting_delay(spark, sample_dir, str(tmp_path)).toArrow().to_pandas()
     constant = single_value(
@@ -117,6 +131,20 @@ def test_forecast_is_not_thrown_by_redelivered_rows_or_a_mistyped_year(spark, sa
     assert errors.model_error < 0.9 * errors.baseline_error
 
 
+def test_forecast_learns_a_month_that_is_quiet_every_year(spark):
+    rng = np.random.default_rng(4)
+    counts = [(month, int(rng.poisson(204 if month % 12 else 24))) for month in range(168)]
+    incidents = frame(spark, "month int, count int", counts).selectExpr(
+        "1 AS area",
+        "add_months(DATE'2010-01-01', month) AS date_rptd",
+        "explode(sequence(1, count))",
+    )
+    forecast = monthly_forecast.forecast_months(incidents, 2023)
+    assert forecast.where("month = 1").first().forecast == pytest.approx(24, rel=0.2)
+    errors = monthly_forecast.forecast_errors(forecast).first()
+    assert errors.model_error < errors.baseline_error
+
+
 def test_forecast_follows_a_curved_trend_once_there_is_little_noise(spark):
     count = "int((400 + pow(id - 100, 2) / 100) * (1 + 0.1 * sin(id * pi() / 6)))"
     incidents = spark.range(168).selectExpr(
@@ -165,6 +193,12 @@ def test_few_distinct_profiles_use_as_many_groups_as_they_can(spark, distinct):
     assert {row.cluster_id for row in grouped} == set(range(min(distinct, 4)))
 
 
+def test_clusters_that_still_improve_at_the_last_step_are_an_error(spark):
+    shares = [f"rand({seed}) AS {name}" for seed, name in enumerate(["a", "b"])]
+    with pytest.raises(RuntimeError, match="did not settle"):
+        with_clusters(spark.range(50).selectExpr(*shares), ["a", "b"], 2, max_steps=1)
+
+
 def test_risk_model_learns_that_incidents_recur_a_week_later(spark):
     rng, last_day = random.Random(5), date(2023, 12, 31)
     rows = []
@@ -173,11 +207,11 @@ def test_risk_model_learns_that_incidents_recur_a_week_later(spark):
         rows.append((lat, -112.0, day))
         while rng.random() < 0.5 and (day := day + timedelta(days=7)) <= last_day:
             rows.append((lat, -112.0, day))
-    # A mistyped year must not move the forecast week.
-    rows += [(37.0, -112.0, date(2203, 1, 1)), (37.0, -112.0, None), (37.0, -112.0, last_day)]
+    # Two years are mistyped on purpose.
+    rows += [(37.0, -112.0, day) for day in (date(2203, 1, 1), date(1023, 1, 1), None, last_day)]
 
     incidents = frame(spark, "lat double, lon double, date_occ date", rows)
-    risk_map, model = cell_risk.forecast_risk(incidents)
+    risk_map, model = cell_risk.forecast_risk(incidents, as_of=last_day)
     model, cells = model.first(), risk_map.collect()
     assert model.own_last_week_weight == pytest.approx(0.5, abs=0.08)
     assert model.model_error < 0.85 * model.baseline_error
@@ -185,6 +219,17 @@ def test_risk_model_learns_that_incidents_recur_a_week_later(spark):
     assert sum(cell.expected_incidents for cell in cells) == pytest.approx(30, rel=0.35)
 
 
+def test_risk_map_begins_after_the_last_incident_and_has_its_new_cell(spark):
+    rows = [(37.0, -112.0, date(2022, 9, 26) - timedelta(days=n % 900)) for n in range(5000)]
+    rows += [(37.5, -112.0, date(2022, 11, 15))] * 4
+    incidents = frame(spark, "lat double, lon double, date_occ date", rows)
+    risk_map, _ = cell_risk.forecast_risk(incidents)
+    assert rows_of(risk_map, "cell_y", "week_start") == [
+        (7400, date(2022, 11, 16)),
+        (7500, date(2022, 11, 16)),
+    ]
+
+
 def test_planted_series_are_found_amid_a_busy_place(spark, tmp_path):
     rng = random.Random(6)
 
@@ -211,3 +256,30 @@ def test_planted_series_are_found_amid_a_busy_place(spark, tmp_path):
     linked = rows_of(series.link_offence_series(spark, data_dir), "dr_no", "series_id")
     assert groups_of(linked) == {frozenset({1, 2, 3, 4}), frozenset({10, 11})}
     assert {series_id for _, series_id in linked} == {1, 10}
+
+
+def test_series_are_found_in_a_dense_town_and_hardly_any_once_the_codes_are_shuffled(spark):
+    rng, first_day = random.Random(7), date(2020, 1, 1)
+    codes, weights = [f"{n:04d}" for n in range(200)], [1 / (n + 10) for n in range(200)]
+
+    def somewhere() -> tuple:
+        day = first_day + timedelta(days=rng.randrange(700))
+        return 37 + rng.random() / 50, -112 + rng.random() / 50, day
+
+    # Each report has some forty others within reach and three weeks.
+    scenes = [somewhere() for _ in range(15_000)]
+    methods = [" ".join(rng.choices(codes, weights, k=3)) for _ in scenes]
+    for _ in range(40):
+        (lat, lon, day), signature = somewhere(), " ".join(rng.sample(codes, 4))
+        scenes += [(lat + step / 2000, lon, day + timedelta(days=6 * step)) for step in range(4)]
+        methods += [f"{signature} {rng.choice(codes)}" for _ in range(4)]
+
+    def linked(methods: list[str]) -> set[int]:
+        rows = [(n, *scene, "310", methods[n]) for n, scene in enumerate(scenes)]
+        schema = "dr_no bigint, lat double, lon double, date_occ date, "
+        schema += "crm_cd string, mocodes string"
+        return {row.dr_no for row in series.find_series(frame(spark, schema, rows)).collect()}
+
+    found, planted = linked(methods), set(range(15_000, len(scenes)))
+    assert len(found & planted) >= 0.9 * max(len(planted), len(found))
+    assert len(linked(rng.sample(methods, len(methods)))) < len(found) / 10
