@@ -66,7 +66,7 @@ def pairs_within(
         first, last = (f"floor(({own} + {offset}) / {step})" for offset in (start, end))
         probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS {key}")
         homes = homes.selectExpr("*", f"floor({other} / {step}) AS {key}")
-    return _in_reach(join_lookup(probes, homes, [*windows, *on]).drop(*windows), radius_km, days)
+    return in_reach(join_lookup(probes, homes, [*windows, *on]).drop(*windows), radius_km, days)
 
 
 def closest_within(
@@ -78,7 +78,7 @@ def closest_within(
     small radius and widens it only for the points that have found nothing.
     """
     labels = [name for name in others.columns if name != "other_position"]
-    cubes = others.groupBy(*named(cube=f"struct({_cube('other_position', radius_km)})")).count()
+    cubes = others.groupBy(*named(cube=f"struct({cube_of('other_position', radius_km)})")).count()
     fullest = cubes.selectExpr("coalesce(max(count), 1)").first()[0]
     narrowings = max(0, math.floor(math.log(fullest / CROWD_SIZE, 16) + 0.5))
 
@@ -100,36 +100,6 @@ def closest_within(
     return union_by_name(found)
 
 
-def weigh_within(
-    points: DataFrame, others: DataFrame, limits_km: Sequence[float], days: Days | None = None
-) -> DataFrame:
-    """As ``pairs_within``, for adding up the others' ``weight`` by distance limit.
-
-    A crowd that lies wholly on one side of every limit is one pair, with its total weight and the
-    distance to its centre. Only a crowd that a limit cuts through is measured member by member.
-    """
-    radius_km, side_km = max(limits_km), min(limits_km) / 8
-    kept = [*points.columns, "weight", "distance_km", *(["days_apart"] if days else [])]
-    in_time = ["other_day"] if days else []
-    key = ["_cube", *in_time]
-    others = others.selectExpr("*", f"struct({_cube('other_position', side_km)}) AS _cube")
-    crowds = _crowds(others, key, "other_position", weight="sum(weight)")
-    if crowds.isEmpty():
-        return pairs_within(points, others, radius_km, days).select(*kept)
-
-    loners = join_lookup(others, crowds, key, "left_anti")
-    near_crowds = pairs_within(points, crowds, radius_km + side_km, days)
-    is_cut = " OR ".join(f"abs(distance_km - {double(km)}) <= _spread_km" for km in limits_km)
-    whole_crowds = near_crowds.where(f"NOT ({is_cut}) AND distance_km <= {double(radius_km)}")
-    members = join_lookup(near_crowds.where(is_cut).select(*points.columns, *key), others, key)
-    parts = (
-        pairs_within(points, loners, radius_km, days),
-        whole_crowds,
-        _in_reach(members, radius_km, days),
-    )
-    return union_by_name(part.select(*kept) for part in parts)
-
-
 def link_within(points: DataFrame, radius_km: float, max_days: int | None = None) -> DataFrame:
     """Add ``cluster``, shared by all points that are joined by steps of at most ``radius_km``.
 
@@ -140,13 +110,14 @@ def link_within(points: DataFrame, radius_km: float, max_days: int | None = None
     """
     days = None if max_days is None else (0, max_days)
     in_time = ["day AS other_day"] if days else []
-    node = clique_cube(radius_km)
+    node = cube_of("position", 0.99 * radius_km / math.sqrt(3))
     if days:
         node += f", floor(unix_date(day) / {max_days + 1}) AS period"
     nodes = points.selectExpr("*", f"string(struct({node})) AS _node")
     nodes = materialize(spread_over_cores(nodes, "position", "_node"))
 
-    crowds = _crowds(nodes, ["_node"], "position", **({"other_day": "min(day)"} if days else {}))
+    crowds = crowds_of(nodes, ["_node"], **({"other_day": "min(day)"} if days else {}))
+    crowds = crowds.withColumnRenamed("position", "other_position")
     is_crowded = not crowds.isEmpty()
     targets = nodes.selectExpr("_node AS b", "position AS other_position", *in_time)
     offered = top_n_per_group(targets, ["b"], "hash(other_position)", CROWD_SIZE)
@@ -160,34 +131,30 @@ def link_within(points: DataFrame, radius_km: float, max_days: int | None = None
     crowds = settle(relabel(crowds.selectExpr("*", "_node AS _cluster"), "_cluster", clusters))
     doubtful = (
         pairs_within(linked, crowds, 1.5 * radius_km, days and (-max_days, max_days))
-        .where(f"cluster != _cluster AND distance_km <= {double(radius_km)} + _spread_km")
+        .where(f"cluster != _cluster AND distance_km <= {double(radius_km)} + spread_km")
         .selectExpr(*linked.columns, "_cluster", "_node AS b")
     )
-    steps = _in_reach(join_lookup(doubtful, targets, ["b"]), radius_km, days)
+    steps = in_reach(join_lookup(doubtful, targets, ["b"]), radius_km, days)
     merged = connected_components(steps.selectExpr("cluster AS a", "_cluster AS b"))
     return relabel(linked, "cluster", merged)
 
 
-def clique_cube(radius_km: float) -> str:
-    """The three indexes of the cube around ``position`` in which all points reach each other."""
-    return _cube("position", 0.99 * radius_km / math.sqrt(3))
-
-
-def _cube(point: str, side_km: float) -> str:
+def cube_of(point: str, side_km: float) -> str:
+    """The three indexes of the cube around a position."""
     return ", ".join(f"floor({point}.{axis} / {double(side_km)}) AS {axis}" for axis in _AXES)
 
 
-def _crowds(rows: DataFrame, key: Sequence[str], point: str, **totals: str) -> DataFrame:
-    """The crowded groups, each within ``_spread_km`` of its ``other_position``."""
-    bounds = {axis: (f"min({point}.{axis})", f"max({point}.{axis})") for axis in _AXES}
+def crowds_of(points: DataFrame, key: Sequence[str], **totals: str) -> DataFrame:
+    """The crowded groups, each within ``spread_km`` of its ``position``."""
+    bounds = {axis: (f"min(position.{axis})", f"max(position.{axis})") for axis in _AXES}
     centre = ", ".join(f"({low} + {high}) / 2 AS {axis}" for axis, (low, high) in bounds.items())
     diagonal = " + ".join(f"pow({high} - {low}, 2)" for low, high in bounds.values())
-    sphere = {"other_position": f"struct({centre})", "_spread_km": f"0.501D * sqrt({diagonal})"}
-    groups = rows.groupBy(*key).agg(*named(**sphere, **totals, _size="count(*)"))
-    return settle(groups.where(f"_size > {CROWD_SIZE}").drop("_size"))
+    sphere = {"position": f"struct({centre})", "spread_km": f"0.501D * sqrt({diagonal})"}
+    groups = points.groupBy(*key).agg(*named(**sphere, **totals, _size="count(*)"))
+    return materialize(groups.where(f"_size > {CROWD_SIZE}").drop("_size"))
 
 
-def _in_reach(pairs: DataFrame, radius_km: float, days: Days | None) -> DataFrame:
+def in_reach(pairs: DataFrame, radius_km: float, days: Days | None) -> DataFrame:
     """Keep the pairs that really are in reach; the cheap tests come first."""
     if days:
         pairs = pairs.selectExpr("*", "datediff(other_day, day) AS days_apart")

@@ -5,18 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions import named
+from beatbook.operators.cell_pairs import reaching
 from beatbook.operators.frames import count_by, spread_over_cores
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.lookups import POINT
-from beatbook.operators.proximity import (
-    clique_cube,
-    link_within,
-    pairs_within,
-    weigh_within,
-    with_position,
-)
+from beatbook.operators.proximity import link_within, with_position
 from beatbook.sources.folder import DataFolder
-from beatbook.sources.scratch import materialize, settle
+from beatbook.sources.scratch import materialize
 
 MIN_CORE_INCIDENTS = 4
 
@@ -34,15 +29,15 @@ def cluster_by_density(
     total = places.selectExpr("coalesce(sum(incidents), 0)").first()[0]
     needed = max(MIN_CORE_INCIDENTS, math.ceil(total / one_in))
 
-    core_points = materialize(_core_points(places, radius_km, needed))
-    cores = materialize(link_within(places.join(core_points, list(POINT), "left_semi"), radius_km))
+    places = places.selectExpr("*", "incidents AS weight")
+    core_points = materialize(reaching(places, places, radius_km, needed))
+    cores = materialize(link_within(places.join(core_points, "position", "left_semi"), radius_km))
     names = cores.groupBy("cluster").agg(*named(name="min(struct(lat, lon))"))
     cores = materialize(join_lookup(cores, names, ["cluster"]))
 
-    others = places.join(core_points, list(POINT), "left_anti")
-    targets = cores.selectExpr("name", "position AS other_position")
-    borders = pairs_within(others, targets, radius_km)
-    others = others.join(borders.groupBy(*POINT).agg(*named(name="min(name)")), list(POINT), "left")
+    others = places.join(core_points, "position", "left_anti")
+    borders = reaching(others, cores, radius_km, 1, by=["name"]).groupBy("position")
+    others = others.join(borders.agg(*named(name="min(name)")), "position", "left")
 
     cluster = ("name.lat AS cluster_lat", "name.lon AS cluster_lon")
     return cores.selectExpr(*POINT, "incidents", "'core' AS kind", *cluster).union(
@@ -50,23 +45,6 @@ def cluster_by_density(
     )
 
 
-def _core_points(places: DataFrame, radius_km: float, needed: int) -> DataFrame:
-    """The points with ``needed`` incidents in reach.
-
-    In a cube whose own places have that many and all reach each other, no distance is measured.
-    """
-    in_cubes = places.selectExpr("*", f"struct({clique_cube(radius_km)}) AS cube")
-    full_cubes = in_cubes.groupBy("cube").agg(*named(total="sum(incidents)"))
-    full_cubes = settle(full_cubes.where(f"total >= {needed}L"))
-    certain = join_lookup(in_cubes, full_cubes, ["cube"], "left_semi")
-    doubtful = join_lookup(in_cubes, full_cubes, ["cube"], "left_anti")
-
-    neighbours = places.selectExpr("position AS other_position", "incidents AS weight")
-    pairs = weigh_within(doubtful.select(*POINT, "position"), neighbours, [radius_km])
-    proven = pairs.groupBy(*POINT).agg(*named(total="sum(weight)")).where(f"total >= {needed}L")
-    return certain.select(*POINT).union(proven.select(*POINT))
-
-
 def firearm_density_clusters(
     spark: SparkSession, data_dir: str, radius_km: float = 0.1, one_in: int = 5000
 ) -> DataFrame:

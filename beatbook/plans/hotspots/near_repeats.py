@@ -7,9 +7,10 @@ are multiplied as counts and never paired one by one.
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions import double, named
+from beatbook.operators.cell_pairs import weigh_pairs
 from beatbook.operators.frames import count_by
 from beatbook.operators.lookups import POINT
-from beatbook.operators.proximity import link_within, weigh_within, with_position
+from beatbook.operators.proximity import link_within, with_position
 from beatbook.sources.folder import DataFolder
 from beatbook.sources.scratch import materialize
 
@@ -26,14 +27,9 @@ def to_events(incidents: DataFrame) -> DataFrame:
 def count_near_repeats(incidents: DataFrame, max_days: int = 14) -> DataFrame:
     """The exact number of pairs of incidents for every distance band and 1 to ``max_days`` days."""
     events = materialize(to_events(incidents))
-    followers = events.selectExpr(
-        "position AS other_position", "day AS other_day", "incidents AS weight"
-    )
-    nearby = weigh_within(events.drop(*POINT), followers, (CLOSE_KM, REACH_KM), (1, max_days))
-    nearby = nearby.selectExpr(
-        "days_apart",
-        "incidents * weight AS pairs",
-        f"IF(distance_km <= {double(CLOSE_KM)}, 'close', 'farther') AS kind",
+    weighted = events.withColumnRenamed("incidents", "weight")
+    nearby = weigh_pairs(weighted, (CLOSE_KM, REACH_KM), (1, max_days)).selectExpr(
+        "days_apart", "pairs", f"IF(distance_km <= {double(CLOSE_KM)}, 'close', 'farther') AS kind"
     )
     ahead = f"ORDER BY unix_date(day) RANGE BETWEEN 1 FOLLOWING AND {max_days:d} FOLLOWING"
     later = f"collect_list(struct(day, incidents)) OVER (PARTITION BY lat, lon {ahead})"
