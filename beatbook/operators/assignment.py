@@ -1,19 +1,24 @@
 """Share weighted places among stations of limited capacity at nearly the least total distance."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from beatbook.functions import double, named
+from beatbook.functions import double, let, named
 from beatbook.operators.frames import spread_over_cores
 from beatbook.operators.joins import join_lookup
-from beatbook.operators.nearest import join_every_station
+from beatbook.operators.nearest import with_all_distances
 from beatbook.operators.ordering import scan_in_order
 from beatbook.sources.scratch import checkpoint, collect_if_small
 
-MAX_STATIONS = 1000
 FIRST_GROUPS = 1200
-MAX_SUMMARY_CELLS = 10_000_000
+MAX_REFINEMENTS = 30
+MAX_SUMMARY_CELLS = 25_000_000
+
+# Sums of distances may be off by this much per incident, a micrometre, through rounding.
+_ROUNDING_KM = 1e-9
 
 ASSIGNMENT_SCHEMA = (
     "lat double, lon double, station_id bigint, incidents bigint, distance_km double"
@@ -25,6 +30,8 @@ def assign_with_capacity(
     stations: DataFrame,
     tolerance: float = 0.01,
     first_groups: int = FIRST_GROUPS,
+    max_refinements: int = MAX_REFINEMENTS,
+    max_summary_cells: int = MAX_SUMMARY_CELLS,
 ) -> DataFrame:
     """Split each place's ``incidents`` among stations, up to the positive ``capacity`` of each.
 
@@ -32,38 +39,34 @@ def assign_with_capacity(
     solved exactly. Its quotas are then dealt out to the places, and its station prices give a lower
     bound on the best total distance. Until the result is within ``tolerance`` of that bound, the
     groups are split by the station that each place prefers at those prices.
-    """
-    spark = places.sparkSession
-    listed = collect_if_small(stations.select("station_id", "capacity"), MAX_STATIONS)
-    if listed is None:
-        raise ValueError(f"Workload can be shared among at most {MAX_STATIONS} stations.")
-    listed = listed.sort_by("station_id")
-    station_ids, capacity = listed["station_id"].to_pylist(), listed["capacity"].to_numpy()
-    distances = "sort_array(collect_list(struct(station_id, distance_km))).distance_km"
-    places = checkpoint(
-        join_every_station(spread_over_cores(places, "lat", "lon"), stations)
-        .groupBy("lat", "lon", "incidents")
-        .agg(*named(distances=distances))
-    )
-    if places.isEmpty():
-        return spark.read.schema(ASSIGNMENT_SCHEMA).parquet()
 
-    places = places.selectExpr("*", f"{_finest_grid(places, first_groups)} AS pool")
-    earlier_groups = 0
-    while True:
-        pools, supply, cost = _summarize(places, len(station_ids))
+    A result is returned only with that proof. It is an error if the proof takes more than
+    ``max_refinements``, or a table of more than ``max_summary_cells`` in the application's memory.
+    """
+    listed = _summary(stations.select("station_id", "capacity"), math.isqrt(max_summary_cells))
+    station_ids, capacity = listed["station_id"], np.array(listed["capacity"])
+    places = checkpoint(with_all_distances(spread_over_cores(places, "lat", "lon"), stations))
+    if not station_ids or places.isEmpty():
+        return places.sparkSession.read.schema(ASSIGNMENT_SCHEMA).parquet()
+
+    traits = [_finest_grid(places, first_groups)]
+    for _ in range(max_refinements + 1):
+        pooled = places.selectExpr("*", f"concat_ws(' ', {', '.join(traits)}) AS pool")
+        pools, supply, cost = _summarize(pooled, max_summary_cells // len(station_ids))
         flows, prices = cheapest_flows(cost, supply, capacity)
-        assignment = checkpoint(_deal_out(places, pools, flows, station_ids))
+        assignment = _deal_out(pooled, pools, flows, station_ids)
 
         priced = f"zip_with(distances, array({', '.join(map(double, prices))}), (d, p) -> d + p)"
         priced_total = places.selectExpr(f"sum(incidents * array_min({priced}))").first()[0]
         lower_bound = priced_total - capacity @ prices
         total = assignment.selectExpr("sum(incidents * distance_km)").first()[0]
-        if total <= (1 + tolerance) * lower_bound or len(pools) == earlier_groups:
+        if total <= (1 + tolerance) * lower_bound + _ROUNDING_KM * supply.sum():
             return assignment
-        earlier_groups = len(pools)
-        finer_pool = f"concat(pool, ' ', array_position({priced}, array_min({priced})))"
-        places = checkpoint(places.selectExpr("* EXCEPT (pool)", f"{finer_pool} AS pool"))
+        traits.append(let("offers", priced, "array_position(offers, array_min(offers))"))
+    raise RuntimeError(
+        f"After {max_refinements} refinements, {total:.1f} km is not proven to be within "
+        f"{tolerance:.1%} of the least total distance, which is at least {lower_bound:.1f} km."
+    )
 
 
 def cheapest_flows(
@@ -135,7 +138,7 @@ def _finest_grid(places: DataFrame, max_cells: int) -> str:
     return f"concat_ws(' ', {cells[level]})"
 
 
-def _summarize(places: DataFrame, stations: int) -> tuple[list[str], np.ndarray, np.ndarray]:
+def _summarize(places: DataFrame, max_groups: int) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Each group's name, its incidents, and their mean distance to every station."""
     means = (
         places.selectExpr("pool", "incidents", "posexplode(distances) AS (station, km)")
@@ -144,13 +147,18 @@ def _summarize(places: DataFrame, stations: int) -> tuple[list[str], np.ndarray,
         .groupBy("pool", "supply")
         .agg(*named(km="sort_array(collect_list(struct(station, km))).km"))
     )
-    summary = collect_if_small(means, MAX_SUMMARY_CELLS // stations)
-    if summary is None:
-        raise ValueError("The tolerance is too tight to be met with a summary of bounded size.")
-    summary = summary.sort_by("pool").to_pydict()
+    summary = _summary(means, max_groups)
     return summary["pool"], np.array(summary["supply"]), np.array(summary["km"])
 
 
+def _summary(rows: DataFrame, max_rows: int) -> dict[str, list]:
+    """The columns of a small table, in the order of the first."""
+    table = collect_if_small(rows, max_rows)
+    if table is None:
+        raise ValueError(f"max_summary_cells allows only {max_rows} values of {rows.columns[0]}.")
+    return table.sort_by(rows.columns[0]).to_pydict()
+
+
 def _deal_out(
     places: DataFrame, pools: list[str], flows: np.ndarray, station_ids: list[int]
 ) -> DataFrame:

@@ -1,7 +1,5 @@
 """The point with the least mean geodesic distance to each group of weighted places."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from beatbook.functions import double, named
@@ -24,15 +22,16 @@ _NEWTON_FACTORS = (1, 0.5, 0.125)
 _WEISZFELD_FACTORS = (1, 2, 8, 64)
 _SAME_POINT_KM = "1e-9"
 
-_LOG = logging.getLogger(__name__)
-
 
-def median_points(places: DataFrame, group: str, tolerance: float = 0.001) -> DataFrame:
+def median_points(
+    places: DataFrame, group: str, tolerance: float = 0.001, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Per group: ``incidents``, the site ``site_lat``, ``site_lon``, and its ``mean_km``.
 
     Each pass over the places tries several steps from every group's best site so far. Mean distance
     is convex, and the optimum is at most twice the mean distance away, so a slope below half the
-    ``tolerance`` proves that the site is good enough; such groups drop out of later passes.
+    ``tolerance`` proves that the site is good enough; such groups drop out of later passes. It is
+    an error if a site still lacks that proof after ``max_passes``.
     """
     places = checkpoint(with_position(spread_over_cores(places, "lat", "lon")))
     centroid = surface_point(*(f"sum(incidents * position.{axis})" for axis in "xyz"))
@@ -41,14 +40,16 @@ def median_points(places: DataFrame, group: str, tolerance: float = 0.001) -> Da
     best = settle(_best_sites(_try_sites(places, settle(trials), group), group))
 
     too_steep = f"slope > {double(0.9 * tolerance / 2)}"
-    for _ in range(MAX_PASSES):
-        unfinished = best.where(too_steep)
-        if unfinished.isEmpty():
-            break
+    passes = 0
+    while not (unfinished := best.where(too_steep)).isEmpty():
+        if passes >= max_passes:
+            raise RuntimeError(
+                f"The site of {group} {unfinished.first()[group]} is not proven to be within "
+                f"{tolerance:.2%} of the best after {max_passes} passes."
+            )
         tried = _try_sites(places, _next_sites(unfinished, group), group)
         best = settle(_best_sites(best.unionByName(tried), group))
-    else:
-        _LOG.warning("Some sites are not proven within tolerance after %d passes.", MAX_PASSES)
+        passes += 1
     return best.select(group, "incidents", "site_lat", "site_lon", "mean_km")
 
 

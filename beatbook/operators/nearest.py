@@ -78,6 +78,18 @@ def join_every_station(
     return _measured(pairs.selectExpr("*", "inline(_stations)"), points.columns, sql_type)
 
 
+def with_all_distances(points: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add ``distances``, the km to every station in the order of their ids, without a shuffle.
+
+    Every task holds the whole station list, so the caller must have checked its length.
+    """
+    in_order = "sort_array(collect_list(struct(station_id, other_position))).other_position"
+    positions = _positioned(stations).selectExpr(in_order).scalar()
+    distances = f"transform(_positions, at -> {geodesic_km('position', 'at')})"
+    rows = with_position(points).withColumn("_positions", positions)
+    return rows.select(*points.columns, *named(distances=distances))
+
+
 def with_cheapest_station(places: DataFrame, stations: DataFrame, cost: str) -> DataFrame:
     """Add to distinct rows the ``station_id`` of least ``cost``, an expression over ``station``.
 
@@ -127,6 +139,10 @@ def _with_shortlist(points: DataFrame, stations: DataFrame, count: int) -> DataF
     """Add ``position`` and ``_shortlist``, a few stations that include the ``count`` nearest."""
     stations = _positioned(stations)
     listed = collect_if_small(stations, SHORTLISTED_STATIONS)
+    if listed is None and points.isStreaming:
+        # A stream cannot be searched in several passes, so its points meet every block.
+        rows, _ = _with_station_blocks(with_position(points), stations)
+        return rows.withColumnRenamed("_stations", "_shortlist")
     if listed is None:
         shortlists = _search_outwards(points.select("lat", "lon").distinct(), stations, count)
         return with_position(join_lookup(points, shortlists, ["lat", "lon"]))

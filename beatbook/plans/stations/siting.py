@@ -11,7 +11,7 @@ from beatbook.functions.geodesy import position
 from beatbook.functions.grid import cell_centre, cell_of_point
 from beatbook.operators.frames import count_by, spread_over_cores
 from beatbook.operators.lookups import POINT
-from beatbook.operators.median_point import median_points
+from beatbook.operators.median_point import MAX_PASSES, median_points
 from beatbook.operators.nearest import with_cheapest_station
 from beatbook.operators.proximity import pairs_within, with_position
 from beatbook.sources.folder import DataFolder
@@ -106,10 +106,12 @@ def relocate_stations(spark: SparkSession, data_dir: str, steps: int = 10) -> Da
     return move_to_centres(data.firearm_incidents(), data.located_stations(), steps)
 
 
-def area_median_point(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_median_point(
+    spark: SparkSession, data_dir: str, tolerance: float = 0.001, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Find for each area the site with the least mean distance to its firearm incidents."""
     incidents = DataFolder(spark, data_dir).firearm_incidents("area").where("area IS NOT NULL")
-    return median_points(count_by(incidents, "area", *POINT), "area")
+    return median_points(count_by(incidents, "area", *POINT), "area", tolerance, max_passes)
 
 
 def choose_new_station_sites(

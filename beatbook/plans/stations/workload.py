@@ -1,168 +1,49 @@
-"""Even out the stations' workload, place by place or by redrawing the areas."""
+"""Even out the stations' workload, place by place."""
 
 import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.functions import double, named
-from beatbook.operators.assignment import assign_with_capacity
-from beatbook.operators.components import connected_components, relabel
-from beatbook.operators.frames import count_by, run_together
+from beatbook.operators.assignment import MAX_REFINEMENTS, MAX_SUMMARY_CELLS, assign_with_capacity
+from beatbook.operators.frames import count_by
 from beatbook.operators.lookups import POINT
-from beatbook.operators.nearest import rank_nearest_stations
-from beatbook.operators.ranking import top_n_per_group
 from beatbook.sources.folder import DataFolder
-from beatbook.sources.scratch import checkpoint, settle
+from beatbook.sources.scratch import materialize
 
-NEIGHBOURS_PER_DISTRICT = 8
-LARGE_SHARE = 0.2
 
+def share_workload(
+    incidents: DataFrame, stations: DataFrame, headroom: float = 0.25, **limits: float
+) -> DataFrame:
+    """Split places among stations, none of which takes more than ``headroom`` above the mean.
 
-def share_workload(incidents: DataFrame, stations: DataFrame, headroom: float = 0.25) -> DataFrame:
-    """Split places among stations, none of which takes more than ``headroom`` above the mean."""
-    places = checkpoint(count_by(incidents, *POINT))
+    ``limits`` are those of ``assign_with_capacity``.
+    """
+    places = materialize(count_by(incidents, *POINT))
     total = places.selectExpr("coalesce(sum(incidents), 0)").first()[0]
     capacity = math.ceil((1 + Fraction(str(headroom))) * total / max(stations.count(), 1))
-    return assign_with_capacity(places, stations.selectExpr("*", f"{capacity}L AS capacity"))
-
-
-def redraw_areas(incidents: DataFrame, stations: DataFrame, headroom: float = 0.02) -> DataFrame:
-    """Give every reporting district, whole, to one station building.
-
-    Districts stand at the median point of their incidents and are shared out at the least total
-    distance under an even workload, which yields a compact territory around each station. Districts
-    are neighbours if one is among the other's nearest. A fragment that is cut off from the main
-    part of its area is joined to it by a small district, or else passes to a neighbouring area.
-    """
-    districts = settle(
-        incidents.where("rpt_dist_no IS NOT NULL")
-        .groupBy("rpt_dist_no")
-        .agg(
-            *named(
-                lat="percentile_approx(lat, 0.5, 1000)",
-                lon="percentile_approx(lon, 0.5, 1000)",
-                incidents="count(*)",
-            )
-        )
-    )
-    buildings = settle(top_n_per_group(stations, ["station_lat", "station_lon"], "station_id", 1))
-    centres = settle(
-        districts.groupBy(*POINT)
-        .agg(*named(incidents="sum(incidents)"))
-        .selectExpr("*", "monotonically_increasing_id() AS centre")
-    )
-
-    owners, neighbours = run_together(
-        incidents.sparkSession,
-        lambda: settle(centres.join(_deal_centres(centres, buildings, headroom), list(POINT))),
-        lambda: neighbouring_centres(centres),
-    )
-    return (
-        _reattach_fragments(_bridge_fragments(owners, neighbours), neighbours)
-        .join(centres.drop("incidents"), "centre")
-        .join(districts, list(POINT))
-        .join(buildings, "station_id")
-        .selectExpr(
-            "rpt_dist_no",
-            *POINT,
-            "incidents",
-            "station_id",
-            "division",
-            "sum(incidents) OVER (PARTITION BY station_id) AS area_incidents",
-        )
-    )
-
-
-def neighbouring_centres(centres: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b``, in both directions, of which one is among the other's nearest centres."""
-    as_stations = centres.selectExpr(
-        "centre AS station_id", "'' AS division", "lat AS station_lat", "lon AS station_lon"
-    )
-    pairs = rank_nearest_stations(centres, as_stations, NEIGHBOURS_PER_DISTRICT + 1)
-    both_ways = "stack(2, centre, station_id, station_id, centre) AS (a, b)"
-    return checkpoint(pairs.where("centre != station_id").selectExpr(both_ways))
-
-
-def _deal_centres(centres: DataFrame, buildings: DataFrame, headroom: float) -> DataFrame:
-    """The ``station_id`` of each centre's point.
-
-    A centre that is a large part of a fair share goes to its nearest station first, since rounding
-    it later would upset the balance. The others fill all stations up to a common level.
-    """
-    total = centres.selectExpr("coalesce(sum(incidents), 0)").first()[0]
-    is_large = f"incidents > {double(LARGE_SHARE * total / max(buildings.count(), 1))}"
-    pinned = settle(rank_nearest_stations(centres.where(is_large), buildings, 1))
-    taken = pinned.groupBy("station_id").agg(*named(taken="sum(incidents)"))
-    stations = settle(buildings.join(taken, "station_id", "left").fillna({"taken": 0}))
-
-    # The level is the least mean load of the k emptiest stations, were they to take all the rest.
-    rest = total - (stations.selectExpr("sum(taken)").first()[0] or 0)
-    emptiest = "OVER (ORDER BY taken)"
-    means = stations.selectExpr(f"({rest}L + sum(taken) {emptiest}) / count(*) {emptiest} AS mean")
-    level = math.ceil((1 + headroom) * (means.selectExpr("min(mean)").first()[0] or 0))
-
-    with_room = stations.selectExpr("*", f"{level}L - taken AS capacity").where("capacity > 0")
-    shares = assign_with_capacity(centres.where(f"NOT {is_large}"), with_room)
-    largest_shares = top_n_per_group(shares, POINT, "incidents DESC, distance_km", 1)
-    return pinned.select(*POINT, "station_id").union(largest_shares.select(*POINT, "station_id"))
-
-
-def _with_parts(owners: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Add each centre's connected ``part`` of its area, with that part's ``size`` and ``rank``."""
-    inner_links = neighbours.join(owners.selectExpr("centre AS a", "station_id"), "a").join(
-        owners.selectExpr("centre AS b", "station_id"), ["b", "station_id"]
-    )
-    parts = owners.selectExpr("*", "centre AS part")
-    parts = relabel(parts, "part", connected_components(inner_links))
-    sizes = parts.groupBy("station_id", "part").agg(*named(size="sum(incidents)"))
-    rank = "row_number() OVER (PARTITION BY station_id ORDER BY size DESC, part)"
-    return settle(parts.join(sizes.select("part", "size", *named(rank=rank)), "part"))
-
-
-def _bridge_fragments(owners: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Give an area the smallest centre that touches both its main part and a larger fragment."""
-    parts = _with_parts(owners, neighbours)
-    touched = neighbours.selectExpr("a AS centre", "b").join(
-        parts.selectExpr("centre AS b", "station_id AS claimant", "part", "size", "rank"), "b"
-    )
-    candidates = (
-        touched.where("rank > 1")
-        .join(touched.where("rank = 1"), ["centre", "claimant"], "left_semi")
-        .join(owners, "centre")
-        .where("incidents < size")
-    )
-    bridges = top_n_per_group(candidates.drop("rank"), ["part"], "incidents, centre", 1)
-    claims = bridges.groupBy("centre").agg(*named(claimant="min(claimant)"))
-    owner = "coalesce(claimant, station_id) AS station_id"
-    return settle(owners.join(claims, "centre", "left").selectExpr("centre", "incidents", owner))
-
-
-def _reattach_fragments(owners: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Keep each area's busiest connected part, and grow those parts over the other centres.
-
-    A centre that no kept part can reach, such as an island, keeps the owner that it had.
-    """
-    settled = _with_parts(owners, neighbours).where("rank = 1").select("centre", "station_id")
-    while True:
-        offers = neighbours.selectExpr("a AS centre", "b").join(settled, "centre", "left_anti")
-        offers = offers.join(settled.withColumnRenamed("centre", "b"), "b")
-        adopted = settle(offers.groupBy("centre").agg(*named(station_id="mode(station_id, true)")))
-        if adopted.isEmpty():
-            islands = owners.select(*settled.columns).join(settled, "centre", "left_anti")
-            return settled.union(islands)
-        settled = settle(settled.union(adopted))
+    limited = stations.selectExpr("*", f"{capacity}L AS capacity")
+    return assign_with_capacity(places, limited, **limits)
 
 
 def balance_station_workload(
-    spark: SparkSession, data_dir: str, headroom: float = 0.25
+    spark: SparkSession,
+    data_dir: str,
+    headroom: float = 0.25,
+    tolerance: float = 0.01,
+    max_refinements: int = MAX_REFINEMENTS,
+    max_summary_cells: int = MAX_SUMMARY_CELLS,
 ) -> DataFrame:
-    """Share firearm incidents among the stations without overload, at nearly the least distance."""
-    data = DataFolder(spark, data_dir)
-    return share_workload(data.firearm_incidents(), data.located_stations(), headroom)
-
+    """Share firearm incidents among the stations without overload, at nearly the least distance.
 
-def redraw_area_boundaries(spark: SparkSession, data_dir: str, headroom: float = 0.02) -> DataFrame:
-    """Regroup reporting districts into contiguous areas of even workload around the stations."""
+    The total distance is proven to be within ``tolerance`` of the least, or else the job fails.
+    """
     data = DataFolder(spark, data_dir)
-    return redraw_areas(data.located_incidents("rpt_dist_no"), data.located_stations(), headroom)
+    return share_workload(
+        data.firearm_incidents(),
+        data.located_stations(),
+        headroom,
+        tolerance=tolerance,
+        max_refinements=max_refinements,
+        max_summary_cells=max_summary_cells,
+    )

@@ -8,10 +8,11 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from beatbook.operators import nearest, proximity
+from beatbook.operators import cell_pairs, nearest, proximity
 from beatbook.operators.assignment import assign_with_capacity, cheapest_flows
+from beatbook.operators.cell_pairs import reaching, weigh_pairs
 from beatbook.operators.median_point import median_points
-from beatbook.operators.proximity import link_within, pairs_within, weigh_within, with_position
+from beatbook.operators.proximity import link_within, pairs_within, with_position
 from tests.support import frame, groups_of, linked_groups, rows_of, vincenty_km
 
 STATION_SCHEMA = "station_id bigint, division string, station_lat double, station_lon double"
@@ -65,20 +66,65 @@ def test_closest_of_densely_packed_others_equal_brute_force(spark):
     assert rows_of(proximity.closest_within(own, theirs, 0.25, 0.001), "id", "other") == expected
 
 
-def test_a_crowd_is_weighed_exactly_without_pairing_all_its_points(spark):
-    points = scatter(10, 300, 0.00001) + scatter(11, 150, 0.001)
-    own = with_position(numbered_points(spark, points))
-    others = own.selectExpr("id AS weight", "position AS other_position")
-    pairs = weigh_within(own, others, (0.1, 0.2)).collect()
-
-    found, expected = Counter(), Counter()
-    for pair in pairs:
-        found[pair.id, pair.distance_km <= 0.1] += pair.weight
-    for (a, p), (weight, q) in itertools.product(enumerate(points), repeat=2):
-        if (km := vincenty_km(*p, *q)) <= 0.2:
-            expected[a, km <= 0.1] += weight
-    assert found == expected
-    assert len(pairs) < 300 * 300
+def square_town(spark, count: int, side_km: float):
+    """Evenly strewn points with weights and days, and the straight distances between them."""
+    rng = np.random.default_rng(count)
+    points = [37, -112] + rng.random((count, 2)) * side_km / np.array([111, 89])
+    town = with_position(numbered_points(spark, points.tolist())).selectExpr(
+        "*", "id % 3 + 1 AS weight", "date_add(DATE'2020-01-01', int(id % 2)) AS day"
+    )
+    positions = np.array(rows_of(town, "id", "position.*"))[:, 1:]
+    return town, np.sqrt(sum(np.square(axis[:, None] - axis) for axis in positions.T))
+
+
+def test_crowds_and_single_points_are_weighed_exactly(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "CROWD_SIZE", 5)
+    town, km = square_town(spark, 500, 0.3)
+    found = Counter()
+    for pair in weigh_pairs(town, (0.1, 0.2), days=(0, 1)).collect():
+        found[pair.days_apart, pair.distance_km <= 0.1] += pair.pairs
+    weights, days = np.arange(500) % 3 + 1, np.arange(500) % 2
+    assert found == {
+        (apart, is_close): weights @ (band & (days - days[:, None] == apart)) @ weights
+        for apart in (0, 1)
+        for is_close, band in ((True, km <= 0.1), (False, (km > 0.1) & (km <= 0.2)))
+    }
+
+
+def test_ten_times_the_density_takes_far_less_than_a_hundred_times_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "CROWD_SIZE", 8)
+    measured = []
+    for name in ("_first_pairs", "_split_pairs"):
+        step = getattr(cell_pairs, name)
+        monkeypatch.setattr(
+            cell_pairs, name, lambda *args, step=step: measured.append(step(*args)) or measured[-1]
+        )
+    work = []
+    for count in (400, 4000):
+        measured.clear()
+        town, km = square_town(spark, count, 0.2)
+        weights = np.arange(count) % 3 + 1
+        total = weigh_pairs(town, [0.1]).selectExpr("sum(pairs)").first()[0]
+        assert total == weights @ (km <= 0.1) @ weights
+        work.append(sum(pairs.count() for pairs in measured))
+    assert work[1] < 50 * work[0]
+
+
+@pytest.mark.parametrize("needed, by", [(250, []), (1, ["label"])])
+def test_points_with_enough_weight_in_reach_equal_brute_force(spark, monkeypatch, needed, by):
+    monkeypatch.setattr(proximity, "CROWD_SIZE", 6)
+    town, km = square_town(spark, 500, 0.3)
+    town = town.selectExpr("*", f"{bool(by)} AND lat > 37.002 AS label")
+    labels = np.array(rows_of(town, "id", "label"))[:, 1]
+    found = reaching(town.drop("label"), town, 0.1, needed, by)
+    expected = [
+        (number, label)[: 1 + len(by)]
+        for number in range(500)
+        for label in (False, True)
+        if ((km[number] <= 0.1) & (labels == label)) @ (np.arange(500) % 3 + 1) >= needed
+    ]
+    assert len(expected) % 500 > 0
+    assert rows_of(found.join(town.select("id", "position"), "position"), "id", *by) == expected
 
 
 @pytest.mark.parametrize("max_days", [None, 7])
@@ -214,3 +260,24 @@ def test_assignment_is_feasible_and_within_a_percent_of_the_optimum(spark, first
     assert (flows.sum(axis=1) == supply).all() and flows.sum(axis=0).max() <= 75
     best_flows, _ = cheapest_flows(cost, supply, np.full(len(stations), 75))
     assert (flows * cost).sum() <= 1.01 * (best_flows * cost).sum()
+
+
+def test_a_result_that_is_not_proven_is_an_error(spark):
+    places = frame(spark, PLACE_SCHEMA, [(*point, 1) for point in scatter(9, 60, 0.05)])
+    stations = as_stations(spark, scatter(8, 6, 0.05)).selectExpr("*", "10L AS capacity")
+    with pytest.raises(RuntimeError, match="not proven"):
+        assign_with_capacity(places, stations, first_groups=1, max_refinements=0)
+    with pytest.raises(ValueError, match="max_summary_cells"):
+        assign_with_capacity(places, stations, max_summary_cells=25)
+    with pytest.raises(RuntimeError, match="not proven"):
+        median_points(places.selectExpr("*", "1 AS area"), "area", max_passes=0)
+
+
+def test_a_thousand_and_one_stations_share_the_work(spark):
+    points = scatter(15, 1001, 0.1)
+    places = frame(spark, PLACE_SCHEMA, [(*point, 3) for point in points[:20]])
+    stations = as_stations(spark, points).selectExpr("*", "2L AS capacity")
+    shares = assign_with_capacity(places, stations).toArrow().to_pandas()
+    assert set(shares.groupby("lat").incidents.sum()) == {3} and shares.incidents.sum() == 60
+    assert shares.groupby("station_id").incidents.sum().max() == 2
+    assert shares.incidents[shares.distance_km == 0].sum() == 40

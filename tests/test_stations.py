@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from beatbook.operators.assignment import cheapest_flows
-from beatbook.plans.stations import siting, workload
+from beatbook.plans.stations import boundaries, siting, workload
 from tests.city import report, station, write_city
 from tests.support import linked_groups, rows_of, select_rows, vincenty_km
 
@@ -96,26 +96,40 @@ def test_redrawn_areas_are_whole_even_and_contiguous(spark, tmp_path):
     reports += [report(2, rpt_dist_no="0 0", lat="39"), report(3, rpt_dist_no=None)]
     corners = [(37.02, -111.97), (37.02, -111.89), (37.09, -111.97), (37.09, -111.89)]
     listed = [station(n, "1", f"D{n}", *point) for n, point in enumerate([*corners, corners[0]])]
-    data_dir = write_city(tmp_path, incidents_archive=reports, stations=listed)
+    touching = [(a, b) for a in blocks for b in blocks if math.dist(a, b) <= 1]
+    borders = [{"rpt_dist_no": "%d %d" % a, "neighbour_dist_no": "%d %d" % b} for a, b in touching]
+    data_dir = write_city(
+        tmp_path, incidents_archive=reports, stations=listed, district_borders=[*borders, {}]
+    )
 
-    districts = workload.redraw_area_boundaries(spark, data_dir).collect()
+    districts = boundaries.redraw_area_boundaries(spark, data_dir).collect()
     owner = {tuple(map(int, row.rpt_dist_no.split())): row.station_id for row in districts}
     assert len(districts) == len(blocks) and set(owner.values()) == {0, 1, 2, 3}
-    assert max(row.area_incidents for row in districts) <= 1.15 * len(reports) / 4
-    touching = [(a, b) for a in blocks for b in blocks if math.dist(a, b) < 1.5]
+    assert max(row.area_incidents for row in districts) <= 1.1 * len(reports) / 4
     assert len(linked_groups((a, b) for a, b in touching if owner[a] == owner[b])) == 4
 
 
-def test_areas_stay_in_one_piece_around_very_busy_districts(spark, sample_dir):
-    districts = workload.redraw_area_boundaries(spark, sample_dir).toArrow().to_pandas()
-    loads = np.sort(districts.groupby("station_id").incidents.sum())
-    assert loads[-1] < 1.1 * districts.incidents.max()
-    assert loads[:-1].std() < 0.2 * loads[:-1].mean()
-
-    centres = districts.drop_duplicates(["lat", "lon"])
-    on_map = centres[["lat", "lon"]].to_numpy() * [1, math.cos(math.radians(37))]
-    by_distance = np.linalg.norm(on_map[:, None] - on_map, axis=2).argsort(axis=1)
-    nearest = by_distance[:, : workload.NEIGHBOURS_PER_DISTRICT + 1]
-    owner = centres.station_id.to_numpy()
-    links = [(a, b) for a, others in enumerate(nearest) for b in others if owner[a] == owner[b]]
-    assert len(linked_groups(links)) == len(loads)
+def test_areas_stay_in_one_piece_and_even_around_very_busy_districts(spark, sample_dir):
+    districts = boundaries.redraw_area_boundaries(spark, sample_dir).toArrow().to_pandas()
+    [total] = select_rows(sample_dir, "SELECT count(rpt_dist_no) AS incidents FROM located")
+    assert districts.rpt_dist_no.is_unique and districts.incidents.sum() == total["incidents"]
+    assert (districts.area_incidents <= districts.area_limit).all()
+    *loads, busiest = np.sort(districts.groupby("station_id").incidents.sum())
+    assert busiest < 1.1 * districts.incidents.max()
+    assert 0.85 * np.mean(loads) <= loads[0] and loads[-1] <= 1.11 * np.mean(loads)
+
+    owner = dict(zip(districts.rpt_dist_no, districts.station_id))
+    borders = [tuple(row.values()) for row in select_rows(sample_dir, "FROM district_borders")]
+    inner = [(a, b) for a, b in borders if a and b and owner[a] == owner[b]]
+    mapped = [(name, name) for name in districts.rpt_dist_no[districts.on_map]]
+    assert len(linked_groups(inner + mapped)) == len(loads) + 1
+
+
+def test_districts_without_any_border_are_still_shared_out(spark, awkward_dir):
+    districts = boundaries.redraw_area_boundaries(spark, awkward_dir)
+    counts = select_rows(
+        awkward_dir,
+        "SELECT rpt_dist_no, count(*) FROM located "
+        "WHERE rpt_dist_no NOT NULL GROUP BY 1 ORDER BY 1",
+    )
+    assert rows_of(districts, "rpt_dist_no", "incidents") == [tuple(r.values()) for r in counts]
