@@ -4,7 +4,7 @@ Each folder has one writer at a time. Nothing is ever deleted, so a reader is ne
 """
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,20 +20,25 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._labels: dict[int, str] = {}
 
-    def committed(self) -> dict[int, str]:
-        """The committed batches in ascending order, with the label of each."""
-        markers = files.matching(self.spark, self.path, "batch-*/_COMMITTED_*")
-        found = (_MARKER.search(marker).groups() for marker in markers)
-        return dict(sorted((int(batch), label) for batch, label in found))
+    def committed(self) -> Mapping[int, str]:
+        """The committed batches in ascending order, with the label of each.
+
+        The whole folder is listed once. After that, only the next batch is looked for.
+        """
+        self._labels = self._labels or self._markers("batch-*")
+        while self._labels and (newer := self._markers(_name(next(reversed(self._labels)) + 1))):
+            self._labels |= newer
+        return self._labels
 
     def next_batch(self) -> int:
         """The number after the last committed batch."""
-        return max(self.committed(), default=-1) + 1
+        return next(reversed(self.committed()), -1) + 1
 
     def location(self, batch: int) -> str:
         """The folder of a batch."""
-        return f"{self.path}/batch-{batch:08d}"
+        return f"{self.path}/{_name(batch)}"
 
     def write(self, batch: int, name: str, rows: DataFrame) -> DataFrame:
         """Store one table of an open batch, over any earlier attempt, and read it back."""
@@ -43,6 +48,7 @@ class BatchFolder:
     def commit(self, batch: int, label: str = "done") -> None:
         """Make a batch count."""
         files.touch(self.spark, f"{self.location(batch)}/_COMMITTED_{label}")
+        self._labels = {**self.committed(), batch: label}
 
     def read(
         self, name: str, schema: StructType | str, batches: Iterable[int] | None = None
@@ -52,13 +58,22 @@ class BatchFolder:
         paths = [f"{self.location(batch)}/{name}" for batch in batches]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def _markers(self, batch_pattern: str) -> dict[int, str]:
+        markers = files.matching(self.spark, self.path, f"{batch_pattern}/_COMMITTED_*")
+        found = (_MARKER.search(marker).groups() for marker in markers)
+        return dict(sorted((int(batch), label) for batch, label in found))
+
+
+def _name(batch: int) -> str:
+    return f"batch-{batch:08d}"
+
 
 class MergeTable:
     """A table that takes each batch at the cost of that batch, and merges batches when read.
 
     ``merge`` reduces rows to the table's content, for instance to the latest row or the sum per
-    key, and must give the same result when it is applied in stages. Without it, rows are appended.
-    After ``max_deltas`` batches the whole table is written anew, which bounds the work of a read.
+    key, and must give the same result when it is applied in stages. After ``max_deltas`` batches
+    the whole table is written anew, which bounds the work of a read.
     """
 
     def __init__(
@@ -66,7 +81,7 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        merge: Callable[[DataFrame], DataFrame],
         max_deltas: int = 16,
     ):
         self.folder = BatchFolder(spark, path)

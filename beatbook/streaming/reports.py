@@ -6,23 +6,20 @@ from pyspark.sql import DataFrame
 
 from beatbook.functions import named
 from beatbook.functions.codes import day_part, has_descent, is_firearm, is_located, is_street
-from beatbook.operators.joins import join_lookup
 from beatbook.operators.lookups import POINT, geocodes_at_income_ends
 from beatbook.operators.nearest import nearest_candidates
-from beatbook.operators.ranking import tallies_at_group_minimum
 from beatbook.plans.reports.descent import count_descents
 from beatbook.plans.reports.months import count_months, rank_months
 from beatbook.sources.batches import MergeTable
-from beatbook.sources.schemas import CURATED_SCHEMA, typed, typed_columns
+from beatbook.sources.schemas import typed, typed_columns
 from beatbook.sources.scratch import materialize, settle
-from beatbook.streaming.runner import first_sightings, merging_into, run, sum_by
+from beatbook.streaming.closest import closest_pair_changes
+from beatbook.streaming.runner import first_sightings, run_appending, run_into, sum_by
 
 
 def stream_ingest(reports: DataFrame, out_dir: str, every: str | None = None) -> DataFrame:
     """Type reports as they arrive and append them to the curated table exactly once."""
-    table_dir = f"{out_dir}/incidents"
-    run(typed(reports).writeStream.format("parquet").option("path", table_dir), out_dir, every)
-    return reports.sparkSession.read.schema(CURATED_SCHEMA).parquet(table_dir)
+    return run_appending("incidents", typed(reports), out_dir, every)
 
 
 def stream_top_months(
@@ -39,7 +36,7 @@ def stream_top_months(
     table_dir = f"{out_dir}/top_months"
     ranking = MergeTable(reports.sparkSession, table_dir, schema, rerank, max_deltas=0)
     changed_months = count_months(typed_columns(reports, ["date_rptd"]))
-    run(merging_into(ranking, changed_months), out_dir, every)
+    run_into(ranking, changed_months, out_dir, every)
     return ranking.read()
 
 
@@ -54,7 +51,7 @@ def stream_street_dayparts(reports: DataFrame, out_dir: str, every: str | None =
         .select("dr_no", *named(week_start="date_occ - weekday(date_occ)", day_split=day_part()))
     )
     new_reports = first_sightings(sightings).selectExpr(*keys, "1L AS distinct_reports")
-    run(merging_into(counts, new_reports), out_dir, every)
+    run_into(counts, new_reports, out_dir, every)
     return counts.read()
 
 
@@ -76,8 +73,8 @@ def stream_descent_by_income(
         .where("date_rptd IS NOT NULL")
         .selectExpr("*", "year(date_rptd) AS year")
     )
-    writer = merging_into(counts, victims, lambda rows: count_descents(rows, end_points, ["year"]))
-    run(writer, out_dir, every)
+    count = partial(count_descents, end_points=end_points, by=["year"])
+    run_into(counts, victims, out_dir, every, count)
     return counts.read()
 
 
@@ -86,44 +83,24 @@ def stream_nearest_distance(
 ) -> DataFrame:
     """Route firearm reports to their nearest station and keep each division's count and distance.
 
-    A closer row displaces the earlier pairs of its report number. Each batch therefore takes back
-    what its report numbers had contributed, and adds what they contribute now.
+    A closer row displaces the earlier pairs of its report number. Each number's closest pairs are
+    kept as state, so a batch touches only the numbers that it brings.
     """
-    spark = reports.sparkSession
-    stations = settle(stations)
-    pair_schema = "dr_no bigint, division string, distance_km float, copies bigint"
-    figure_schema = (
+    schema = (
         "division string, average_distance double, total_crimes bigint, total_km decimal(38, 15)"
     )
-    pairs = MergeTable(spark, f"{out_dir}/pairs", pair_schema, _closest_pairs)
-    figures = MergeTable(spark, f"{out_dir}/figures", figure_schema, _add_figures, max_deltas=0)
-
-    def route(incidents: DataFrame) -> DataFrame:
-        routed = nearest_candidates(incidents, stations, sql_type="float")
-        return routed.selectExpr("dr_no", "division", "distance_km", "1L AS copies")
-
-    def revise_figures(arrived: DataFrame, batch: int) -> None:
-        numbers = arrived.select("dr_no").distinct()
-        earlier = join_lookup(pairs.read_unmerged(), numbers, ["dr_no"], "left_semi")
-        before, now = _closest_pairs(earlier), _closest_pairs(earlier.unionByName(arrived))
-        figures.add(_as_figures(now, 1).union(_as_figures(before, -1)), batch)
-
+    table_dir = f"{out_dir}/figures"
+    figures = MergeTable(reports.sparkSession, table_dir, schema, _add_figures, max_deltas=0)
     incidents = typed_columns(reports.where(is_firearm()), ["dr_no", *POINT]).where(is_located())
-    run(merging_into(pairs, incidents, route, revise_figures), out_dir, every)
-    return figures.read().drop("total_km")
-
-
-def _closest_pairs(pairs: DataFrame) -> DataFrame:
-    return tallies_at_group_minimum(pairs, "dr_no", "distance_km")
-
-
-def _as_figures(pairs: DataFrame, sign: int) -> DataFrame:
-    """Distances add up as decimals, so that taking one back leaves no rounding error behind."""
-    return pairs.selectExpr(
+    pairs = nearest_candidates(incidents, settle(stations), sql_type="float")
+    # Distances add up as decimals, so that taking one back leaves no rounding error behind.
+    changes = closest_pair_changes(pairs).selectExpr(
         "division",
-        f"{sign} * copies AS total_crimes",
-        f"double(distance_km)::decimal(20, 15) * ({sign} * copies)::decimal(15, 0) AS total_km",
+        "copies AS total_crimes",
+        "distance_km::decimal(20, 15) * copies::decimal(15, 0) AS total_km",
     )
+    run_into(figures, changes, out_dir, every)
+    return figures.read().drop("total_km")
 
 
 def _add_figures(figures: DataFrame) -> DataFrame:
@@ -160,7 +137,7 @@ def stream_place_episodes(
             ),
         )
     )
-    run(merging_into(episodes, single_days), out_dir, every)
+    run_into(episodes, single_days, out_dir, every)
     return episodes.read().where("first_date < last_date")
 
 

@@ -16,6 +16,14 @@ UPDATE_SCHEMA = (
     f"{REPORT_SCHEMA}"
 )
 FILES_PER_BATCH = 1000
+# No row is too late, so state only grows. These settings keep it off the heap, and let a batch
+# save only its own changes. They apply where the session has not chosen otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def report_stream(
@@ -82,45 +90,49 @@ def sum_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
-def run(writer: DataStreamWriter, out_dir: str, every: str | None = None) -> None:
-    """Run a stream until what has arrived is worked off, or at the interval ``every`` for good."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def run_appending(
+    name: str, stream: DataFrame, out_dir: str, every: str | None = None
+) -> DataFrame:
+    """Run a stream that appends each row to the table ``name`` exactly once; return that table."""
+    spark, table_dir = stream.sparkSession, f"{out_dir}/{name}"
+    _run(spark, stream.writeStream.format("parquet").option("path", table_dir), out_dir, every)
+    return spark.read.schema(stream.schema).parquet(table_dir)
 
 
-def merging_into(
+def run_into(
     table: MergeTable,
     stream: DataFrame,
+    out_dir: str,
+    every: str | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    before_adding: Callable[[DataFrame, int], None] | None = None,
-) -> DataStreamWriter:
-    """A writer that adds ``prepare(rows)`` of each micro-batch to ``table`` exactly once.
-
-    ``before_adding`` gets the prepared rows and the batch number while the table does not hold them
-    yet. After a stop it may run again for the same batch, and then sees the same table.
-    """
+) -> None:
+    """Run a stream that adds ``prepare(rows)`` of each micro-batch to ``table`` exactly once."""
 
     def apply(rows: DataFrame, batch: int) -> None:
         if batch in table:
             # The batch was stored just before a stop. Spark still has to run it to save its state.
-            _evaluate(rows)
-        elif before_adding is None:
-            table.add(prepare(rows), batch)
+            rows.write.format("noop").mode("append").save()
         else:
-            prepared = prepare(rows).persist()
-            try:
-                _evaluate(prepared)
-                before_adding(prepared, batch)
-                table.add(prepared, batch)
-            finally:
-                prepared.unpersist()
+            table.add(prepare(rows), batch)
 
-    return stream.writeStream.outputMode("update").foreachBatch(apply)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    _run(stream.sparkSession, writer, out_dir, every)
 
 
-def _evaluate(rows: DataFrame) -> None:
-    rows.write.format("noop").mode("append").save()
+def _run(spark: SparkSession, writer: DataStreamWriter, out_dir: str, every: str | None) -> None:
+    """Run a stream until what has arrived is worked off, or at the interval ``every`` for good."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger)
+    # A query copies the session's settings when it starts.
+    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        query = writer.start()
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

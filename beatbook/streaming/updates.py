@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from beatbook.functions import named
 from beatbook.functions.codes import is_firearm
 from beatbook.functions.parsing import read_date, read_int, read_text
-from beatbook.operators.joins import join_lookup
 from beatbook.plans.changes.feed import IS_NEW, IS_WITHDRAWAL, deciding_updates, seconds_between
 from beatbook.sources.batches import MergeTable
-from beatbook.streaming.runner import first_sightings, merging_into, run, sum_by
+from beatbook.streaming.runner import first_sightings, run_appending, run_into, sum_by
 
 
 def stream_latest_version(updates: DataFrame, out_dir: str, every: str | None = None) -> DataFrame:
@@ -30,7 +29,7 @@ def stream_latest_version(updates: DataFrame, out_dir: str, every: str | None =
         return deciding_updates(rows, updates="sum(updates)").select(*states.columns)
 
     latest = MergeTable(updates.sparkSession, f"{out_dir}/latest", schema, upsert)
-    run(merging_into(latest, states), out_dir, every)
+    run_into(latest, states, out_dir, every)
     return latest.read()
 
 
@@ -55,61 +54,40 @@ def stream_area_windows(
         .select("*", F.window("changed_at", length, slide))
         .selectExpr("window.start AS window_start", "area", "1L AS new_reports", "firearm_reports")
     )
-    run(merging_into(windows, in_windows), out_dir, every)
+    run_into(windows, in_windows, out_dir, every)
     return windows.read()
 
 
 def stream_quick_amendments(
-    updates: DataFrame, out_dir: str, within_hours: int = 168, every: str | None = None
+    updates: DataFrame,
+    out_dir: str,
+    within_hours: int = 168,
+    spread: int = 4,
+    every: str | None = None,
 ) -> DataFrame:
     """Match each new report with the amendments and withdrawals that soon follow it.
 
-    A match is appended in the batch that brings its second half. The stored updates are read only
-    for the span of time that this batch can match, which lets Parquet skip older files.
+    Both sides wait as join state, by report and period, so a batch meets only the updates that it
+    can match, and a match is appended by the batch that brings its second half. The changes of one
+    report and period are dealt to ``spread`` keys, which shares a very busy report among tasks.
     """
-    spark = updates.sparkSession
-    seen_schema = "update_id bigint, dr_no bigint, change_type string, changed_at timestamp"
-    match_schema = (
-        "new_update_id bigint, later_update_id bigint, dr_no bigint, "
-        "change_type string, seconds_after bigint"
-    )
-    seen = MergeTable(spark, f"{out_dir}/updates", f"{seen_schema}, hour bigint")
-    matches = MergeTable(spark, f"{out_dir}/matches", match_schema)
-
-    def append_matches(arrived: DataFrame, batch: int) -> None:
-        first, last = arrived.selectExpr("coalesce(min(hour), 0)", "coalesce(max(hour), 0)").first()
-        in_reach = f"hour BETWEEN {first - within_hours} AND {last + within_hours}"
-        earlier = seen.read_unmerged().where(in_reach).selectExpr("*", "false AS arrived")
-        known = earlier.unionByName(arrived.selectExpr("*", "true AS arrived"))
-        matches.add(_completed_matches(known, within_hours), batch)
-
+    period = f"floor(unix_seconds(changed_at) / {max(within_hours, 1) * 3600:d})"
     changes = updates.selectExpr(
-        "update_id",
-        "dr_no",
-        "change_type",
-        "changed_at",
-        "floor(unix_seconds(changed_at) / 3600) AS hour",
+        "update_id", "dr_no", "change_type", "changed_at", f"{period} AS period"
     )
-    run(merging_into(seen, first_sightings(changes), before_adding=append_matches), out_dir, every)
-    return matches.read()
-
-
-def _completed_matches(updates: DataFrame, within_hours: int) -> DataFrame:
-    """The matches of which at least one side has just ``arrived``, joined on report and period."""
-    period = f"floor(hour / {max(within_hours, 1):d})"
-    openings = updates.where(IS_NEW).selectExpr(
-        "dr_no",
-        f"explode(array({period}, {period} + 1)) AS period",
-        "update_id AS new_update_id",
-        "changed_at AS opened_at",
-        "arrived AS opening_arrived",
+    openings = (
+        changes.where(IS_NEW)
+        .dropDuplicates(["update_id"])
+        .selectExpr("dr_no", "period", "update_id AS new_update_id", "changed_at AS opened_at")
+        .withColumn("period", F.expr("explode(array(period, period + 1))"))
+        .withColumn("share", F.expr(f"explode(sequence(0L, {spread - 1:d}))"))
     )
-    sequels = updates.where(f"NOT {IS_NEW}").selectExpr("*", f"{period} AS period")
+    sequels = changes.where(f"NOT {IS_NEW}").dropDuplicates(["update_id"])
     micros_after = "unix_micros(changed_at) - unix_micros(opened_at)"
-    return (
-        join_lookup(sequels, openings, ["dr_no", "period"])
+    matches = (
+        sequels.withColumn("share", F.expr(f"pmod(xxhash64(update_id), {spread:d})"))
+        .join(openings, ["dr_no", "period", "share"])
         .where(f"{micros_after} BETWEEN 0 AND {within_hours * 3600 * 10**6}L")
-        .where("arrived OR opening_arrived")
         .selectExpr(
             "new_update_id",
             "update_id AS later_update_id",
@@ -118,3 +96,4 @@ def _completed_matches(updates: DataFrame, within_hours: int) -> DataFrame:
             f"{seconds_between('opened_at', 'changed_at')} AS seconds_after",
         )
     )
+    return run_appending("matches", matches, out_dir, every)

@@ -4,12 +4,15 @@ import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from beatbook import cli
+from beatbook.operators import nearest
 from beatbook.sources.folder import DataFolder
 from beatbook.streaming import reports, updates
 from beatbook.streaming.runner import report_stream, update_stream
@@ -128,7 +131,9 @@ def test_descent_counts_add_up_over_batches(deliver, lookups):
     assert rows_of(counts) == [(2015, "highest", "White", 4), (2015, "lowest", "White", 4)]
 
 
-def test_a_closer_row_displaces_a_reports_earlier_pairs(deliver, lookups):
+@pytest.mark.parametrize("short_list", [256, 1])
+def test_a_closer_row_displaces_a_reports_earlier_pairs(deliver, lookups, monkeypatch, short_list):
+    monkeypatch.setattr(nearest, "SHORTLISTED_STATIONS", short_list)
     first = [report(1, lat="37.8"), report(2, lat="37.1")]
     second = [report(1, lat="37.1"), report(2, lat="37.1"), report(2, lat="37.3")]
     figures = deliver(reports.stream_nearest_distance, [first, second], lookups.located_stations())
@@ -175,3 +180,49 @@ def test_each_quick_amendment_is_matched_once_whichever_side_comes_first(deliver
         (2, 5, 2, "withdraw", 3600),
         (4, 1, 1, "amend", 168 * 3600),
     ]
+
+
+def bytes_moved(spark) -> tuple[int, int]:
+    """All that Spark has read from and written to local files so far."""
+    counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    others = spark._jvm.org.apache.hadoop.fs.FileContext.getAllStatistics().values().toArray()
+    return (
+        counters.getLong("bytesRead") + sum(counter.getBytesRead() for counter in others),
+        counters.getLong("bytesWritten") + sum(counter.getBytesWritten() for counter in others),
+    )
+
+
+@pytest.mark.parametrize("table", ["incidents_current", "incident_updates"])
+def test_the_fortieth_batch_costs_no_more_than_an_early_one(spark, tmp_path, lookups, table):
+    inbox, out = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    if table == "incident_updates":
+        job = partial(updates.stream_quick_amendments, update_stream(spark, str(inbox)))
+    else:
+        stream = report_stream(spark, str(inbox))
+        job = partial(reports.stream_nearest_distance, stream, lookups.located_stations())
+
+    def row(number: int) -> dict:
+        kind = "amend" if number % 2 else "new"
+        return update(number, kind, number / 1000, number // 2, lat=f"37.{number}")
+
+    totals = []
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), ThreadPoolExecutor() as pool:
+        running = pool.submit(job, out, every="0 seconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for batch in range(40):
+                rows = [row(number) for number in range(100 * batch, 100 * batch + 100)]
+                pq.write_table(as_table(table, rows), inbox / ".upload")
+                (inbox / ".upload").rename(inbox / f"{batch}.parquet")
+                query.processAllAvailable()
+                totals.append(bytes_moved(spark))
+        finally:
+            query.stop()
+    per_batch = np.diff(totals, axis=0)
+    early, late = np.median(per_batch[:5], axis=0), np.median(per_batch[-5:], axis=0)
+    assert early.all() and (late < 1.2 * early).all()
+    counted = "count(*) * 2" if table == "incident_updates" else "sum(total_crimes) * 2"
+    assert running.result().selectExpr(counted).first()[0] == 4000
