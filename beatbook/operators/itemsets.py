@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from beatbook.functions import named
 from beatbook.operators.frames import union_by_name
 from beatbook.operators.joins import join_lookup
-from beatbook.sources.scratch import settle
+from beatbook.sources.scratch import materialize
 
 
 def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int) -> DataFrame:
@@ -16,22 +16,35 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int) -> Da
 
     Only a frequent set is extended, and only by the later items of the baskets that hold it. A long
     basket therefore never lists all its subsets, and unlike FP-growth the search ends at
-    ``max_size`` even if a long basket is itself frequent.
+    ``max_size`` even if a long basket is itself frequent. Infrequent items leave the baskets first,
+    and each level starts from the stored occurrences of the one before.
     """
-    occurrences = baskets.selectExpr("copies", "slice(items, 1, 0) AS items", "items AS later")
-    levels = []
-    for size in range(1, max_size + 1):
-        extended = occurrences.selectExpr("*", "posexplode(later) AS (at, item)").selectExpr(
+
+    def extend(occurrences: DataFrame) -> DataFrame:
+        return occurrences.selectExpr("*", "posexplode(later) AS (at, item)").selectExpr(
             "copies", "concat(items, array(item)) AS items", "later", "at"
         )
+
+    def frequent_among(extended: DataFrame) -> DataFrame:
         counts = extended.groupBy("items").agg(*named(support="sum(copies)"))
-        levels.append(settle(counts.where(f"support >= {min_support:d}")))
-        if size == max_size or levels[-1].isEmpty():
-            break
+        return materialize(counts.where(f"support >= {min_support:d}"))
+
+    extended = extend(baskets.selectExpr("copies", "slice(items, 1, 0) AS items", "items AS later"))
+    levels = [frequent_among(extended)]
+    trimmed = (
+        join_lookup(extended, levels[0], ["items"], "left_semi")
+        .groupBy("later")
+        .agg(*named(kept="sort_array(collect_set(items[0]))", total="sum(copies)"))
+        .groupBy(*named(later="kept"))
+        .agg(*named(copies="sum(total DIV size(kept))"))
+    )
+    frequent = extend(materialize(trimmed).selectExpr("*", "slice(later, 1, 0) AS items"))
+    while len(levels) < max_size and not levels[-1].isEmpty():
+        rest = "slice(later, at + 2, size(later)) AS later"
+        occurrences = frequent.selectExpr("copies", "items", rest).where("size(later) > 0")
+        extended = extend(materialize(occurrences) if len(levels) > 1 else occurrences)
+        levels.append(frequent_among(extended))
         frequent = join_lookup(extended, levels[-1], ["items"], "left_semi")
-        occurrences = frequent.selectExpr(
-            "copies", "items", "slice(later, at + 2, size(later)) AS later"
-        )
 
     singles = levels[0].selectExpr("items[0] AS item", "double(support) AS item_support")
     members = union_by_name(levels).selectExpr("*", "explode(items) AS item")

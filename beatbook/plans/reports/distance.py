@@ -39,6 +39,12 @@ def nearest_pairs(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     return tallies_at_group_minimum(pairs, "dr_no", "distance_km")
 
 
+def pool_pairs(pairs: DataFrame) -> DataFrame:
+    """The pairs of each year and division as one row, at their mean distance, for either report."""
+    pooled = named(distance_km=_MEASURES["average_distance"], copies="sum(copies)")
+    return pairs.groupBy("year", "division").agg(*pooled)
+
+
 def distance_by_year(pairs: DataFrame) -> DataFrame:
     """Mean distance and number of pairs per report year, earliest first."""
     return pairs.groupBy("year").agg(*named(**_MEASURES)).orderBy("year")
@@ -61,12 +67,14 @@ def distance_by_year_and_by_division(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _assigned(data: DataFolder, strategy: str | None = None) -> DataFrame:
+def assigned_firearm_pairs(data: DataFolder, strategy: str | None = None) -> DataFrame:
+    """The ``assigned_pairs`` of a folder's firearm incidents."""
     incidents = data.firearm_incidents("area", "date_rptd")
     return assigned_pairs(incidents, data.located_stations(), strategy)
 
 
-def _nearest(data: DataFolder) -> DataFrame:
+def nearest_firearm_pairs(data: DataFolder) -> DataFrame:
+    """The ``nearest_pairs`` of a folder's firearm incidents."""
     return nearest_pairs(data.firearm_incidents("dr_no", "date_rptd"), data.located_stations())
 
 
@@ -74,14 +82,14 @@ def assigned_distance_by_year(
     spark: SparkSession, data_dir: str, curated_dir: str | None = None
 ) -> DataFrame:
     """Per year, count firearm incidents and average their distance to their own area's station."""
-    return distance_by_year(_assigned(DataFolder(spark, data_dir, curated_dir)))
+    return distance_by_year(assigned_firearm_pairs(DataFolder(spark, data_dir, curated_dir)))
 
 
 def assigned_distance_by_division(
     spark: SparkSession, data_dir: str, curated_dir: str | None = None
 ) -> DataFrame:
     """Per division, count its firearm incidents and average their distance to its station."""
-    return distance_by_division(_assigned(DataFolder(spark, data_dir, curated_dir)))
+    return distance_by_division(assigned_firearm_pairs(DataFolder(spark, data_dir, curated_dir)))
 
 
 def assigned_distance_hinted(
@@ -89,21 +97,21 @@ def assigned_distance_hinted(
 ) -> DataFrame:
     """Produce both assigned-station reports in one run, under a chosen station join."""
     data = DataFolder(spark, data_dir, curated_dir)
-    return distance_by_year_and_by_division(_assigned(data, strategy))
+    return distance_by_year_and_by_division(assigned_firearm_pairs(data, strategy))
 
 
 def nearest_distance_by_year(
     spark: SparkSession, data_dir: str, curated_dir: str | None = None
 ) -> DataFrame:
     """Per year, count firearm incidents and average their distance to the nearest station."""
-    return distance_by_year(_nearest(DataFolder(spark, data_dir, curated_dir)))
+    return distance_by_year(nearest_firearm_pairs(DataFolder(spark, data_dir, curated_dir)))
 
 
 def nearest_distance_by_division(
     spark: SparkSession, data_dir: str, curated_dir: str | None = None
 ) -> DataFrame:
     """Per division, count the firearm incidents nearest to its station and average the distance."""
-    return distance_by_division(_nearest(DataFolder(spark, data_dir, curated_dir)))
+    return distance_by_division(nearest_firearm_pairs(DataFolder(spark, data_dir, curated_dir)))
 
 
 def incident_assigned_station(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,20 +10,23 @@ from beatbook.functions import named
 from beatbook.operators.frames import run_together, union_by_name
 from beatbook.plans.reports import dayparts, descent, distance, months
 from beatbook.sources import files
+from beatbook.sources.curated import write_by_year
 from beatbook.sources.folder import CURATED_SUBFOLDER, EXTRACTS, DataFolder
 from beatbook.sources.schemas import append_extracts, typed
-from beatbook.sources.scratch import replace_table, scratch_folder
+from beatbook.sources.scratch import replace_table, scratch_folder, settle
 
 REPORTS = (
     months.top_months_per_year,
     dayparts.street_dayparts,
     descent.descent_lowest_income,
     descent.descent_highest_income,
-    distance.assigned_distance_by_year,
-    distance.assigned_distance_by_division,
-    distance.nearest_distance_by_year,
-    distance.nearest_distance_by_division,
 )
+# Each kind of pair is found once, and gives a report by year and one by division.
+DISTANCE_PAIRS = {
+    "assigned": distance.assigned_firearm_pairs,
+    "nearest": distance.nearest_firearm_pairs,
+}
+DISTANCE_REPORTS = (distance.distance_by_year, distance.distance_by_division)
 _INPUTS = (*EXTRACTS.values(), "geocodes", "zip_income", "stations")
 
 
@@ -32,9 +35,9 @@ def publish_all_reports(
 ) -> DataFrame:
     """Ingest the extracts, store the eight standing reports, and return a manifest of them.
 
-    ``out_dir`` receives ``incidents``, ``reports/NAME`` and ``manifest``. A folder is marked as
-    finished, for this edition of the inputs, only after it has been written. A rerun skips the
-    marked folders and replaces the others, so it completes a stopped run and redoes a stale one.
+    ``out_dir`` receives ``incidents`` by year, ``reports/NAME`` and ``manifest``. A folder is
+    marked as finished, for this edition of the inputs, only after it has been written. A rerun
+    replaces just the unmarked folders, so it completes a stopped run and redoes a stale one.
     """
     data = DataFolder(spark, data_dir)
     out_dir = out_dir or scratch_folder(spark, "reports")
@@ -48,12 +51,28 @@ def publish_all_reports(
         files.touch(spark, f"{path}/{marker}")
         return table
 
-    def publish(report: Callable[..., DataFrame]) -> DataFrame:
-        build = partial(report, spark, data_dir, curated_dir=curated_dir)
-        return _manifest_row(report.__name__, stored(f"{out_dir}/reports/{report.__name__}", build))
+    def publish(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return _manifest_row(name, stored(f"{out_dir}/reports/{name}", build))
 
-    stored(curated_dir, lambda: typed(append_extracts(list(map(data.table, EXTRACTS.values())))))
-    rows = run_together(spark, *(partial(publish, report) for report in REPORTS))
+    def publish_report(report: Callable[..., DataFrame]) -> DataFrame:
+        return publish(report.__name__, partial(report, spark, data_dir, curated_dir=curated_dir))
+
+    def publish_distances(kind: str) -> DataFrame:
+        curated = DataFolder(spark, data_dir, curated_dir)
+        pairs = cache(lambda: settle(distance.pool_pairs(DISTANCE_PAIRS[kind](curated))))
+        return union_by_name(
+            publish(f"{kind}_{report.__name__}", lambda report=report: report(pairs()))
+            for report in DISTANCE_REPORTS
+        )
+
+    if not files.exists(spark, f"{curated_dir}/{marker}"):
+        write_by_year(typed(append_extracts(list(map(data.table, EXTRACTS.values())))), curated_dir)
+        files.touch(spark, f"{curated_dir}/{marker}")
+    rows = run_together(
+        spark,
+        *(partial(publish_report, report) for report in REPORTS),
+        *(partial(publish_distances, kind) for kind in DISTANCE_PAIRS),
+    )
     return stored(f"{out_dir}/manifest", lambda: union_by_name(rows).coalesce(1))
 
 

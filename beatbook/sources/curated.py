@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.sources import files
 from beatbook.sources.csv_files import AS_WRITTEN, read_csv, write_csv
-from beatbook.sources.schemas import CURATED_TYPES, schema_of, with_standard_names
+from beatbook.sources.schemas import CURATED_SCHEMA, CURATED_TYPES, schema_of, with_standard_names
 from beatbook.sources.scratch import replace_table
 
 FILE_FORMATS = ("parquet", "csv")
 YEAR_FOLDER = "report_year"
+# Where compaction works within a table, and the marker that stands while it exchanges files.
+COMPACTION_FOLDER, SWAP_MARKER = "_compaction", "_SWAPPING"
 
 
 def write_table(
@@ -37,10 +39,15 @@ def read_curated(spark: SparkSession, path: str, year: int | None = None) -> Dat
 
     If it has a folder per year, ``year`` skips the others; it is not a filter on the rows.
     """
+    if any(files.matching(spark, path, f"{COMPACTION_FOLDER}/*/{SWAP_MARKER}")):
+        raise RuntimeError(f"A compaction of {path} is running, or was stopped and must be rerun.")
     if any(files.matching(spark, path, f"{{*.csv,{YEAR_FOLDER}=*/*.csv}}")):
         names = with_standard_names(read_csv(spark, path)).columns
         schema = schema_of({name: CURATED_TYPES.get(name, "string") for name in names})
         table = read_csv(spark, path, schema, **AS_WRITTEN)
+    elif files.exists(spark, f"{path}/_SUCCESS") and not any(files.matching(spark, path, "[^_.]*")):
+        # Stored by year, a table without rows has no file that could tell its columns.
+        table = spark.read.schema(CURATED_SCHEMA).parquet(path)
     else:
         table = spark.read.parquet(path)
     if year is not None and YEAR_FOLDER in table.columns:
