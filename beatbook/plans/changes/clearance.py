@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions import named
 from beatbook.functions.parsing import read_text
+from beatbook.operators.joins import join_lookup
 from beatbook.plans.changes.feed import CHANGE_ORDER, IS_NEW, IS_WITHDRAWAL
 from beatbook.sources.folder import DataFolder
+from beatbook.sources.scratch import materialize
 
 CLEARED_STATUSES = ("ARREST", "CLOSED")
 
@@ -17,22 +19,26 @@ _MICROS_PER_DAY = 86_400 * 10**6
 def follow_cases(updates: DataFrame) -> DataFrame:
     """Per report opened in the feed: its offence, the whole ``days`` it was followed, and whether
     that ended because it was ``cleared`` rather than by a withdrawal or the end of the feed.
+
+    A case opens with the report's first ``new`` change, and no change before that one counts.
     """
-    opening = f"struct({', '.join(CHANGE_ORDER)}, {read_text('crm_cd')} AS crm_cd)"
-    cases = updates.groupBy("dr_no").agg(
-        *named(
-            opening=f"min(IF({IS_NEW}, {opening}, NULL))",
-            cleared_at=f"min(IF(case_status IN {CLEARED_STATUSES}, changed_at, NULL))",
-            withdrawn_at=f"min(IF({IS_WITHDRAWAL}, changed_at, NULL))",
-        )
+    changes = updates.select("*", *named(moment=f"struct({', '.join(CHANGE_ORDER)})"))
+    first = f"min(struct(moment, {read_text('crm_cd')} AS crm_cd))"
+    openings = materialize(changes.where(IS_NEW).groupBy("dr_no").agg(*named(opening=first)))
+    closings = changes.where(f"{IS_WITHDRAWAL} OR case_status IN {CLEARED_STATUSES}").selectExpr(
+        "dr_no", f"struct(moment, NOT {IS_WITHDRAWAL} AS cleared) AS closing"
     )
-    cases = cases.withColumn("feed_end", updates.selectExpr("max(changed_at)").scalar())
-    end = "least(cleared_at, withdrawn_at, feed_end)"
-    micros = f"greatest(unix_micros({end}) - unix_micros(opening.changed_at), 0)"
-    return cases.where("opening IS NOT NULL").select(
-        "opening.crm_cd",
-        *named(days=f"{micros} DIV {_MICROS_PER_DAY}L", cleared=f"cleared_at <=> {end}"),
+    endings = (
+        join_lookup(closings, openings, ["dr_no"])
+        .where("closing.moment >= opening.moment")
+        .groupBy("dr_no")
+        .agg(*named(ending="min(closing)"))
     )
+    cases = openings.join(endings, "dr_no", "left")
+    cases = cases.withColumn("feed_end", updates.selectExpr("max(changed_at)").scalar())
+    end = "coalesce(ending.moment.changed_at, feed_end)"
+    days = f"(unix_micros({end}) - unix_micros(opening.moment.changed_at)) DIV {_MICROS_PER_DAY}L"
+    return cases.select("opening.crm_cd", *named(days=days, cleared="ending.cleared IS TRUE"))
 
 
 def estimate_clearance(cases: DataFrame, within_days: Sequence[int] = (1, 7, 30)) -> DataFrame:

@@ -1,6 +1,6 @@
 """Every version of each changed report, so that past figures can be reproduced."""
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from beatbook.functions import named
 from beatbook.operators.ordering import scan_in_order
 from beatbook.plans.changes.feed import CHANGE_ORDER, IS_WITHDRAWAL
 from beatbook.sources.folder import DataFolder
-from beatbook.sources.schemas import DETAIL_COLUMNS, typed
+from beatbook.sources.schemas import DETAIL_COLUMNS, REPORT_COLUMNS, typed
 from beatbook.sources.scratch import replace_table, scratch_folder
 
 _VERSION_COLUMNS = {
@@ -49,7 +49,25 @@ def incident_version_history(
 
 
 def reports_as_of(spark: SparkSession, history_dir: str, instant: datetime) -> DataFrame:
-    """Read from a stored history the changed reports as they stood at an instant."""
+    """Read from a stored history the changed reports as they stood at an instant.
+
+    A report that was withdrawn then, or not yet changed, has no row. An instant without a time zone
+    is in UTC.
+    """
+    instant = instant.replace(tzinfo=instant.tzinfo or timezone.utc)
     start, end = F.col("valid_from"), F.col("valid_to")
     in_force = (start <= instant) & (end.isNull() | (end > instant))
-    return spark.read.parquet(history_dir).where(in_force)
+    versions = spark.read.parquet(history_dir).where(in_force)
+    return versions.select(*REPORT_COLUMNS, "update_id", "version", "valid_from", "valid_to")
+
+
+def feed_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    instant: datetime = datetime(2024, 3, 1, tzinfo=timezone.utc),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Store the change feed's version history, and show the reports as they stood at an instant."""
+    history_dir = out_dir or scratch_folder(spark, "history")
+    incident_version_history(spark, data_dir, history_dir)
+    return reports_as_of(spark, history_dir, instant)

@@ -1,19 +1,20 @@
 WITH openings AS (
-    SELECT dr_no, nullif(crm_cd, '') AS crm_cd, changed_at AS opened_at FROM changes
-    WHERE change_type = 'new'
+    SELECT dr_no, nullif(crm_cd, '') AS crm_cd, changed_at AS opened_at, update_id AS opened_by
+    FROM changes WHERE change_type = 'new'
     QUALIFY row_number() OVER (PARTITION BY dr_no ORDER BY changed_at, update_id) = 1
 ),
 endings AS (
-    SELECT dr_no, changed_at AS ended_at, true AS is_cleared FROM changes
-    WHERE case_status IN ('ARREST', 'CLOSED')
-    UNION ALL SELECT dr_no, changed_at, false FROM changes WHERE change_type = 'withdraw'
-    UNION ALL SELECT dr_no, (SELECT max(changed_at) FROM changes), false FROM openings
+    SELECT dr_no, changed_at AS ended_at, change_type != 'withdraw' AS is_cleared
+    FROM changes JOIN openings USING (dr_no)
+    WHERE (change_type = 'withdraw' OR case_status IN ('ARREST', 'CLOSED'))
+        AND (changed_at > opened_at OR changed_at = opened_at AND update_id >= opened_by)
+    QUALIFY row_number() OVER (PARTITION BY dr_no ORDER BY changed_at, update_id) = 1
 ),
 followed AS (
     SELECT crm_cd, is_cleared,
-        greatest(epoch_us(ended_at) - epoch_us(opened_at), 0) // 86400000000 AS days
-    FROM openings JOIN endings USING (dr_no)
-    QUALIFY row_number() OVER (PARTITION BY dr_no ORDER BY ended_at, is_cleared DESC) = 1
+        (epoch_us(coalesce(ended_at, (SELECT max(changed_at) FROM changes))) - epoch_us(opened_at))
+            // 86400000000 AS days
+    FROM openings LEFT JOIN endings USING (dr_no)
 ),
 daily AS (
     SELECT crm_cd, day, count(*) AS cases, count(*) FILTER (days >= day) AS still_open,

@@ -10,6 +10,7 @@ import pytest
 from beatbook.plans.curation.deliveries import DeliveryStore, csv_directory_scan, load_csv_files
 from beatbook.plans.curation.ingest import ingest_incidents
 from beatbook.plans.curation.register import chronological_register
+from beatbook.plans.curation.release import release_anonymised_incidents
 from beatbook.plans.curation.reload import reload_extract
 from beatbook.plans.curation.validation import RULES, validate_incidents
 from beatbook.sources.curated import read_curated, write_by_year
@@ -33,8 +34,8 @@ def test_ingest_appends_by_position_types_and_replaces(spark, tmp_path, file_for
         extract_file(tmp_path / "current.csv", twice, header=other_names),
     ]
     out_dir = str(tmp_path / "curated")
-    ingest_incidents(spark, paths[1:], out_dir, file_format, multiline=True)
-    returned = ingest_incidents(spark, paths, out_dir, file_format, multiline=True)
+    ingest_incidents(spark, paths[1:], out_dir, file_format)
+    returned = ingest_incidents(spark, paths, out_dir, file_format)
 
     curated = read_curated(spark, out_dir)
     assert curated.dtypes == list(CURATED_TYPES.items())
@@ -58,6 +59,25 @@ def test_one_year_of_a_table_stored_by_year_reads_one_folder(spark, tmp_path, fi
     assert re.search(r"PartitionFilters: .*report_year#\d+ = 2016", plan_of(one_year))
 
 
+def test_ingest_refuses_a_quote_that_is_never_closed_but_not_a_stray_one(spark, tmp_path):
+    # The lines are damaged on purpose.
+    extract, out_dir = tmp_path / "extract.csv", str(tmp_path / "out")
+    extract.write_text('Dr No,Location\n1,5" PIPE\n2,"A, B"\n')
+    ingested = ingest_incidents(spark, [str(extract)], out_dir)
+    assert rows_of(ingested) == [(1, '5" PIPE'), (2, "A, B")]
+    extract.write_text('Dr No,Location\n1,"ELM\n2,OAK\n')
+    with pytest.raises(ValueError, match="never closed"):
+        ingest_incidents(spark, [str(extract)], out_dir)
+
+
+def test_every_reader_of_extracts_keeps_a_record_with_a_line_break_whole(spark, tmp_path):
+    path = extract_file(tmp_path / "incidents_current.csv", report(1, cross_street='a\n"b", c'))
+    current = DataFolder(spark, tmp_path).extract("current")
+    assert rows_of(current, "dr_no", "cross_street", "lat") == [(1, 'a\n"b", c', "37.0")]
+    reloaded = reload_extract(spark, path, str(tmp_path / "table"))
+    assert rows_of(reloaded) == [("current", 2015, 0, 1)]
+
+
 def test_ingest_refuses_extracts_of_different_width(spark, tmp_path):
     narrow = write_csv_file(tmp_path / "narrow.csv", ["a", "b"], [(1, 2)])
     with pytest.raises(ValueError, match=r"\[23, 2\]"):
@@ -94,9 +114,15 @@ def test_directory_scan_gives_one_text_row_per_line(spark, inbox):
     assert rows["10"].lon == "-112.0"
 
 
+def test_directory_scan_keeps_lines_of_tabs_and_skips_only_a_blank_header(spark, tmp_path):
+    (tmp_path / "desk.csv").write_text("\n1,first\n\t\n \t\n   \n2,last\n")
+    numbers = [dr_no for (dr_no,) in rows_of(csv_directory_scan(spark, str(tmp_path)), "dr_no")]
+    assert numbers == ["\t", " \t", "1", "2"]
+
+
 def test_loading_quarantines_bad_lines_and_takes_each_file_once(spark, inbox, tmp_path):
     out_dir = str(tmp_path / "store")
-    load_csv_files(spark, str(inbox), out_dir)
+    load_csv_files(spark, str(inbox), out_dir, files_per_load=1)
     load_csv_files(spark, str(inbox), out_dir)
     extract_file(inbox / "late.csv", report(30))
     assert rows_of(load_csv_files(spark, str(inbox), out_dir)) == [
@@ -169,3 +195,17 @@ def test_register_files_are_in_order_within_and_between_them(spark, awkward_dir,
     numbers = [number for file in files for number in pq.read_table(file)["seq_no"].to_pylist()]
     assert len(files) > 1
     assert numbers == list(range(1, rows + 1))
+
+
+def test_a_release_blanks_details_until_enough_distinct_reports_share_the_rest(spark, tmp_path):
+    reports = [report(1), report(1), report(2, vict_age="39")]
+    reports += [report(3, rpt_dist_no="0102"), report(4, rpt_dist_no=None)]
+    reports += [report(5, vict_age="0"), report(5, vict_age="0"), report(6, vict_descent="B")]
+    reports += [report(7, date_occ="1/1/2016")] * 3
+    data_dir, out = write_city(tmp_path / "city", incidents_archive=reports), tmp_path / "release"
+    assert rows_of(release_anonymised_incidents(spark, data_dir, str(out), k=2)) == [
+        *[(0, 2015, 3, 1, "0101", 30, None, "W", "210")] * 3,
+        *[(1, 2015, 3, 1, None, 30, None, "W", "210")] * 2,
+        *[(4, 2015, None, None, None, None, None, None, "210")] * 3,
+    ]
+    assert rows_of(spark.read.parquet(str(out / "summary"))) == [(None, 3), (0, 3), (1, 2), (4, 3)]

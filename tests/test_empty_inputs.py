@@ -12,13 +12,22 @@ from beatbook.cli import find_jobs
         "area_median_point",
         "balance_station_workload",
         "descent_lowest_income",
+        "firearm_density_clusters",
+        "forecast_area_months",
         "forecast_cell_risk",
         "frequent_method_sets",
         "hotspot_regions",
+        "link_offence_series",
         "nearest_distance_by_year",
         "redraw_area_boundaries",
+        "release_anonymised_incidents",
         "upsert_incident_updates",
     ],
 )
 def test_no_rows_give_no_rows(spark, empty_dir, name):
     assert find_jobs()[name](spark, empty_dir).collect() == []
+
+
+def test_no_rows_give_eight_empty_reports(spark, empty_dir):
+    manifest = find_jobs()["publish_all_reports"](spark, empty_dir)
+    assert [row.row_count for row in manifest.collect()] == [0] * 8
