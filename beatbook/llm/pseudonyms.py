@@ -97,7 +97,8 @@ def _feistel(fields: str, secret: str, reverse: bool) -> str:
 def _put_back(text: str, pattern: str, replacements: str) -> str:
     """The text with the matches of a pattern replaced, in order, by the items of an array."""
     gaps = f"split({text}, r'{pattern}', -1)"
-    return f"array_join(zip_with({gaps}, {replacements}, (gap, new) -> concat_ws('', gap, new)), '')"
+    pieces = f"zip_with({gaps}, {replacements}, (gap, new) -> concat_ws('', gap, new))"
+    return f"array_join({pieces}, '')"
 
 
 def _rewrite(symbols: str, new_text: str) -> str:

@@ -36,7 +36,8 @@ def bare_host(host: str) -> str:
 def domain_of(host: str) -> str:
     """The site that a bare host belongs to: its last two labels, or three under a country."""
     under_country = f"[.]({'|'.join(SECOND_LEVEL_WORDS)})[.][a-z]{{2}}$"
-    return let("name", host, f"substring_index(name, '.', IF(name RLIKE '{under_country}', -3, -2))")
+    labels = f"IF(name RLIKE '{under_country}', 3, 2)"
+    return let("name", host, f"substring_index(name, '.', -{labels})")
 
 
 def suffix_of(host: str) -> str:

@@ -68,12 +68,6 @@ def write_corpus(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
-def read_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    """Some columns of a corpus table, read without Spark."""
-    table = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
-    return list(zip(*table.to_pydict().values()))
-
-
 def run_duckdb(data_dir: str, statement: str) -> pa.Table:
     """Run a statement over views of all tables in a folder."""
     with duckdb.connect() as connection:

@@ -89,7 +89,8 @@ def test_only_wanted_languages_stay_and_their_rows_are_unchanged(spark, model):
 
 
 def test_a_page_gives_its_visible_text_and_declared_language(spark):
-    page = "<HTML xml:lang='pt-BR'><script>a='</p>'</script><!-- <b>no</b> --><p>um&nbsp;dois<style>"
+    page = "<HTML xml:lang='pt-BR'><script>a='</p>'</script><!-- <b>no</b> -->"
+    page += "<p>um&nbsp;dois<style>"
     pages = frame(spark, "html string", [(page,)])
     text, tag = pages.selectExpr(urls.visible_text("html"), urls.declared_language("html")).first()
     assert (text.split(), tag) == (["um", "dois"], "pt-BR")

@@ -12,9 +12,17 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from beatbook.duckdb_sql import statement_for
 from beatbook.llm import queries
+from beatbook.llm.__main__ import main
 from beatbook.llm.tokens import ID_TYPE
 from beatbook.sources.scratch import materialize
-from tests.llm.corpus import SYLLABLES, edited, prose, run_duckdb, with_clashing_columns, write_corpus
+from tests.llm.corpus import (
+    SYLLABLES,
+    edited,
+    prose,
+    run_duckdb,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import assert_same_rows, rows_of
 
 WITH_STATEMENTS = [queries.best_inner_products, queries.similar_documents, queries.archived_pages]
@@ -35,6 +43,11 @@ def test_query_agrees_with_its_statement(spark, sample_dir, query):
     assert_same_rows(query(spark, sample_dir), run_duckdb(sample_dir, statement_for(query)))
 
 
+def test_a_query_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["secret_findings", "--data-dir", sample_dir, "--save-to", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path)).where("n_access > 0").count() > 0
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     data_dir = write_corpus(tmp_path)
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -56,7 +69,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts[0] += " call +1 (877) 555-0142"
     texts += [texts[3], edited(rng, texts[6], 1), prose(rng, 5000), None, "", "404 ---"]
     languages += [None] * 6
-    documents = [(n, text, languages[n], n % 2 and "web" or None, None) for n, text in enumerate(texts)]
+    sources = [None, "web"] * len(texts)
+    documents = [(n, text, languages[n], sources[n], None) for n, text in enumerate(texts)]
     labels = [(n, 1, int(n in rude)) for n in range(120)] + [(120, None, None)]
     data_dir = write_corpus(tmp_path, documents=documents + documents[:2], labels=labels)
 
@@ -73,7 +87,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert [n for n in ids["mixing"] if n not in rude] == [*range(80), 122]
     assert len(set(ids["mixing"]) & set(rude)) < 12
 
-    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir).orderBy("doc_id", "piece").collect()
+    pieces = sorted(corpus_pipeline.pack_sequences(spark, docs, data_dir).collect())
     assert all(zlib.crc32(piece.ids) == piece.ids_crc32 for piece in pieces)
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_NAME}")
     assert np.frombuffer(b"".join(piece.ids for piece in pieces), ID_TYPE).tolist() == [

@@ -1,4 +1,4 @@
-"""Secrets in plain sight and under layers of encoding. All credentials are made up for the tests."""
+"""Secrets in plain sight and under layers of encoding. All credentials here are made up."""
 
 import base64
 import bz2
@@ -36,11 +36,15 @@ COMPRESSORS = {
 
 def test_plain_findings_equal_the_bare_patterns(spark, tmp_path):
     rng = random.Random(0)
-    pieces = ["Token", "api_KEY", "ſecret", " = ", ":", '"', "0a1b2c3d", KEY, "AKIA9", " ", "😀", "\n"]
+    pieces = ["Token", "api_KEY", "ſecret", " = ", ":", '"', "0a1b2c3d", KEY, "AKIA9", *" 😀\n"]
     texts = [None, "", *("".join(rng.choices(pieces, k=25)) for _ in range(500))]
     texts.append("word " * 300_000 + KEY)
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    patterns = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    names = "(?ai)(password|passwd|secret|token|api_?key)"
+    patterns = [
+        ("assign", names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     expected = []
     for doc_id, text in enumerate(texts):
         spans = sorted(

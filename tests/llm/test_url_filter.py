@@ -63,7 +63,12 @@ def test_a_long_url_template_gives_one_rule_and_not_every_subset(spark):
 def test_the_longest_listed_rule_decides_before_any_mined_one(spark):
     expected = {
         "http://Example.COM/en/bets?x=/": ("example.com", "/en/bets", "example.com/en/", "block"),
-        "http://a.www.example.com/en/#": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://a.www.example.com/en/#": (
+            "a.www.example.com",
+            "/en/",
+            "www.example.com/en/",
+            "allow",
+        ),
         "http://notexample.com/en/bets": ("notexample.com", "/en/bets", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?to=://a.net/es/": ("example.com", "", None, "allow"),

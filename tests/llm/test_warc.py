@@ -77,7 +77,8 @@ def test_only_the_selected_records_are_fetched(spark, collection):
 def test_a_damaged_payload_is_noticed(spark, tmp_path):
     index = write_archives(frame(spark, SCHEMA, [(1, "http://a.example/", "same")]), str(tmp_path))
     [archive] = tmp_path.glob("archives/*.warc.gz")
-    archive.write_bytes(gzip.compress(gzip.decompress(archive.read_bytes()).replace(b"same", b"sane")))
+    damaged = gzip.decompress(archive.read_bytes()).replace(b"same", b"sane")
+    archive.write_bytes(gzip.compress(damaged))
     selection = index.selectExpr("archive", "offset", f"{archive.stat().st_size} AS length")
     with pytest.raises(Exception, match="is damaged"):
         read_records(selection, str(tmp_path)).collect()
