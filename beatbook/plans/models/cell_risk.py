@@ -34,7 +34,8 @@ RECENT_TERMS = {
 }
 TERMS = (*BACKGROUND_TERMS, *RECENT_TERMS)
 
-# Counts vary about as much as they are large, so errors in busy cells weigh less.
+# Counts vary about as much as they are large, so errors weigh less in cells that are usually busy
+# or have just had a surge.
 _ERROR_WEIGHT = "1 / (greatest(long_run, (own_last_week + own_last_month) / 16) + 0.05D)"
 
 

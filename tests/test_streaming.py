@@ -185,7 +185,7 @@ def test_each_quick_amendment_is_matched_once_whichever_side_comes_first(deliver
 def bytes_moved(spark) -> tuple[int, int]:
     """All that Spark has read from and written to local files so far."""
     counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
-    others = spark._jvm.org.apache.hadoop.fs.FileContext.getAllStatistics().values().toArray()
+    others = spark._jvm.org.apache.hadoop.fs.FileContext.getAllStatistics().values()
     return (
         counters.getLong("bytesRead") + sum(counter.getBytesRead() for counter in others),
         counters.getLong("bytesWritten") + sum(counter.getBytesWritten() for counter in others),
