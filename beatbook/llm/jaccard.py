@@ -11,7 +11,7 @@ No step gathers the holders of a shingle or the members of a group in one task,
 pairs of a group.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -27,20 +27,17 @@ from beatbook.functions import named
 from beatbook.llm import columnar
 from beatbook.llm.divide_skip import InvertedIndex
 from beatbook.llm.shingles import count_private, count_shards, shingle_sets
-from beatbook.llm.stages import (
-    Store,
-    costly_groups,
-    join_decisions,
-    keyed_texts,
-    workspace,
-)
-from beatbook.operators.components import connected_components
+from beatbook.llm.stages import Store, costly_groups, join_decisions, keyed_texts, workspace
+from beatbook.operators.components import connected_components, relabel
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.ordering import scan_in_order
 from beatbook.sources.scratch import materialize
 
 SHINGLES_PER_SHARD = 500_000
 
+# Takes rows of shard, target and doc_ids, and whether to search at home too; gives the finds.
+Search = Callable[[DataFrame, bool], DataFrame]
+
 # What a document weighs in its shard besides its shingles, so that tiny ones are bounded too.
 _DOCUMENT_WEIGHT = 50
 _ANCHORS = 8
@@ -79,20 +76,23 @@ def jaccard_groups(
     id_column: str = "doc_id",
     text_column: str = "text",
     shard_size: int = SHINGLES_PER_SHARD,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Words are separated by ASCII white space, with A to Z in lower case. A text with fewer words
     than a shingle has one shingle. Two documents link if their sets reach ``threshold``, exactly.
     ``component_id`` is the smallest id that links lead to, and ``n_links`` counts the partners.
+    Without ``count_links`` that column is left out, and the work on a huge group of near copies
+    follows its size and not its square.
 
     A text that is null or has no words links with nothing. Rows with a null id take no part. Rows
     that share an id are one document, with the text whose hash is least. Other columns are ignored,
     and an empty table gives no rows.
     """
     texts = keyed_texts(docs, id_column, text_column)
-    groups = _self_join(texts, words_per_shingle, threshold, shard_size)
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    groups = _self_join(texts, words_per_shingle, threshold, shard_size, count_links)
+    return groups.drop("text_hash", "n_rows")
 
 
 def drop_near_duplicates(
@@ -108,7 +108,7 @@ def drop_near_duplicates(
     Documents without words are groups of their own and stay, as do rows with a null id.
     """
     texts = keyed_texts(docs, id_column, text_column)
-    groups = _self_join(texts, words_per_shingle, threshold, shard_size)
+    groups = _self_join(texts, words_per_shingle, threshold, shard_size, count_links=False)
     leaders = groups.where("doc_id = component_id")
 
     def rows_of(chosen: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def drop_near_duplicates(
 
 
 def _self_join(
-    texts: DataFrame, words_per_shingle: int, threshold: float, shard_size: int
+    texts: DataFrame, words_per_shingle: int, threshold: float, shard_size: int, count_links: bool
 ) -> DataFrame:
     similarity = Similarity(words_per_shingle, Fraction(threshold).limit_denominator(10**6))
     texts = texts.where("doc_id IS NOT NULL")
@@ -132,11 +132,18 @@ def _self_join(
         homes = store(_assign_shards(representatives, shard_size))
         shards = (homes.agg(F.max("shard")).first()[0] or 0) + 1
         sets = store(_whole_sets(texts, homes, similarity))
-        visits = store(_plan_visits(sets, shards, similarity, store))
-        finds = store(_search_shards(sets, visits, shards, shard_size, similarity))
+        rarest = store(_rarest_shingles(sets, store(count_shards(sets, shards)), similarity))
+
+        def search(meetings: DataFrame, at_home: bool) -> DataFrame:
+            seats = _seats(homes, store(_visits(meetings)), shard_size, at_home)
+            sittings = sets.drop("shard").join(seats, "doc_id")
+            return store(_search_sittings(sittings, shards, similarity))
+
+        finds = _find_all(rarest, search) if count_links else _find_enough(rarest, search, store)
         groups = store(_label_groups(representatives, finds))
         labelled = join_lookup(documents.drop("anchors"), groups, ["fingerprint"], "left")
-        outcome = named(component_id="coalesce(leader, doc_id)", n_links="coalesce(links, 0)")
+        outcome = named(component_id="coalesce(leader, doc_id)")
+        outcome += named(n_links="coalesce(links, 0)") if count_links else []
         return materialize(labelled.select("doc_id", "text_hash", "n_rows", "n_shingles", *outcome))
 
 
@@ -208,15 +215,12 @@ def _assign_shards(representatives: DataFrame, shard_size: int) -> DataFrame:
         .agg(*named(address="sort_array(collect_list(array(-holders, anchor)))"))
     )
     addressed = representatives.drop("anchors", "fingerprint").join(addresses, "doc_id")
-    weight = f"n_shingles + {_DOCUMENT_WEIGHT}"
-    filled = scan_in_order(
-        addressed.withColumn("corpus", F.lit(0)),
-        ["corpus"],
-        ["address", "doc_id"],
-        running={"filled": ("sum", weight)},
+    weighted = addressed.select("*", *named(weight=f"n_shingles + {_DOCUMENT_WEIGHT}", corpus="0"))
+    in_order = scan_in_order(
+        weighted, ["corpus"], ["address", "doc_id"], running={"place": ("sum", "weight")}
     )
-    shard = f"(filled - ({weight})) DIV {shard_size} AS shard"
-    return filled.selectExpr("doc_id", "text_hash", "copies", "filled AS place", shard)
+    shard = f"(place - weight) DIV {shard_size} AS shard"
+    return in_order.selectExpr("doc_id", "text_hash", "copies", "weight", "place", shard)
 
 
 def _whole_sets(texts: DataFrame, homes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -228,27 +232,19 @@ def _whole_sets(texts: DataFrame, homes: DataFrame, similarity: Similarity) -> D
             yield batch.drop_columns("text").append_column("shingles", sets)
 
     housed = join_decisions(texts, homes, "inner", "doc_id", "text")
-    housed = housed.select(texts["doc_id"], "shard", "place", "copies", "text")
-    schema = "doc_id bigint, shard bigint, place bigint, copies bigint, shingles binary"
-    return housed.dropDuplicates(["doc_id"]).mapInArrow(add_sets, schema)
+    housed = housed.drop(homes["doc_id"]).dropDuplicates(["doc_id"])
+    housed = housed.select("doc_id", "shard", "text")
+    return housed.mapInArrow(add_sets, "doc_id bigint, shard bigint, shingles binary")
 
 
-def _plan_visits(sets: DataFrame, shards: int, similarity: Similarity, store: Store) -> DataFrame:
-    """Pairs of ``doc_id`` and an earlier ``target`` shard that has one of its rarest shingles."""
+def _rarest_shingles(sets: DataFrame, shard_counts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``shingle`` and ``shard``, the ``doc_ids`` that could meet a partner by that shingle."""
 
-    def publish_rarest(shard: pa.Table, parcels: pa.Table) -> pa.Table:
+    def publish(shard: pa.Table, parcels: pa.Table) -> pa.Table:
         return _rarest_shared(shard, parcels, similarity) if parcels.num_rows else pa.table({})
 
-    answered = sets.groupBy("shard").cogroup(store(count_shards(sets, shards)).groupBy("shard"))
-    schema = "shingle bigint, shard bigint, doc_ids array<bigint>"
-    rarest = store(answered.applyInArrow(publish_rarest, schema))
-    return (
-        rarest.join(rarest.selectExpr("shingle", "shard AS target"), "shingle")
-        .where("target < shard")
-        .groupBy("shard", "target")
-        .agg(*named(doc_ids="array_distinct(flatten(collect_list(doc_ids)))"))
-        .selectExpr("explode(doc_ids) AS doc_id", "target")
-    )
+    answered = sets.groupBy("shard").cogroup(shard_counts.groupBy("shard"))
+    return answered.applyInArrow(publish, "shingle bigint, shard bigint, doc_ids array<bigint>")
 
 
 def _rarest_shared(shard: pa.Table, parcels: pa.Table, similarity: Similarity) -> pa.Table:
@@ -276,27 +272,75 @@ def _rarest_shared(shard: pa.Table, parcels: pa.Table, similarity: Similarity) -
     )
 
 
-def _search_shards(
-    sets: DataFrame, visits: DataFrame, shards: int, shard_size: int, similarity: Similarity
-) -> DataFrame:
-    """Rows of ``doc_id`` with a number of ``links``, or with a ``partner`` that joins two groups.
+def _find_all(rarest: DataFrame, search: Search) -> DataFrame:
+    """Every link: a document visits all earlier shards that have one of its rarest shingles."""
+    targets = rarest.selectExpr("shingle", "shard AS target")
+    return search(rarest.join(targets, "shingle").where("target < shard"), True)
 
-    A shard with many visitors receives them in several sittings, each in a task of its own.
+
+def _find_enough(rarest: DataFrame, search: Search, store: Store) -> DataFrame:
+    """Enough links for the same groups.
+
+    At first only each shingle's earliest shard is visited, which joins nearly all that belongs
+    together. Then the shingle's largest group stays where it is, and the other holders visit the
+    shards in which it has holders of another group than theirs.
     """
+    earliest = rarest.groupBy("shingle").agg(*named(target="min(shard)", shards="count(*)"))
+    later = rarest.join(earliest, "shingle").where("target < shard")
+    finds = search(later, True)
+    unmet = later.where("shards > 2").selectExpr("shingle", "shard", "explode(doc_ids) AS doc_id")
+    unmet = store(unmet)
+    if unmet.isEmpty():
+        return finds
+
+    holders = store(
+        relabel(unmet.withColumn("group", F.col("doc_id")), "group", _components(finds))
+        .groupBy("shingle", "shard", "group")
+        .agg(*named(doc_ids="collect_list(doc_id)"))
+    )
+    sizes = holders.groupBy("shingle", "group").agg(*named(members="sum(size(doc_ids))"))
+    largest = sizes.groupBy("shingle").agg(*named(largest="max(struct(members, group)).group"))
+    meetings = (
+        holders.join(largest, "shingle")
+        .where("group != largest")
+        .join(holders.selectExpr("shingle", "shard AS target", "group AS met"), "shingle")
+        .where("met != group AND (target < shard OR target > shard AND met = largest)")
+    )
+    return finds.union(search(meetings, False))
 
-    def search(sitting: pa.Table) -> pa.Table:
-        return _search_sitting(sitting, similarity)
 
-    visitors = sets.drop("shard").join(visits.withColumnRenamed("target", "shard"), "doc_id")
-    load = f"sum(length(shingles) / 8 + {_DOCUMENT_WEIGHT})"
-    sittings = visitors.groupBy("shard").agg(*named(sittings=f"ceil({load} / {shard_size})"))
-    residents = sets.join(sittings, "shard", "left").selectExpr(
+def _visits(meetings: DataFrame) -> DataFrame:
+    """Each ``doc_id`` once for every ``target`` shard that it meets."""
+    visitors = named(doc_ids="array_distinct(flatten(collect_list(doc_ids)))")
+    by_route = meetings.groupBy("shard", "target").agg(*visitors)
+    return by_route.selectExpr("explode(doc_ids) AS doc_id", "target")
+
+
+def _seats(homes: DataFrame, visits: DataFrame, shard_size: int, at_home: bool) -> DataFrame:
+    """Deal each shard's visitors into sittings of bounded size, each with all the residents.
+
+    If they are to search ``at_home``, the residents are queries too in the first sitting.
+    """
+    visitors = homes.drop("shard").join(visits.withColumnRenamed("target", "shard"), "doc_id")
+    sittings = visitors.groupBy("shard").agg(*named(sittings=f"ceil(sum(weight) / {shard_size})"))
+    residents = homes.join(sittings, "shard", "left" if at_home else "inner").selectExpr(
         "*", "false AS is_visitor", "explode(sequence(0L, coalesce(sittings, 1) - 1)) AS sitting"
     )
     visitors = visitors.join(sittings, "shard").selectExpr(
         "*", "true AS is_visitor", "pmod(xxhash64(doc_id), sittings) AS sitting"
     )
-    by_sitting = costly_groups(residents.unionByName(visitors), shards, "shard", "sitting")
+    is_query = f"is_visitor OR {at_home} AND sitting = 0 AS is_query"
+    seats = residents.unionByName(visitors)
+    return seats.selectExpr("* EXCEPT (text_hash, weight, sittings)", is_query)
+
+
+def _search_sittings(sittings: DataFrame, shards: int, similarity: Similarity) -> DataFrame:
+    """Rows of ``doc_id``, the ``links`` found in a sitting, and a ``partner`` in its group."""
+
+    def search(sitting: pa.Table) -> pa.Table:
+        return _search_sitting(sitting, similarity)
+
+    by_sitting = costly_groups(sittings, shards, "shard", "sitting")
     return by_sitting.applyInArrow(search, "doc_id bigint, partner bigint, links bigint")
 
 
@@ -309,8 +353,7 @@ def _search_sitting(sitting: pa.Table, similarity: Similarity) -> pa.Table:
     index = InvertedIndex(shingles[: offsets[residents]], offsets[: residents + 1])
 
     leaders, links = np.arange(len(sizes)), np.zeros(len(sizes), dtype=np.int64)
-    # Residents search the residents before them, and only in the first sitting.
-    for query in range(residents if sitting["sitting"][0].as_py() else 1, len(sizes)):
+    for query in np.flatnonzero(sitting["is_query"].to_numpy()).tolist():
         terms = shingles[offsets[query] : offsets[query + 1]]
         found, overlaps = index.search(terms, needed[query], before=min(query, residents))
         partners = found[similarity.links(overlaps, sizes[query], sizes[found])]
@@ -326,9 +369,13 @@ def _search_sitting(sitting: pa.Table, similarity: Similarity) -> pa.Table:
     return finds.filter(links > 0)
 
 
+def _components(finds: DataFrame) -> DataFrame:
+    return connected_components(finds.selectExpr("doc_id AS a", "partner AS b"))
+
+
 def _label_groups(representatives: DataFrame, finds: DataFrame) -> DataFrame:
     """For each ``fingerprint``, the ``leader`` of its group and the ``links`` of each copy."""
-    labels = connected_components(finds.selectExpr("doc_id AS a", "partner AS b"))
+    labels = _components(finds)
     leaders = labels.groupBy("component").agg(*named(leader="min(node)"))
     led = join_lookup(labels, leaders, ["component"]).selectExpr("node AS doc_id", "leader")
     links = finds.groupBy("doc_id").agg(*named(links="sum(links)"))

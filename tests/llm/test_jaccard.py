@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from beatbook.llm import columnar, shingles
+from beatbook.llm import columnar, jaccard, shingles
 from beatbook.llm.divide_skip import InvertedIndex, merge_skip
 from beatbook.llm.jaccard import drop_near_duplicates, jaccard_groups
 from tests.llm.corpus import (
@@ -87,6 +87,24 @@ def test_groups_and_links_equal_all_pairs(spark, monkeypatch, size, threshold, s
     assert rows_of(groups) == compare_all_pairs(docs, size, threshold)
 
 
+def test_groups_are_the_same_from_fewer_visits_when_links_are_not_counted(spark, monkeypatch):
+    docs, visits, plan_visits = tangled_corpus(), [], jaccard._visits
+
+    def counted(meetings):
+        visits.append(plan_visits(meetings).count())
+        return plan_visits(meetings)
+
+    monkeypatch.setattr(jaccard, "_visits", counted)
+    rng = random.Random(4)
+    original = prose(rng, 200)
+    crowd = [(doc_id, edited(rng, original, 1)) for doc_id in range(1000, 1500)]
+    rows = frame(spark, DOCUMENT_SCHEMA, docs + crowd)
+    groups = rows_of(jaccard_groups(rows, 4, 0.85, shard_size=2000, count_links=False))
+    assert groups == [row[:3] for row in compare_all_pairs(docs + crowd, 4, "0.85")]
+    # The crowd alone fills 60 shards, and would make 15,000 visits to count its links.
+    assert len(visits) == 2 and sum(visits) < 8000
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     rng = random.Random(3)
     text, other = prose(rng, 200), prose(rng, 200)
