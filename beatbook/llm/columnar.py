@@ -32,6 +32,8 @@ def slices(
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, stop in pairwise(run_offsets(offsets_of(sizes)[1:] // max_bytes)):
             yield batch.slice(start, stop - start)
+    # The worker lives on for other tasks, which may have no use for what this one needed.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

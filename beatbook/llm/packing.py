@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions import named, quoted
-from beatbook.llm.stages import column, parts_for
+from beatbook.llm.stages import column, parts_for, step_settings
 from beatbook.sources.scratch import materialize
 
 PIECES_PER_TASK = 100_000
@@ -57,11 +57,11 @@ def pack_pieces(
     and an empty table gives no rows.
     """
     spark = pieces.sparkSession
-    kept = [quoted(name) for name in pieces.drop("sequence_id", "offset").columns]
+    kept = {quoted(name): kind for name, kind in pieces.drop("sequence_id", "offset").dtypes}
     length = F.greatest(column(length_column, "bigint"), F.lit(0)).alias("length")
-    stored = materialize(
-        pieces.select(length, F.xxhash64(*kept).alias("lot"), F.struct(*kept).alias("piece"))
-    )
+    lot = F.xxhash64(*(name for name, kind in kept.items() if "map<" not in kind)).alias("lot")
+    with step_settings(spark):
+        stored = materialize(pieces.select(length, lot, F.struct(*kept).alias("piece")))
     lengths = stored.groupBy(F.least("length", F.lit(capacity + 1))).count()
     histogram = dict(lengths.collect())
     if capacity + 1 in histogram:

@@ -15,7 +15,12 @@ from beatbook.sources.scratch import short_lived_folder
 Store = Callable[[DataFrame], DataFrame]
 
 MAX_TASKS = 200_000
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # A stored table survives the loss of any executor, so the shuffle files behind it can go.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times outside the heap, on both sides of its transfer.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def column(name: str, kind: str) -> Column:
@@ -56,24 +61,31 @@ def costly_groups(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
     return rows.repartition(min(3 * groups, MAX_TASKS), *keys).groupBy(*keys)
 
 
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Within the block, queries spare the executors' disks and memory."""
+    earlier = {key: spark.conf.get(key) for key in _STEP_SETTINGS}
+    try:
+        for key, value in _STEP_SETTINGS.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """Give a function that stores rows in the shared folder until the block ends.
 
-    A stored table survives the loss of any executor, so the shuffle files behind it are freed as
-    soon as it is written. What the caller returns must not depend on these tables.
+    What the caller returns must not depend on these tables.
     """
     numbers = count()
-    earlier_setting = spark.conf.get(_FREE_SHUFFLE_FILES)
-    with short_lived_folder(spark, "workspace") as folder:
+    with short_lived_folder(spark, "workspace") as folder, step_settings(spark):
 
         def store(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{next(numbers)}"
             rows.write.parquet(path)
             return spark.read.schema(rows.schema).parquet(path)
 
-        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-        try:
-            yield store
-        finally:
-            spark.conf.set(_FREE_SHUFFLE_FILES, earlier_setting)
+        yield store

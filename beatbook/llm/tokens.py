@@ -2,11 +2,11 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -78,7 +78,7 @@ class Encoder:
         tokenizer.no_truncation()
         self.tokenizer = tokenizer
         self.remembered_words = remembered_words
-        self.known: dict[str, bytes] = {}
+        self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self.separator = self._ids(_SEPARATOR)
         word_by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
         self.by_word = len(self.separator) == 1 and np.array_equal(self._ids(_PROBE), word_by_word)
@@ -89,29 +89,37 @@ class Encoder:
             encoded = [self._ids(text or "").tobytes() for text in texts.to_pylist()]
             return columnar.from_binary(pa.array(encoded, pa.large_binary()), ID_TYPE)
         words = columnar.split_words(texts)
-        vocabulary = self._look_up(words.vocabulary.to_numpy(zero_copy_only=False))
-        ids, word_offsets = columnar.from_binary(vocabulary.take(words.codes), ID_TYPE)
-        return ids, word_offsets[words.offsets]
+        places = self._look_up(words.vocabulary.cast(pa.string()))
+        ids, starts = columnar.from_binary(self.known_ids.take(places).take(words.codes), ID_TYPE)
+        return ids, starts[words.offsets]
 
-    def _look_up(self, words: np.ndarray) -> pa.Array:
-        if len(self.known) > self.remembered_words:
+    def _look_up(self, words: pa.Array) -> np.ndarray:
+        """The places of distinct words among the known ones, to which the new ones are added."""
+        if len(self.known_words) > self.remembered_words:
             # Frequent words were met first.
-            self.known = dict(islice(self.known.items(), self.remembered_words // 2))
-        encoded = np.fromiter(map(self.known.get, words), object, len(words))
-        unknown = np.flatnonzero(np.equal(encoded, None))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            encoded[places] = np.array(self._encode_words(words[places]), dtype=object)
-        self.known.update(zip(words[unknown], encoded[unknown]))
-        return pa.array(encoded, pa.large_binary())
-
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
+            kept = slice(self.remembered_words // 2)
+            self.known_words, self.known_ids = self.known_words[kept], self.known_ids[kept]
+        asked = pc.index_in(self.known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self.known_words) + np.arange(len(new))
+
+        texts, starts = new.to_numpy(zero_copy_only=False), range(0, len(new), _WORDS_PER_CALL)
+        encoded = [self._encode_words(texts[at : at + _WORDS_PER_CALL]) for at in starts]
+        self.known_words = pa.concat_arrays([self.known_words, new])
+        self.known_ids = pa.concat_arrays([self.known_ids, *encoded])
+        return places
+
+    def _encode_words(self, words: np.ndarray) -> pa.Array:
         """Encode the words in one call, unless one of them yields the separator's id."""
         ids = self._ids(f" {_SEPARATOR} ".join(words))
-        gaps = np.flatnonzero(ids == self.separator[0]).tolist()
+        gaps = np.flatnonzero(ids == self.separator[0])
         if len(gaps) != len(words) - 1:
-            return [self._ids(word).tobytes() for word in words]
-        return [ids[gap + 1 : end].tobytes() for gap, end in pairwise([-1, *gaps, len(ids)])]
+            return pa.array([self._ids(word).tobytes() for word in words])
+        lengths = np.diff(gaps, prepend=-1, append=len(ids)) - 1
+        return columnar.to_binary(np.delete(ids, gaps), columnar.offsets_of(lengths))
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=ID_TYPE)
+        [encoded] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, dtype=ID_TYPE)
