@@ -77,15 +77,16 @@ def fit_rates(
 ) -> DataFrame:
     """Add a ``rate`` to stored rows of ``tokens`` and ``memberships``.
 
-    The search starts from equal rates. It ends when every domain is within ``tolerance`` of the
-    budget from its target, or when a step gains next to nothing, and fails if neither happens.
+    The search starts from equal rates. It ends when every domain is within ``tolerance`` of its
+    share of the budget, or without a budget, of the mix. It also ends when a step gains next to
+    nothing, and fails if neither happens.
     """
     width = len(shares)
     supply, _ = _measure(members, width, 1.0, [], 1.0)
-    if token_budget is None:
-        token_budget = min(supply.sum(), max_rate * supply[shares.argmax()] / shares.max())
-    targets, scales = shares * token_budget, np.maximum(supply, 1.0)
-    start = min(token_budget / max(supply.sum(), 1.0), max_rate)
+    within_reach = min(supply.sum(), max_rate * supply[shares.argmax()] / shares.max())
+    targets = shares * (within_reach if token_budget is None else token_budget)
+    scales = np.maximum(supply, 1.0)
+    start = min(1.0 if token_budget is None else token_budget / scales.sum(), max_rate)
 
     def loss(totals: np.ndarray) -> float:
         return np.sum(np.square(totals - targets) / scales)
@@ -93,7 +94,8 @@ def fit_rates(
     # With these scales, a step of length 1 never raises the loss.
     steps, totals, step_length = [], start * supply, 1.0
     for _ in range(max_iterations):
-        if np.abs(totals - targets).max() <= tolerance * token_budget:
+        size = totals.sum() if token_budget is None else token_budget
+        if np.abs(totals - shares * size).max() <= tolerance * size:
             break
         step = step_length * (totals - targets) / scales
         reached, movement = _measure(members, width, start, [*steps, step], max_rate)
