@@ -125,26 +125,37 @@ def _link_reports(reports: DataFrame, radius_km: float, max_days: int) -> DataFr
     event = ["is_real", "crm_cd", "day", *POINT, "codes", "log_company"]
     reports = reports.where(f"log_company + {_log_share('codes')} < 0")
     reports = reports.selectExpr(*event, "struct(dr_no, day, lat, lon, crm_cd) AS b")
-    events = materialize(reports.groupBy(*event).agg(*named(a="min(b)")))
+    events = reports.groupBy(*event).agg(*named(a="min(b)", id=f"xxhash64({', '.join(event)})"))
+    events = materialize(events)
     same_event = join_lookup(reports, events, event).selectExpr(
         "is_real", "a", "b", f"log_company + {_log_share('codes')}"
     )
 
-    keyed = with_position(events).selectExpr("*", f"explode({_meeting_keys()}) AS key")
-    on = ("is_real", "crm_cd", "key")
-    renamed = (f"{name} AS other_{name}" for name in ("day", "position", "codes", "log_company"))
-    others = keyed.selectExpr(*on, "a AS b", *renamed)
+    # A long list has many keys, so the codes are fetched only for the events that have met.
+    keyed = events.selectExpr("*", f"explode({_meeting_keys()}) AS key")
+    keyed = keyed.select("id", "day", *POINT, *named(key="xxhash64(key, crm_cd, is_real)"))
+    keyed = with_position(materialize(keyed)).drop(*POINT)
+    others = keyed.selectExpr("key", *_as_other("id", "day", "position"))
+    met = pairs_within(keyed, others, radius_km, (0, max_days), ["key"], coarseness=3)
+    met = materialize(met.where("id != other_id").select("id", "other_id").distinct())
+
+    sample = KeySample(met)
+    others = events.selectExpr("a AS b", *_as_other("id", "codes", "log_company"))
+    pairs = join_lookup(met, events, ["id"], sample=sample)
     shared = _log_share("array_intersect(codes, other_codes)")
     log_chance = f"greatest(log_company, other_log_company) + {shared}"
     return (
-        pairs_within(keyed, others, radius_km, (0, max_days), on, coarseness=3)
+        join_lookup(pairs, others, ["other_id"], sample=sample)
         .select("is_real", "a", "b", *named(log_chance=log_chance))
         .union(same_event)
         .where("a.dr_no != b.dr_no AND log_chance < 0")
-        .distinct()
     )
 
 
+def _as_other(*names: str) -> list[str]:
+    return [f"{name} AS other_{name}" for name in names]
+
+
 def _meeting_keys() -> str:
     """The codes that alone bring a report's chance below 1, and the pairs that can start to.
 
