@@ -150,8 +150,9 @@ def _iban(permute: Permute) -> str:
 
 
 def _american_phone(permute: Permute) -> str:
-    """The area code stays between 200 and 999."""
-    area = _field("substr(plain, -10, 3)", 200, 800)
+    """An area code that can be assigned, from 200 to 999, stays one that can."""
+    code = "int(substr(plain, -10, 3))"
+    area = _field(code, f"IF({code} < 200, 0, 200)", f"IF({code} < 200, 200, 800)")
     exchange, line = _field("substr(plain, -7, 3)", 0, 1000), _field("right(plain, 4)", 0, 10_000)
     written = "left(plain, length(plain) - 10) || format_string('%d%03d%04d', n[0], n[2], n[1])"
     return _rewrite("0-9", let("n", permute(f"array({area}, {line}, {exchange})"), written))
@@ -200,7 +201,7 @@ FORMATS = (
     Format("card", r"[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
     Format(
         "phone",
-        r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}|\+1 ?[2-9]\d{9}",
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}|\+1 ?[2-9]\d{9}",
         _american_phone,
     ),
     Format("phone", r"\+[2-9](?:[ .()-]{0,2}\d){7,14}", _international_phone),

@@ -22,7 +22,7 @@ DATES = {
     "February 29, 2024": "%B %d, %Y",
     "29 Feb 2024": "%d %b %Y",
 }
-OTHERS = ["ann.lee42@mail.example.com", "192.0.2.77", "123-45-6789"]
+OTHERS = ["ann.lee42@mail.example.com", "192.0.2.77", "123-45-6789", "+1 (017) 555-0113"]
 FIXED_WIDTH = [*CARDS, *PHONES, *ACCOUNTS, *list(DATES)[:3], *OTHERS]
 NOT_PERSONAL = [
     "4111111111111112",
