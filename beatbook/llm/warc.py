@@ -84,7 +84,7 @@ def write_archives(
     rows = pages.select(
         column(id_column, "bigint").alias("page_id"),
         column(url_column, "string").alias("url"),
-        F.coalesce(column(html_column, "binary"), F.lit(b"")).alias("payload"),
+        F.coalesce(column(html_column, "string"), F.lit("")).cast("binary").alias("payload"),
     ).withColumn("content", F.expr("unhex(sha2(payload, 256))"))
     repeated_payloads = materialize(
         rows.where(F.length("payload") >= min_revisit_bytes)

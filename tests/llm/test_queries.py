@@ -45,7 +45,7 @@ def test_query_agrees_with_its_statement(spark, sample_dir, query):
 
 def test_a_query_runs_from_the_command_line(spark, sample_dir, tmp_path):
     main(["secret_findings", "--data-dir", sample_dir, "--save-to", str(tmp_path)])
-    assert spark.read.parquet(str(tmp_path)).where("n_access > 0").count() > 0
+    assert spark.read.parquet(str(tmp_path)).where("n_hex > 0").count() > 0
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):

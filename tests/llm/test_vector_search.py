@@ -48,6 +48,12 @@ def test_top_inner_products_equal_brute_force_across_shards_blocks_and_ties(spar
     assert rows_of(found) == [(*row, -cost) for *row, cost in expected]
 
 
+def test_components_too_large_for_64_bits_give_the_highest_score(spark):
+    rows = frame(spark, SCHEMA, [(0, [1.0]), (1, [3e38]), (2, [-3e38]), (3, [0.5])])
+    found = top_inner_products(rows, rows.where("vec_id = 0"))
+    assert rows_of(found) == [(0, 1, 1, HIGHEST), (0, 2, 3, 1024 * 512), (0, 3, 2, LOWEST)]
+
+
 def test_products_beyond_floating_point_stay_exact():
     queries, points = np.array([[2**40 + 1, 1], [2**62, 0]]), np.array([[2**20 + 1, 1], [-8, 0]])
     assert inner_product.exact_products(queries, points).tolist() == [
