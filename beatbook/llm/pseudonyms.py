@@ -1,7 +1,7 @@
 """Replace personal data by keyed pseudonyms of the same format, in Spark SQL alone.
 
 A value is read as *fields*, each a number within a range. A Feistel network permutes the fields:
-every round shifts half of them, within their ranges, by a keyed hash of the other half (Bellare,
+every turn shifts half of them, within their ranges, by a keyed hash of the other half (Bellare,
 Ristenpart, Rogaway and Stegers, "Format-preserving encryption", 2009). Equal values therefore get
 equal pseudonyms in every document, different values different ones, and no table is kept.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions import let, quoted
 
-FEISTEL_ROUNDS = 10
+FEISTEL_TURNS = 10
 FIRST_DAY = "DATE'1900-01-01'"
 # Days are permuted as two fields of these sizes, which reach from FIRST_DAY to 2100-01-01.
 DAY_FIELDS = (150, 487)
@@ -84,7 +84,7 @@ def _field(number: str, low: int | str, size: int | str) -> str:
 
 def _feistel(fields: str, secret: str, reverse: bool) -> str:
     """Fields at even and at odd places are the two halves, which take turns at being shifted."""
-    turns = f"sequence({FEISTEL_ROUNDS}, 1)" if reverse else f"sequence(1, {FEISTEL_ROUNDS})"
+    turns = f"sequence({FEISTEL_TURNS}, 1)" if reverse else f"sequence(1, {FEISTEL_TURNS})"
     resting = "array_join(filter(numbers, (number, place) -> place % 2 != turn % 2), ',')"
     stream = f"sha2(concat_ws(':', '{secret}', size(fields), turn, {resting}), 256)"
     low, size = "fields[place].low", "fields[place].size"
@@ -154,7 +154,7 @@ def _american_phone(permute: Permute) -> str:
     code = "int(substr(plain, -10, 3))"
     area = _field(code, f"IF({code} < 200, 0, 200)", f"IF({code} < 200, 200, 800)")
     exchange, line = _field("substr(plain, -7, 3)", 0, 1000), _field("right(plain, 4)", 0, 10_000)
-    written = "left(plain, length(plain) - 10) || format_string('%d%03d%04d', n[0], n[2], n[1])"
+    written = "left(plain, length(plain) - 10) || format_string('%03d%03d%04d', n[0], n[2], n[1])"
     return _rewrite("0-9", let("n", permute(f"array({area}, {line}, {exchange})"), written))
 
 
