@@ -72,9 +72,10 @@ def secret_spans(
 ) -> Column:
     """The secrets in each whole text, as an array of ``kind``, ``start``, ``end``, ``encodings``.
 
-    Positions count code points of the original text from 0, end exclusive; for an encoded secret
-    they cover the characters that encode it. ``encodings`` names the layers from the outside in,
-    and is empty for a secret in plain sight. Spans are distinct, and sorted by start, kind and end.
+    A span is a whole match, so that of an assignment includes the name. Positions count code points
+    of the original text from 0, end exclusive; for an encoded match they cover the characters that
+    encode it. ``encodings`` names the layers from the outside in, and is empty for a match in plain
+    sight. Spans are distinct, and sorted by start, kind and end.
 
     The layers of a text may add up to ``max_growth`` times its length plus ``spare_characters``.
     Whatever unfolds further, such as a decompression bomb, is reported as an ``unscanned`` span. A
@@ -101,7 +102,7 @@ def scan(text: str, allowance: int) -> list[tuple[str, int, int, str]]:
         for kind, (pattern, least_length) in DETECTORS.items():
             for match in pattern.finditer(layer.text):
                 if len(match[1]) >= least_length:
-                    spans.setdefault((kind, *layer.source_span(*match.span(1))), layer.encodings)
+                    spans.setdefault((kind, *layer.source_span(*match.span())), layer.encodings)
         for inner in _unwrap(layer, allowance):
             place = inner.source_span(0, len(inner.text))
             identity = place, xxhash.xxh3_128_digest(inner.text.encode(errors="surrogatepass"))

@@ -48,7 +48,7 @@ def test_plain_findings_equal_the_bare_patterns(spark, tmp_path):
     expected = []
     for doc_id, text in enumerate(texts):
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(patterns)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -74,14 +74,14 @@ def test_a_secret_under_random_layers_is_traced_to_its_encoded_form(seed):
 @pytest.mark.parametrize(
     "before, hidden, after, kind, encodings",
     [
-        ("a?password%3D", "made%2Fup%2Fvalue", "&b=1", "assign", "url"),
-        ("x\ntoken&#61;&quot;", "madeup&#x41;value1", "&quot;", "assign", "unicode"),
-        (r"{\"secret\": \"", "madeupvalue12", r"\"}", "assign", "unicode"),
+        ("a?", "password%3Dmade%2Fup%2Fvalue", "&b=1", "assign", "url"),
+        ("x\n", "token&#61;&quot;madeup&#x41;value1", "&quot;", "assign", "unicode"),
+        (r"{\"", r"secret\": \"madeupvalue12", r"\"}", "assign", "unicode"),
         ("key ", "ＡＫ\N{ZERO WIDTH SPACE}IA" + KEY[4:], ".", "access", "unicode"),
         ("", "%2541" + KEY[1:], "", "access", "url url"),
     ],
 )
-def test_spans_cover_just_the_escaped_secret(before, hidden, after, kind, encodings):
+def test_spans_cover_just_the_escaped_match(before, hidden, after, kind, encodings):
     span = (kind, len(before), len(before + hidden), encodings)
     assert scan(before + hidden + after, ALLOWANCE) == [span]
 
