@@ -12,6 +12,7 @@ steps, and an iteration is one aggregation that writes nothing.
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,14 @@ from beatbook.sources.scratch import materialize
 MAX_STEP_LENGTH = 1000.0
 
 
+class _Outcome(NamedTuple):
+    """Where some steps lead: tokens per domain, the last step's squared length, the top rate."""
+
+    totals: np.ndarray
+    movement: float
+    top_rate: float
+
+
 def plan_mixture(
     docs: DataFrame,
     model: DomainModel,
@@ -82,7 +91,7 @@ def fit_rates(
     nothing, and fails if neither happens.
     """
     width = len(shares)
-    supply, _ = _measure(members, width, 1.0, [], 1.0)
+    supply = _measure(members, width, 1.0, [], 1.0).totals
     within_reach = min(supply.sum(), max_rate * supply[shares.argmax()] / shares.max())
     targets = shares * (within_reach if token_budget is None else token_budget)
     scales = np.maximum(supply, 1.0)
@@ -92,13 +101,13 @@ def fit_rates(
         return np.sum(np.square(totals - targets) / scales)
 
     # With these scales, a step of length 1 never raises the loss.
-    steps, totals, step_length = [], start * supply, 1.0
+    steps, totals, top_rate, step_length = [], start * supply, start, 1.0
     for _ in range(max_iterations):
         size = totals.sum() if token_budget is None else token_budget
         if np.abs(totals - shares * size).max() <= tolerance * size:
             break
         step = step_length * (totals - targets) / scales
-        reached, movement = _measure(members, width, start, [*steps, step], max_rate)
+        reached, movement, reached_top = _measure(members, width, start, [*steps, step], max_rate)
         gain = loss(totals) - loss(reached)
         if gain <= tolerance * loss(totals):
             if step_length == 1.0:
@@ -107,15 +116,20 @@ def fit_rates(
             continue
         curvature = np.sum(np.square(reached - totals) / scales)
         step_length = float(np.clip(movement / curvature, 1.0, MAX_STEP_LENGTH))
-        steps, totals = [*steps, step], reached
+        steps, totals, top_rate = [*steps, step], reached, reached_top
     else:
         raise RuntimeError(f"The mixing rates did not settle in {max_iterations} iterations.")
 
+    # Thinning out all documents alike changes no share, so without a budget it is undone.
+    is_thinned = token_budget is None and 0 < top_rate < start
+    enlargement = start / top_rate if is_thinned else 1.0
+
     def add_rates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             memberships = columnar.to_matrix(batch["memberships"], width)
             _, rates = _descend(memberships, start, steps, max_rate)
-            yield batch.append_column("rate", rates * (batch["tokens"].to_numpy() > 0))
+            has_tokens = batch["tokens"].to_numpy() > 0
+            yield batch.append_column("rate", rates * enlargement * has_tokens)
 
     return members.mapInArrow(add_rates, f"{members.schema.toDDL()}, rate double")
 
@@ -132,8 +146,7 @@ def _descend(
 
 def _measure(
     members: DataFrame, width: int, start: float, steps: Sequence[np.ndarray], max_rate: float
-) -> tuple[np.ndarray, float]:
-    """Each domain's expected tokens after the steps, and the squared distance of the last one."""
+) -> _Outcome:
     descend = partial(_descend, start=start, steps=steps, max_rate=max_rate)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,8 +155,10 @@ def _measure(
             memberships = columnar.to_matrix(batch["memberships"], width)
             earlier, rates = descend(memberships)
             sums = np.append((tokens * rates) @ memberships, tokens @ np.square(rates - earlier))
-            yield pa.record_batch({"sums": [sums]})
+            yield pa.record_batch({"sums": [sums], "top": [rates.max(initial=0.0)]})
 
-    parts = members.select("tokens", "memberships").mapInArrow(add_up, "sums array<double>")
-    sums = parts.selectExpr(*(f"coalesce(sum(sums[{at}]), 0)" for at in range(width + 1))).first()
-    return np.array(sums[:width]), sums[width]
+    rows = members.select("tokens", "memberships")
+    parts = rows.mapInArrow(add_up, "sums array<double>, top double")
+    figures = [*(f"sum(sums[{at}])" for at in range(width + 1)), "max(top)"]
+    *totals, movement, top_rate = (figure or 0.0 for figure in parts.selectExpr(*figures).first())
+    return _Outcome(np.array(totals), movement, top_rate)

@@ -56,6 +56,12 @@ def test_targets_out_of_reach_get_nearly_the_least_squared_error(members):
     assert np.sum(misses(rates) ** 2 / supply) <= 1.02 * np.sum(misses(best) ** 2 / supply)
 
 
+def test_documents_that_cannot_be_told_apart_all_stay(members):
+    alike = members.selectExpr("tokens + 1 AS tokens", "array(0.2D, 0.4D, 0.4D) AS memberships")
+    _, rates = contributions_and_rates(fit_rates(alike, np.array([0.9, 0.1, 0.0]), None, 1.0))
+    assert rates == pytest.approx(1)
+
+
 def test_running_out_of_iterations_is_an_error(members):
     with pytest.raises(RuntimeError, match="did not settle"):
         fit_rates(members, np.array([0.4, 0.35, 0.25]), 300_000, 2.0, max_iterations=1)
