@@ -31,6 +31,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: int, max_size: int) -> Da
 
     extended = extend(baskets.selectExpr("copies", "slice(items, 1, 0) AS items", "items AS later"))
     levels = [frequent_among(extended)]
+    # A basket's copies arrive once for each item that it keeps.
     trimmed = (
         join_lookup(extended, levels[0], ["items"], "left_semi")
         .groupBy("later")

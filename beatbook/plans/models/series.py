@@ -131,12 +131,13 @@ def _link_reports(reports: DataFrame, radius_km: float, max_days: int) -> DataFr
         "is_real", "a", "b", f"log_company + {_log_share('codes')}"
     )
 
-    # A long list has many keys, so the codes are fetched only for the events that have met.
-    keyed = events.selectExpr("*", f"explode({_meeting_keys()}) AS key")
-    keyed = keyed.select("id", "day", *POINT, *named(key="xxhash64(key, crm_cd, is_real)"))
+    # A list has several keys, so its codes are fetched only for the events that have met.
+    keyed = events.selectExpr("*", f"inline({_meeting_keys()})")
+    keyed = keyed.select("id", "day", *POINT, "asks", *named(key="xxhash64(key, crm_cd, is_real)"))
     keyed = with_position(materialize(keyed)).drop(*POINT)
     others = keyed.selectExpr("key", *_as_other("id", "day", "position"))
-    met = pairs_within(keyed, others, radius_km, (0, max_days), ["key"], coarseness=3)
+    days = (-max_days, max_days)
+    met = pairs_within(keyed.where("asks"), others, radius_km, days, ["key"], coarseness=3)
     met = materialize(met.where("id != other_id").select("id", "other_id").distinct())
 
     sample = KeySample(met)
@@ -157,19 +158,17 @@ def _as_other(*names: str) -> list[str]:
 
 
 def _meeting_keys() -> str:
-    """The codes that alone bring a report's chance below 1, and the pairs that can start to.
+    """Each ``key`` under which an event can be found, and whether it ``asks`` for others by it.
 
-    Two reports that link have their rarest one or two shared codes among their keys, so none of
-    their links is missed, and most reports that merely share a common code never meet.
+    It asks by a code that few others around it are expected to hold, and by pairs of its more
+    common codes. So no link is missed, and most events that share only a common code never meet.
     """
-    rest = _log_share("slice(codes, at + 1, size(codes))")
-    can_start = "at > place AND log_company + rarer.log_share + rests[at] < 0"
-    seconds = f"filter(codes, (second, at) -> {can_start})"
-    pairs = f"transform({seconds}, second -> xxhash64(rarer.code, second.code))"
-    all_pairs = f"flatten(transform(codes, (rarer, place) -> {pairs}))"
-    alone = "filter(codes, code -> log_company + code.log_share < 0)"
-    keys = f"concat(transform({alone}, code -> xxhash64(code.code)), {all_pairs})"
-    return let("rests", f"transform(codes, (code, at) -> {rest})", keys)
+    is_rare = "log_company + entry.log_share < 0"
+    singles = f"transform(codes, entry -> struct(xxhash64(entry.code) AS key, {is_rare} AS asks))"
+    pair = "struct(xxhash64(rarer, other) AS key, true AS asks)"
+    with_later = f"transform(slice(common, place + 2, size(common)), other -> {pair})"
+    pairs = f"flatten(transform(common, (rarer, place) -> {with_later}))"
+    return let("common", f"filter(codes, entry -> NOT {is_rare}).code", f"{singles} || {pairs}")
 
 
 def _log_share(codes: str) -> str:
