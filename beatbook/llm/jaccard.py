@@ -136,7 +136,7 @@ def _self_join(
 
         def search(meetings: DataFrame, at_home: bool) -> DataFrame:
             seats = _seats(homes, store(_visits(meetings)), shard_size, at_home)
-            sittings = sets.drop("shard").join(seats, "doc_id")
+            sittings = sets.drop("shard").join(seats.hint("shuffle_hash"), "doc_id")
             return store(_search_sittings(sittings, shards, similarity))
 
         finds = _find_all(rarest, search) if count_links else _find_enough(rarest, search, store)
@@ -231,8 +231,9 @@ def _whole_sets(texts: DataFrame, homes: DataFrame, similarity: Similarity) -> D
             sets = columnar.to_binary(*shingle_sets(batch["text"], similarity.words_per_shingle))
             yield batch.drop_columns("text").append_column("shingles", sets)
 
-    housed = join_decisions(texts, homes, "inner", "doc_id", "text")
-    housed = housed.drop(homes["doc_id"]).dropDuplicates(["doc_id"])
+    # The homes grow with the corpus, so they are never broadcast. One shuffle serves both steps.
+    key = ["doc_id", "text_hash"]
+    housed = texts.join(homes.hint("shuffle_hash"), key).dropDuplicates(key)
     housed = housed.select("doc_id", "shard", "text")
     return housed.mapInArrow(add_sets, "doc_id bigint, shard bigint, shingles binary")
 
