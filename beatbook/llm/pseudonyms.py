@@ -29,8 +29,10 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MONTH = f"(?:{'|'.join(MONTHS.split())})"
 _SHORT_MONTH = f"(?:{'|'.join(month[:3] for month in MONTHS.split())})"
 _YEAR = r"(?:19\d\d|20\d\d|2100)"
-# A value is neither part of a word nor of a longer number such as 1.2.3.4.5.
-_BEFORE, _AFTER = r"(?<![A-Za-z0-9])(?<!\d[.-](?=\d))", r"(?![A-SU-Za-z0-9]|T(?!\d)|(?<=\d)[.-]\d)"
+# A value is neither part of a word nor of a longer number such as 1.2.3.4.5. Only the T that begins
+# a time of day may touch it.
+_BEFORE = r"(?<![A-Za-z0-9])(?<!\d[.-](?=\d))"
+_AFTER = r"(?:(?=T\d)|(?![A-Za-z0-9]|(?<=\d)[.-]\d))"
 
 
 class Format(NamedTuple):
