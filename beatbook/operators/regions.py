@@ -8,9 +8,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
-# Each phase raises the price of uneven weight, which is measured in distance to the site.
-PHASES = 24
-PRICE_GROWTH = 1.5
+# The price of uneven weight in each phase, as a multiple of the usual distance to a site.
+PRICES = np.minimum(0.25 * 1.5 ** np.arange(60), 8)
 
 
 def divide_map(
@@ -23,8 +22,8 @@ def divide_map(
 
     ``distances`` has a row per district and a column per site. Every site keeps one district near
     it, and the regions grow from there. Districts then change sides along the borders, never
-    cutting a region in two, until all are within ``headroom`` of an even share or no move helps.
-    Where one district is more than that share, it takes the share's place in its region's limit.
+    cutting a region in two, until all are within ``headroom`` of an even share, or else the best
+    phase counts. Where one district is more than that share, it sets its region's limit.
     """
     owner = np.full(len(weights), -1)
     for site in range(min(distances.shape)):
@@ -36,19 +35,24 @@ def divide_map(
         owner[unowned] = owner[district]
         reached += unowned
 
-    share = _even_share(weights, len(seeds))
-    first_price = max(np.median(distances.min(axis=1)), 1e-6) / share / 4
+    share, sites = _even_share(weights, len(seeds)), distances.shape[1]
+    unit_price = max(np.median(distances.min(axis=1)), 1e-6) / share
     # With a little weight, empty districts also follow the borders instead of blocking them.
     pulls = weights + weights.mean() / 50
-    for price in first_price * PRICE_GROWTH ** np.arange(PHASES):
-        while _move_borders(owner, seeds, pulls, distances, neighbours, price):
+    # A region that stays too heavy is treated as heavier still, until it gives way.
+    handicaps, outcomes = np.zeros(sites), []
+    for price in PRICES * unit_price:
+        while _move_borders(owner, seeds, pulls, distances, neighbours, price, handicaps):
             pass
-        limits = np.full(distances.shape[1], share)
-        np.maximum.at(limits, owner, weights)
-        limits = np.floor((1 + headroom) * limits)
-        loads = np.bincount(owner, weights, len(limits))
-        if (loads <= limits).all() and loads.min() >= (1 - headroom) * share:
+        loads, due = np.bincount(owner, weights, sites), np.full(sites, share)
+        np.maximum.at(due, owner, weights)
+        limits = np.floor((1 + headroom) * due)
+        faults = max((loads - limits).max(), 0), max((1 - headroom) * share - loads.min(), 0)
+        outcomes.append((faults, owner.copy(), limits))
+        if not any(faults):
             break
+        handicaps += (loads - due) / 2
+    _, owner, limits = min(outcomes, key=lambda outcome: outcome[0])
     return owner, limits
 
 
@@ -75,29 +79,31 @@ def _move_borders(
     costs: np.ndarray,
     neighbours: Sequence[set[int]],
     price: float,
+    handicaps: np.ndarray,
 ) -> bool:
     """Offer each district to the regions that it touches; says whether any has moved.
 
     A move lowers the weighted costs plus ``price / 2`` times the squared loads, so moves end. What
     a move would cut off from its site goes along with the district.
     """
-    loads, moved = np.bincount(owner, weights, costs.shape[1]), False
+    loads, moved = np.bincount(owner, weights, len(handicaps)) + handicaps, False
 
-    def change(leaving: list[int], own: int, rival: int) -> float:
-        weight, detours = weights[leaving].sum(), costs[leaving, rival] - costs[leaving, own]
-        return weights[leaving] @ detours + price * weight * (loads[rival] - loads[own] + weight)
+    def change(weight: float, detour: float, own: int, rival: int) -> float:
+        return detour + price * (loads[rival] - loads[own] + weight)
 
-    for district in range(len(owner)):
+    for district, (weight, cost) in enumerate(zip(weights, costs)):
         own = owner[district]
         rivals = {owner[other] for other in neighbours[district]} - {own}
-        best, rival = min(((change([district], own, r), r) for r in rivals), default=(0, own))
+        offers = ((change(weight, cost[rival] - cost[own], own, rival), rival) for rival in rivals)
+        best, rival = min(offers, default=(0, own))
         if best >= 0 or district == seeds[own]:
             continue
         is_cut_off = owner == own
         is_cut_off[district] = False
         is_cut_off[list(connected_to(seeds[own], neighbours, is_cut_off))] = False
         leaving = [district, *np.flatnonzero(is_cut_off)]
-        if change(leaving, own, rival) < -1e-9 * price:
+        detour = np.average(costs[leaving, rival] - costs[leaving, own], weights=weights[leaving])
+        if change(weights[leaving].sum(), detour, own, rival) < -1e-9:
             owner[leaving], moved = rival, True
-            loads[:] = np.bincount(owner, weights, len(loads))
+            loads[:] = np.bincount(owner, weights, len(loads)) + handicaps
     return moved

@@ -34,8 +34,8 @@ def redraw_areas(
     mistyped number, goes with the nearest one that is.
 
     ``area_limit`` is ``headroom`` above an even share, or above the area's busiest district where
-    that alone is more. ``area_incidents`` exceeds it only if the districts are too coarse for any
-    move along a border to help. It is an error if a table of the map has over ``max_map_rows``.
+    that alone is more. ``area_incidents`` exceeds it where the search finds no better division,
+    as with very coarse districts. It is an error if a table of the map has over ``max_map_rows``.
     """
 
     def fetch(rows: DataFrame, *order: str) -> pd.DataFrame:
