@@ -50,7 +50,7 @@ def pack_pieces(
 
     A piece takes the slot planned for its rank among the pieces of its length. Ranks follow a hash
     of the rows, so that sequences mix unrelated documents, and a frequent length is ranked in
-    parts of about ``pieces_per_task`` rows.
+    parts of at most about ``pieces_per_task`` rows and half a shuffle partition.
 
     All columns pass through, except earlier ones with the two new names. Repeated rows get a slot
     each. A piece whose length is null or below 1 gets nulls, one above ``capacity`` is an error,
@@ -110,7 +110,9 @@ def _rank_within_length(
     stored: DataFrame, histogram: Mapping[int, int], pieces_per_task: int
 ) -> DataFrame:
     """Number the pieces of each length from 0, without bringing a length into one task."""
-    splits = [(length, parts_for(count, pieces_per_task)) for length, count in histogram.items()]
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part_size = min(pieces_per_task, parts_for(sum(histogram.values()), 2 * tasks))
+    splits = [(length, parts_for(count, part_size)) for length, count in histogram.items()]
     splits = F.broadcast(_number_table(stored.sparkSession, splits, ("length", "parts")))
     # The place in the stored file parts equal rows, and is the same when a task is retried.
     parted = (
