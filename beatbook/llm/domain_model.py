@@ -136,8 +136,8 @@ def _fit(features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, width: i
     lengths, truth = np.diff(offsets), np.eye(width)[labels]
     shares = (truth.sum(axis=0) + 1) / (len(labels) + width)
     weights[_CONSTANT] = np.log(shares)
-    speeds = LEARNING_RATE * _relevance(features, np.repeat(labels, lengths), shares)
-    squares = np.full(len(weights), 1e-2)
+    speeds = LEARNING_RATE * _relevance(features, offsets, labels, shares)
+    squares = np.full(len(weights), 1e-2, dtype=np.float32)
     for start in [*range(0, len(labels), BATCH_SIZE)] * PASSES:
         batch = slice(start, start + BATCH_SIZE)
         batch_offsets = columnar.offsets_of(lengths[batch])
@@ -151,16 +151,20 @@ def _fit(features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, width: i
     return weights
 
 
-def _relevance(features: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
+def _relevance(
+    features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, shares: np.ndarray
+) -> np.ndarray:
     """From 0 for a feature that is spread over the domains as by chance, to 1 for a telling one."""
-    seen = np.flatnonzero(np.bincount(features))
-    by_domain = [features[labels == domain] for domain in range(len(shares))]
-    counts = np.column_stack([np.bincount(own, minlength=2**HASH_BITS)[seen] for own in by_domain])
-    expected = counts.sum(axis=1, keepdims=True) * shares
+    counts = np.zeros((2**HASH_BITS, len(shares)), dtype=np.float32)
+    for own_features, label in zip(np.split(features, offsets[1:-1]), labels):
+        counts[own_features, label] += 1
+    seen = np.flatnonzero(counts.any(axis=1))
+    counts = counts[seen]
+    expected = counts.sum(axis=1, keepdims=True) * shares.astype(np.float32)
     # The log likelihood ratio against chance, less what the best of so many features gets by luck.
     surprise = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
     luck = np.log(len(seen)) + (len(shares) - 3) / 2
-    relevance = np.zeros(2**HASH_BITS)
+    relevance = np.zeros(2**HASH_BITS, dtype=np.float32)
     relevance[seen] = 1 / (1 + np.exp(luck - surprise))
     relevance[_CONSTANT] = 1
     return relevance
