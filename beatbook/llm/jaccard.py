@@ -27,7 +27,7 @@ from beatbook.functions import named
 from beatbook.llm import columnar
 from beatbook.llm.divide_skip import InvertedIndex
 from beatbook.llm.shingles import count_private, count_shards, shingle_sets
-from beatbook.llm.stages import Store, costly_groups, join_decisions, keyed_texts, workspace
+from beatbook.llm.stages import Store, column, costly_groups, join_decisions, keyed_texts, workspace
 from beatbook.operators.components import connected_components, relabel
 from beatbook.operators.joins import join_lookup
 from beatbook.operators.ordering import scan_in_order
@@ -115,7 +115,8 @@ def drop_near_duplicates(
         keys = materialize(chosen.select("doc_id", "text_hash"))
         return join_decisions(docs, keys, "left_semi", id_column, text_column)
 
-    kept = rows_of(leaders.where("n_rows = 1")).union(docs.where(docs[id_column].isNull()))
+    unnamed = docs.where(column(id_column, "bigint").isNull())
+    kept = rows_of(leaders.where("n_rows = 1")).union(unnamed)
     return kept.union(rows_of(leaders.where("n_rows > 1")).dropDuplicates([id_column]))
 
 

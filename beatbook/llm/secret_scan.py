@@ -8,7 +8,7 @@ import re
 import unicodedata
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -103,7 +103,7 @@ def scan(text: str, allowance: int) -> list[tuple[str, int, int, str]]:
             for match in pattern.finditer(layer.text):
                 if len(match[1]) >= least_length:
                     spans.setdefault((kind, *layer.source_span(*match.span())), layer.encodings)
-        for inner in _unwrap(layer, allowance):
+        for inner in _unwrap(layer, lambda: allowance):
             place = inner.source_span(0, len(inner.text))
             identity = place, xxhash.xxh3_128_digest(inner.text.encode(errors="surrogatepass"))
             if identity in seen:
@@ -111,6 +111,8 @@ def scan(text: str, allowance: int) -> list[tuple[str, int, int, str]]:
             seen.add(identity)
             if len(inner.text) > allowance:
                 spans.setdefault((UNSCANNED, *place), inner.encodings)
+                # Many bombs then cost no more than two, and small layers are still read.
+                allowance //= 2
             else:
                 allowance -= len(inner.text)
                 worklist.append(inner)
@@ -141,7 +143,7 @@ class _Layer:
         return _Layer(text, f"{self.encodings} {encoding}".strip(), starts, ends)
 
 
-def _unwrap(layer: _Layer, allowance: int) -> Iterator[_Layer]:
+def _unwrap(layer: _Layer, allowance: Callable[[], int]) -> Iterator[_Layer]:
     decodings = [
         _unescaped_lines(layer, "url", _URL_ESCAPE),
         _unescaped_lines(layer, "unicode", _UNICODE_ESCAPE),
@@ -200,12 +202,12 @@ def _base64_payloads(layer: _Layer) -> Iterator[_Layer]:
                 yield layer.decoded("base64", data.decode("latin-1"), starts, ends)
 
 
-def _decompressed(layer: _Layer, data: bytes, allowance: int) -> Iterator[_Layer]:
+def _decompressed(layer: _Layer, data: bytes, allowance: Callable[[], int]) -> Iterator[_Layer]:
     """Each compressed stream, read no further than it takes to see that it is too long."""
     for start in _COMPRESSED.finditer(data):
         stream = memoryview(data)[start.start() :]
         try:
-            plain, unused = _decompress(start.lastgroup, stream, allowance + 1)
+            plain, unused = _decompress(start.lastgroup, stream, allowance() + 1)
         except _BROKEN_STREAM:
             continue
         end = len(data) - unused
