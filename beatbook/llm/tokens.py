@@ -16,8 +16,9 @@ from beatbook.llm.stages import keyed_texts
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 1_000_000
 
+_SLICE_BYTES = 5 * 2**20
 _WORDS_PER_CALL = 200
 _SEPARATOR = "~"
 _PROBE = " It's a probe,\t of\r\n\x0b\x0c  2 lines . "
@@ -41,18 +42,16 @@ def token_pieces(
     ids may be null or repeat. Other columns are ignored. Only the application reads the file.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-    cut = partial(_cut_pieces, definition=shared, max_length=max_length, end_id=end_id)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    cut = partial(_cut_pieces, shared=shared, max_length=max_length, end_id=end_id)
     return keyed_texts(docs, id_column, text_column).drop("text_hash").mapInArrow(cut, PIECE_SCHEMA)
 
 
 def _cut_pieces(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, max_length: int, end_id: int
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, max_length: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
-    for batch in columnar.slices(batches):
-        encoder = encoder or Encoder(Tokenizer.from_str(definition.value))
-        ids, offsets = encoder.encode(batch["text"])
+    for batch in columnar.slices(batches, max_bytes=_SLICE_BYTES):
+        ids, offsets = _encoder_of_worker(shared).encode(batch["text"])
         sizes = np.diff(offsets) + 1
         piece_counts = -(-sizes // max_length)
         rows = np.repeat(np.arange(len(sizes)), piece_counts)
@@ -70,6 +69,13 @@ def _cut_pieces(
         )
 
 
+def _encoder_of_worker(shared: Broadcast) -> "Encoder":
+    """A worker keeps its copy of a broadcast between tasks, and with it the words that it knows."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(Tokenizer.from_str(shared.value["definition"]))
+    return shared.value["encoder"]
+
+
 class Encoder:
     """Gives a tokenizer's ids. If the tokenizer drops white space, each word is encoded once."""
 
