@@ -29,6 +29,8 @@ INDEX_SCHEMA = (
 ENTRY_POINTS = 32
 BATCH_SIZE = 256
 
+_ROWS_IN_CACHE = 16
+
 
 def build_graph_index(
     candidates: DataFrame,
@@ -173,29 +175,32 @@ class Graph:
     def beam_search(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the nearest nodes that a greedy walk finds, and all that it expands."""
         queries = queries - self.centre
-        seen = np.zeros((len(queries), self.nobody + 1), dtype=bool)
-        beam = np.full((len(queries), width), self.nobody)
+        seen = np.zeros(len(queries) * (self.nobody + 1), dtype=bool)
+        # An entry of the beam is twice its node, plus 1 until the node has been expanded.
+        beam = np.full((len(queries), width), 2 * self.nobody)
         distances = np.full(beam.shape, np.inf)
-        is_open = np.zeros(beam.shape, dtype=bool)
         visited = []
         walking = np.arange(len(queries))
         reached = np.tile(self.entries, (len(queries), 1))
         while len(walking):
-            fresh = np.where(seen[walking[:, None], reached], self.nobody, reached)
-            seen[walking[:, None], fresh] = True
+            sightings = reached + walking[:, None] * (self.nobody + 1)
+            fresh = np.where(seen.take(sightings), self.nobody, reached)
+            seen[sightings] = True
             merged = np.hstack([distances[walking], self._distances(queries[walking], fresh)])
-            nearest = np.arange(len(walking))[:, None], np.argsort(merged)[:, :width]
-            distances[walking] = merged[nearest]
-            beam[walking] = np.hstack([beam[walking], fresh])[nearest]
-            is_open[walking] = np.hstack([is_open[walking], fresh != self.nobody])[nearest]
+            row_starts = np.arange(0, merged.size, merged.shape[1])
+            nearest = np.argsort(merged)[:, :width] + row_starts[:, None]
+            distances[walking] = merged.take(nearest)
+            entries = np.hstack([beam[walking], 2 * fresh + (fresh != self.nobody)])
+            beam[walking] = entries.take(nearest)
 
+            is_open = (beam & 1).astype(bool)
             walking = np.flatnonzero(is_open.any(axis=1))
             places = is_open[walking].argmax(axis=1)
-            is_open[walking, places] = False
+            beam[walking, places] -= 1
             visited.append(np.full(len(queries), self.nobody))
-            visited[-1][walking] = beam[walking, places]
-            reached = self.edges[beam[walking, places]]
-        return beam, np.column_stack(visited)
+            visited[-1][walking] = beam[walking, places] // 2
+            reached = self.edges[visited[-1][walking]]
+        return beam // 2, np.column_stack(visited)
 
     def prune(self, nodes: np.ndarray, proposed: np.ndarray, alpha: float) -> None:
         """Give each node diverse edges among its ``proposed`` ones, and leave a quarter unused.
@@ -221,8 +226,12 @@ class Graph:
 
     def _distances(self, origins: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Squared distances from each origin to its own row of nodes."""
-        products = (self.points[nodes] @ origins[:, :, None])[:, :, 0]
-        return self.squares[nodes] - 2 * products + np.square(origins).sum(axis=1, keepdims=True)
+        products = np.empty(nodes.shape)
+        for start in range(0, len(nodes), _ROWS_IN_CACHE):
+            rows = slice(start, start + _ROWS_IN_CACHE)
+            ends = self.points.take(nodes[rows], axis=0)
+            products[rows] = (ends @ origins[rows, :, None])[:, :, 0]
+        return self.squares.take(nodes) - 2 * products + np.vecdot(origins, origins)[:, None]
 
     def _link_back(self, nodes: np.ndarray, alpha: float) -> None:
         """Add the reverse of each new edge, and prune the nodes that this overfills."""
