@@ -39,32 +39,40 @@ SPARE_CHARACTERS = 2**23
 _SPAN_TYPE = "array<struct<kind: string, start: bigint, end: bigint, encodings: string>>"
 _SPAN_FIELDS = {"kind": "string", "start": "int64", "end": "int64", "encodings": "string"}
 
-_URL_ESCAPE = re.compile("%[0-9A-Fa-f]{2}")
-# Escapes of source code and markup, then invisible characters and full-width forms of ASCII.
+_BASE64_DIGIT = "[A-Za-z0-9+/_-]"
+# Web forms write a space as a plus sign, which matters only beside an escaped colon or equals sign.
+_URL_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\+(?:(?=\+{0,15}%3[ADad])|(?<=%3[ADad]\+))")
+# Escapes of source code and markup, the escaped end of a full line of base64, and then invisible
+# characters and full-width forms of ASCII.
 _UNICODE_ESCAPE = re.compile(
     r"""\\x[0-9A-Fa-f]{2}|[\\%]u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\["'/]"""
+    r"|\\u\{[0-9A-Fa-f]{1,5}\}"
     "|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|quot|apos|amp|equals|colon);"
-    r"|[\0\xad\u200b-\u200d\u2060\ufeff\uff01-\uff5e]"
+    rf"|\\(?<={_BASE64_DIGIT}{{60}}\\)(?:r\\)?n"
+    r"|[\0\xad​-‍⁠﻿！-～]"
 )
-_BASE64_DIGIT = "[A-Za-z0-9+/_-]"
+_ESCAPED_BLANKS = {"+": " ", r"\n": "\n", r"\r\n": "\n"}
 # A run long enough to hold a secret; it goes on in the next line if it fills its own.
 _BASE64_RUN = re.compile(
-    rf"{_BASE64_DIGIT}{{20,}}(?:(?<={_BASE64_DIGIT}{{60}})\r?\n{_BASE64_DIGIT}+)*={{0,2}}"
+    rf"{_BASE64_DIGIT}{{20,}}(?:(?<={_BASE64_DIGIT}{{60}})\r?\n[ \t]*{_BASE64_DIGIT}+)*={{0,2}}"
 )
 _READABLE = re.compile(rb"(?:[ -~]\0?|[\xe0-\xef][\x80-\xbf]{2}){12}")
 # The first bytes of each compressed format.
 _COMPRESSED = re.compile(
-    rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY)"
+    rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9](?:1AY|\x17rE))"
     rb"|(?P<xz>\xfd7zXZ\0)|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
 _UNPACKERS = {
     "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
     "zlib": zlib.decompressobj,
+    "deflate": lambda: zlib.decompressobj(-zlib.MAX_WBITS),
     "bzip2": bz2.BZ2Decompressor,
     "xz": lambda: lzma.LZMADecompressor(memlimit=2**27),
     "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
 _BROKEN_STREAM = (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError)
+# zstd takes no limit on its output, but this many bytes cannot unfold to much more than 8 MB.
+_FEED_BYTES = 256
 
 
 def secret_spans(
@@ -79,7 +87,8 @@ def secret_spans(
 
     The layers of a text may add up to ``max_growth`` times its length plus ``spare_characters``.
     Whatever unfolds further, such as a decompression bomb, is reported as an ``unscanned`` span. A
-    null or empty text has no spans. Every row is scanned by itself, with no shuffle.
+    damaged or cut-off stream is scanned as far as it can be read. A null or empty text has no
+    spans. Every row is scanned by itself, with no shuffle.
     """
 
     @F.arrow_udf(_SPAN_TYPE)
@@ -95,14 +104,17 @@ def secret_spans(
 
 def scan(text: str, allowance: int) -> list[tuple[str, int, int, str]]:
     """Scan and unwrap layers until none is left that has not been seen in the same place."""
-    spans, seen = {}, set()
+    spans, reach, seen = {}, {}, set()
     worklist = deque([_Layer(text)])
     while worklist:
         layer = worklist.popleft()
         for kind, (pattern, least_length) in DETECTORS.items():
             for match in pattern.finditer(layer.text):
-                if len(match[1]) >= least_length:
-                    spans.setdefault((kind, *layer.source_span(*match.span())), layer.encodings)
+                start, end = layer.source_span(*match.span())
+                # Another way of decoding counts only if it shows more of the secret.
+                if len(match[1]) >= least_length and end > reach.get((kind, start), 0):
+                    reach[kind, start] = end
+                    spans[kind, start, end] = layer.encodings
         for inner in _unwrap(layer, lambda: allowance):
             place = inner.source_span(0, len(inner.text))
             identity = place, xxhash.xxh3_128_digest(inner.text.encode(errors="surrogatepass"))
@@ -176,13 +188,15 @@ def _unescaped_lines(layer: _Layer, encoding: str, escape: re.Pattern) -> Iterat
 
 def _unescape(escape: str) -> str:
     """The one character that an escape stands for, or nothing if that is invisible."""
+    if escape in _ESCAPED_BLANKS:
+        return _ESCAPED_BLANKS[escape]
     if len(escape) == 1:
         return unicodedata.normalize("NFKC", escape) if escape.isprintable() else ""
     if len(escape) == 2:
         return escape[1]
     if escape[0] == "&":
         return html.unescape(escape)
-    return chr(int(escape.lstrip("\\%xuU"), 16))
+    return chr(int(escape.strip("\\%xuU{}"), 16))
 
 
 def _base64_payloads(layer: _Layer) -> Iterator[_Layer]:
@@ -193,7 +207,8 @@ def _base64_payloads(layer: _Layer) -> Iterator[_Layer]:
             whole_bytes = (len(digits) - skipped) * 3 // 4
             padded = digits[skipped:] + "A" * ((skipped - len(digits)) % 4)
             data = base64.urlsafe_b64decode(padded)[:whole_bytes]
-            if _READABLE.search(data) or _COMPRESSED.search(data):
+            is_packed = _COMPRESSED.search(data) or skipped == 0 and _is_bare_deflate(data)
+            if is_packed or _READABLE.search(data):
                 is_digit = np.frombuffer(run[0].encode(), np.uint8) > ord(" ")
                 positions = run.start() + np.flatnonzero(is_digit)[skipped:]
                 first_bits = 8 * np.arange(len(data))
@@ -202,28 +217,53 @@ def _base64_payloads(layer: _Layer) -> Iterator[_Layer]:
                 yield layer.decoded("base64", data.decode("latin-1"), starts, ends)
 
 
+def _is_bare_deflate(data: bytes) -> bool:
+    """Deflate without a header has no first bytes to go by, so its beginning is tried."""
+    try:
+        return bool(_READABLE.search(_UNPACKERS["deflate"]().decompress(data[:1024], 256)))
+    except zlib.error:
+        return False
+
+
 def _decompressed(layer: _Layer, data: bytes, allowance: Callable[[], int]) -> Iterator[_Layer]:
-    """Each compressed stream, read no further than it takes to see that it is too long."""
-    for start in _COMPRESSED.finditer(data):
-        stream = memoryview(data)[start.start() :]
-        try:
-            plain, unused = _decompress(start.lastgroup, stream, allowance() + 1)
-        except _BROKEN_STREAM:
-            continue
-        end = len(data) - unused
-        yield layer.decoded(start.lastgroup, plain.decode("latin-1"), start.start(), end)
-
-
-def _decompress(format_name: str, stream: memoryview, limit: int) -> tuple[bytes, int]:
-    """At most ``limit`` bytes of a stream's content, and how many bytes follow the stream."""
-    unpacker = _UNPACKERS[format_name]()
-    if format_name != "zstd":
-        return unpacker.decompress(stream, limit), len(unpacker.unused_data)
-    # Here one interface limits the output, and only the other finds the end of the stream.
-    plain = zstandard.ZstdDecompressor().stream_reader(stream).read(limit)
-    if len(plain) < limit:
-        unpacker.decompress(stream)
-    return plain, len(unpacker.unused_data)
+    """Each compressed stream, read no further than it takes to see that it is too long.
+
+    Members of one format that follow each other are one stream, since a secret may span them.
+    """
+    formats = {0: "deflate"} if _is_bare_deflate(data) else {}
+    formats |= {match.start(): match.lastgroup for match in _COMPRESSED.finditer(data)}
+    for start, name in list(formats.items()):
+        plain, end, limit = bytearray(), start, allowance() + 1
+        while formats.get(end) == name and len(plain) < limit:
+            del formats[end]
+            member, unused = _decompress(name, memoryview(data)[end:], limit - len(plain))
+            plain += member
+            end = len(data) - unused
+        if plain:
+            yield layer.decoded(name, plain.decode("latin-1"), start, end)
+
+
+def _decompress(
+    format_name: str, stream: memoryview, limit: int, step: int = _FEED_BYTES
+) -> tuple[bytes, int]:
+    """At most ``limit`` bytes of a member's content, and how many bytes follow what was read.
+
+    A damaged member is read again byte by byte, which saves all that comes before the damage.
+    """
+    unpacker, plain, fed = _UNPACKERS[format_name](), bytearray(), 0
+    try:
+        while not unpacker.eof and fed < len(stream) and len(plain) < limit:
+            chunk = stream[fed : fed + step]
+            room = () if format_name == "zstd" else (limit - len(plain),)
+            plain += unpacker.decompress(chunk, *room)
+            fed += len(chunk)
+    except _BROKEN_STREAM:
+        if step > 1:
+            return _decompress(format_name, stream, limit, step=1)
+        return plain, len(stream) - fed
+    if len(plain) >= limit:
+        return plain[:limit], 0
+    return plain, len(stream) - fed + len(unpacker.unused_data)
 
 
 def _utf8_text(layer: _Layer, data: bytes) -> Iterator[_Layer]:

@@ -79,6 +79,8 @@ def test_a_secret_under_random_layers_is_traced_to_its_encoded_form(seed):
         (r"{\"", r"secret\": \"madeupvalue12", r"\"}", "assign", "unicode"),
         ("key ", "ＡＫ\N{ZERO WIDTH SPACE}IA" + KEY[4:], ".", "access", "unicode"),
         ("", "%2541" + KEY[1:], "", "access", "url url"),
+        ("q=", "password+%3D+made+up+value", "&b=1", "assign", "url"),
+        ("key ", r"\u{41}" + KEY[1:], ".", "access", "unicode"),
     ],
 )
 def test_spans_cover_just_the_escaped_match(before, hidden, after, kind, encodings):
@@ -95,6 +97,44 @@ def test_a_span_within_wrapped_base64_covers_only_the_secret(charset):
     assert scan(text[:start] + "A" * (end - start) + text[end:], ALLOWANCE) == []
 
 
+@pytest.mark.parametrize("line_end", ["\r\n", "\n    ", "\n\t", r"\n", r"\r\n"])
+def test_a_secret_may_span_indented_or_escaped_lines_of_base64(line_end):
+    text = base64.encodebytes(f"{'x' * 45} {KEY} end".encode()).decode().replace("\n", line_end)
+    [(kind, start, end, _)] = scan(text, ALLOWANCE)
+    assert kind == "access" and line_end in text[start:end]
+
+
+def encodings_around(data: bytes) -> list[str]:
+    spans = scan(base64.b64encode(data).decode(), ALLOWANCE)
+    return [encodings for kind, _, _, encodings in spans if kind == "access"]
+
+
+def test_deflate_needs_no_header():
+    packed = zlib.compress(f"some text, some text and {KEY}".encode(), wbits=-zlib.MAX_WBITS)
+    assert encodings_around(packed) == ["base64 deflate"]
+
+
+@pytest.mark.parametrize("name", COMPRESSORS)
+def test_a_secret_may_span_the_members_of_a_stream(name):
+    parts = [*["filler "] * 50, KEY[:9], "", KEY[9:]]
+    members = {part: COMPRESSORS[name](part.encode()) for part in set(parts)}
+    assert encodings_around(b"".join(members[part] for part in parts)) == [f"base64 {name}"]
+
+
+@pytest.mark.parametrize("name", ["gzip", "zlib", "bzip2", "xz"])
+def test_a_damaged_end_does_not_hide_a_secret(name):
+    # The streams are corrupted on purpose.
+    packed = COMPRESSORS[name](f"{'filler ' * 30}{KEY} end".encode())
+    for damaged in (packed[:-3], packed[:-3] + b"\xff" * 3):
+        assert f"base64 {name}" in encodings_around(damaged)
+
+
+def test_random_bytes_hold_no_secret():
+    rng = random.Random(0)
+    runs = (base64.b64encode(rng.randbytes(rng.randint(15, 3000))) for _ in range(500))
+    assert scan(b" ".join(runs).decode(), ALLOWANCE) == []
+
+
 def test_a_layer_that_unpacks_to_itself_is_scanned_once(monkeypatch):
     monkeypatch.setattr(secret_scan, "_decompress", lambda _, stream, limit: (bytes(stream), 0))
     text = base64.b64encode(b"\x1f\x8b\x08 stands in for a quine").decode()
