@@ -28,7 +28,15 @@ Permute = Callable[[str], str]
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MONTH = f"(?:{'|'.join(MONTHS.split())})"
 _SHORT_MONTH = f"(?:{'|'.join(month[:3] for month in MONTHS.split())})"
+_LATE_DAY = r"(?:1[3-9]|2\d|3[01])"
 _YEAR = r"(?:19\d\d|20\d\d|2100)"
+_HEX = "[0-9A-Fa-f]"
+_GROUP = f"(?::{_HEX}{{1,4}})"
+# The first group of a global or private IPv6 address, and that of a link-local one.
+_ROUTED = f"(?:[23]{_HEX}{{3}}|[Ff][CDcd]{_HEX}{{2}})"
+_LINK_LOCAL = "[Ff][Ee]80"
+# Six days in ten lie after a month's twelfth, so no walk to such a day needs this many steps.
+_WALK_STEPS = 64
 # A value is neither part of a word nor of a longer number such as 1.2.3.4.5. Only the T that begins
 # a time of day may touch it.
 _BEFORE = r"(?<![A-Za-z0-9])(?<!\d[.-](?=\d))"
@@ -50,8 +58,9 @@ def pseudonymize(
 
     Separators and lengths stay, and a pseudonym is valid again: cards pass the Luhn check, account
     numbers the IBAN check, and dates exist. Only a date without padding or with a month's name can
-    change its length, and e-mail addresses come out in lower case. A number that fails its check is
-    left alone. With ``reverse``, the same key turns pseudonyms back into their values.
+    change its length. E-mail addresses come out in lower case, and hexadecimal ones in one case. A
+    date with slashes has its month first, unless it can only be read day first. A number that fails
+    its check is left alone. With ``reverse``, the same key turns pseudonyms back into their values.
 
     Null stays null, and a text without personal data stays as it is. Each row is rewritten by
     itself, whatever its length, with no shuffle. A digest of the key shows in the query plan, so
@@ -71,7 +80,7 @@ def pseudonymize(
     rewritten = f"IF(size(found) = 0, whole, {_put_back('whole', pattern, pseudonyms)})"
     searched = let("found", f"regexp_extract_all(whole, r'{pattern}', 0)", rewritten)
     text = f"string({quoted(text_column)})"
-    return F.expr(let("whole", text, f"IF(whole RLIKE '[0-9@]', {searched}, whole)"))
+    return F.expr(let("whole", text, f"IF(whole RLIKE '[0-9@]|:[A-Fa-f]', {searched}, whole)"))
 
 
 def _formats_of(kinds: Sequence[str] | None) -> list[Format]:
@@ -180,16 +189,47 @@ def _ip_address(permute: Permute) -> str:
     return f"array_join({permute(fields)}, '.')"
 
 
-def _date(layout: str) -> Callable[[Permute], str]:
-    """Another day, written in the same layout."""
+def _rewrite_hexadecimal(symbols: str, numbers: str) -> str:
+    """``value`` with the ``symbols`` of its ``rest``, from the first colon on, set to numbers."""
+    digit = "IF(value = lower(value), lower(hex(digit)), hex(digit))"
+    rewritten = _put_back("rest", symbols, f"transform({numbers}, digit -> {digit})")
+    rest = let("rest", "substr(value, instr(value, ':'))", rewritten)
+    return f"substring_index(value, ':', 1) || {rest}"
+
+
+def _ipv6_address(permute: Permute) -> str:
+    """The first group and all leading zeros stay, so short and long spellings stay linked."""
+    field = _field("conv(symbol, 16, 10)", "int(at = 0)", "16 - int(at = 0)")
+    groups = f"regexp_extract_all(rest, '[1-9A-Fa-f]{_HEX}*', 0)"
+    fields = f"transform({groups}, part -> transform(split(part, ''), (symbol, at) -> {field}))"
+    significant = "[1-9A-Fa-f]|(?<=[1-9A-Fa-f]0{0,2})0"
+    return _rewrite_hexadecimal(significant, permute(f"flatten({fields})"))
+
+
+def _hardware_address(permute: Permute) -> str:
+    """The first octet, which holds the flags of the address, stays."""
+    field = _field("conv(symbol, 16, 10)", 0, 16)
+    fields = f"transform(split(replace(rest, ':'), ''), symbol -> {field})"
+    return _rewrite_hexadecimal(_HEX, permute(fields))
+
+
+def _date(layout: str, after_day: int = 0) -> Callable[[Permute], str]:
+    """Another day, written in the same layout.
+
+    A layout may be recognisable only ``after_day`` of a month. The permutation is then repeated
+    until it reaches such a day again, which permutes those days among themselves.
+    """
     rows, columns = DAY_FIELDS
-    row, place = _field(f"days DIV {columns}", 0, rows), _field(f"days % {columns}", 0, columns)
-    written = f"date_format(date_add({FIRST_DAY}, n[0] * {columns} + n[1]), '{layout}')"
+    row, place = _field(f"day DIV {columns}", 0, rows), _field(f"day % {columns}", 0, columns)
+    has_arrived = f"step > 1 AND dayofmonth(date_add({FIRST_DAY}, day)) > {after_day}"
+    steps = f"sequence(1, {_WALK_STEPS if after_day else 1})"
 
     def pseudonym(permute: Permute) -> str:
-        permuted = let("n", permute(f"array({row}, {place})"), written)
+        permuted = let("n", permute(f"array({row}, {place})"), f"n[0] * {columns} + n[1]")
+        walk = f"aggregate({steps}, days, (day, step) -> IF({has_arrived}, day, {permuted}))"
+        written = f"date_format(date_add({FIRST_DAY}, {walk}), '{layout}')"
         days = f"datediff(try_to_date(value, '{layout}'), {FIRST_DAY})"
-        return let("days", days, f"IF(days < {rows * columns}, {permuted}, NULL)")
+        return let("days", days, f"IF(days < {rows * columns}, {written}, NULL)")
 
     return pseudonym
 
@@ -199,8 +239,8 @@ FORMATS = (
     Format("email", r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}", _email),
     Format("iban", r"[A-Z]{2}\d\d[A-Z0-9]{11,30}", _iban),
     Format("iban", r"[A-Z]{2}\d\d(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?", _iban),
-    Format("card", r"[2-6]\d{12,18}", _card),
-    Format("card", r"[2-6]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
+    Format("card", r"[2-6]\d{12,18}|[7-9]\d{15}", _card),
+    Format("card", r"[2-9]\d{3}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
     Format(
         "phone",
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}|\+1 ?[2-9]\d{9}",
@@ -209,7 +249,17 @@ FORMATS = (
     Format("phone", r"\+[2-9](?:[ .()-]{0,2}\d){7,14}", _international_phone),
     Format("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security_number),
     Format("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
+    Format("ip", f"(?:{_ROUTED}|{_LINK_LOCAL}){_GROUP}{{7}}", _ipv6_address),
+    Format("ip", f"(?:{_ROUTED}{_GROUP}{{1,5}}|{_LINK_LOCAL}):{_GROUP}{{1,6}}", _ipv6_address),
+    Format(
+        "mac",
+        rf"{_HEX}{{2}}(?=:)(?<!\b{_HEX}{{2}}:..)(?::{_HEX}{{2}}){{5}}(?!:{_HEX})",
+        _hardware_address,
+    ),
     Format("date", rf"{_YEAR}-\d\d-\d\d", _date("yyyy-MM-dd")),
+    Format("date", rf"{_YEAR}/\d\d/\d\d", _date("yyyy/MM/dd")),
+    Format("date", rf"{_LATE_DAY}/\d\d/{_YEAR}", _date("dd/MM/yyyy", after_day=12)),
+    Format("date", rf"{_LATE_DAY}/\d/{_YEAR}", _date("dd/M/yyyy", after_day=12)),
     Format("date", rf"\d\d/\d\d/{_YEAR}", _date("MM/dd/yyyy")),
     Format("date", rf"\d\d?/\d\d?/{_YEAR}", _date("M/d/yyyy")),
     Format("date", rf"\d\d\.\d\d\.{_YEAR}", _date("dd.MM.yyyy")),

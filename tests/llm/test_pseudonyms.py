@@ -19,10 +19,14 @@ DATES = {
     "02/29/2024": "%m/%d/%Y",
     "29.02.2024": "%d.%m.%Y",
     "2/29/2024": "%m/%d/%Y",
+    "2024/02/29": "%Y/%m/%d",
     "February 29, 2024": "%B %d, %Y",
     "29 Feb 2024": "%d %b %Y",
 }
 OTHERS = ["ann.lee42@mail.example.com", "192.0.2.77", "123-45-6789", "+1 (017) 555-0113"]
+OTHERS += ["9792000000000003", "25/12/2020"]
+IPV6 = ["2001:db8::8a2e:300:7004", "2001:0DB8:0000:0000:0000:8A2E:0300:7004"]
+HEXADECIMAL = [*IPV6, "fe80::1ff:fe23:4567:890a", "00:00:5e:00:53:af", "aa:bb:cc:dd:ee:ff"]
 FIXED_WIDTH = [*CARDS, *PHONES, *ACCOUNTS, *list(DATES)[:3], *OTHERS]
 NOT_PERSONAL = [
     "4111111111111112",
@@ -30,6 +34,7 @@ NOT_PERSONAL = [
     "2023-02-29 13/13/2020 1850-01-01 2100-06-01",
     "256.1.1.1 1.2.3.4.5 01.2.3.4",
     "666-45-6789 123-00-6789",
+    "31/04/2020 at 12:30:45, feed::add, rows[2000::2], 43:51:43:a1:b5:fc:8b:b7:0a:3a",
     "version 4.0, a4111111111111111 and 3.4111111111111111, user@localhost",
     "No digits at all, é😀.",
     "",
@@ -49,7 +54,7 @@ def digits_of(text: str) -> str:
 
 @pytest.fixture(scope="module")
 def pseudonyms(spark) -> dict[str, str]:
-    values = [*FIXED_WIDTH, *DATES]
+    values = [*FIXED_WIDTH, *HEXADECIMAL, *DATES]
     texts = rewritten(spark, [f"é ({value}), then {value}." for value in values])
     return {v: re.fullmatch(r"é \((.*)\), then \1\.", text)[1] for v, text in zip(values, texts)}
 
@@ -62,6 +67,15 @@ def test_values_change_and_keep_their_shape(pseudonyms):
     assert [shape(pseudonyms[value]) for value in FIXED_WIDTH] == list(map(shape, FIXED_WIDTH))
 
 
+def test_hexadecimal_addresses_keep_their_shape_and_can_be_restored(spark, pseudonyms):
+    def shape(text: str) -> str:
+        return re.sub("[0-9A-Fa-f]", "f", text)
+
+    hidden = [pseudonyms[value] for value in HEXADECIMAL]
+    assert list(map(shape, hidden)) == list(map(shape, HEXADECIMAL))
+    assert rewritten(spark, hidden, reverse=True) == HEXADECIMAL
+
+
 def test_pseudonyms_are_valid_and_stay_linked_across_formats(pseudonyms):
     cards = [digits_of(pseudonyms[card]) for card in CARDS]
     for card in cards:
@@ -70,6 +84,7 @@ def test_pseudonyms_are_valid_and_stay_linked_across_formats(pseudonyms):
     [account] = {pseudonyms[account].replace(" ", "") for account in ACCOUNTS}
     assert int("".join(str(int(symbol, 36)) for symbol in account[4:] + account[:4])) % 97 == 1
     assert ipaddress.ip_address(pseudonyms["192.0.2.77"])
+    assert len({ipaddress.ip_address(pseudonyms[address]) for address in IPV6}) == 1
     assert len(set(cards)) == len({digits_of(pseudonyms[phone])[-10:] for phone in PHONES}) == 2
     assert len({datetime.strptime(pseudonyms[day], layout) for day, layout in DATES.items()}) == 1
 
@@ -89,6 +104,21 @@ def test_a_whole_format_is_permuted_without_collisions(spark):
     assert all("1900" < day <= "2100-01-01" and day not in days for day in (first, last))
 
 
+def test_dates_that_can_only_be_day_first_stay_so(spark):
+    days = (date.fromordinal(date(2020, 1, 1).toordinal() + n) for n in range(1500))
+    text = " ".join(f"{day:%d/%m/%Y}" for day in days if day.day > 12)
+    [hidden] = rewritten(spark, [text])
+    assert all(datetime.strptime(day, "%d/%m/%Y").day > 12 for day in hidden.split())
+    assert sum(a == b for a, b in zip(hidden.split(), text.split())) < 3
+    assert rewritten(spark, [hidden], reverse=True) == [text]
+
+
+def test_ipv6_addresses_of_one_shape_are_permuted_without_collisions(spark):
+    addresses = [f"fe80::{number:x}" for number in range(0x100, 0x1000)]
+    permuted = rewritten(spark, [" ".join(addresses)])[0].split()
+    assert sorted(permuted) == addresses != permuted
+
+
 def test_everything_else_is_left_alone(spark):
     texts = [*NOT_PERSONAL, "a" * 500_000 + " 1", "1" * 500_000, "a." * 250_000 + "@"]
     assert rewritten(spark, texts) == texts
