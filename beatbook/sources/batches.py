@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from beatbook.sources import files
 
 _MARKER = re.compile(r"batch-(\d+)/_COMMITTED_(\w+)$")
+_WHOLE = "whole"
+_AFTER = "after_"
 
 
 class BatchFolder:
@@ -40,6 +42,10 @@ class BatchFolder:
         """The folder of a batch."""
         return f"{self.path}/{_name(batch)}"
 
+    def size(self, batch: int) -> int:
+        """The bytes that a batch takes."""
+        return files.signature(self.spark, self.location(batch))[0]
+
     def write(self, batch: int, name: str, rows: DataFrame) -> DataFrame:
         """Store one table of an open batch, over any earlier attempt, and read it back."""
         rows.write.parquet(f"{self.location(batch)}/{name}", mode="overwrite")
@@ -72,8 +78,10 @@ class MergeTable:
     """A table that takes each batch at the cost of that batch, and merges batches when read.
 
     ``merge`` reduces rows to the table's content, for instance to the latest row or the sum per
-    key, and must give the same result when it is applied in stages. After ``max_deltas`` batches
-    the whole table is written anew, which bounds the work of a read.
+    key, and must give the same result when it is applied in stages. A read opens at most
+    ``max_deltas`` batches besides the oldest. To keep it so, a new batch absorbs the latest ones,
+    back to the first that outweighs them twice. A large batch is thus left alone until half as much
+    has arrived after it, and the number of times a row is written grows only logarithmically.
     """
 
     def __init__(
@@ -98,11 +106,14 @@ class MergeTable:
         batch = next_batch if batch is None else batch
         if batch < next_batch:
             return
-        rewrite = len(self._live_batches()) > self.max_deltas
-        if rewrite:
-            rows = self.read_unmerged().unionByName(rows, allowMissingColumns=True)
+        live = self._live_batches()
+        absorbed = self._worth_absorbing(live) if len(live) > self.max_deltas else []
+        if absorbed:
+            earlier = self.folder.read("rows", self.schema, absorbed)
+            rows = earlier.unionByName(rows, allowMissingColumns=True)
         self.folder.write(batch, "rows", self.merge(rows))
-        self.folder.commit(batch, "whole" if rewrite else "delta")
+        kept = live[: len(live) - len(absorbed)]
+        self.folder.commit(batch, f"{_AFTER}{kept[-1]}" if kept else _WHOLE)
 
     def read(self) -> DataFrame:
         """The table's present content."""
@@ -115,11 +126,27 @@ class MergeTable:
         return self.folder.read("rows", self.schema, self._live_batches())
 
     def superseded(self) -> list[str]:
-        """The folders that a later rewrite has absorbed, which a retention job may remove."""
+        """The folders that a later batch has absorbed, which a retention job may remove."""
         live = self._live_batches()
         return [self.folder.location(n) for n in self.folder.committed() if n not in live]
 
+    def _worth_absorbing(self, live: list[int]) -> list[int]:
+        absorbed, total = [], 0
+        for batch in reversed(live):
+            size = self.folder.size(batch)
+            if size > 2 * total and len(live) - len(absorbed) <= self.max_deltas:
+                break
+            absorbed.append(batch)
+            total += size
+        return absorbed
+
     def _live_batches(self) -> list[int]:
-        committed = self.folder.committed()
-        last_whole = max((n for n, label in committed.items() if label == "whole"), default=0)
-        return [batch for batch in committed if batch >= last_whole]
+        """A label says which earlier batch stays live, or that the batch holds the whole table."""
+        live = []
+        for batch, label in self.folder.committed().items():
+            if label == _WHOLE:
+                live = []
+            elif label.startswith(_AFTER):
+                live = live[: live.index(int(label.removeprefix(_AFTER))) + 1]
+            live.append(batch)
+        return live

@@ -117,3 +117,22 @@ def test_merge_table_ignores_replays_and_rewrites_itself(spark, tmp_path):
     absorbed = [Path(folder).name for folder in table.superseded()]
     assert absorbed == ["batch-00000000", "batch-00000001", "batch-00000002"]
     assert not [path for path in table.read().inputFiles() for name in absorbed if name in path]
+
+
+def test_merge_table_leaves_a_large_batch_alone_until_as_much_has_followed(spark, tmp_path):
+    def reopened() -> MergeTable:
+        return MergeTable(spark, str(tmp_path), "key bigint, total bigint", sum_by("key"), 2)
+
+    def keys(count: int):
+        return spark.range(count).selectExpr("xxhash64(id) AS key", "1L AS total")
+
+    def live_batches() -> set[str]:
+        return {Path(path).parts[-3] for path in reopened().read().inputFiles()}
+
+    for count in (20_000, *[3] * 7):
+        reopened().add(keys(count))
+        assert "batch-00000000" in live_batches() and len(live_batches()) <= 3
+    for count in (20_000, 3, 3):
+        reopened().add(keys(count))
+    assert "batch-00000000" not in live_batches()
+    assert rows_of(reopened().read().groupBy("total").count()) == [(2, 19_997), (11, 3)]
