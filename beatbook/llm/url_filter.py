@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions import named, quoted
 from beatbook.llm.stages import column, workspace
-from beatbook.llm.urls import host_of, path_of, query_of
+from beatbook.llm.urls import ascii_lower, host_of, path_of, query_of
 from beatbook.operators.joins import join_lookup
 from beatbook.sources.scratch import materialize
 
@@ -59,13 +59,11 @@ def mine_block_rules(
             return spark.createDataFrame([], RULE_SCHEMA).limit(0)
 
         items = store(_frequent_items(examples, least))
-        baskets = store(
-            examples.selectExpr(
-                f"IF(unwanted, array_append(tokens, '{_UNWANTED}'), tokens) AS tokens"
-            ).transform(lambda rows: _keep_items(rows, items))
-        )
-        growth = FPGrowth(minSupport=(least - 1e-6) / total, minConfidence=min_confidence)
+        baskets = store(_baskets(examples, items, min_confidence))
+        basket_count = baskets.count()
+        growth = FPGrowth(minSupport=(least - 1e-6) / basket_count, minConfidence=min_confidence)
         mined = growth.fit(baskets).associationRules.where(f"consequent[0] = '{_UNWANTED}'")
+        mined = mined.withColumn("support", F.round(F.col("support") * basket_count) / total)
         rules = store(_spell_out(mined, items))
         implied = _matches(rules.selectExpr("body AS tokens"), rules).where("body != tokens")
         return materialize(rules.join(implied.selectExpr("tokens AS body"), "body", "left_anti"))
@@ -74,7 +72,7 @@ def mine_block_rules(
 def judge_urls(
     pages: DataFrame,
     mined_rules: DataFrame,
-    listed_rules: Mapping[str, str] | None = None,
+    listed_rules: Mapping[str, str] | DataFrame | None = None,
     id_column: str = "page_id",
     url_column: str = "url",
 ) -> DataFrame:
@@ -85,6 +83,9 @@ def judge_urls(
     the page's ``rule`` and decides. Any other page is blocked if it has all tokens of a mined rule;
     ``mined_rule`` and ``confidence`` show the most confident one, ties going to the last in order.
 
+    Give a long list as a table of ``rule`` and ``verdict``, which may have any size. Its rows
+    without a rule are ignored, and a rule that has both verdicts blocks.
+
     A URL that is null or lacks ``://`` has an empty host and path and is allowed. Ids may be null
     or repeat, and other columns are ignored.
     """
@@ -97,7 +98,11 @@ def judge_urls(
         .agg(*named(mined="max(struct(confidence, body))"))
     )
     judged = join_lookup(rows, evidence, ["tokens"], "left")
-    return judged.withColumn("listed", _longest_listed_rule(listed_rules or {})).select(
+    if isinstance(listed_rules, DataFrame):
+        judged = join_lookup(judged, _listed_places(rows, listed_rules), ["host", "path"], "left")
+    else:
+        judged = judged.withColumn("listed", _longest_listed_rule(listed_rules or {}))
+    return judged.select(
         F.col("page").alias(id_column),
         "host",
         "path",
@@ -125,15 +130,26 @@ def _frequent_items(examples: DataFrame, least: float) -> DataFrame:
         .groupBy("token")
         .agg(*counts)
         .where(F.col("unwanted_urls") >= least)
-        .groupBy("holders", "urls")
+        .groupBy("holders", "urls", "unwanted_urls")
         .agg(*named(item="min(token)", tokens="collect_list(token)"))
     )
 
 
-def _keep_items(examples: DataFrame, items: DataFrame) -> DataFrame:
-    """Each example's ``items``. FP-growth itself lists the frequent items in the application."""
-    names = [_UNWANTED, *(row["item"] for row in items.select("item").collect())]
-    return examples.select(F.filter("tokens", lambda token: token.isin(names)).alias("items"))
+def _baskets(examples: DataFrame, items: DataFrame, min_confidence: float) -> DataFrame:
+    """The examples' ``items``. FP-growth itself lists the frequent items in the application.
+
+    An item that is a rule by itself is part of no other rule, and gets a basket of its own. The
+    many telling words of one site are then never combined.
+    """
+    decides = dict(items.select("item", F.expr("unwanted_urls / urls") >= min_confidence).collect())
+
+    def held(deciding: bool) -> Column:
+        names = [item for item in decides if decides[item] == deciding]
+        return F.filter("tokens", lambda token: token.isin(names))
+
+    baskets = F.array_append(F.transform(held(True), lambda item: F.array(item)), held(False))
+    labelled = f"IF(unwanted, array_append(basket, '{_UNWANTED}'), basket) AS items"
+    return examples.select("unwanted", F.explode(baskets).alias("basket")).selectExpr(labelled)
 
 
 def _spell_out(mined: DataFrame, items: DataFrame) -> DataFrame:
@@ -154,6 +170,30 @@ def _matches(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     return join_lookup(postings, rules, ["rarest"]).where("size(array_except(body, tokens)) = 0")
 
 
+def _listed_places(rows: DataFrame, listed_rules: DataFrame) -> DataFrame:
+    """Each ``host`` and ``path`` that a rule of the table fits, with the longest as ``listed``.
+
+    A path is cut at the lengths that its site's rules have and looked up by equality, so a site
+    with many rules and many pages never pairs them all.
+    """
+    rules = listed_rules.where("rule IS NOT NULL")
+    if misfit := rules.where(f"(verdict IN {VERDICTS}) IS NOT TRUE").select("rule").first():
+        raise ValueError(f"The verdict of {misfit.rule} must be one of {', '.join(VERDICTS)}.")
+    site = ascii_lower("substring_index(rule, '/', 1)")
+    rules = rules.groupBy("rule").agg(*named(verdict="max(verdict)"))
+    rules = rules.select("*", *named(site=site, start=f"substr(rule, length({site}) + 1)"))
+    with workspace(rows.sparkSession) as store:
+        rules = store(rules)
+        cuts = store(rules.selectExpr("site", "length(start) AS cut").distinct())
+        depth = cuts.selectExpr("max(size(split(site, '[.]')))").first()[0] or 1
+        sites = f"transform(sequence(1, {depth}), labels -> substring_index(host, '.', -labels))"
+        places = rows.selectExpr("host", "path", f"explode(array_distinct({sites})) AS site")
+        starts = join_lookup(places, cuts, ["site"]).where("cut <= length(path)")
+        starts = starts.selectExpr("host", "path", "site", "left(path, cut) AS start")
+        fitting = join_lookup(starts, rules, ["site", "start"]).groupBy("host", "path")
+        return materialize(fitting.agg(*named(listed="min(struct(-length(rule), rule, verdict))")))
+
+
 def _longest_listed_rule(listed_rules: Mapping[str, str]) -> Column:
     choices = []
     for rule in sorted(listed_rules, key=lambda rule: (-len(rule), rule)):

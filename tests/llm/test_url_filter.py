@@ -84,3 +84,33 @@ def test_the_longest_listed_rule_decides_before_any_mined_one(spark):
     judged = judge_urls(with_clashing_columns(pages), mined, LISTED_URL_RULES)
     rows = rows_of(judged, "page_id", "host", "path", "rule", "verdict")
     assert [row[1:] for row in rows] == [expected[None], expected[None], *expected.values()]
+
+
+def test_many_telling_words_of_one_site_are_not_combined(spark):
+    words = [first + second for first in "abcde" for second in "stuvwxyz"]
+    spam = [(f"http://x.test/{'/'.join(sorted(set(words) - {word}))}", True) for word in words]
+    clean = [(f"http://x.test/{number}", False) for number in range(60)]
+    rules = mine_block_rules(frame(spark, LABELLED, spam + clean))
+    expected = [([f"path:{word}"], 1.0, 0.39) for word in words]
+    assert rows_of(rules, "body", "confidence", "support") == expected
+
+
+def test_a_table_of_listed_rules_decides_like_a_mapping(spark):
+    listed = {"com/": "allow", "a.com/en/": "block", "www.a.com/en/": "allow", "B.net": "block"}
+    listed |= {"com/en/x/": "allow", "a.com/e": "allow"}
+    hosts = ["a.com", "WWW.a.com", "x.www.a.com", "aa.com", "com", "b.net", "c.b.net", "net", ""]
+    paths = ["", "/", "/e", "/en", "/en/", "/en/x/y?q", "/EN/"]
+    urls = [None, "a.com/en/", *(f"http://{host}{path}" for host in hosts for path in paths)]
+    pages = frame(spark, PAGES, enumerate(urls * 2))
+    no_rules = spark.createDataFrame([], RULE_SCHEMA).limit(0)
+
+    def table(*rules):
+        return frame(spark, "rule string, verdict string", rules)
+
+    others = spark.range(50_000).selectExpr("'a.com/page/' || id AS rule", "'block' AS verdict")
+    long_list = table(*listed.items(), (None, None), ("B.net", "allow")).union(others)
+    by_table = rows_of(judge_urls(pages, no_rules, long_list))
+    assert by_table == rows_of(judge_urls(pages, no_rules, listed))
+    assert rows_of(judge_urls(pages, no_rules, table())) == rows_of(judge_urls(pages, no_rules))
+    with pytest.raises(ValueError):
+        judge_urls(pages, no_rules, table(("a.com/", None)))
