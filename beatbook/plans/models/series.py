@@ -13,19 +13,18 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.functions import double, let, named
+from beatbook.functions import double, named
 from beatbook.functions.codes import method_codes
 from beatbook.functions.grid import cell_of_point
+from beatbook.operators.coincidences import coincidences
 from beatbook.operators.components import connected_components, relabel
 from beatbook.operators.frames import count_by
 from beatbook.operators.joins import KeySample, join_lookup
 from beatbook.operators.lookups import POINT
-from beatbook.operators.proximity import pairs_within, with_position
 from beatbook.plans.hotspots.cells import CELL, spread_to_neighbours
 from beatbook.sources.folder import DataFolder
-from beatbook.sources.scratch import materialize
+from beatbook.sources.scratch import materialize, short_lived_shuffles
 
-_METHODS = ("crm_cd", "methods")
 # Rates are taken over at least this many days, so that a short burst is not its own background.
 _LEAST_SPAN_DAYS = 365
 # One series may put this many reports into a cell and period without making it a surge.
@@ -33,6 +32,8 @@ _SERIES_REPORTS = 10
 _MICRODEGREES_PER_KM = 9000
 _REPORTS_PER_SHUFFLE = 100_000
 _STEPS_PER_DECADE = 10
+# A long list of codes costs more to search. A batch holds 40,000 reports of three codes.
+_SEARCH_COST, _COST_PER_BATCH = "pow(size(methods) + 2, 2)", 1_000_000
 
 
 def find_series(
@@ -46,25 +47,15 @@ def find_series(
     ``series_id`` is the series' lowest report number. All differing rows of a report number take
     part, and the one with the strongest link is shown, with that link's ``chance``.
     """
-    usable = incidents.dropna(subset=["date_occ", "crm_cd", "mocodes"])
-    details = named(day="date_occ", methods=method_codes())
-    reports = materialize(usable.select("dr_no", *POINT, "crm_cd", *details).distinct())
-    total, span = reports.selectExpr("count(*)", "datediff(max(day), min(day))").first()
-    in_company = _with_company(reports, radius_km, 2 * max_days + 1, span or 0)
-    rated = materialize(join_lookup(in_company, materialize(_rarities(reports)), _METHODS))
-    rated = rated.drop("methods").selectExpr("*", "true AS is_real")
-    both = materialize(rated.unionByName(_shuffled(rated, total)))
-    links = materialize(_link_reports(both, radius_km, max_days))
-
-    strongest = materialize(
-        links.selectExpr("is_real", "log_chance", "explode(array(a, b)) AS report")
-        .groupBy("is_real", "report.dr_no")
+    with short_lived_shuffles(incidents.sparkSession):
+        links = _trusted_links(incidents, radius_km, max_days, max_false_share)
+    groups = connected_components(links.selectExpr("a.dr_no a", "b.dr_no b"))
+    members = (
+        links.selectExpr("log_chance", "explode(array(a, b)) AS report")
+        .groupBy("report.dr_no")
         .agg(*named(link="min(struct(log_chance, report))"))
-        .select("is_real", "link.log_chance", "link.report.*")
+        .selectExpr("link.log_chance", "link.report.*", "dr_no AS series")
     )
-    is_trusted = f"is_real AND log_chance <= {double(_calibrate(strongest, max_false_share))}"
-    groups = connected_components(links.where(is_trusted).selectExpr("a.dr_no a", "b.dr_no b"))
-    members = strongest.where(is_trusted).selectExpr("*", "dr_no AS series")
     members = materialize(relabel(members, "series", groups))
     series = members.groupBy("series").agg(
         *named(
@@ -78,6 +69,29 @@ def find_series(
     return join_lookup(members, series, ["series"]).selectExpr(*series.columns[1:], *shown)
 
 
+def _trusted_links(
+    incidents: DataFrame, radius_km: float, max_days: int, max_false_share: float
+) -> DataFrame:
+    """The stored pairs of reports ``a``, ``b`` whose ``log_chance`` is low enough to count."""
+    usable = incidents.dropna(subset=["date_occ", "crm_cd", "mocodes"])
+    details = named(day="date_occ", methods=method_codes())
+    reports = materialize(usable.select("dr_no", *POINT, "crm_cd", *details).distinct())
+    total, span = reports.selectExpr("count(*)", "datediff(max(day), min(day))").first()
+    offences = materialize(_offences(reports))
+    in_company = _with_company(reports, radius_km, 2 * max_days + 1, span or 0)
+    sample = KeySample(reports.select("crm_cd"))
+    known = join_lookup(in_company, offences, ["crm_cd"], sample=sample)
+    rated = materialize(_with_shuffled_codes(_with_codes(known), total))
+
+    # Most links are too weak to count. They are only tallied, and the rest are then sought again.
+    weak = coincidences(rated, offences, ["codes", "shuffled"], "dr_no", radius_km, max_days, 0)
+    limit = _calibrate(weak.where("a != b AND log_chance < 0"), max_false_share)
+    promising = rated.where(f"least_log_chance <= {double(limit)}")
+    report = "struct(dr_no, day, lat, lon, crm_cd)"
+    links = coincidences(promising, offences, ["codes"], report, radius_km, max_days, limit)
+    return materialize(links.where("a.dr_no != b.dr_no AND log_chance < 0"))
+
+
 def _with_company(reports: DataFrame, radius_km: float, days: int, span_days: int) -> DataFrame:
     """Add ``log_company``, for the other reports of the offence to be expected in reach and time.
 
@@ -91,96 +105,62 @@ def _with_company(reports: DataFrame, radius_km: float, days: int, span_days: in
     usual = f"greatest(sum(incidents) - 1, 1) * {days} / {max(span_days, _LEAST_SPAN_DAYS)}"
     rates = around.agg(*named(usual=usual, is_occupied="bool_or(is_own)")).where("is_occupied")
     surges = count_by(mapped, *key, "period").where(f"incidents > {_SERIES_REPORTS}")
-    sample = KeySample(mapped.select(*key, "period"))
-    rated = join_lookup(mapped, materialize(rates), key, sample=sample)
-    rated = join_lookup(rated, materialize(surges), [*key, "period"], "left", sample=sample)
-    company = f"greatest(usual, incidents - {_SERIES_REPORTS})"
+    by_period = named(surges="map_from_entries(collect_list(struct(period, incidents)))")
+    cells = materialize(rates.join(surges.groupBy(*key).agg(*by_period), list(key), "left"))
+    rated = join_lookup(mapped, cells, key)
+    company = f"greatest(usual, try_element_at(surges, period) - {_SERIES_REPORTS})"
     return rated.select(*reports.columns, *named(log_company=f"log10({company})"))
 
 
-def _rarities(reports: DataFrame) -> DataFrame:
-    """Each list of methods as ``codes``, rarest first, with the share of the offence's reports."""
-    lists = materialize(count_by(reports, *_METHODS))
-    uses = lists.selectExpr("*", "explode(methods) AS code")
-    offences = lists.groupBy("crm_cd").agg(*named(reports="sum(incidents)"))
-    holders = uses.groupBy("crm_cd", "code").agg(*named(holders="sum(incidents)"))
-    shares = join_lookup(holders.where("holders > 1"), offences, ["crm_cd"]).selectExpr(
-        "crm_cd", "code", "log10((holders - 1) / (reports - 1)) AS log_share"
-    )
-    by_list = join_lookup(uses, materialize(shares), ["crm_cd", "code"]).groupBy(*_METHODS)
-    return by_list.agg(*named(codes="sort_array(collect_list(struct(log_share, code)))"))
-
-
-def _shuffled(reports: DataFrame, total: int) -> DataFrame:
-    """Pass the codes on within random rings of reports of one offence, each of bounded size."""
-    lot = "xxhash64(dr_no, day, lat, lon, codes)"
-    rings = max(1, math.ceil(total / _REPORTS_PER_SHUFFLE))
-    ring = f"PARTITION BY crm_cd, pmod({lot}, {rings}) ORDER BY {lot}"
-    passed_on = f"coalesce(lead(codes) OVER ({ring}), first(codes) OVER ({ring}))"
-    return reports.selectExpr("* EXCEPT (codes, is_real)", f"{passed_on} AS codes", "false is_real")
-
-
-def _link_reports(reports: DataFrame, radius_km: float, max_days: int) -> DataFrame:
-    """Reports ``a``, ``b`` whose chance is below 1. Equal ones are linked through the lowest."""
-    event = ["is_real", "crm_cd", "day", *POINT, "codes", "log_company"]
-    reports = reports.where(f"log_company + {_log_share('codes')} < 0")
-    reports = reports.selectExpr(*event, "struct(dr_no, day, lat, lon, crm_cd) AS b")
-    events = reports.groupBy(*event).agg(*named(a="min(b)", id=f"xxhash64({', '.join(event)})"))
-    events = materialize(events)
-    same_event = join_lookup(reports, events, event).selectExpr(
-        "is_real", "a", "b", f"log_company + {_log_share('codes')}"
-    )
-
-    # A list has several keys, so its codes are fetched only for the events that have met.
-    keyed = events.selectExpr("*", f"inline({_meeting_keys()})")
-    keyed = keyed.select("id", "day", *POINT, "asks", *named(key="xxhash64(key, crm_cd, is_real)"))
-    keyed = with_position(materialize(keyed)).drop(*POINT)
-    others = keyed.selectExpr("key", *_as_other("id", "day", "position"))
-    days = (-max_days, max_days)
-    met = pairs_within(keyed.where("asks"), others, radius_km, days, ["key"], coarseness=3)
-    met = materialize(met.where("id != other_id").select("id", "other_id").distinct())
-
-    sample = KeySample(met)
-    others = events.selectExpr("a AS b", *_as_other("id", "codes", "log_company"))
-    pairs = join_lookup(met, events, ["id"], sample=sample)
-    shared = _log_share("array_intersect(codes, other_codes)")
-    log_chance = f"greatest(log_company, other_log_company) + {shared}"
+def _offences(reports: DataFrame) -> DataFrame:
+    """Each offence's recurring codes, commonest first: their ``names`` and ``log_shares``."""
+    totals = named(reports="count(*)", batches=f"ceil(sum({_SEARCH_COST}) / {_COST_PER_BATCH})")
+    offences = materialize(reports.groupBy("crm_cd").agg(*totals))
+    holders = count_by(reports.selectExpr("crm_cd", "explode(methods) AS code"), "crm_cd", "code")
+    entry = "struct(log10((incidents - 1) / (reports - 1)) AS log_share, code)"
     return (
-        join_lookup(pairs, others, ["other_id"], sample=sample)
-        .select("is_real", "a", "b", *named(log_chance=log_chance))
-        .union(same_event)
-        .where("a.dr_no != b.dr_no AND log_chance < 0")
+        holders.where("incidents > 1")
+        .join(offences, "crm_cd")
+        .groupBy("crm_cd", "batches")
+        .agg(*named(entries=f"sort_array(collect_list({entry}), false)"))
+        .selectExpr("crm_cd", "batches", "entries.code AS names", "entries.log_share AS log_shares")
     )
 
 
-def _as_other(*names: str) -> list[str]:
-    return [f"{name} AS other_{name}" for name in names]
+def _with_codes(reports: DataFrame) -> DataFrame:
+    """Turn the methods into ``codes``, indexes into ``names``, rarest first; keep those with any.
 
-
-def _meeting_keys() -> str:
-    """Each ``key`` under which an event can be found, and whether it ``asks`` for others by it.
-
-    It asks by a code that few others around it are expected to hold, and by pairs of its more
-    common codes. So no link is missed, and most events that share only a common code never meet.
+    No link of a report is below its ``least_log_chance``. Its ``lot`` is a repeatable random draw.
     """
-    is_rare = "log_company + entry.log_share < 0"
-    singles = f"transform(codes, entry -> struct(xxhash64(entry.code) AS key, {is_rare} AS asks))"
-    pair = "struct(xxhash64(rarer, other) AS key, true AS asks)"
-    with_later = f"transform(slice(common, place + 2, size(common)), other -> {pair})"
-    pairs = f"flatten(transform(common, (rarer, place) -> {with_later}))"
-    return let("common", f"filter(codes, entry -> NOT {is_rare}).code", f"{singles} || {pairs}")
-
-
-def _log_share(codes: str) -> str:
-    return f"aggregate({codes}, 0D, (total, entry) -> total + entry.log_share)"
+    indexes = "transform(methods, code -> int(array_position(names, code)) - 1)"
+    codes = f"sort_array(array_remove({indexes}, -1), false)"
+    entries = "transform(codes, n -> struct(log_shares[n], names[n]))"
+    log_chance = "log_company + aggregate(codes, 0D, (total, n) -> total + log_shares[n])"
+    added = f"""struct(
+        codes AS codes, xxhash64(dr_no, day, lat, lon, {entries}) AS lot,
+        floor(({log_chance}) * {_STEPS_PER_DECADE}) / {_STEPS_PER_DECADE} AS least_log_chance)"""
+    if_any = f"transform(filter(array({codes}), codes -> size(codes) > 0), codes -> {added})"
+    kept = ("dr_no", *POINT, "crm_cd", "day", "log_company", "batches")
+    return reports.selectExpr(*kept, f"inline({if_any})")
+
+
+def _with_shuffled_codes(reports: DataFrame, total: int) -> DataFrame:
+    """Pass the codes on within random rings of reports of one offence, each of bounded size."""
+    rings = max(1, math.ceil(total / _REPORTS_PER_SHUFFLE))
+    reports = reports.selectExpr("*", f"pmod(lot, {rings}) AS ring")
+    ring = "PARTITION BY ring, crm_cd ORDER BY lot"
+    passed_on = f"coalesce(lead(codes) OVER ({ring}), first(codes) OVER ({ring}))"
+    return reports.selectExpr("* EXCEPT (lot, ring)", f"{passed_on} AS shuffled")
 
 
-def _calibrate(strongest: DataFrame, max_false_share: float) -> float:
+def _calibrate(links: DataFrame, max_false_share: float) -> float:
     """The highest log chance up to which the shuffled copy links few enough reports."""
     step = f"ceil(log_chance * {_STEPS_PER_DECADE}) / {_STEPS_PER_DECADE}"
+    ends = links.selectExpr("code_list = 0 AS is_real", "log_chance", "explode(array(a, b)) dr_no")
+    strongest = ends.groupBy("is_real", "dr_no").agg(*named(step=f"min({step})"))
     so_far = "OVER (ORDER BY step)"
     limit = (
-        strongest.groupBy(*named(step=step))
+        strongest.groupBy("step")
         .agg(*named(real="count_if(is_real)", false_finds="count_if(NOT is_real)"))
         .selectExpr("step", f"try_divide(sum(false_finds) {so_far}, sum(real) {so_far}) AS share")
         .where(f"share <= {double(max_false_share)}")

@@ -1,8 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SMALL_TABLE_ROWS = 10_000
 SMALL_TABLE_BYTES = 2**18
 
@@ -37,6 +38,17 @@ def short_lived_folder(spark: SparkSession, label: str) -> AbstractContextManage
     return files.temporary_folder(spark, shared_folder(spark), f"beatbook-{label}")
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files as soon as that query has ended."""
+    earlier = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, earlier)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once for several readers, keeping their partitions and order."""
     shared_folder(rows.sparkSession)

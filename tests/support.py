@@ -1,6 +1,7 @@
 """Helpers that the tests share: running DuckDB, comparing tables, and plain-Python yardsticks."""
 
 import math
+import uuid
 from collections.abc import Hashable, Iterable
 from contextlib import contextmanager
 from pathlib import Path
@@ -93,6 +94,22 @@ def plan_of(table: DataFrame) -> str:
     return jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def shuffle_sizes(spark: SparkSession):
+    """Give a list that afterwards holds the bytes which each stage of the block has shuffled."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    sizes += [store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Change session settings for the length of a block."""
