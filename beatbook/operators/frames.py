@@ -70,8 +70,10 @@ def with_missing_counts(
     return every_slot.join(counts, [*groups, axis], "left").fillna({"incidents": 0})
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def run_together(
+    spark: SparkSession, *actions: Callable[[], T], at_once: int | None = None
+) -> list[T]:
     """Run independent Spark actions side by side, so that one's last tasks do not idle the rest."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

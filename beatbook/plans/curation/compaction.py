@@ -9,12 +9,15 @@ completes an exchange that was stopped. Nothing is deleted. The old files end up
 import uuid
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from beatbook.functions import named, quoted
+from beatbook.operators.frames import run_together
 from beatbook.sources import files
 from beatbook.sources.curated import COMPACTION_FOLDER, SWAP_MARKER, YEAR_FOLDER
 
@@ -61,7 +64,18 @@ def _misfits(sizes: Mapping[str, int], target_bytes: int) -> dict[str, int]:
     """The files of one folder that must be rewritten."""
     small = {name: size for name, size in sizes.items() if 2 * size < target_bytes}
     large = {name: size for name, size in sizes.items() if size > 2 * target_bytes}
-    return small | large if large or len(small) > 1 else {}
+    return small | large if len(small) > 1 else large
+
+
+def _bundles(sizes: Mapping[str, int], target_bytes: int) -> list[dict[str, int]]:
+    """Each oversized file by itself, and the small ones in even bundles of about the target."""
+    small = {name: size for name, size in sorted(sizes.items()) if size < target_bytes}
+    total, passed, bundles = sum(small.values()), 0, defaultdict(dict)
+    count = max(1, round(total / target_bytes))
+    for name, size in small.items():
+        bundles[(passed + size // 2) * count // (total + 1)][name] = size
+        passed += size
+    return [*bundles.values(), *({name: sizes[name]} for name in sizes if name not in small)]
 
 
 def _rewrite(
@@ -74,27 +88,46 @@ def _rewrite(
     """Write and check the new files, list the old ones, and only then set the marker."""
     names = [name for sizes in misfits.values() for name in sizes]
     old = _read_files(spark, [f"{curated_dir}/{name}" for name in names])
-    parts = [max(1, round(sum(sizes.values()) / target_bytes)) for sizes in misfits.values()]
-    parts_of_year = F.map_from_arrays(F.lit(list(misfits)), F.lit(parts))[F.col(YEAR_FOLDER)]
-    # A row's place in its file parts equal rows, and is the same when a task is retried.
-    dealt = old.withColumn("part", F.pmod(F.xxhash64("_place"), parts_of_year))
-    in_order = dealt.repartition(2 * sum(parts), YEAR_FOLDER, "part").sortWithinPartitions(
-        YEAR_FOLDER, "part", "_place"
-    )
-    in_order.drop("_place").write.partitionBy(YEAR_FOLDER, "part").parquet(f"{work_dir}/new")
-
-    new = _read_files(spark, [f"{work_dir}/new"], old.drop(YEAR_FOLDER, "_place").schema)
+    schema = old.drop(YEAR_FOLDER, "_place").schema
+    write = partial(_write_bundle, spark, curated_dir, schema, target_bytes)
+    writes = [
+        partial(write, bundle, f"{work_dir}/new/{YEAR_FOLDER}={year}/part={part}")
+        for year, sizes in misfits.items()
+        for part, bundle in enumerate(_bundles(sizes, target_bytes))
+    ]
+    run_together(spark, *writes, at_once=2 * spark.sparkContext.defaultParallelism)
+
+    new = _read_files(spark, [f"{work_dir}/new"], schema)
     if _checksums(old) != _checksums(new):
         raise RuntimeError(f"The files in {work_dir} do not hold the rows of the old ones.")
     spark.createDataFrame(pa.table({"name": names})).write.parquet(f"{work_dir}/replaced")
     files.touch(spark, f"{work_dir}/{SWAP_MARKER}")
 
 
+def _write_bundle(
+    spark: SparkSession,
+    curated_dir: str,
+    schema: StructType,
+    target_bytes: int,
+    bundle: Mapping[str, int],
+    path: str,
+) -> None:
+    """One task streams small files into a new one. Only an oversized file's rows are shuffled."""
+    rows = _read_files(spark, [f"{curated_dir}/{name}" for name in bundle], schema)
+    if max(bundle.values()) < target_bytes:
+        rows = rows.coalesce(1)
+    else:
+        parts = round(sum(bundle.values()) / target_bytes)
+        # A row's place in its file parts equal rows, and is the same when a task is retried.
+        part = F.expr(f"int(pmod(xxhash64(_place), {parts}))")
+        rows = rows.repartitionById(parts, part).sortWithinPartitions("_place")
+    rows.drop(YEAR_FOLDER, "_place").write.parquet(path)
+
+
 def _read_files(spark: SparkSession, paths: Sequence[str], schema=None) -> DataFrame:
     reader = spark.read.options(recursiveFileLookup=True, mergeSchema=True)
     rows = reader.load(list(map(files.literal, paths)), "parquet", schema)
-    place = "struct(_metadata.file_name, _metadata.row_index)"
-    return rows.select("*", *named(**{YEAR_FOLDER: _YEAR_OF_FILE}, _place=place))
+    return rows.select("*", *named(**{YEAR_FOLDER: _YEAR_OF_FILE}, _place="_metadata.row_index"))
 
 
 def _checksums(rows: DataFrame) -> set[tuple]:

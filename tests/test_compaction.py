@@ -9,7 +9,7 @@ from beatbook.plans.curation.compaction import compact_curated_table
 from beatbook.sources import files
 from beatbook.sources.curated import read_curated, write_by_year
 from beatbook.sources.folder import DataFolder
-from tests.support import assert_same_rows, file_states, rows_of
+from tests.support import assert_same_rows, file_states, rows_of, shuffle_sizes
 
 
 @pytest.fixture
@@ -51,6 +51,19 @@ def test_an_oversized_file_is_split(spark, tmp_path):
     assert 25_000 <= min(sizes) and max(sizes) <= 100_000
 
 
+def test_small_files_are_merged_to_the_target_size_without_shuffling_their_rows(spark, tmp_path):
+    rows = spark.range(48_000, numPartitions=24).selectExpr(
+        "id % 2 AS dr_no", "make_date(2015 + id % 2, 3, 14) AS date_rptd", "xxhash64(id) AS note"
+    )
+    write_by_year(rows, str(tmp_path))
+    with shuffle_sizes(spark) as shuffled:
+        compact_curated_table(spark, str(tmp_path), target_bytes=60_000).collect()
+    assert 0 < max(shuffled) < 30_000
+    sizes = [path.stat().st_size for path in tmp_path.glob("report_year=*/*.parquet")]
+    assert 30_000 <= min(sizes) and max(sizes) <= 90_000
+    assert_same_rows(read_curated(spark, str(tmp_path)), rows)
+
+
 @pytest.mark.parametrize("stop_at", ["/old/", "/new/"])
 def test_a_stopped_exchange_is_refused_by_readers_and_completed_by_a_rerun(
     spark, incidents, table, monkeypatch, stop_at
