stream_nearest_distance: halve the pandas work per report

Symptom: The stream took 9,509 CPU seconds per GB of input, 8,930 of them in Python.
Evidence: On 750,000 reports the two state stages took 108 and 107 task seconds for about 33,000 rows each. Spark converts four columns to pandas and takes back a frame of mixed types for every report number.
Fix: A counted pair reaches the state function as one JSON text column, and its changes return as one array. The stored state keeps its key and schema.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1467 -> 890 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 56 -> 33 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7322 -> 4429 s, shuffle 0.06 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 306 -> 189 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1405 -> 1013 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 53 -> 37 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -3,9 +3,11 @@
 The task functions are closures, so that executors need not have this package installed.
 """
 
+import json
 import math
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,29 +23,37 @@ def closest_pair_changes(pairs: DataFrame) -> DataFrame:
     A row adds ``copies`` pairs, or takes displaced ones back if that is negative. Equal pairs are
     merged before the shuffle, and a number's state is one count per division at its least distance.
     """
+    # Spark converts every column to and from pandas anew for each number, which costs far more than
+    # revising it. So a counted pair comes in as one JSON text, and changes go out as one array.
+    change_columns = pd.Index(["division", "distance_km", "copies"])
 
     def tally(batches):
         for batch in batches:
             counted = pa.table(batch).group_by(batch.column_names).aggregate([([], "count_all")])
-            yield from counted.rename_columns({"count_all": "copies"}).to_batches()
+            counted = counted.filter(counted["distance_km"].is_valid())
+            fields = counted.select(["division", "distance_km", "count_all"]).to_pydict()
+            texts = pa.array(map(json.dumps, zip(*fields.values())), pa.string())
+            yield from pa.table({"dr_no": counted["dr_no"], "pair": texts}).to_batches()
 
     def revise(_, chunks, state):
         earlier_km, divisions, counts = state.getOption or (math.inf, [], [])
         earlier = dict(zip(divisions, counts))
         least_km, closest = earlier_km, Counter(earlier)
         for chunk in chunks:
-            for division, km, copies in zip(chunk.division, chunk.distance_km, chunk.copies):
+            for _, pair in chunk.to_numpy():
+                division, km, copies = json.loads(pair)
                 if km < least_km:
                     least_km, closest = km, Counter()
                 if km == least_km:
-                    closest[None if pd.isna(division) else division] += copies
+                    closest[division] += copies
         state.update((least_km, list(closest), list(closest.values())))
         changes = [(division, earlier_km, -copies) for division, copies in earlier.items()]
         changes += [(division, least_km, copies) for division, copies in closest.items()]
-        yield pd.DataFrame(changes, columns=["division", "distance_km", "copies"])
+        if changes:
+            yield pd.DataFrame(np.array(changes, object), columns=change_columns, dtype=object)
 
     narrow = pairs.selectExpr("dr_no", "division", "double(distance_km) AS distance_km")
-    by_number = narrow.mapInArrow(tally, f"dr_no bigint, {_CHANGE_SCHEMA}").groupBy("dr_no")
+    by_number = narrow.mapInArrow(tally, "dr_no bigint, pair string").groupBy("dr_no")
     return by_number.applyInPandasWithState(
         revise, _CHANGE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )

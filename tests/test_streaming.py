@@ -1,6 +1,8 @@
 """Streams give the same result however files are batched, and wherever a run stops."""
 
+import math
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
@@ -13,9 +15,11 @@ import pytest
 
 from beatbook import cli
 from beatbook.operators import nearest
+from beatbook.sources.batches import MergeTable
 from beatbook.sources.folder import DataFolder
 from beatbook.streaming import reports, updates
-from beatbook.streaming.runner import report_stream, update_stream
+from beatbook.streaming.closest import closest_pair_changes
+from beatbook.streaming.runner import report_stream, run_into, sum_by, update_stream
 from tests.city import (
     CSV_HEADER,
     FEED_START,
@@ -26,9 +30,10 @@ from tests.city import (
     write_city,
     write_csv_file,
 )
-from tests.support import rows_of, settings, vincenty_km
+from tests.support import frame, plan_of, rows_of, settings, vincenty_km
 
 SECONDS_PER_YEAR = 365 * 86_400
+PAIR_SCHEMA = "dr_no bigint, division string, distance_km double"
 
 
 @pytest.fixture
@@ -140,6 +145,46 @@ def test_a_closer_row_displaces_a_reports_earlier_pairs(deliver, lookups, monkey
     assert rows_of(figures) == [("SOUTH", pytest.approx(vincenty_km(37, -112, 37.1, -112)), 3)]
 
 
+def test_ties_copies_and_nulls_are_counted_and_displaced_together(spark, deliver, tmp_path):
+    sites = [(1, "SOUTH", 37.0), (2, None, 37.0), (3, "NORTH", 38.0), (4, "NORTH", 38.0)]
+    stations = [station(number, "1", division, lat, -112) for number, division, lat in sites]
+    city = DataFolder(spark, write_city(tmp_path / "city", stations=stations))
+
+    def at(dr_no, *lats):
+        return [report(dr_no, lat=lat) for lat in lats]
+
+    deliveries = [
+        at(1, "37.8", "37.8", "37.3") + at(None, "37.3") + at(2, "37.8"),
+        at(1, "37.8") + at(None, "37.3", "37.4") + at(2, "37.3"),
+        at(1, None, "0", "?"),
+        at(1, "37.1", "37.8") + at(None, "37.8") + at(2, "37.8"),
+    ]
+    figures = deliver(reports.stream_nearest_distance, deliveries, city.located_stations())
+    south, north = vincenty_km(37, -112, 37.1, -112), vincenty_km(38, -112, 37.8, -112)
+    assert rows_of(figures) == [
+        (None, pytest.approx(south), 1),
+        ("NORTH", pytest.approx(north), 6),
+        ("SOUTH", pytest.approx(south), 1),
+    ]
+
+
+def test_closest_pairs_keep_their_exact_text_and_distance_and_need_a_distance(spark, tmp_path):
+    kept = [(1, None, 0.1 + 0.2), (2, "", 5e-324), (3, '"Ö", \\\n🚓', 1 / 3), (4, "null", 2.0)]
+    unmeasured = [(4, "A", None), (4, "A", math.nan), (5, "A", None), (6, "A", math.nan)]
+    frame(spark, PAIR_SCHEMA, kept + unmeasured).write.parquet(str(tmp_path / "inbox"))
+    pairs = spark.readStream.schema(PAIR_SCHEMA).parquet(str(tmp_path / "inbox"))
+    changes = closest_pair_changes(pairs)
+    add_up = sum_by("division", "distance_km")
+    totals = MergeTable(spark, str(tmp_path / "totals"), changes.schema, add_up)
+    run_into(totals, changes, str(tmp_path))
+    assert rows_of(totals.read()) == [(division, km, 1) for _, division, km in kept]
+
+
+def test_only_one_column_besides_the_number_is_converted_for_each_report(spark, tmp_path):
+    pairs = spark.readStream.schema(PAIR_SCHEMA).parquet(str(tmp_path))
+    assert re.search(r"InPandasWithState\s+Input \[2\]", plan_of(closest_pair_changes(pairs)))
+
+
 def test_a_late_report_unites_two_episodes(deliver):
     def on_days(*days, **fields):
         return [report(1, date_occ=f"1/{day}/2021", **fields) for day in days]
