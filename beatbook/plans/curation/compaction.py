@@ -7,12 +7,13 @@ completes an exchange that was stopped. Nothing is deleted. The old files end up
 """
 
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,15 +91,19 @@ def _rewrite(
     old = _read_files(spark, [f"{curated_dir}/{name}" for name in names])
     schema = old.drop(YEAR_FOLDER, "_place").schema
     write = partial(_write_bundle, spark, curated_dir, schema, target_bytes)
-    writes = [
-        partial(write, bundle, f"{work_dir}/new/{YEAR_FOLDER}={year}/part={part}")
+    writes = {
+        (year, part): partial(write, bundle, f"{work_dir}/new/{YEAR_FOLDER}={year}/part={part}")
         for year, sizes in misfits.items()
         for part, bundle in enumerate(_bundles(sizes, target_bytes))
-    ]
-    run_together(spark, *writes, at_once=2 * spark.sparkContext.defaultParallelism)
+    }
+    held = run_together(spark, *writes.values(), at_once=2 * spark.sparkContext.defaultParallelism)
+    counts, sums = Counter(), Counter()
+    for (year, _), (count, checksum) in zip(writes, held):
+        counts[year] += count
+        sums[year] += checksum
 
     new = _read_files(spark, [f"{work_dir}/new"], schema)
-    if _checksums(old) != _checksums(new):
+    if _checksums(new) != {(year, count, sums[year]) for year, count in counts.items() if count}:
         raise RuntimeError(f"The files in {work_dir} do not hold the rows of the old ones.")
     spark.createDataFrame(pa.table({"name": names})).write.parquet(f"{work_dir}/replaced")
     files.touch(spark, f"{work_dir}/{SWAP_MARKER}")
@@ -111,17 +116,28 @@ def _write_bundle(
     target_bytes: int,
     bundle: Mapping[str, int],
     path: str,
-) -> None:
-    """One task streams small files into a new one. Only an oversized file's rows are shuffled."""
-    rows = _read_files(spark, [f"{curated_dir}/{name}" for name in bundle], schema)
+) -> tuple[int, int]:
+    """Rewrite some files, and return the number and the checksum of the rows that they held.
+
+    One task streams small files into a new one. Only an oversized file's rows are shuffled. The
+    number comes from the footers, so that it also tells of rows that were lost in reading.
+    """
+    paths = [f"{curated_dir}/{name}" for name in bundle]
+    rows = _read_files(spark, paths, schema)
     if max(bundle.values()) < target_bytes:
-        rows = rows.coalesce(1)
+        passed = Observation()
+        merged = rows.drop(YEAR_FOLDER, "_place").coalesce(1)
+        merged.observe(passed, _checksum(rows)).write.parquet(path)
+        checksum = passed.get["checksum"]
     else:
         parts = round(sum(bundle.values()) / target_bytes)
         # A row's place in its file parts equal rows, and is the same when a task is retried.
         part = F.expr(f"int(pmod(xxhash64(_place), {parts}))")
-        rows = rows.repartitionById(parts, part).sortWithinPartitions("_place")
-    rows.drop(YEAR_FOLDER, "_place").write.parquet(path)
+        split = rows.repartitionById(parts, part).sortWithinPartitions("_place")
+        split.drop(YEAR_FOLDER, "_place").write.parquet(path)
+        # Observed ahead of the shuffle, the rows of a task that runs again would count twice.
+        checksum = rows.agg(_checksum(rows)).first().checksum
+    return sum(files.parquet_rows(spark, old) for old in paths), int(checksum or 0)
 
 
 def _read_files(spark: SparkSession, paths: Sequence[str], schema=None) -> DataFrame:
@@ -130,17 +146,22 @@ def _read_files(spark: SparkSession, paths: Sequence[str], schema=None) -> DataF
     return rows.select("*", *named(**{YEAR_FOLDER: _YEAR_OF_FILE}, _place="_metadata.row_index"))
 
 
-def _checksums(rows: DataFrame) -> set[tuple]:
-    """Per year, the number of rows and a sum of their hashes that tells null from any value."""
+def _checksum(rows: DataFrame) -> Column:
+    """A sum of the rows' hashes that tells null from any value."""
     columns = map(quoted, rows.drop(YEAR_FOLDER, "_place").columns)
     content = ", ".join(f"{name}, isnull({name})" for name in columns)
-    sums = named(rows="count(*)", checksum=f"sum(xxhash64({content})::decimal(20, 0))")
-    return set(rows.groupBy(YEAR_FOLDER).agg(*sums).collect())
+    return F.expr(f"sum(xxhash64({content})::decimal(20, 0))").alias("checksum")
+
+
+def _checksums(rows: DataFrame) -> set[tuple]:
+    """Per year, the number of rows and their checksum."""
+    years = rows.groupBy(YEAR_FOLDER).agg(F.count("*"), _checksum(rows)).collect()
+    return {(unquote(year), count, int(checksum)) for year, count, checksum in years}
 
 
 def _exchange_files(spark: SparkSession, curated_dir: str, work_dir: str) -> None:
     """Move the old files out and the new ones in. Moves that were made already are skipped."""
-    for (name,) in spark.read.parquet(f"{work_dir}/replaced").toLocalIterator():
+    for (name,) in spark.read.schema("name string").parquet(f"{work_dir}/replaced").collect():
         if files.exists(spark, f"{curated_dir}/{name}"):
             files.move(spark, f"{curated_dir}/{name}", f"{work_dir}/old/{name}")
     for name in files.sizes(spark, f"{work_dir}/new", "*/*/*.parquet"):

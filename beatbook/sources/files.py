@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -76,6 +76,15 @@ def sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
     return {status.getPath().toString()[prefix:]: status.getLen() for status in found}
 
 
+def parquet_rows(spark: SparkSession, path: str) -> int:
+    """The number of rows that a Parquet file's footer states; no row is read."""
+    parquet, settings = spark._jvm.org.apache.parquet, spark._jsc.hadoopConfiguration()
+    file = parquet.hadoop.util.HadoopInputFile.fromPath(_locate(spark, path)[1], settings)
+    options = parquet.HadoopReadOptions.builder(settings).build()
+    with closing(parquet.hadoop.ParquetFileReader.open(file, options)) as reader:
+        return reader.getRecordCount()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file another path on the same file system, which must be free."""
     (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)

@@ -94,9 +94,18 @@ def plan_of(table: DataFrame) -> str:
     return jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "formatted")
 
 
-@contextmanager
 def shuffle_sizes(spark: SparkSession):
     """Give a list that afterwards holds the bytes which each stage of the block has shuffled."""
+    return _stage_sizes(spark, "shuffleWriteBytes")
+
+
+def scan_sizes(spark: SparkSession):
+    """Give a list that afterwards holds the rows which each stage of the block read from files."""
+    return _stage_sizes(spark, "inputRecords")
+
+
+@contextmanager
+def _stage_sizes(spark: SparkSession, metric: str):
     context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -107,7 +116,7 @@ def shuffle_sizes(spark: SparkSession):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
-    sizes += [store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages]
+    sizes += [getattr(store.lastStageAttempt(stage), metric)() for stage in stages]
 
 
 @contextmanager

@@ -3,13 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from beatbook.plans.curation import compaction
 from beatbook.plans.curation.compaction import compact_curated_table
 from beatbook.sources import files
 from beatbook.sources.curated import read_curated, write_by_year
 from beatbook.sources.folder import DataFolder
-from tests.support import assert_same_rows, file_states, rows_of, shuffle_sizes
+from tests.support import assert_same_rows, file_states, frame, rows_of, scan_sizes, shuffle_sizes
 
 
 @pytest.fixture
@@ -64,6 +65,29 @@ def test_small_files_are_merged_to_the_target_size_without_shuffling_their_rows(
     assert_same_rows(read_curated(spark, str(tmp_path)), rows)
 
 
+def test_old_and_new_files_are_each_read_once_to_merge_and_check_them(spark, tmp_path):
+    rows = spark.range(6_000, numPartitions=3).selectExpr(
+        "id AS dr_no", "make_date(2015 + id % 2, 3, 14) AS date_rptd"
+    )
+    write_by_year(rows, str(tmp_path))
+    with scan_sizes(spark) as scanned:
+        compact_curated_table(spark, str(tmp_path))
+    assert sum(scanned) // 6_000 == 2
+
+
+def test_nulls_copies_empty_files_and_missing_columns_survive_a_merge(spark, tmp_path):
+    schema = "dr_no bigint, date_rptd date, note string"
+    rows = frame(spark, schema, [(None, None, None), (1, None, ""), (1, None, "")]).coalesce(1)
+    loads = {"not known": [rows, rows.drop("note"), rows.limit(0)], "2015": [rows.limit(0)] * 2}
+    for year, parts in loads.items():
+        for part in parts:
+            part.write.parquet(str(tmp_path / f"report_year={year}"), mode="append")
+    assert rows_of(compact_curated_table(spark, str(tmp_path))) == [(None, 6, 1, None, None, 3, 1)]
+    assert len(list(tmp_path.glob("report_year=2015/*.parquet"))) == 1
+    kept = rows_of(read_curated(spark, str(tmp_path)), "dr_no", "note")
+    assert kept == [(None, None)] * 2 + [(1, None)] * 2 + [(1, "")] * 2
+
+
 @pytest.mark.parametrize("stop_at", ["/old/", "/new/"])
 def test_a_stopped_exchange_is_refused_by_readers_and_completed_by_a_rerun(
     spark, incidents, table, monkeypatch, stop_at
@@ -95,3 +119,20 @@ def test_new_files_that_lack_a_row_replace_nothing(spark, table, monkeypatch):
     with pytest.raises(RuntimeError, match="do not hold the rows"):
         compact_curated_table(spark, str(table))
     assert earlier.items() <= file_states(table).items()
+
+
+@pytest.mark.parametrize("target_bytes", [compaction.TARGET_BYTES, 2_000])
+def test_new_files_with_a_changed_value_replace_nothing(spark, tmp_path, monkeypatch, target_bytes):
+    rows = spark.range(4_000, numPartitions=2).selectExpr(
+        "id AS dr_no", "DATE'2015-03-14' AS date_rptd"
+    )
+    write_by_year(rows, str(tmp_path))
+    write, earlier = DataFrameWriter.parquet, file_states(tmp_path)
+
+    def change_a_number(writer, path):
+        write(writer._df.replace(1, 2).write, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", change_a_number)
+    with pytest.raises(RuntimeError, match="do not hold the rows"):
+        compact_curated_table(spark, str(tmp_path), target_bytes)
+    assert earlier.items() <= file_states(tmp_path).items()
